@@ -1,0 +1,142 @@
+"""Similarity joins that compare only likely partners, and then compare those exactly."""
+
+import math
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.functions.columns import literal_records
+from tickerloom.operators.joins import lookup, pair_in_blocks, spread
+from tickerloom.scratch import materialise
+
+MAX_HASHES_PER_BAND = 8
+MAX_BANDS = 64
+# The chance of overlooking a pair of sets whose similarity is exactly the threshold.
+MISS_CHANCE = 0.001
+
+MAX_EDITS = 2
+NAME_SEGMENTS = 8
+
+
+def banding(threshold: float) -> tuple[int, int]:
+    """(bands, hashes per band): the most selective MinHash banding that keeps to MISS_CHANCE."""
+    if not 0 < threshold < 1:
+        raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
+    for hashes in range(MAX_HASHES_PER_BAND, 0, -1):
+        bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**hashes)))
+        if bands <= MAX_BANDS:
+            break
+    return bands, hashes
+
+
+def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that agree on all the minimum hashes of a band and are close enough in size."""
+    bands, hashes = banding(threshold)
+    minimums = [F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes)]
+    buckets = materialise(
+        spread(members, ["set_id", "item"])
+        .select(
+            "set_id",
+            F.xxhash64("item").alias("item"),
+            F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"),
+        )
+        .groupBy("set_id", "band")
+        .agg(F.xxhash64(*minimums).alias("bucket"), F.count("*").alias("size"))
+        .drop("band")
+    )
+    return (
+        pair_in_blocks(buckets.toDF("a", "bucket", "size_a"), buckets.toDF("b", "bucket", "size_b"), "bucket")
+        .where("a < b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+        .selectExpr("a", "b", "size_a + size_b as sizes")
+        .distinct()
+    )
+
+
+def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """(owner_a, owner_b, shared, similarity) for owners whose sets reach a Jaccard threshold.
+
+    `members` holds (owner, item). Owners of equal sets are always found, and are searched for only
+    once. Other pairs are found by MinHash banding. The returned numbers are exact.
+    """
+    members = materialise(members.distinct())
+    fingerprint = F.struct(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(n), "item")) for n in (1, 2)])
+    prints = members.groupBy("owner").agg(fingerprint.alias("print"), F.count("*").alias("size"))
+    names = prints.groupBy("print").agg(F.min("owner").alias("set_id"))
+    owners = materialise(lookup(prints, names, "print", "inner").drop("print"))
+    sets = owners.where("owner = set_id")
+    set_members = lookup(members, sets, "owner", "left_semi").toDF("set_id", "item")
+
+    overlaps = (
+        _candidate_sets(set_members, threshold)
+        .transform(pair_in_blocks, members.toDF("a", "item"), "a")
+        .join(members.toDF("b", "item"), ["b", "item"])
+        .groupBy("a", "b", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("a", "b", "shared", "shared / (sizes - shared) as similarity")
+        .where(F.col("similarity") >= threshold)
+    )
+    equal = sets.selectExpr("set_id as a", "set_id as b", "size as shared", "1d as similarity")
+    half_named = overlaps.union(equal).join(owners.selectExpr("set_id as a", "owner as one"), "a")
+    return (
+        pair_in_blocks(half_named, owners.selectExpr("set_id as b", "owner as other"), "b")
+        .where("a != b or one < other")
+        .selectExpr(
+            "least(one, other) as owner_a", "greatest(one, other) as owner_b", "shared", "similarity"
+        )
+    )
+
+
+def _signatures(name: Column, growths: list[tuple[int, int]]) -> Column:
+    """Hashes of a name with two segments cut out, if edits grew those segments as given."""
+    cuts = [
+        {"first": first, "second": second, "first_growth": growth[0], "second_growth": growth[1]}
+        for first, second in combinations(range(NAME_SEGMENTS), 2)
+        for growth in growths
+    ]
+
+    def signature(cut: Column) -> Column:
+        shift = cut["first_growth"] + cut["second_growth"]
+        length = F.length(name) - shift
+
+        def start(segment: Column) -> Column:
+            return F.floor(segment * length / NAME_SEGMENTS).cast("int")
+
+        middle, tail = start(cut["first"] + 1), start(cut["second"] + 1)
+        return F.xxhash64(
+            length,
+            cut["first"],
+            cut["second"],
+            F.left(name, start(cut["first"])),
+            F.substring(name, middle + cut["first_growth"] + 1, start(cut["second"]) - middle),
+            F.right(name, length - tail),
+        )
+
+    schema = "first int, second int, first_growth int, second_growth int"
+    return F.transform(literal_records(cuts, schema), signature)
+
+
+def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """(wanted, known, distance) for all pairs of names at most two edits apart.
+
+    Each input has one column of names. Two edits touch at most two of a name's segments, so the
+    rest of it survives them, shifted. Joining on a hash of that rest finds every pair; and since
+    it covers most of the name, a shared ending such as "Holdings Inc" pairs nothing. The number
+    of hashes does not depend on the length of a name.
+    """
+    steps = range(-MAX_EDITS, MAX_EDITS + 1)
+    growths = [(a, b) for a in steps for b in steps if abs(a) + abs(b) <= MAX_EDITS]
+
+    def signed(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
+        distinct = spread(names.toDF(column).distinct(), column)
+        return distinct.withColumn("signature", F.explode(_signatures(F.col(column), growths)))
+
+    return (
+        signed(wanted, "wanted", growths)
+        .join(signed(known, "known", [(0, 0)]).hint("merge"), "signature")
+        .select("wanted", "known")
+        .distinct()
+        .withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))
+        .where("distance >= 0")
+    )
