@@ -1,7 +1,7 @@
 """Helpers for building expressions."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def or_zero(column: ColumnLike) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing a costly value a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def literal_records(records: Iterable[Mapping], schema: str) -> Column:
     """A short list of records as one constant array of structs."""
     return F.from_json(F.lit(json.dumps(list(records), default=str)), f"array<struct<{schema}>>")

@@ -7,31 +7,33 @@ inside an envelope makes them read all of it, so that a damaged document is refu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnLike
+from tickerloom.functions.columns import ColumnLike, evaluate_once
 
 _XML_PROLOG = r"\A\uFEFF?(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
+_XML_ASIDES = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def parse_json_document(text: ColumnLike) -> Column:
     """The text as a variant, or null unless it is exactly one valid JSON value."""
-    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"complete":true}]')))
-    complete = F.filter(
-        F.array(envelope), lambda parsed: F.try_variant_get(parsed, "$[1].complete", "boolean")
-    )
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+
+    def content(envelope: Column) -> Column:
+        complete = F.try_variant_get(envelope, "$[1].complete", "boolean")
+        return F.when(complete, F.try_variant_get(envelope, "$[0]", "variant"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"complete":true}]'))
+    return evaluate_once(F.try_parse_json(wrapped), content)
 
 
 def parse_xml_records(text: ColumnLike, root: str, record: str, record_schema: str) -> Column:
     """The `record` elements under `root` as an array, or null if the text is not well-formed."""
-    envelope = F.concat(F.lit("<page>"), F.regexp_replace(text, _XML_PROLOG, ""), F.lit("</page>"))
-    schema = (
-        f"{root} array<struct<{record} array<struct<{record_schema}>>>>, "
-        "_VALUE string, damaged string"
-    )
+    body = F.regexp_replace(text, _XML_PROLOG, "")
+    only_root = rf"(?s)\A{_XML_ASIDES}<{root}\b([^>]*/>|.*</{root}\s*>){_XML_ASIDES}\z"
+    envelope = F.when(body.rlike(only_root), F.concat(F.lit("<page>"), body, F.lit("</page>")))
+    schema = f"{root} array<struct<{record} array<struct<{record_schema}>>>>, damaged string"
 
     def records(page: Column) -> Column:
-        sound = page["damaged"].isNull() & page["_VALUE"].isNull() & (F.array_size(page[root]) == 1)
+        sound = page["damaged"].isNull() & (F.array_size(page[root]) == 1)
         return F.when(sound, F.coalesce(F.get(page[root], 0)[record], F.array()))
 
-    return F.transform(F.array(F.from_xml(envelope, schema, _XML_OPTIONS)), records)[0]
+    return evaluate_once(F.from_xml(envelope, schema, _XML_OPTIONS), records)

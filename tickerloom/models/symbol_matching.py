@@ -34,13 +34,18 @@ RIDGE = 1.0
 NEWTON_STEPS = 25
 
 
-def _clue(expression: str) -> Column:
-    return non_empty(F.regexp_replace(F.upper(F.expr(expression)), r"[^\p{L}\p{N}]", ""))
+def _clue(column: str) -> Column:
+    return non_empty(F.translate(F.upper(column), " .,", ""))
 
 
 def _with_clues(rows: DataFrame, key: str, side: int, name: str) -> DataFrame:
-    clues = [F.min(_clue(sources[side])) for sources in CLUES.values()]
-    return rows.groupBy(key).agg(F.array(*clues).alias(name))
+    """Per key, an array of the clues, each from the commonest spelling of the rows that has it."""
+    raw = [f"{sources[side]} as raw_{clue}" for clue, sources in CLUES.items()]
+    spellings = rows.selectExpr(key, *raw)
+    clues = [_clue(f"raw_{clue}") for clue in CLUES]
+    commonest = [F.max_by(clue, F.struct(clue.isNotNull(), "count", clue)) for clue in clues]
+    counted = spellings.groupBy(spellings.columns).count()
+    return counted.groupBy(key).agg(F.array(*commonest).alias(name))
 
 
 def _search_keys(clues: str) -> Column:
@@ -53,12 +58,9 @@ def _search_keys(clues: str) -> Column:
 def stock_symbols(holdings: DataFrame) -> DataFrame:
     """The held symbols that need a map entry of their own; options use their underlying's."""
     is_option = fold(security_class("security_symbol")).isin(*CALL_CLASSES, *PUT_CLASSES)
-    spellings = (
-        holdings.where(is_security() & ~is_option)
-        .select(fold("security_symbol").alias("symbol_key"), "cusip", "security_name")
-        .distinct()
-    )
-    return _with_clues(spellings, "symbol_key", 0, "ours")
+    stocks = holdings.where(is_security() & ~is_option)
+    keyed = stocks.withColumn("symbol_key", fold("security_symbol"))
+    return _with_clues(keyed, "symbol_key", 0, "ours")
 
 
 def candidate_pairs(symbols: DataFrame, market: DataFrame) -> DataFrame:
@@ -150,7 +152,7 @@ def propose_map_entries(
             F.expr("substring(symbol_key, 5) as map_symbol"),
             "global_id",
             "confidence",
-            F.array_join(evidence, ",").alias("evidence"),
+            non_empty(F.array_join(evidence, ",")).alias("evidence"),
         )
     )
     named_weights = dict(zip([*CLUES, "intercept"], weights or []))

@@ -31,7 +31,9 @@ def audit_overlay(audit: DataFrame, master: DataFrame, history: DataFrame) -> Da
     rows = audit.select(
         "batch_id", "audit_id", "master_id", "security_identifier", "market_date", "is_processed"
     )
-    named = lookup(rows, master.select("master_id", "isin", "security_name", "store_id"), "master_id")
+    named = lookup(
+        rows, master.select("master_id", "isin", "security_name", "store_id"), "master_id"
+    )
     return _with_market_rows(named, history, "id_isin", "company_name").selectExpr(
         "batch_id",
         "audit_id",
@@ -90,9 +92,10 @@ def failure_streaks(audit: DataFrame, min_batches: int) -> DataFrame:
             F.max(F.struct("logged_at", "audit_id", "error_message")).alias("last"),
         )
     )
-    last_success = F.max(F.when(F.col("succeeded"), F.col("batch_id")))
+    security = Window.partitionBy("security_identifier")
+    last_success = F.max(F.when(F.col("succeeded"), F.col("batch_id"))).over(security)
     return (
-        batches.withColumn("last_success", last_success.over(Window.partitionBy("security_identifier")))
+        batches.withColumn("last_success", last_success)
         .where("last_success is null or batch_id > last_success")
         .groupBy("security_identifier")
         .agg(

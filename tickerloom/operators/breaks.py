@@ -69,7 +69,9 @@ def priced_names(market: DataFrame) -> DataFrame:
 
 
 def _feed_names(market: DataFrame) -> DataFrame:
-    return priced_names(market).selectExpr("upper(ticker) as match_key", "company_name as feed_name")
+    return priced_names(market).selectExpr(
+        "upper(ticker) as match_key", "company_name as feed_name"
+    )
 
 
 def _store_names(entities: DataFrame, skip_tickers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.symbols import canonical_ticker
-from tickerloom.functions.text import or_empty, strip_level_suffix
+from tickerloom.functions.text import non_empty, or_empty, strip_level_suffix
 from tickerloom.operators.entities import filter_relationships, name_index
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordering import next_number, number_rows
@@ -74,7 +74,9 @@ def feed_classifications(market: DataFrame) -> DataFrame:
 def _category_index(entities: DataFrame) -> DataFrame:
     entity_type = F.col("entity_type")
     field = F.coalesce(*[F.when(entity_type == lv.rel_type[2:], lv.rel_type) for lv in LEVELS])
-    categories = entities.withColumns({"field": field, "feed_value": strip_level_suffix("short_name")})
+    categories = entities.withColumns(
+        {"field": field, "feed_value": strip_level_suffix("short_name")}
+    )
     named = categories.where("field is not null and feed_value != ''")
     return name_index(named, "field", "feed_value").withColumnRenamed("entity_id", "category_id")
 
@@ -124,7 +126,7 @@ def categories_to_create(differences: DataFrame) -> DataFrame:
 
 
 def relationship_type_ids(securities: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each level's type id. The store shows it only on edges, so the first such edge supplies it."""
+    """Each level's type id. The store shows it only on edges, so the first one supplies it."""
     typed_edges = _level_edges(edges).where("type_id is not null")
     return (
         lookup(typed_edges, securities, "entity_id", "left_semi")
@@ -160,7 +162,8 @@ def plan_relationship_changes(differences: DataFrame, type_ids: DataFrame) -> Da
 
 def apply_relationship_changes(edges: DataFrame, plan: DataFrame, entities: DataFrame) -> DataFrame:
     """The next edge table, with `inserted` marking new edges, which get unused ids and numbers."""
-    id_number = F.regexp_extract("edge_id", rf"\A{NEW_EDGE_PREFIX}([0-9]+)\z", 1).try_cast("bigint")
+    digits = F.regexp_extract("edge_id", rf"\A{NEW_EDGE_PREFIX}([0-9]+)\z", 1)
+    id_number = non_empty(digits).try_cast("bigint")
     start = next_number(edges.select(F.greatest("seq", id_number).alias("used")), "used")
     inserts = number_rows(plan.where("action = 'insert'"), ["ticker", "field"], "seq", start)
     for end in ("parent", "child"):

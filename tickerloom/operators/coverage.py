@@ -62,8 +62,9 @@ def workload(entities: DataFrame, edges: DataFrame, positions: DataFrame) -> Dat
     companies = filter_entities(entities, COMPANY).select(
         F.col("entity_id").alias("company_id"), fold("short_name").alias("ticker")
     )
+    assignments = analyst_edges(edges, "id", "entity_id", "company_id")
     per_ticker = (
-        lookup(analyst_edges(edges, "id", "entity_id", "company_id"), companies, "company_id", "inner")
+        lookup(assignments, companies, "company_id", "inner")
         .groupBy("entity_id", "ticker", "company_id")
         .agg(F.bool_or(F.col("rel_type") == LEAD_ANALYST).alias("lead"))
         .groupBy("entity_id", "ticker")
@@ -87,7 +88,7 @@ def neglected_holdings(
     positions: DataFrame, covered: DataFrame, notes: DataFrame, run_date: date, max_age_days: int
 ) -> DataFrame:
     """Held tickers without an analyst, or without a note in the last `max_age_days`."""
-    coverage = covered.groupBy(fold("store_symbol").alias("ticker")).agg(F.lit(True).alias("covered"))
+    covered_tickers = covered.select(fold("store_symbol").alias("ticker")).distinct()
     last_notes = (
         notes.select(F.explode("entities").alias("name"), F.to_date("submitted_at").alias("day"))
         .where(F.col("day") <= run_date)
@@ -97,7 +98,7 @@ def neglected_holdings(
     recent = F.datediff(F.lit(run_date), "last_note_dt") <= max_age_days
     return (
         held_tickers(positions)
-        .join(coverage, "ticker", "left")
+        .join(covered_tickers.withColumn("covered", F.lit(True)), "ticker", "left")
         .join(last_notes, "ticker", "left")
         .fillna({"covered": False})
         .where(~(F.col("covered") & recent.eqNullSafe(True)))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import drop_matching, lookup
 from tickerloom.scratch import materialise, materialise_counted
 
+# Business networks are shallow: a search that lasts longer than this is walking along chains.
+SINGLE_STEP_PASSES = 12
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = "array(struct(a as node, b as neighbour), struct(b as node, a as neighbour))"
@@ -33,15 +36,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, remaining = materialise_counted(_distinct_links(links))
     while remaining or not merges:
         salt = F.lit(len(merges))
-        candidates = [F.struct(F.xxhash64(end, salt), F.col(end).alias("id")) for end in "ab"]
-        merge = (
-            links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*candidates).alias("to"))
+        first = F.least(*[F.struct(F.xxhash64(end, salt), F.col(end).alias("id")) for end in "ab"])
+        merge = materialise(
+            links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
             .groupBy("node")
-            .agg(F.min("to")["id"].alias("component"))
+            .agg(F.min("first")["id"].alias("component"))
         )
         merges.append(merge)
         for end in "ab":
-            links = lookup(links.withColumnRenamed(end, "node"), merge, "node", "inner")
+            links = lookup(links.withColumnRenamed(end, "node"), merge, "node")
             links = links.drop("node").withColumnRenamed("component", end)
         links, remaining = materialise_counted(_distinct_links(links))
 
@@ -88,22 +91,61 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     return settled.selectExpr("node", "ahead as root", "depth")
 
 
-def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
+def _chain_shortcuts(steps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Steps with a `length`, from each end of a chain of two-link nodes to every node along it."""
+    ends = [F.min("neighbour").alias("a"), F.max("neighbour").alias("b")]
+    passable = steps.groupBy("node").agg(F.count("*").alias("links"), *ends).where("links = 2")
+    passable = drop_matching(passable, stops, "node").withColumnRenamed("node", "neighbour")
+    onward = lookup(steps, passable, "neighbour").selectExpr(
+        "array(node, neighbour) as node",
+        "if(links = 2, array(neighbour, if(a = node, b, a)), null) as parent",
+    )
+    ends = follow_to_root(onward).where("depth is not null")
+    return ends.selectExpr("root[1] as node", "node[0] as neighbour", "depth + 1 as length")
+
+
+def _relax(shortcuts: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Bellman-Ford from the frontier: pass on every improved (hops, source) until none improves."""
+    best, improved = frontier.withColumn("improved", F.lit(True)), 1
+    while improved:
+        offers = lookup(shortcuts, best.where("improved"), "node", "inner").selectExpr(
+            "neighbour as node", "hops + length as hops", "source", "true as improved"
+        )
+        winners = (
+            offers.union(best.withColumn("improved", F.lit(False)))
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
+        )
+        best, improved = materialise_counted(winners.select("node", "best.*"), F.col("improved"))
+    return best.drop("improved")
+
+
+def nearest_source(
+    links: DataFrame, sources: DataFrame, single_steps: int = SINGLE_STEP_PASSES
+) -> DataFrame:
     """(node, hops, source) for all nodes that undirected links (a, b) connect to a source (node).
 
     Of several sources at the least distance, the smallest wins. The search widens from all sources
-    at once; a neighbour of the frontier can have been seen only in the last two passes.
+    at once, one link per pass. If that has not ended after `single_steps` passes, the long chains
+    that remain are shortened by doubling and then crossed in one pass each.
     """
     steps = _both_ways(materialise(_distinct_links(links)))
     frontier, found = materialise_counted(sources.selectExpr("node", "0 as hops", "node as source"))
     layers = [frontier]
-    while found:
+    while found and len(layers) <= single_steps:
+        # A neighbour of the frontier can have been seen only in the last two passes.
+        offers = lookup(steps, frontier, "node", "inner").selectExpr(
+            "neighbour", "hops + 1", "source"
+        )
         reached = (
-            lookup(steps, frontier, "node", "inner")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.lit(len(layers)).alias("hops"), F.min("source").alias("source"))
+            reduce(DataFrame.union, [*layers[-2:], offers])
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        seen = reduce(DataFrame.union, layers[-2:])
-        frontier, found = materialise_counted(drop_matching(reached, seen, "node"))
+        frontier, found = materialise_counted(reached.where(F.col("hops") == len(layers)))
         layers.append(frontier)
-    return reduce(DataFrame.union, layers)
+    near = reduce(DataFrame.union, layers)
+    if not found:
+        return near
+    far = _relax(materialise(_chain_shortcuts(steps, frontier)), frontier)
+    return near.union(drop_matching(far, near, "node"))

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import ColumnLike
+from tickerloom.scratch import materialise
+
 Keys = str | Sequence[str]
 
 # How many partners one row meets in one task of `pair_in_blocks`.
@@ -25,13 +28,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def spread(rows: DataFrame, keys: Keys) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of work that costs far more than their size.
 
     The count is explicit because adaptive execution would merge the small partitions again.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_names(keys))
+    return rows.repartition(partitions, *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -63,8 +66,9 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """
     if fits_broadcast(partners):
         return rows.join(partners, _names(on), "left")
+    rows, partners = materialise(rows), materialise(partners)
     alone = drop_matching(rows, partners, on)
-    return lookup(rows, partners, on, "inner").unionByName(alone, allowMissingColumns=True)
+    return rows.join(partners, _names(on)).unionByName(alone, allowMissingColumns=True)
 
 
 def pair_in_blocks(
@@ -86,4 +90,4 @@ def pair_in_blocks(
         *left.columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
     )
     block_keys = [*keys, "_block"]
-    return spread(visitors, block_keys).join(salted, block_keys).drop("_block")
+    return spread(visitors, *block_keys).join(salted, block_keys).drop("_block")

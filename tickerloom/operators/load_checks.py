@@ -58,7 +58,7 @@ def daily_load_checks(holdings: DataFrame) -> DataFrame:
 
 def resolution_counts(holdings: DataFrame, master: SecurityMaster) -> DataFrame:
     """Per portfolio and date: what resolution drops and multiplies, and the sheet rows it fills."""
-    listings = materialise(master.listings(holdings).select("symbol_key", "resolved_ticker"))
+    listings = master.listings(holdings)
     portfolio_day = [*folded("portcode"), "asof_dt"]
 
     fan_out = listings.groupBy("symbol_key").agg(

@@ -177,6 +177,8 @@ def positions_in_inactive_listings(
         lookup(positions, suspects, "security_symbol", "inner")
         .select("*", F.inline(F.array(status_in_force())))
         .where(F.col("market_status") != ACTIVE_STATUS)
-        .groupBy("portcode", "asof_dt", "security_symbol", "global_id", "market_status", "status_dt")
+        .groupBy(
+            "portcode", "asof_dt", "security_symbol", "global_id", "market_status", "status_dt"
+        )
         .agg(F.sum("market_value").cast("decimal(24,2)").alias("market_value"))
     )

@@ -33,11 +33,8 @@ def assemble_threads(notes: DataFrame) -> DataFrame:
     placed = follow_to_root(parents).selectExpr(
         "node as note_id", "if(depth is null, null, root) as root_id", "int(depth) as depth"
     )
-    threads = (
-        placed.groupBy("root_id")
-        .agg(F.count("*").alias("thread_notes"))
-        .join(replies.selectExpr("note_id as root_id", "parent_id is not null as orphaned"), "root_id")
-    )
-    return lookup(placed, threads, "root_id").select(
+    roots = replies.selectExpr("note_id as root_id", "parent_id is not null as orphaned")
+    sizes = placed.groupBy("root_id").agg(F.count("*").alias("thread_notes"))
+    return lookup(placed, sizes.join(roots, "root_id"), "root_id").select(
         "note_id", "root_id", "depth", "orphaned", "thread_notes"
     )

@@ -43,7 +43,9 @@ def percent_rank_within(
 ) -> DataFrame:
     """SQL's `percent_rank` of non-null values in non-null groups, however large a group is."""
     numbered = number_rows(rows, [*group, value, row_key], "_place")
-    groups = numbered.groupBy(*group).agg(F.min("_place").alias("_low"), F.count("*").alias("_size"))
+    groups = numbered.groupBy(*group).agg(
+        F.min("_place").alias("_low"), F.count("*").alias("_size")
+    )
     ties = numbered.groupBy(*group, value).agg(F.min("_place").alias("_first"))
     rank = (F.col("_first") - F.col("_low")) / F.greatest(F.col("_size") - 1, F.lit(1))
     ranks = lookup(ties, groups, group, "inner").select(*group, value, rank.alias(name))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import literal_records
 from tickerloom.operators.joins import left_join_many
+from tickerloom.sources.schemas import ddl, typed
 
 # Up to this many rules travel inside the plan; longer lists are joined as a table.
 INLINE_RULE_LIMIT = 500
 ANCHOR_LENGTH = 4
 
-_RULE_COLUMNS = ("entry_name", "kind", "short_name")
+_RULE_COLUMNS = typed("string", "entry_name kind short_name")
 _TOKEN = r"(?s)\[[^\]]*\]|."
 
 # Executors can then run `_translate` without having this package installed.
@@ -54,8 +55,8 @@ def wildcard_regex(pattern: str | None) -> str | None:
 
 
 def wildcard_anchor(pattern: str | None) -> str:
-    """A short piece of literal text that every symbol hit by the pattern contains."""
-    literals = re.split(r"\[[^\]]*\]|[%_]", (pattern or "").upper())
+    """A few letters and digits that every symbol hit by the pattern contains; possibly none."""
+    literals = re.split(r"\[[^\]]*\]|[^A-Z0-9]", (pattern or "").upper())
     return max(literals, key=len)[-ANCHOR_LENGTH:]
 
 
@@ -88,18 +89,17 @@ class SymbolRules:
         return self._match_inline(rows, symbol, kinds)
 
     def _match_inline(self, rows: DataFrame, symbol: str, kinds: tuple[str, ...]) -> DataFrame:
-        """One combined regex sieves the symbols; only those that pass meet the single rules."""
-        rules = [
-            {**rule.asDict(), "regex": regex}
-            for rule in self._inline
-            if rule.kind in kinds and (regex := wildcard_regex(rule.symbol_pattern))
-        ]
-        constant = literal_records(rules, ", ".join(f"{c} string" for c in (*_RULE_COLUMNS, "regex")))
-        hits = F.when(
-            F.col(symbol).rlike("|".join(rule["regex"] for rule in rules)),
-            F.filter(constant, lambda rule: F.regexp_like(symbol, rule["regex"])),
+        """A rule's regex runs only on the symbols that contain its anchor."""
+        rules = [r for r in self._inline if r.kind in kinds and wildcard_regex(r.symbol_pattern)]
+        # Anchors and regexes hold no quotes, so they can be written into the expression.
+        tests = ", ".join(
+            f"if(contains(`{symbol}`, '{wildcard_anchor(rule.symbol_pattern)}')"
+            f" and `{symbol}` rlike r'{wildcard_regex(rule.symbol_pattern)}', {number}, null)"
+            for number, rule in enumerate(rules)
         )
-        return rows.select("*", F.inline_outer(hits)).drop("regex")
+        numbers = F.expr(f"array_compact(cast(array({tests}) as array<int>))")
+        constant = literal_records([rule.asDict() for rule in rules], ddl(_RULE_COLUMNS))
+        return rows.select("*", F.inline_outer(F.transform(numbers, lambda n: F.get(constant, n))))
 
     def _match_by_join(self, rows: DataFrame, symbol: str, kinds: tuple[str, ...]) -> DataFrame:
         """A symbol meets only the rules whose anchor it contains, through an equi-join."""

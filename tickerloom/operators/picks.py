@@ -45,13 +45,17 @@ def distinct_folded(rows: DataFrame) -> DataFrame:
     return groups.agg(*[F.min(name).alias(name) for name in names]).select(names)
 
 
-def newest_date(rows: DataFrame, cutoff: date | None = None, column: str = "asof_dt") -> date | None:
+def newest_date(
+    rows: DataFrame, cutoff: date | None = None, column: str = "asof_dt"
+) -> date | None:
     """The greatest date in a table, at or before the cutoff if there is one."""
     if cutoff is not None:
         rows = rows.where(F.col(column) <= cutoff)
     return rows.agg(F.max(column)).first()[0]
 
 
-def snapshot_as_of(rows: DataFrame, cutoff: date | None = None, column: str = "asof_dt") -> DataFrame:
+def snapshot_as_of(
+    rows: DataFrame, cutoff: date | None = None, column: str = "asof_dt"
+) -> DataFrame:
     """The rows of `newest_date`. The date is fetched first so that the scan can be pruned by it."""
     return rows.where(F.col(column) == newest_date(rows, cutoff, column))

@@ -41,7 +41,9 @@ def portfolio_weights_wide(
     portfolios = {name: fold(F.lit(portcode)) for name, portcode in columns.items()}
     mapped = holdings.where(fold("portcode").isin(*portfolios.values()))
     portcode, weight = F.col("portcode"), F.col("weight")
-    cells = [F.max(F.when(portcode == code, weight)).alias(name) for name, code in portfolios.items()]
+    cells = [
+        F.max(F.when(portcode == code, weight)).alias(name) for name, code in portfolios.items()
+    ]
     return portfolio_weights(master.resolve(mapped)).groupBy("ticker").agg(*cells)
 
 

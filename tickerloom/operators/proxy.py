@@ -68,7 +68,9 @@ def sibling_tickers(lines: DataFrame, market: DataFrame) -> DataFrame:
     asked = identifier_rows(lines, {id_type: id_type for id_type in MARKET_IDENTIFIERS})
     found = lookup(asked, issuers, IDENTIFIER, "inner")
     found = found.select(*MANIFEST_LINE, "report_name", "issuer").distinct()
-    listings = market.select("issuer", "company_id", "global_id", canonical_ticker().alias("ticker"))
+    listings = market.select(
+        "issuer", "company_id", "global_id", canonical_ticker().alias("ticker")
+    )
     return pair_in_blocks(found, listings, "issuer").select(
         *MANIFEST_LINE, "report_name", "company_id", "global_id", "ticker"
     )
@@ -85,7 +87,9 @@ def compose_notes(lines: DataFrame, routes: DataFrame, reports: DataFrame) -> Da
     day = F.date_format("run_date", "yyyyMMdd")
     attachment_name = safe_file_name(F.format_string("%s_%s_%s.pdf", "entity", "policy_code", day))
     # The bytes join the lines first, so that they are copied per ticker only on the way out.
-    with_report = lookup(lines, reports.select("report_name", "sha256", "attachment"), "report_name")
+    with_report = lookup(
+        lines, reports.select("report_name", "sha256", "attachment"), "report_name"
+    )
     return lookup(tickers, with_report, MANIFEST_LINE, "inner").select(
         *MANIFEST_LINE,
         "entity",

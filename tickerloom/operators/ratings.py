@@ -36,7 +36,9 @@ def securities_to_rate(positions: DataFrame, market: DataFrame) -> DataFrame:
         .agg(*[F.min(name).alias(name) for name in described])
         .withColumnRenamed("map_global_id", "global_id")
     )
-    isins = market.groupBy(fold("global_id").alias("global_id")).agg(F.min("id_isin").alias("id_isin"))
+    isins = market.groupBy(fold("global_id").alias("global_id")).agg(
+        F.min("id_isin").alias("id_isin")
+    )
     return (
         lookup(securities, isins, "global_id")
         .withColumn("identifier", best_identifier(REQUEST_IDENTIFIERS))
@@ -55,7 +57,9 @@ def securities_to_rate(positions: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def detect_rating_changes(universe: DataFrame, responses: DataFrame, master: DataFrame) -> DataFrame:
+def detect_rating_changes(
+    universe: DataFrame, responses: DataFrame, master: DataFrame
+) -> DataFrame:
     """Each security with its latest response, its first master row and a `decision`.
 
     Only a later rating date is a change; a different grade alone is not. A change whose report
@@ -101,7 +105,9 @@ def _apply_updates(master: DataFrame, updates: DataFrame, run_date: date) -> Dat
     # Structs compare field by field, so the greatest is the newest rating from the last file.
     rating = F.struct("rating_date", "file_id", *[f for f in RATING_FIELDS if f != "rating_date"])
     newest = updates.withColumns(keys).groupBy(*keys).agg(F.max(rating).alias("for_ticker"))
-    for_symbol = newest.where("store_key is null").selectExpr("symbol_key", "for_ticker as for_symbol")
+    for_symbol = newest.where("store_key is null").selectExpr(
+        "symbol_key", "for_ticker as for_symbol"
+    )
 
     matched = lookup(lookup(master.withColumns(keys), newest, list(keys)), for_symbol, "symbol_key")
     winner = F.greatest("for_ticker", "for_symbol")
@@ -129,7 +135,7 @@ def upsert_ratings(master: DataFrame, decisions: DataFrame, run_date: date) -> D
 
 
 def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataFrame) -> DataFrame:
-    """A note per new or changed rating, addressed by ticker or else through the ISIN as an alias."""
+    """A note per new or changed rating, addressed by ticker or else by the ISIN as an alias."""
     by_alias = (
         entity_aliases(entities.where("short_name is not null"))
         .where("id_value != ''")
@@ -166,7 +172,8 @@ def outdated_short_names(master: DataFrame, snapshot: DataFrame) -> DataFrame:
     listing = fold("global_id").alias("listing")
     current = snapshot.select(listing, canonical_ticker().alias("feed_ticker"), "market_status")
     return (
-        lookup(master.select("*", listing), current.dropna(subset="feed_ticker"), "listing", "inner")
+        lookup(master.select("*", listing), current, "listing", "inner")
+        .where("feed_ticker is not null")
         .where(~fold("store_short_name").eqNullSafe(fold("feed_ticker")))
         .selectExpr(
             "master_id",

@@ -28,7 +28,7 @@ def _finding(field: str, left: Column, right: Column) -> Column:
 
 
 def field_differences(fields: Sequence[Match]) -> Column:
-    """For a row that holds both sides, an array of the (field, left_value, right_value) that differ."""
+    """For a row holding both sides, an array of each differing (field, left_value, right_value)."""
     findings = []
     for field in fields:
         left, right = F.col(field.left), F.col(field.right)

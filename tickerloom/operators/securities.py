@@ -26,6 +26,7 @@ from tickerloom.functions.text import fold, folded
 from tickerloom.operators.joins import drop_matching, left_join_many, lookup
 from tickerloom.operators.patterns import SymbolRules, exclude_by_pattern, override_by_pattern
 from tickerloom.operators.picks import distinct_folded
+from tickerloom.scratch import materialise
 
 MAP_COLUMNS = ("map_type", "map_symbol", "map_global_id")
 LISTING_COLUMNS = (
@@ -121,7 +122,8 @@ def join_symbol_map(symbols: DataFrame, symbol_map: DataFrame) -> DataFrame:
     )
     entry_keys = match_keys(F.concat("map_type", "map_symbol"), map_root("map_symbol"))
     entries = (
-        symbol_map.select(*folded("map_type", "map_symbol"), fold("global_id").alias("map_global_id"))
+        symbol_map.withColumnRenamed("global_id", "map_global_id")
+        .select(*folded(*MAP_COLUMNS))
         .distinct()
         .select("*", F.explode(entry_keys).alias("match_key"), F.lit(True).alias("mapped"))
     )
@@ -177,12 +179,14 @@ class SecurityMaster:
         """One row per held symbol and combination of map entry, market row and override.
 
         Excluded symbols and exchange-traded products have no row. Unresolved symbols have one,
-        with a null ticker.
+        with a null ticker. The rows are stored, so that Spark knows their size before it decides
+        whether the far more numerous positions must be shuffled to meet them.
         """
         symbols = exclude_by_pattern(held_symbols(holdings), "symbol_key", self.rules)
         listings = join_market_data(join_symbol_map(symbols, self.symbol_map), self.market)
         listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
-        return override_by_pattern(listings, "symbol_key", self.rules, "resolved_ticker")
+        listings = override_by_pattern(listings, "symbol_key", self.rules, "resolved_ticker")
+        return materialise(listings)
 
     def resolve(self, holdings: DataFrame) -> DataFrame:
         """Positions with their listings. Repeats stay, and each listing gives a copy."""
@@ -197,8 +201,10 @@ def rule_hits(holdings: DataFrame, rules: SymbolRules) -> DataFrame:
         .agg(F.count("*").alias("positions"))
     )
     hits = rules.match(symbols, "security_symbol", "exclusion", "override")
-    hits = hits.where("entry_name is not null")
+    hits = materialise(hits.where("entry_name is not null"))
     dead = drop_matching(rules.table, hits, "entry_name")
     return hits.unionByName(dead, allowMissingColumns=True).select(
-        "entry_name", "kind", "short_name", "security_symbol", or_zero("positions").alias("positions")
+        "entry_name", "kind", "short_name", "security_symbol", or_zero("positions").alias(
+            "positions"
+        )
     )

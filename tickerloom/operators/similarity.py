@@ -14,6 +14,8 @@ MAX_HASHES_PER_BAND = 8
 MAX_BANDS = 64
 # The chance of overlooking a pair of sets whose similarity is exactly the threshold.
 MISS_CHANCE = 0.001
+# A set is hashed in this many slices: enough to split a huge one, few enough to combine in-task.
+SET_SLICES = 16
 
 MAX_EDITS = 2
 NAME_SEGMENTS = 8
@@ -35,7 +37,7 @@ def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
     bands, hashes = banding(threshold)
     minimums = [F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes)]
     buckets = materialise(
-        spread(members, ["set_id", "item"])
+        spread(members, "set_id", F.pmod(F.hash("item"), F.lit(SET_SLICES)))
         .select(
             "set_id",
             F.xxhash64("item").alias("item"),
@@ -45,8 +47,9 @@ def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
         .agg(F.xxhash64(*minimums).alias("bucket"), F.count("*").alias("size"))
         .drop("band")
     )
+    left, right = (buckets.toDF(side, "bucket", f"size_{side}") for side in "ab")
     return (
-        pair_in_blocks(buckets.toDF("a", "bucket", "size_a"), buckets.toDF("b", "bucket", "size_b"), "bucket")
+        pair_in_blocks(left, right, "bucket")
         .where("a < b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .selectExpr("a", "b", "size_a + size_b as sizes")
@@ -88,33 +91,34 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _signatures(name: Column, growths: list[tuple[int, int]]) -> Column:
-    """Hashes of a name with two segments cut out, if edits grew those segments as given."""
+def _with_signatures(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
+    """Hashes of each name with two segments cut out, supposing that edits grew them as given."""
     cuts = [
-        {"first": first, "second": second, "first_growth": growth[0], "second_growth": growth[1]}
-        for first, second in combinations(range(NAME_SEGMENTS), 2)
-        for growth in growths
+        {"one": one, "two": two, "one_grew": one_grew, "two_grew": two_grew}
+        for one, two in combinations(range(NAME_SEGMENTS), 2)
+        for one_grew, two_grew in growths
     ]
-
-    def signature(cut: Column) -> Column:
-        shift = cut["first_growth"] + cut["second_growth"]
-        length = F.length(name) - shift
-
-        def start(segment: Column) -> Column:
-            return F.floor(segment * length / NAME_SEGMENTS).cast("int")
-
-        middle, tail = start(cut["first"] + 1), start(cut["second"] + 1)
-        return F.xxhash64(
-            length,
-            cut["first"],
-            cut["second"],
-            F.left(name, start(cut["first"])),
-            F.substring(name, middle + cut["first_growth"] + 1, start(cut["second"]) - middle),
-            F.right(name, length - tail),
-        )
-
-    schema = "first int, second int, first_growth int, second_growth int"
-    return F.transform(literal_records(cuts, schema), signature)
+    one, two = F.col("one"), F.col("two")
+    length = F.col("length") - F.col("one_grew") - F.col("two_grew")
+
+    def start(segment: Column) -> Column:
+        return (segment * length / NAME_SEGMENTS).cast("int")
+
+    signature = F.xxhash64(
+        length,
+        one,
+        two,
+        F.left(column, start(one)),
+        F.substring(column, start(one + 1) + F.col("one_grew") + 1, start(two) - start(one + 1)),
+        F.right(column, length - start(two + 1)),
+    )
+    each_cut = F.inline(literal_records(cuts, "one int, two int, one_grew int, two_grew int"))
+    return (
+        spread(names.toDF(column).distinct(), F.xxhash64(column))
+        .withColumn("length", F.length(column))
+        .select("*", each_cut)
+        .select(column, signature.alias("signature"))
+    )
 
 
 def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -127,14 +131,11 @@ def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """
     steps = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [(a, b) for a in steps for b in steps if abs(a) + abs(b) <= MAX_EDITS]
-
-    def signed(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-        distinct = spread(names.toDF(column).distinct(), column)
-        return distinct.withColumn("signature", F.explode(_signatures(F.col(column), growths)))
-
     return (
-        signed(wanted, "wanted", growths)
-        .join(signed(known, "known", [(0, 0)]).hint("merge"), "signature")
+        _with_signatures(wanted, "wanted", growths)
+        # Spark's size estimate ignores the many rows per name, so it must not broadcast them.
+        .hint("merge")
+        .join(_with_signatures(known, "known", [(0, 0)]), "signature")
         .select("wanted", "known")
         .distinct()
         .withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))

@@ -1,6 +1,6 @@
 """How portfolios change from one load to the next.
 
-The windows here run over one row per date, so the calendar bounds their size, not the data.
+Windows and lists here hold one row per date, so the calendar bounds their size, not the data.
 """
 
 from decimal import Decimal
@@ -73,19 +73,25 @@ def unbroken_spells(holdings: DataFrame) -> DataFrame:
     """Each run of consecutive loads in which a portfolio held a symbol."""
     position = ["portcode", "security_symbol"]
     held = holdings.where("security_symbol is not null").select(*folded(*position), "asof_dt")
-    days = lookup(held, load_calendar(holdings), PORTFOLIO_DAY, "inner")
-    # Within a spell, the load number and the count of days held rise in step.
-    days_so_far = F.row_number().over(Window.partitionBy(position).orderBy("load_no"))
-    return (
-        days.select(*position, "asof_dt", "load_no")
-        .distinct()
-        .withColumn("spell", F.col("load_no") - days_so_far)
-        .groupBy(*position, "spell")
-        .agg(
-            F.min("asof_dt").alias("first_dt"),
-            F.max("asof_dt").alias("last_dt"),
-            F.count("*").alias("days_held"),
+    load = F.struct("load_no", "asof_dt")
+    timelines = (
+        lookup(held, load_calendar(holdings), PORTFOLIO_DAY, "inner")
+        .groupBy(position)
+        .agg(F.sort_array(F.collect_set(load)).alias("loads"))
+    )
+
+    def bounds(step: int) -> Column:
+        """The loads whose neighbour on one side is not the portfolio's adjacent load."""
+        return F.filter(
+            "loads",
+            lambda load, n: ~F.get("loads", n + step)["load_no"].eqNullSafe(load["load_no"] + step),
         )
-        .withColumn("still_held", F.col("last_dt") == newest_date(holdings))
-        .drop("spell")
+
+    spells = F.arrays_zip(bounds(-1).alias("first"), bounds(1).alias("last"))
+    return timelines.select(*position, F.inline(spells)).select(
+        *position,
+        F.col("first.asof_dt").alias("first_dt"),
+        F.col("last.asof_dt").alias("last_dt"),
+        F.expr("bigint(last.load_no - first.load_no + 1) as days_held"),
+        (F.col("last.asof_dt") == newest_date(holdings)).alias("still_held"),
     )

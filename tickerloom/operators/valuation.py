@@ -58,8 +58,9 @@ def sector_ranks(valuation: DataFrame, market: DataFrame) -> DataFrame:
     ranked = percent_rank_within(
         values.where("value is not null"), ["metric", "sector"], "value", "short_name", "rank"
     )
+    metric, rank = F.col("metric"), F.col("rank")
     ranks = ranked.groupBy("short_name").agg(
-        *[F.max(F.when(F.col("metric") == name, F.col("rank"))).alias(name) for name in RANKED_METRICS]
+        *[F.max(F.when(metric == name, rank)).alias(name) for name in RANKED_METRICS]
     )
     return companies.select("short_name", "sector").join(ranks, "short_name", "left")
 

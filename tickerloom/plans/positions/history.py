@@ -73,7 +73,8 @@ def refresh_weight_history(
 
 
 def archive_by_position_date(archive: DatedArchive, holdings: DataFrame) -> None:
-    archive.replace_days(holdings.withColumn("run_date", F.col("asof_dt")))
+    """Archive holdings under their own dates. They come in load order, so they need no shuffle."""
+    archive.replace_days(holdings.withColumn("run_date", F.col("asof_dt")), regroup=False)
 
 
 def archive_totals(archive: DatedArchive) -> DataFrame:

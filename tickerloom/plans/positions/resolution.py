@@ -8,7 +8,6 @@ from tickerloom.functions.symbols import security_class
 from tickerloom.operators import load_checks, securities
 from tickerloom.operators.securities import SECURITY_LIST_COLUMNS
 from tickerloom.plans.desk import RESOLUTION, Desk, job
-from tickerloom.scratch import materialise
 
 FIRM_PORTFOLIO = "@allbooks"
 
@@ -40,9 +39,7 @@ def register_security_list(spark: SparkSession, data_dir: str, name: str = "secu
     The symbols are resolved now, once, so a call only scans and joins the positions it asks for.
     """
     desk = Desk(spark, data_dir)
-    listings = materialise(desk.securities.listings(desk["holdings"]))
-    positions = securities.join_listings(desk["holdings"], listings)
-    positions.createOrReplaceTempView(f"{name}_positions")
+    desk.positions().createOrReplaceTempView(f"{name}_positions")
     spark.sql(
         f"""
         create or replace temporary function {name}(

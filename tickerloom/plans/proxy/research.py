@@ -16,7 +16,7 @@ from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
 from tickerloom.sources.landed import PROXY_REPORT, latest_copies, report_copies
-from tickerloom.sources.manifests import PROXY_MANIFEST, current_manifest_lines
+from tickerloom.sources.manifests import PROXY_MANIFEST, current_manifest_lines, manifest_run_dates
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ MANIFEST_COLUMNS = (
 )
 
 
-def _lines_with_policies(desk: Desk, folder: str | None = None) -> DataFrame:
-    lines = current_manifest_lines(desk.landed(PROXY_MANIFEST, folder))
+def _lines_with_policies(desk: Desk, landed: DataFrame) -> DataFrame:
+    lines = current_manifest_lines(landed)
     return proxy.lookup_policy(lines, desk.settings.policies()).select(*MANIFEST_COLUMNS)
 
 
@@ -79,9 +79,10 @@ def proxy_manifest_ingest(
 ) -> DataFrame:
     """Read the adviser's manifests of reports into one typed table, with their voting policies."""
     desk = Desk(spark, data_dir, out_dir)
-    archive = DatedArchive(desk.output("proxy_manifest_ingest"))
-    archive.replace_days(_lines_with_policies(desk, folder))
-    return archive.read()
+    landed = desk.landed(PROXY_MANIFEST, folder)
+    archive, days = DatedArchive(desk.output("proxy_manifest_ingest")), manifest_run_dates(landed)
+    archive.replace_days(_lines_with_policies(desk, landed), days)
+    return archive.read(days)
 
 
 @job("landed_files", "market_daily")
@@ -105,15 +106,14 @@ def proxy_notes(
     so it adds no notes but does pick up late reports. Lines that found no ticker are published.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day = optional_date(run_date)
-    days = None if day is None else [day]
-    lines = _lines_with_policies(desk)
-    lines = materialise(lines if day is None else lines.where(F.col("run_date") == day))
+    landed, day = desk["landed_files"], optional_date(run_date)
+    days = manifest_run_dates(landed) if day is None else [day]
+    lines = materialise(_lines_with_policies(desk, landed).where(F.col("run_date").isin(days)))
     routes = materialise(proxy.sibling_tickers(lines, desk["market_daily"]).dropna(subset="ticker"))
-    notes = proxy.compose_notes(lines, routes, latest_copies(report_copies(desk["landed_files"])))
+    notes = proxy.compose_notes(lines, routes, latest_copies(report_copies(landed)))
 
     outbox = DatedArchive(desk.output("proxy_notes"))
-    outbox.replace_days(notes, days or ())
+    outbox.replace_days(notes, days)
     with desk.output("proxy_unrouted", day).publish() as release:
         release.write("lines", drop_matching(lines, routes, MANIFEST_LINE))
     return outbox.read(days).drop("attachment", "run_date")

@@ -1,6 +1,7 @@
 -- uses: rating_universe, rating_response_ingest, latest_files
 with stored as (
-    select * from rating_master qualify master_id = min(master_id) over (partition by security_symbol)
+    select * from rating_master
+    qualify master_id = min(master_id) over (partition by security_symbol)
 )
 select u.security_symbol, u.store_id, r.file_id, m.master_id, r.rating_date as incoming_date,
        m.rating_date as stored_date,

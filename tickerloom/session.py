@@ -14,7 +14,10 @@ SKEW_SETTINGS = {
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job is many short stages, so the cost of building and compiling each one counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -39,15 +39,18 @@ class DatedArchive:
         days: Iterable[date] = (),
         file_format: str = "parquet",
         folder_columns: Sequence[str] = (),
+        regroup: bool = True,
     ) -> None:
         """Replace, all at once, every day that occurs in `rows` or is named in `days`.
 
         `folder_columns` divide a day into subfolders. Each folder gets one file, unless it is so
-        large that Spark splits it over several tasks.
+        large that Spark splits it over several tasks. Rows that already come roughly day by day
+        can skip that shuffle with `regroup=False`.
         """
-        folders = [self.day_column, *folder_columns]
+        if regroup:
+            rows = rows.hint("rebalance", self.day_column, *folder_columns)
         with self.output.publish() as release:
-            stamped = rows.hint("rebalance", *folders).withColumn("release", F.lit(release.name))
+            stamped = rows.withColumn("release", F.lit(release.name))
             layout = [self.day_column, "release", *folder_columns]
             writer(stamped, file_format).mode("append").partitionBy(*layout).save(release.root)
             release.describe(_PART, rows.schema, file_format)

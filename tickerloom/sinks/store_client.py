@@ -1,6 +1,7 @@
 """The part of delivery that runs on the executors: handing messages to the research store."""
 
 import base64
+import functools
 import json
 import sys
 import uuid
@@ -28,14 +29,20 @@ class StoreClient(Protocol):
 
 
 class DropFolder:
-    """A store that collects messages from a shared folder, as one JSON file each."""
+    """A store that collects messages from a shared folder, as one JSON file each.
+
+    Subfolders named after the start of the id keep parallel senders out of each other's way.
+    """
 
     def __init__(self, folder: str):
         self._files, self._root = FileSystem.from_uri(folder)
-        self._files.create_dir(self._root)
+        self._create_folder = functools.cache(self._files.create_dir)
+
+    def _folder(self, message_id: str) -> str:
+        return f"{self._root}/{message_id[:2]}"
 
     def _path(self, message_id: str) -> str:
-        return f"{self._root}/{message_id}.json"
+        return f"{self._folder(message_id)}/{message_id}.json"
 
     def has(self, message_id: str) -> bool:
         return self._files.get_file_info(self._path(message_id)).is_file
@@ -44,8 +51,10 @@ class DropFolder:
         document = {"kind": message["kind"], **json.loads(message["payload"])}
         if message["attachment"] is not None:
             document["attachment"] = base64.b64encode(message["attachment"]).decode()
-        draft = f"{self._root}/.{uuid.uuid4().hex}.draft"
-        with self._files.open_output_stream(draft) as stream:
+        folder = self._folder(message["message_id"])
+        self._create_folder(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        with self._files.open_output_stream(draft, compression=None) as stream:
             stream.write(json.dumps(document).encode())
         self._files.move(draft, self._path(message["message_id"]))
 

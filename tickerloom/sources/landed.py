@@ -3,6 +3,7 @@
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +55,11 @@ def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame
     contents = files.select(
         F.substring_index("path", "/", -1).alias("file_name"), "modificationTime", "content"
     )
-    # Spark lists zero-length files but does not read them, and an empty report must not look absent.
-    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in files.inputFiles()]
-    listed = spark.createDataFrame(names, "file_name string").join(contents, "file_name", "left")
+    # Spark lists zero-length files without reading them, yet an empty report must not look absent.
+    names = pa.array([unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
     content = F.coalesce("content", F.lit(b""))
-    landed = listed.withColumns(
+    landed = listed.join(contents, "file_name", "left").withColumns(
         {
             "file_id": F.xxhash64("file_name"),
             "kind": F.lit(kind),

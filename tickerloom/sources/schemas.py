@@ -20,7 +20,10 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the schema's columns and types; a column that they lack is null."""
     values = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
-        *[f"cast({values.get(name, 'null')} as {kind}) as `{name}`" for name, kind in schema.items()]
+        *[
+            f"cast({values.get(name, 'null')} as {kind}) as `{name}`"
+            for name, kind in schema.items()
+        ]
     )
 
 
