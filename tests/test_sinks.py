@@ -10,6 +10,7 @@ from tickerloom import scratch
 from tickerloom.sinks import tables as stored_tables
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
+from tickerloom.sinks.symbol_lists import write_symbol_lists
 from tickerloom.sinks.tables import KeyedTable, WideningTable
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (18, 19, 20))
@@ -124,3 +125,45 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in scratch.materialise(spark.range(3)).inputFiles())
+
+
+def test_a_scope_drops_only_the_tables_made_inside_it(spark):
+    def paths(rows):
+        return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+
+    outside = paths(scratch.materialise(spark.range(3)))
+    with scratch.scratch_scope(spark):
+        inside = paths(scratch.materialise(spark.range(3)))
+        assert all(path.exists() for path in inside)
+    assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
+
+
+def test_the_newest_of_many_releases_is_found(output):
+    for number in range(1, 19):
+        with output.publish():
+            pass
+        assert output.current().number == number
+
+
+def test_only_replaced_folders_count_as_superseded(spark, output, out):
+    archive, schema = DatedArchive(output), "run_date date, n int"
+    archive.replace_days(frame(spark, schema, [(MONDAY, 1), (TUESDAY, 2)]))
+    replaced = archive.folders()[TUESDAY]
+    archive.replace_days(frame(spark, schema, [(TUESDAY, 3)]))
+    with Output(spark, f"{out}/run_date={WEDNESDAY}").publish() as nested:
+        nested.write("rows", spark.range(1))
+    with output.publish() as under_way:
+        under_way.write("rows", spark.range(1))
+        assert output.superseded() == [replaced]
+
+
+def test_only_a_huge_list_is_split_into_several_files(spark, output):
+    rows = [(MONDAY, "huge", f"S{n}") for n in range(100)] + [(MONDAY, "small", s) for s in "AB"]
+    symbols = frame(spark, "run_date date, list_name string, symbol string", rows)
+    archive, days = DatedArchive(output), symbols.select("run_date").distinct()
+    write_symbol_lists(archive, symbols, days, ["huge", "small"], "symbol", symbols_per_file=10)
+    assert bag(archive.read()) == bag(rows)
+    huge, small = (
+        file_texts(f"{archive.folders()[MONDAY]}/list_name={n}") for n in ("huge", "small")
+    )
+    assert len(huge) > 1 == len(small)

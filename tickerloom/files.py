@@ -20,6 +20,9 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """Sorted paths that match a glob, relative to this folder."""
         depth = pattern.count("/") + 1
@@ -44,9 +47,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that lasts until the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that goes when discarded or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tickerloom-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

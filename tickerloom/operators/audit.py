@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import fold, folded, or_empty
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.market import status_in_force, status_timelines
+from tickerloom.operators.market import UNKNOWN_STATUS, status_in_force, status_timelines
 
 
 def select_batch(audit: DataFrame, batch_id: int | None, market_date: date | None) -> DataFrame:
@@ -71,7 +71,7 @@ def audit_upload_failures(
 def failure_causes(audit: DataFrame, history: DataFrame) -> DataFrame:
     """Failures per batch, stage and the market status that the security had at the time."""
     failed = audit.where("is_processed = 0").withColumn("global_id", fold("security_identifier"))
-    status = F.coalesce(status_in_force()["market_status"], F.lit("UNKNOWN"))
+    status = F.coalesce(status_in_force(F.col("asof_dt"))["market_status"], F.lit(UNKNOWN_STATUS))
     return (
         lookup(failed, status_timelines(history), "global_id")
         .withColumns({"error_in": or_empty(fold("error_in")), "market_status": status})

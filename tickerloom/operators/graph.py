@@ -25,23 +25,29 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
+def _first_within_two_links(links: DataFrame, salt: int) -> DataFrame:
+    """(node, component): of the nodes at most two links away, the one that a hash puts first."""
+    ends = [F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in "ab"]
+    adjacent = (
+        links.select(F.explode(F.array("a", "b")).alias("neighbour"), F.least(*ends).alias("first"))
+        .groupBy("neighbour")
+        .agg(F.min("first").alias("first"))
+    )
+    reached = lookup(_both_ways(links), adjacent, "neighbour")
+    return reached.groupBy("node").agg(F.min("first")["id"].alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes of undirected links (a, b) other than self-loops.
 
     A component is named after an arbitrary member. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): each node merges into the neighbour that a fresh hash puts first. The graph
-    shrinks by a constant factor per pass, so even a long chain takes logarithmically many.
+    and Todor, 2020): each node merges into a nearby one chosen by a fresh hash. A star collapses
+    at once and a chain shrinks by a constant factor, so the number of passes is logarithmic.
     """
     merges = []
     links, remaining = materialise_counted(_distinct_links(links))
     while remaining or not merges:
-        salt = F.lit(len(merges))
-        first = F.least(*[F.struct(F.xxhash64(end, salt), F.col(end).alias("id")) for end in "ab"])
-        merge = materialise(
-            links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-            .groupBy("node")
-            .agg(F.min("first")["id"].alias("component"))
-        )
+        merge = materialise(_first_within_two_links(links, salt=len(merges)))
         merges.append(merge)
         for end in "ab":
             links = lookup(links.withColumnRenamed(end, "node"), merge, "node")

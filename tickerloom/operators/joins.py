@@ -71,6 +71,18 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     return rows.join(partners, _names(on)).unionByName(alone, allowMissingColumns=True)
 
 
+def _large_keys(rows: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
+    blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
+    return rows.groupBy(_names(keys)).agg(blocks).where("_blocks > 1")
+
+
+def salt_large_keys(rows: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
+    """Add `_block`, which cuts a key's rows into blocks of about `block_rows`; 0 for small keys."""
+    block = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_blocks", F.lit(1)))
+    sized = lookup(rows, _large_keys(rows, keys, block_rows), keys)
+    return sized.select(*rows.columns, block.alias("_block"))
+
+
 def pair_in_blocks(
     left: DataFrame, right: DataFrame, on: Keys, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -79,15 +91,8 @@ def pair_in_blocks(
     Adaptive execution looks only at input sizes and would leave such a key in one task. Here the
     right rows of a large key are salted into blocks, and its left rows visit every block.
     """
-    keys = _names(on)
-    sizes = right.groupBy(keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    large = sizes.where("_blocks > 1")
-    blocks = F.coalesce("_blocks", F.lit(1))
-    salted = lookup(right, large, keys).select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), blocks).alias("_block")
-    )
-    visitors = lookup(left, large, keys).select(
-        *left.columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
-    )
-    block_keys = [*keys, "_block"]
-    return spread(visitors, *block_keys).join(salted, block_keys).drop("_block")
+    each_block = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
+    sized = lookup(left, _large_keys(right, on, block_rows), on)
+    block_keys = [*_names(on), "_block"]
+    visitors = spread(sized.select(*left.columns, each_block.alias("_block")), *block_keys)
+    return visitors.join(salt_large_keys(right, on, block_rows), block_keys).drop("_block")

@@ -28,6 +28,7 @@ FRONT_SHEET = {
 DESK_REQUEST_ID = "RESEARCH"
 SOURCE_PRIORITY = ("ACCOUNTING", "STORE")
 ACTIVE_STATUS = "ACTV"
+UNKNOWN_STATUS = "UNKNOWN"
 
 _REQUESTER = ("source_system_security_id", "source_system")
 
@@ -156,9 +157,9 @@ def status_timelines(history: DataFrame) -> DataFrame:
     return states.groupBy("global_id").agg(F.collect_list(entry).alias("timeline"))
 
 
-def status_in_force(day: str = "asof_dt") -> Column:
+def status_in_force(day: Column) -> Column:
     """The last `timeline` entry on or before a date: an as-of join that multiplies no rows."""
-    return F.array_max(F.filter("timeline", lambda entry: entry["status_dt"] <= F.col(day)))
+    return F.array_max(F.filter("timeline", lambda entry: entry["status_dt"] <= day))
 
 
 def positions_in_inactive_listings(
@@ -175,7 +176,7 @@ def positions_in_inactive_listings(
     positions = holdings.select(*folded("portcode", "security_symbol"), "asof_dt", "market_value")
     return (
         lookup(positions, suspects, "security_symbol", "inner")
-        .select("*", F.inline(F.array(status_in_force())))
+        .select("*", F.inline(F.array(status_in_force(F.col("asof_dt")))))
         .where(F.col("market_status") != ACTIVE_STATUS)
         .groupBy(
             "portcode", "asof_dt", "security_symbol", "global_id", "market_status", "status_dt"

@@ -50,7 +50,8 @@ def portfolio_weights_wide(
 def list_positions(holdings: DataFrame, master: SecurityMaster, lists: DataFrame) -> DataFrame:
     """Resolved positions, once for each configured list of their portfolio and exposure."""
     listed = keep_matching(holdings.withColumn("portfolio", fold("portcode")), lists, "portfolio")
-    return master.resolve(listed).join(lists, "portfolio").where(side_fits("list_side"))
+    positions = master.resolve(listed, details=["global_id"])
+    return positions.join(lists, "portfolio").where(side_fits("list_side"))
 
 
 def distinct_symbols(positions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.identifiers import best_identifier
@@ -10,6 +10,12 @@ from tickerloom.functions.symbols import canonical_ticker
 from tickerloom.functions.text import fold, non_empty
 from tickerloom.operators.entities import entity_aliases
 from tickerloom.operators.joins import lookup
+from tickerloom.operators.market import (
+    ACTIVE_STATUS,
+    UNKNOWN_STATUS,
+    status_in_force,
+    status_timelines,
+)
 from tickerloom.operators.ordering import next_number, number_rows
 from tickerloom.sources.landed import latest_copies
 from tickerloom.sources.rating_responses import RATING_FIELDS
@@ -23,6 +29,9 @@ REQUEST_IDENTIFIERS = {
     "ticker": "map_symbol",
 }
 
+# The listing columns that positions must carry to be rated.
+RATED_DETAILS = ("map_symbol", "map_global_id", "id_cusip", "id_sedol1")
+
 CHANGES = ("insert", "update")
 FAILURES = ("no_identifier", "no_response", "rejected", "download_failed")
 NOTE_TYPE = "Sustainability Rating"
@@ -30,10 +39,9 @@ NOTE_TYPE = "Sustainability Rating"
 
 def securities_to_rate(positions: DataFrame, market: DataFrame) -> DataFrame:
     """One row per held symbol and ticker, with the best identifier for asking the ratings feed."""
-    described = ("security_name", "cusip", "map_symbol", "map_global_id", "id_cusip", "id_sedol1")
     securities = (
         positions.groupBy("security_symbol", F.col("resolved_ticker").alias("store_id"))
-        .agg(*[F.min(name).alias(name) for name in described])
+        .agg(*[F.min(name).alias(name) for name in ("security_name", "cusip", *RATED_DETAILS)])
         .withColumnRenamed("map_global_id", "global_id")
     )
     isins = market.groupBy(fold("global_id").alias("global_id")).agg(
@@ -57,6 +65,21 @@ def securities_to_rate(positions: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
+def rating_requests(universe: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
+    """One row per identifier. It is worth asking for unless all its listings are known inactive."""
+    status = F.coalesce(status_in_force(F.lit(run_date))["market_status"], F.lit(UNKNOWN_STATUS))
+    return (
+        lookup(universe.where("id_value != ''"), status_timelines(history), "global_id")
+        .withColumn("status", status)
+        .groupBy("id_type", "id_value")
+        .agg(
+            F.count("*").alias("securities"),
+            F.array_join(F.sort_array(F.collect_set("status")), ",").alias("market_statuses"),
+            F.bool_or(F.col("status").isin(ACTIVE_STATUS, UNKNOWN_STATUS)).alias("ask"),
+        )
+    )
+
+
 def detect_rating_changes(
     universe: DataFrame, responses: DataFrame, master: DataFrame
 ) -> DataFrame:
@@ -87,17 +110,15 @@ def detect_rating_changes(
     return lookup(answered, stored, "security_symbol").withColumn("decision", decision)
 
 
+def _failure_reason() -> Column:
+    return F.expr("if(decision = 'rejected', outcome, decision)")
+
+
 def rating_exceptions(decisions: DataFrame) -> DataFrame:
     """The securities that could not be processed, and why."""
-    return decisions.where(F.col("decision").isin(*FAILURES)).selectExpr(
-        "security_symbol",
-        "store_id",
-        "security_name",
-        "id_type",
-        "id_value",
-        "file_id",
-        "if(decision = 'rejected', outcome, decision) as reason",
-    )
+    described = ("security_symbol", "store_id", "security_name", "id_type", "id_value", "file_id")
+    failed = decisions.where(F.col("decision").isin(*FAILURES))
+    return failed.select(*described, _failure_reason().alias("reason"))
 
 
 def _apply_updates(master: DataFrame, updates: DataFrame, run_date: date) -> DataFrame:
@@ -134,29 +155,35 @@ def upsert_ratings(master: DataFrame, decisions: DataFrame, run_date: date) -> D
     return existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
-def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataFrame) -> DataFrame:
-    """A note per new or changed rating, addressed by ticker or else by the ISIN as an alias."""
+def _with_addressee(decisions: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add the store `entity` for each security: its ticker, or else the owner of its ISIN alias."""
     by_alias = (
         entity_aliases(entities.where("short_name is not null"))
         .where("id_value != ''")
         .groupBy(F.col("id_value").alias("id_isin"))
         .agg(F.min_by("short_name", "seq").alias("alias_owner"))
     )
-    changes = lookup(decisions.where(F.col("decision").isin(*CHANGES)), by_alias, "id_isin")
     routed_by = (
         F.when(F.isnotnull("store_id"), "ticker")
         .when(F.isnotnull("alias_owner"), "alias")
         .otherwise("none")
     )
-    entity = F.coalesce("store_id", "alias_owner")
+    return lookup(decisions, by_alias, "id_isin").withColumns(
+        {"entity": F.coalesce("store_id", "alias_owner"), "routed_by": routed_by}
+    )
+
+
+def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataFrame) -> DataFrame:
+    """A note with its report for every new or changed rating."""
+    changes = _with_addressee(decisions.where(F.col("decision").isin(*CHANGES)), entities)
     subject = F.concat_ws(
-        " ", F.coalesce(entity, "security_symbol"), F.lit(NOTE_TYPE), non_empty("current_rating")
+        " ", F.coalesce("entity", "security_symbol"), F.lit(NOTE_TYPE), non_empty("current_rating")
     )
-    return changes.join(files.select("file_id", "attachment"), "file_id").select(
+    return lookup(changes, files.select("file_id", "attachment"), "file_id", "inner").select(
         "security_symbol",
         "store_id",
-        entity.alias("entity"),
-        routed_by.alias("routed_by"),
+        "entity",
+        "routed_by",
         "current_rating",
         F.col("report_name").alias("attachment_name"),
         F.sha2("attachment", 256).alias("attachment_sha256"),
@@ -167,6 +194,25 @@ def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataF
     )
 
 
+def audit_entries(decisions: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per security, whether it was processed, or else at which stage it failed and why."""
+    decision = F.col("decision")
+    feed_failed = decision.isin(*FAILURES)
+    unaddressed = decision.isin(*CHANGES) & F.isnull("entity")
+    return _with_addressee(decisions, entities).select(
+        "security_symbol",
+        "store_id",
+        "master_id",
+        F.col("global_id").alias("security_identifier"),
+        "security_name",
+        (~(feed_failed | unaddressed)).cast("int").alias("is_processed"),
+        F.when(feed_failed, "Ratings").when(unaddressed, "Store").alias("error_in"),
+        F.when(feed_failed, _failure_reason()).when(
+            unaddressed, "no_entity"
+        ).alias("error_message"),
+    )
+
+
 def outdated_short_names(master: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Master rows whose store short name is missing, or is not the listing's current ticker."""
     listing = fold("global_id").alias("listing")

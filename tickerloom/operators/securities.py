@@ -4,6 +4,7 @@ Everything that decides a position's ticker depends on its symbol alone. So the
 map and the market data are applied to the distinct symbols, and the positions are joined once.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,6 +40,7 @@ LISTING_COLUMNS = (
     "gics_industry",
     "security_typ",
 )
+ALL_DETAILS = (*MAP_COLUMNS, *LISTING_COLUMNS)
 SECURITY_LIST_COLUMNS = (
     "resolved_ticker",
     "security_symbol",
@@ -51,8 +53,7 @@ SECURITY_LIST_COLUMNS = (
     "side",
     "exposure",
     "report_date",
-    *MAP_COLUMNS,
-    *LISTING_COLUMNS,
+    *ALL_DETAILS,
 )
 
 # Exchange-traded products are held, but not researched.
@@ -175,7 +176,7 @@ class SecurityMaster:
     market: DataFrame
     rules: SymbolRules
 
-    def listings(self, holdings: DataFrame) -> DataFrame:
+    def listings(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """One row per held symbol and combination of map entry, market row and override.
 
         Excluded symbols and exchange-traded products have no row. Unresolved symbols have one,
@@ -186,11 +187,14 @@ class SecurityMaster:
         listings = join_market_data(join_symbol_map(symbols, self.symbol_map), self.market)
         listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
         listings = override_by_pattern(listings, "symbol_key", self.rules, "resolved_ticker")
-        return materialise(listings)
+        return materialise(listings.select("symbol_key", "resolved_ticker", *details))
 
-    def resolve(self, holdings: DataFrame) -> DataFrame:
-        """Positions with their listings. Repeats stay, and each listing gives a copy."""
-        return join_listings(holdings, self.listings(holdings))
+    def resolve(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+        """Positions with their `resolved_ticker` and the wanted columns out of ALL_DETAILS.
+
+        Repeated positions stay, and a position with several listings is copied for each.
+        """
+        return join_listings(holdings, self.listings(holdings, details))
 
 
 def rule_hits(holdings: DataFrame, rules: SymbolRules) -> DataFrame:

@@ -85,9 +85,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     return (
         pair_in_blocks(half_named, owners.selectExpr("set_id as b", "owner as other"), "b")
         .where("a != b or one < other")
-        .selectExpr(
-            "least(one, other) as owner_a", "greatest(one, other) as owner_b", "shared", "similarity"
-        )
+        .withColumns({"owner_a": F.least("one", "other"), "owner_b": F.greatest("one", "other")})
+        .select("owner_a", "owner_b", "shared", "similarity")
     )
 
 

@@ -1,6 +1,6 @@
 """What every job starts from: the input tables, the settings and a place for its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -72,16 +72,20 @@ class Desk:
     def securities(self) -> SecurityMaster:
         return SecurityMaster(self["symbol_map"], self["market_daily"], self.symbol_rules)
 
+    @cached_property
+    def _newest_holdings_date(self) -> date | None:
+        return newest_date(self["holdings"])
+
     def run_date(self, given: DateLike | None = None) -> date:
         """The given date, else the newest date with holdings, else today."""
-        return date_or_today(newest_date(self["holdings"]) if given is None else given)
+        return date_or_today(self._newest_holdings_date if given is None else given)
 
     def holdings(self, day: date | None = None) -> DataFrame:
         return filter_portfolio_date(self["holdings"], day=day)
 
-    def positions(self, day: date | None = None) -> DataFrame:
+    def positions(self, day: date | None = None, details: Sequence[str] = ()) -> DataFrame:
         """The resolved positions of one day, or of all days."""
-        return self.securities.resolve(self.holdings(day))
+        return self.securities.resolve(self.holdings(day), details)
 
     def weights(self) -> DataFrame:
         return portfolio_weights(self.positions())

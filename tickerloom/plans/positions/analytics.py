@@ -27,7 +27,7 @@ def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 @job(*RESOLUTION)
 def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report long, short and net exposure by sector, with a total per portfolio and date."""
-    return exposure.exposure_by_sector(Desk(spark, data_dir).positions())
+    return exposure.exposure_by_sector(Desk(spark, data_dir).positions(details=["gics_sector"]))
 
 
 @job(*RESOLUTION)
@@ -56,8 +56,8 @@ def parent_group_exposure(
 ) -> DataFrame:
     """Report large exposures to one top owner, which its many listings would otherwise hide."""
     desk = Desk(spark, data_dir)
-    market = desk["market_daily"]
-    return exposure.exposure_by_owner(desk.positions(), market, top_owners(market), min_percent)
+    market, positions = desk["market_daily"], desk.positions(details=["map_global_id"])
+    return exposure.exposure_by_owner(positions, market, top_owners(market), min_percent)
 
 
 @job("holdings", "symbol_map", "market_history")

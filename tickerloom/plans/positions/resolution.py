@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.functions.symbols import security_class
 from tickerloom.operators import load_checks, securities
-from tickerloom.operators.securities import SECURITY_LIST_COLUMNS
+from tickerloom.operators.securities import ALL_DETAILS, SECURITY_LIST_COLUMNS
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 
 FIRM_PORTFOLIO = "@allbooks"
@@ -29,7 +29,7 @@ def security_list(
     desk = Desk(spark, data_dir)
     day = optional_date(run_date)
     holdings = securities.filter_portfolio_date(desk["holdings"], portfolio, day)
-    positions = securities.filter_side(desk.securities.resolve(holdings), side)
+    positions = securities.filter_side(desk.securities.resolve(holdings, ALL_DETAILS), side)
     return positions.select(*SECURITY_LIST_COLUMNS)
 
 
@@ -39,7 +39,7 @@ def register_security_list(spark: SparkSession, data_dir: str, name: str = "secu
     The symbols are resolved now, once, so a call only scans and joins the positions it asks for.
     """
     desk = Desk(spark, data_dir)
-    desk.positions().createOrReplaceTempView(f"{name}_positions")
+    desk.positions(details=ALL_DETAILS).createOrReplaceTempView(f"{name}_positions")
     spark.sql(
         f"""
         create or replace temporary function {name}(

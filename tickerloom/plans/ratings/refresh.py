@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, parse_date
 from tickerloom.operators import ratings
+from tickerloom.operators.ordering import next_number, number_rows
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
-from tickerloom.sources.rating_responses import parse_rating_responses
+from tickerloom.sources.landed import of_kind
+from tickerloom.sources.rating_responses import RATING_RESPONSE, parse_rating_responses
+from tickerloom.sources.schemas import RATING_AUDIT, conform
 
 DEFAULT_RUN_DATE = date(2024, 3, 29)
 
@@ -18,7 +21,8 @@ _INPUTS = (*RESOLUTION, "landed_files", "rating_master")
 
 
 def _universe(desk: Desk) -> DataFrame:
-    return ratings.securities_to_rate(desk.positions(desk.run_date()), desk["market_daily"])
+    positions = desk.positions(desk.run_date(), ratings.RATED_DETAILS)
+    return ratings.securities_to_rate(positions, desk["market_daily"])
 
 
 def _decisions(desk: Desk, master: DataFrame) -> DataFrame:
@@ -40,6 +44,16 @@ def rating_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _universe(Desk(spark, data_dir))
 
 
+@job(*RESOLUTION, "market_history")
+def rating_request_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each identifier to ask the ratings feed for once, sparing the inactive companies.
+
+    Requests for acquired, delisted and private companies can only fail, so their `ask` is false.
+    """
+    desk = Desk(spark, data_dir)
+    return ratings.rating_requests(_universe(desk), desk["market_history"], desk.run_date())
+
+
 @job("landed_files")
 def rating_response_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -129,11 +143,36 @@ def rating_note_outbox(
     desk = Desk(spark, data_dir, out_dir)
     day = parse_date(run_date)
     decisions = _decisions(desk, _master_before(desk, day))
-    notes = ratings.compose_rating_notes(decisions, desk["entities"], desk["landed_files"])
-    notes = materialise(notes)
+    responses = of_kind(desk["landed_files"], RATING_RESPONSE)
+    notes = materialise(ratings.compose_rating_notes(decisions, desk["entities"], responses))
     routed = notes.where("entity is not null").withColumn("run_date", F.lit(day))
     DatedArchive(desk.output("rating_note_outbox")).replace_days(routed, days=[day])
     notes = notes.drop("entry_type", "body", "attachment")
     with desk.output("rating_unrouted", day).publish() as release:
         release.write("notes", notes.where("entity is null"), "csv")
     return notes
+
+
+@job(*_INPUTS, "entities", "rating_audit")
+def rating_batch_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: DateLike | None = None,
+) -> DataFrame:
+    """Record the day's ratings run as the next batch of the audit trail, one row per security.
+
+    The rows have the audit table's schema and follow its batch and audit ids, so that they can be
+    appended to it and the audit reports cover this run too.
+    """
+    desk = Desk(spark, data_dir, out_dir)
+    day, trail = desk.run_date(run_date), desk["rating_audit"]
+    decisions = _decisions(desk, _master_before(desk, day))
+    entries = materialise(ratings.audit_entries(decisions, desk["entities"]))
+    first_id, batch_id = (next_number(trail, column) for column in ("audit_id", "batch_id"))
+    batch = number_rows(entries, ["security_symbol", "store_id"], "audit_id", first_id).withColumns(
+        {"batch_id": F.lit(batch_id), "asof_dt": F.lit(day), "logged_at": F.lit(day)}
+    )
+    with desk.output("rating_batch_audit", day).publish() as release:
+        return release.write("rating_audit", conform(batch, RATING_AUDIT))

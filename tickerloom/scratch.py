@@ -1,16 +1,21 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.files import Folder
+from tickerloom.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_APPLICATION_FOLDERS: dict[str, TemporaryFolder] = {}
+_SCOPE_FOLDER: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -24,14 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).make_temporary("tickerloom")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[application] = TemporaryFolder(spark, shared_folder(spark))
+    return _APPLICATION_FOLDERS[application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder; what is written there goes when the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, kept until the scope or the application ends."""
+    folder = _SCOPE_FOLDER.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate tables made inside the block, as a job that never ends must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(outer)
+        folder.discard()
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ class DatedArchive:
         self.output = output
         self.day_column = day_column
 
+    def _folder(self, day: str, release_name: str) -> str:
+        return f"{self.day_column}={day}/release={release_name}"
+
     def _current_days(self) -> dict[str, str]:
         latest = self.output.latest()
         return latest.facts["days"] if latest else {}
@@ -29,7 +32,7 @@ class DatedArchive:
         """The folder that holds the current files of each day."""
         root = self.output.folder.path
         return {
-            date.fromisoformat(day): f"{root}/{self.day_column}={day}/release={name}"
+            date.fromisoformat(day): f"{root}/{self._folder(day, name)}"
             for day, name in self._current_days().items()
         }
 
@@ -57,10 +60,11 @@ class DatedArchive:
 
             emptied = {day.isoformat() for day in days}
             current = {d: name for d, name in self._current_days().items() if d not in emptied}
-            for path in self.output.folder.find(f"{self.day_column}=*/release={release.name}"):
+            for path in self.output.folder.find(self._folder("*", release.name)):
                 day = path.split("/")[0].removeprefix(f"{self.day_column}=")
                 current[date.fromisoformat(day).isoformat()] = release.name
             release.facts["days"] = current
+            release.builds_on = [self._folder(day, name) for day, name in current.items()]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows of all days, or of some without touching the folders of the others."""

@@ -8,6 +8,7 @@ replaces an output by superseding it: no file is overwritten or removed.
     <output>/_releases/000002.json
 """
 
+import bisect
 import json
 import logging
 import uuid
@@ -40,7 +41,10 @@ FORMAT_OPTIONS = {
 
 @dataclass
 class Release:
-    """One version of an output: named parts, and facts such as the counts of the run."""
+    """One version of an output: named parts, and facts such as the counts of the run.
+
+    `builds_on` names the folders of earlier releases that are still part of this one.
+    """
 
     spark: SparkSession
     root: str
@@ -48,6 +52,7 @@ class Release:
     name: str
     parts: dict[str, dict] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    builds_on: list[str] = field(default_factory=list)
 
     def path(self, part: str) -> str:
         return f"{self.root}/release={self.name}/{part}"
@@ -87,6 +92,10 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
 
 
+def _record(number: int) -> str:
+    return f"_releases/{number:06d}.json"
+
+
 class Output:
     """The numbered releases in one folder. It expects one writing run at a time."""
 
@@ -94,11 +103,22 @@ class Output:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def _count(self) -> int:
+        """Records are numbered without gaps, so a few probes replace a listing of thousands."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_record(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect.bisect(range(1, bound), False, lo=bound // 2, key=is_free)
+
     def releases(self) -> Iterator[Release]:
         """The published releases, newest first."""
-        records = self.folder.find("_releases/*.json")
-        for record in sorted(records, key=lambda name: (len(name), name), reverse=True):
-            yield Release(self.spark, self.folder.path, **json.loads(self.folder.read_text(record)))
+        for number in range(self._count(), 0, -1):
+            record = json.loads(self.folder.read_text(_record(number)))
+            yield Release(self.spark, self.folder.path, number, **record)
 
     def latest(self) -> Release | None:
         return next(self.releases(), None)
@@ -115,11 +135,19 @@ class Output:
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Open the next release. It becomes visible only if the block ends without an error."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 1
+        number = self._count() + 1
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         release = Release(self.spark, self.folder.path, number, name)
         yield release
-        record = {"number": number, "name": name, "parts": release.parts, "facts": release.facts}
-        self.folder.create_text(f"_releases/{number:06d}.json", json.dumps(record, default=str))
+        record = {key: getattr(release, key) for key in ("name", "parts", "facts", "builds_on")}
+        self.folder.create_text(_record(number), json.dumps(record, default=str))
         log.info("published release %s of %s", name, self.folder.path)
+
+    def superseded(self) -> list[str]:
+        """Folders of replaced or abandoned releases, for a retention policy to dispose of."""
+        current = self.current()
+        by_day = self.folder.find("*=*/release=*")
+        own_days = [path for path in by_day if not self.folder.has(f"{path}/../_releases")]
+        unused = {*self.folder.find("release=*"), *own_days} - {*current.builds_on}
+        numbers = {path: int(path.rpartition("=")[2].partition("-")[0]) for path in sorted(unused)}
+        return [f"{self.folder.path}/{path}" for path, n in numbers.items() if n < current.number]

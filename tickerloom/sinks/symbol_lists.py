@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import salt_large_keys, spread
 from tickerloom.sinks.archive import DatedArchive
 
+# A list longer than this is written by several tasks, as several files.
+SYMBOLS_PER_FILE = 5_000_000
+
 
 def write_symbol_lists(
     archive: DatedArchive,
@@ -14,6 +18,7 @@ def write_symbol_lists(
     days: DataFrame,
     list_names: Sequence[str],
     header: str,
+    symbols_per_file: int = SYMBOLS_PER_FILE,
 ) -> None:
     """Replace the given days with one CSV per list, from rows of (day, list_name, symbol).
 
@@ -23,7 +28,13 @@ def write_symbol_lists(
     every_list = days.withColumn(
         "list_name", F.explode(F.lit(list(list_names)).cast("array<string>"))
     )
-    lines = symbols.unionByName(every_list, allowMissingColumns=True)
+    files = [archive.day_column, "list_name", "_block"]
+    lines = salt_large_keys(symbols, files[:2], symbols_per_file).unionByName(
+        every_list.withColumn("_block", F.lit(0)), allowMissingColumns=True
+    )
     archive.replace_days(
-        lines.withColumnRenamed("symbol", header), file_format="csv", folder_columns=["list_name"]
+        spread(lines, *files).drop("_block").withColumnRenamed("symbol", header),
+        file_format="csv",
+        folder_columns=["list_name"],
+        regroup=False,
     )

@@ -13,14 +13,14 @@ BATCHES_PER_MERGE = 16
 
 
 def _scan(output: Output, schema: Schema, batches: Sequence[dict]) -> DataFrame:
-    paths = [f"{output.folder.path}/{batch['folder']}" for batch in batches]
+    paths = [f"{output.folder.path}/{batch['folder']}/level-{batch['level']}" for batch in batches]
     return output.spark.read.schema(ddl(schema)).parquet(*paths)
 
 
 def _store(release: Release, rows: DataFrame, level: int = 0) -> dict:
-    part = f"batch-{level}"
-    release.write(part, rows)
-    return {"folder": release.path(part).removeprefix(f"{release.root}/"), "level": level}
+    """Write a batch. Its level says how often its rows have been merged."""
+    rows.write.parquet(release.path(f"level-{level}"))
+    return {"folder": f"release={release.name}", "level": level}
 
 
 def _facts(output: Output) -> dict:
@@ -28,6 +28,11 @@ def _facts(output: Output) -> dict:
     return latest.facts if latest else {"batches": []}
 
 
+def _record(release: Release, facts: dict, **changes: object) -> None:
+    release.facts.update(facts, **changes)
+    release.builds_on = [batch["folder"] for batch in release.facts["batches"]]
+
+
 class KeyedTable:
     """A table with one row per key, updated by upserts.
 
@@ -75,7 +80,7 @@ class KeyedTable:
                 batches = [batch for batch in batches if batch["level"] != level]
                 level += 1
                 batches.append(_store(release, merged, level))
-            release.facts.update(batches=batches, batch_id=batch_id)
+            _record(release, facts, batches=batches, batch_id=batch_id)
 
 
 class WideningTable:
@@ -96,7 +101,7 @@ class WideningTable:
         if retyped:
             raise ValueError(f"columns cannot change their type: {', '.join(retyped)}")
         with self.output.publish() as release:
-            release.facts.update(facts, schema={**schema, **columns})
+            _record(release, facts, schema={**schema, **columns})
 
     def append(self, rows: DataFrame) -> None:
         """Store rows, all or nothing, refusing unknown columns and null or repeated keys."""
@@ -110,7 +115,7 @@ class WideningTable:
             offender = counts.where(F.col(self.key).isNull() | (F.col("count") > 1)).first()
             if offender:
                 raise ValueError(f"{self.key} is null or repeated: {offender[self.key]!r}")
-            release.facts.update(facts, batches=batches)
+            _record(release, facts, batches=batches)
 
     def read(self) -> DataFrame:
         facts = self.output.current().facts
