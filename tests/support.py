@@ -126,6 +126,9 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], Counter]:
     """The column names and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as connection:
+        # A statement that runs away should fail at once, not spill until the disk is full.
+        connection.execute("set temp_directory = ''")
+        connection.execute("set memory_limit = '2GB'")
         for name in TABLES:
             connection.execute(f"create view {name} as select * from '{data_dir}/{name}.parquet'")
         result = connection.execute(statement)

@@ -109,7 +109,7 @@ def ticker_suggestions(unknown: DataFrame, market: DataFrame) -> DataFrame:
     offered = priced_names(market).select(
         fold("ticker").alias("feed_ticker"), F.rtrim(normalise_name("company_name")).alias("known")
     )
-    offered = offered.where("known != ''")
+    offered = materialise(offered.where("known != ''"))
     close = near_names(asking.select("wanted"), offered.select("known"))
     return (
         pair_in_blocks(lookup(asking, close, "wanted", "inner"), offered, "known")

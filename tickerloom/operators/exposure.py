@@ -11,7 +11,8 @@ from tickerloom.functions.text import fold, fold_non_empty, folded, or_empty
 from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.operators.market import listing_attribute
 from tickerloom.operators.picks import first_per_key
-from tickerloom.operators.portfolios import PORTFOLIO_DAY
+from tickerloom.operators.portfolios import PORTFOLIO_DAY, portfolio_weights, with_ticker
+from tickerloom.operators.securities import SecurityMaster, join_listings
 from tickerloom.operators.similarity import similar_sets
 from tickerloom.scratch import materialise
 
@@ -112,44 +113,48 @@ def look_alike_portfolios(holdings: DataFrame, threshold: float) -> DataFrame:
     return pairs.toDF("portcode_a", "portcode_b", "shared_symbols", "similarity")
 
 
-def rating_profile(weights: DataFrame, ratings: DataFrame) -> DataFrame:
+def rating_profile(holdings: DataFrame, master: SecurityMaster, ratings: DataFrame) -> DataFrame:
     """Long weight per grade, by each ticker's newest stored rating, and how much of it moved."""
 
     def notch(grade: str) -> Column:
-        return F.nullif(F.array_position(F.lit(GRADES), F.col(grade)), F.lit(0))
+        return F.nullif(F.array_position(F.lit(GRADES), F.col(grade)), F.lit(0)).cast("int")
 
     newest = first_per_key(
         ratings.withColumn("ticker", fold("store_id")),
         ["ticker"],
         [F.desc_nulls_last("rating_date"), "master_id"],
-    ).select(
-        "ticker",
-        F.when(F.col("current_rating").isin(GRADES), F.col("current_rating")).alias("grade"),
-        (notch("previous_rating") - notch("current_rating")).alias("notches_up"),
-    )
-    weight, notches_up = F.col("weight"), F.col("notches_up")
+    ).select("ticker", notch("current_rating").alias("now"), notch("previous_rating").alias("was"))
+    # The ratings ride on the listings, which spares the positions a second join.
+    rated = materialise(lookup(with_ticker(master.listings(holdings)), newest, "ticker"))
+    notches = [F.max(name).alias(name) for name in ("now", "was")]
+    weight, now, was = F.col("weight"), F.col("now"), F.col("was")
+    grade = F.coalesce(F.get(F.lit(GRADES), now - 1), F.lit("UNRATED"))
     return (
-        lookup(weights.where("weight > 0"), newest, "ticker")
-        .groupBy(*PORTFOLIO_DAY, F.coalesce("grade", F.lit("UNRATED")).alias("grade"))
+        portfolio_weights(join_listings(holdings, rated), *notches)
+        .where(weight > 0)
+        .groupBy(*PORTFOLIO_DAY, grade.alias("grade"))
         .agg(
             F.count("*").alias("tickers"),
             _weight_sum(weight, "weight"),
-            _weight_sum(F.when(notches_up > 0, weight), "upgraded_weight"),
-            _weight_sum(F.when(notches_up < 0, weight), "downgraded_weight"),
+            _weight_sum(F.when(now < was, weight), "upgraded_weight"),
+            _weight_sum(F.when(now > was, weight), "downgraded_weight"),
         )
     )
 
 
 def exposure_by_owner(
-    positions: DataFrame, market: DataFrame, owners: DataFrame, min_percent: Decimal | float
+    holdings: DataFrame, master: SecurityMaster, owners: DataFrame, min_percent: Decimal | float
 ) -> DataFrame:
     """Gross percent held across all listings and subsidiaries of a top owner, where it is large."""
-    companies = listing_attribute(market, "company_id")
+    companies = listing_attribute(master.market, "company_id")
     roots = lookup(companies, owners.select("company_id", "root_id"), "company_id", "inner")
+    listings = master.listings(holdings, ["map_global_id"])
+    listings = listings.selectExpr("symbol_key", "map_global_id as listing")
+    owned = materialise(lookup(listings, roots, "listing", "inner"))
     group = [*PORTFOLIO_DAY, "root_id"]
     # A listing has one company, so both distinct counts come from grouping level by level.
     per_company = (
-        lookup(positions.withColumn("listing", F.col("map_global_id")), roots, "listing", "inner")
+        join_listings(holdings, owned)
         .withColumn("portcode", fold("portcode"))
         .groupBy(*group, "company_id")
         .agg(F.sum(F.abs("percent_assets")).alias("gross"), F.count_distinct("listing").alias("n"))

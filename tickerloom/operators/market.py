@@ -11,6 +11,7 @@ from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import dedupe_by_priority, newest_date
 from tickerloom.operators.portfolios import WEIGHT_TYPE
 from tickerloom.operators.securities import filter_security_type, held_symbols, join_symbol_map
+from tickerloom.scratch import materialise
 from tickerloom.sources.schemas import MARKET_FACTS, MARKET_HISTORY, conform, typed
 
 WEIGHT_COLUMNS = tuple(f"weight_{number:02d}" for number in range(1, 15))
@@ -172,7 +173,7 @@ def positions_in_inactive_listings(
     listings = join_symbol_map(held_symbols(holdings), symbol_map).selectExpr(
         "symbol_key as security_symbol", "map_global_id as global_id"
     )
-    suspects = lookup(listings.distinct(), ever_inactive, "global_id", "inner")
+    suspects = materialise(lookup(listings.distinct(), ever_inactive, "global_id", "inner"))
     positions = holdings.select(*folded("portcode", "security_symbol"), "asof_dt", "market_value")
     return (
         lookup(positions, suspects, "security_symbol", "inner")

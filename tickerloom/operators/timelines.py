@@ -13,19 +13,18 @@ from tickerloom.functions.text import folded
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import newest_date
 from tickerloom.operators.portfolios import PORTFOLIO_DAY
+from tickerloom.scratch import materialise
 
 
 def load_calendar(holdings: DataFrame) -> DataFrame:
-    """Each portfolio's own dates, numbered, with their neighbours. A missed load leaves no gap."""
+    """Each portfolio's own dates with their neighbours, so that a missed load leaves no gap."""
     in_order = Window.partitionBy("portcode").orderBy("asof_dt")
+    neighbours = {
+        "previous_dt": F.lag("asof_dt").over(in_order),
+        "next_dt": F.lead("asof_dt").over(in_order),
+    }
     dates = holdings.select(*folded("portcode"), "asof_dt").distinct()
-    return dates.withColumns(
-        {
-            "load_no": F.row_number().over(in_order),
-            "previous_dt": F.lag("asof_dt").over(in_order),
-            "next_dt": F.lead("asof_dt").over(in_order),
-        }
-    )
+    return materialise(dates.withColumns(neighbours))
 
 
 def weight_moves(weights: DataFrame, calendar: DataFrame, min_change: Decimal | float) -> DataFrame:
@@ -72,14 +71,21 @@ def weight_moves(weights: DataFrame, calendar: DataFrame, min_change: Decimal |
 def unbroken_spells(holdings: DataFrame) -> DataFrame:
     """Each run of consecutive loads in which a portfolio held a symbol."""
     position = ["portcode", "security_symbol"]
-    held = holdings.where("security_symbol is not null").select(*folded(*position), "asof_dt")
-    load = F.struct("load_no", "asof_dt")
-    timelines = (
-        lookup(held, load_calendar(holdings), PORTFOLIO_DAY, "inner")
-        .groupBy(position)
-        .agg(F.sort_array(F.collect_set(load)).alias("loads"))
+    days = F.sort_array(F.collect_set("asof_dt"))
+    held = materialise(holdings.groupBy(*folded(*position)).agg(days.alias("days")))
+    calendars = (
+        held.select("portcode", F.explode("days").alias("asof_dt"))
+        .groupBy("portcode")
+        .agg(days.alias("calendar"))
     )
 
+    def numbered(day: Column) -> Column:
+        return F.struct(F.array_position("calendar", day).alias("load_no"), day.alias("asof_dt"))
+
+    timelines = lookup(held.where("security_symbol is not null"), calendars, "portcode")
+    timelines = timelines.withColumn("loads", F.transform("days", numbered))
+    newest = newest_date(held.select(F.array_max("days").alias("asof_dt")))
+
     def bounds(step: int) -> Column:
         """The loads whose neighbour on one side is not the portfolio's adjacent load."""
         return F.filter(
@@ -92,6 +98,6 @@ def unbroken_spells(holdings: DataFrame) -> DataFrame:
         *position,
         F.col("first.asof_dt").alias("first_dt"),
         F.col("last.asof_dt").alias("last_dt"),
-        F.expr("bigint(last.load_no - first.load_no + 1) as days_held"),
-        (F.col("last.asof_dt") == newest_date(holdings)).alias("still_held"),
+        F.expr("last.load_no - first.load_no + 1 as days_held"),
+        (F.col("last.asof_dt") == newest).alias("still_held"),
     )

@@ -47,7 +47,7 @@ def house_portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each portfolio's long weight over sustainability grades, with up- and downgrades."""
     desk = Desk(spark, data_dir)
-    return exposure.rating_profile(desk.weights(), desk["rating_master"])
+    return exposure.rating_profile(desk["holdings"], desk.securities, desk["rating_master"])
 
 
 @job(*RESOLUTION)
@@ -56,8 +56,8 @@ def parent_group_exposure(
 ) -> DataFrame:
     """Report large exposures to one top owner, which its many listings would otherwise hide."""
     desk = Desk(spark, data_dir)
-    market, positions = desk["market_daily"], desk.positions(details=["map_global_id"])
-    return exposure.exposure_by_owner(positions, market, top_owners(market), min_percent)
+    owners = top_owners(desk["market_daily"])
+    return exposure.exposure_by_owner(desk["holdings"], desk.securities, owners, min_percent)
 
 
 @job("holdings", "symbol_map", "market_history")

@@ -1,20 +1,15 @@
--- uses: symbol_resolution
+-- uses: symbol_resolution, listing_states
 with held as (
     select upper(rtrim(portcode)) as portcode, asof_dt,
            upper(rtrim(security_symbol)) as security_symbol,
            sum(market_value)::decimal(24, 2) as market_value
     from holdings
     group by 1, 2, 3
-), in_force as (
-    select p.portcode, p.asof_dt, p.security_symbol, s.map_global_id as global_id,
-           upper(rtrim(m.market_status)) as market_status, m.asof_dt as status_dt, p.market_value
-    from held p
-    join symbol_resolution s on s.security_symbol = p.security_symbol
-    join market_history m on upper(rtrim(m.global_id)) = s.map_global_id and m.asof_dt <= p.asof_dt
-    where m.market_status is not null
-    qualify row_number() over (
-        partition by p.portcode, p.asof_dt, p.security_symbol, s.map_global_id
-        order by m.asof_dt desc, upper(rtrim(m.market_status))
-    ) = 1
 )
-select * from in_force where market_status <> 'ACTV'
+select portcode, p.asof_dt, security_symbol, global_id, market_status, m.asof_dt as status_dt,
+       market_value
+from held p
+join (select distinct security_symbol, map_global_id from symbol_resolution) using (security_symbol)
+asof join (from listing_states where market_status is not null) m
+  on m.global_id = map_global_id and p.asof_dt >= m.asof_dt
+where market_status <> 'ACTV'

@@ -12,7 +12,6 @@ from tickerloom.operators import portfolios
 from tickerloom.operators.market import WEIGHT_COLUMNS
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.plans.market.feed import front_sheet_load
-from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.symbol_lists import write_symbol_lists
 
@@ -75,13 +74,14 @@ def portfolio_export(
     day = optional_date(run_date)
     holdings = desk.holdings(day)
     positions = portfolios.list_positions(holdings, desk.securities, desk.settings.lists())
-    symbols = materialise(portfolios.distinct_symbols(positions))
     days = holdings if day is None else literal_table(spark, [{"asof_dt": day}], "asof_dt date")
-    write_symbol_lists(
-        DatedArchive(desk.output("portfolio_export"), "asof_dt"),
-        symbols,
-        days.select("asof_dt").distinct(),
-        desk.settings.list_names(),
-        EXPORT_HEADER,
-    )
-    return symbols
+    with desk.output("exported_symbols", day).publish() as release:
+        symbols = release.write("symbols", portfolios.distinct_symbols(positions))
+        write_symbol_lists(
+            DatedArchive(desk.output("portfolio_export"), "asof_dt"),
+            symbols,
+            days.select("asof_dt").distinct(),
+            desk.settings.list_names(),
+            EXPORT_HEADER,
+        )
+        return symbols

@@ -1,11 +1,16 @@
 -- uses: proxy_manifest_ingest, market_listings
 with companies as (
-    select distinct file_name, line_no, report_name, upper(rtrim(m.company_id)) as company
-    from proxy_manifest_ingest l
-    join market_daily m
-      on upper(rtrim(m.id_sedol1)) = nullif(upper(rtrim(l.sedol)), '')
-      or upper(rtrim(m.id_cusip)) = nullif(upper(rtrim(l.cusip)), '')
-      or upper(rtrim(m.id_isin)) = nullif(upper(rtrim(l.isin)), '')
+    select file_name, line_no, report_name, upper(rtrim(company_id)) as company
+    from proxy_manifest_ingest
+    join market_daily on upper(rtrim(id_sedol1)) = nullif(upper(rtrim(sedol)), '')
+    union
+    select file_name, line_no, report_name, upper(rtrim(company_id))
+    from proxy_manifest_ingest
+    join market_daily on upper(rtrim(id_cusip)) = nullif(upper(rtrim(cusip)), '')
+    union
+    select file_name, line_no, report_name, upper(rtrim(company_id))
+    from proxy_manifest_ingest
+    join market_daily on upper(rtrim(id_isin)) = nullif(upper(rtrim(isin)), '')
 )
 select file_name, line_no, report_name, company_id, global_id, canonical as ticker
 from companies

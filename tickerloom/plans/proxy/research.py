@@ -108,7 +108,8 @@ def proxy_notes(
     desk = Desk(spark, data_dir, out_dir)
     landed, day = desk["landed_files"], optional_date(run_date)
     days = manifest_run_dates(landed) if day is None else [day]
-    lines = materialise(_lines_with_policies(desk, landed).where(F.col("run_date").isin(days)))
+    lines = _lines_with_policies(desk, landed)
+    lines = materialise(lines if day is None else lines.where(F.col("run_date") == day))
     routes = materialise(proxy.sibling_tickers(lines, desk["market_daily"]).dropna(subset="ticker"))
     notes = proxy.compose_notes(lines, routes, latest_copies(report_copies(landed)))
 

@@ -2,7 +2,7 @@ with responses as (
     select *, if(json_valid(body_text), body_text, null)::json -> '$.result.issuers' as issuers
     from landed_files
     where kind = 'rating_response'
-), judged as (
+), counted as (
     select *, case when json_type(issuers) is distinct from 'ARRAY' then 'unreadable'
                    when json_array_length(issuers) = 0 then 'no_issuer'
                    when json_array_length(issuers) = 1 then 'ok' else 'many_issuers' end as outcome,
@@ -19,4 +19,4 @@ select file_id, file_name, outcome,
        nullif(replace(regexp_extract(content_disposition, 'filename=([^\r\n]*)', 1), '"', ''), '')
            as report_name,
        report_name is not null and attachment is not null as report_ok
-from judged
+from counted

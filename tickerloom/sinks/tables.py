@@ -1,5 +1,6 @@
 """Stored tables that grow by appended batches, so that a change costs no more than its own size."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,24 +64,31 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._merged(_facts(self.output)["batches"]).drop("_release")
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows with distinct keys, all or nothing. A replay of the last batch id is ignored."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows with distinct keys, all or nothing, and return them for further use.
+
+        A replay of the last batch id stores nothing.
+        """
         facts = _facts(self.output)
         last_id = facts.get("batch_id")
         if batch_id is not None and last_id is not None and batch_id <= last_id:
             if batch_id == last_id:
-                return
+                return conform(rows, self.schema)
             raise ValueError(f"batch {batch_id} is older than the stored batch {last_id}")
         with self.output.publish() as release:
             stamped = rows.withColumn("_release", F.lit(release.number))
-            batches = [*facts["batches"], _store(release, conform(stamped, self._stored_schema))]
-            level = 0
-            while sum(batch["level"] == level for batch in batches) >= BATCHES_PER_MERGE:
-                merged = self._merged([batch for batch in batches if batch["level"] == level])
-                batches = [batch for batch in batches if batch["level"] != level]
-                level += 1
-                batches.append(_store(release, merged, level))
+            added = _store(release, conform(stamped, self._stored_schema))
+            batches = self._merge_full_levels(release, [*facts["batches"], added])
             _record(release, facts, batches=batches, batch_id=batch_id)
+        return _scan(self.output, self.schema, [added])
+
+    def _merge_full_levels(self, release: Release, batches: list[dict]) -> list[dict]:
+        for level in itertools.count():
+            alike = [batch for batch in batches if batch["level"] == level]
+            if len(alike) < BATCHES_PER_MERGE:
+                return batches
+            others = [batch for batch in batches if batch["level"] != level]
+            batches = [*others, _store(release, self._merged(alike), level + 1)]
 
 
 class WideningTable:

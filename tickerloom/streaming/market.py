@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.market import daily_states
-from tickerloom.scratch import materialise, materialise_counted
+from tickerloom.scratch import materialise_counted
 from tickerloom.sinks.tables import KeyedTable
 from tickerloom.sources.schemas import MARKET_HISTORY, typed
 from tickerloom.streaming.feed import Feed
@@ -63,12 +63,10 @@ def maintain_market_alerts(feed: Feed) -> DataFrame:
         return revised.where(is_change | F.col("raised")).drop("raised")
 
     def take(snapshots: DataFrame, batch_id: int) -> None:
-        seen = materialise(
-            daily_states(snapshots)
-            .unpivot(["global_id", "asof_dt"], WATCHED_FIELDS, "field", "new_value")
-            .where("new_value is not null")
+        values = daily_states(snapshots).unpivot(
+            ["global_id", "asof_dt"], WATCHED_FIELDS, "field", "new_value"
         )
-        history.upsert(seen, batch_id)
+        seen = history.upsert(values.where("new_value is not null"), batch_id)
 
         earliest = seen.groupBy(_SERIES).agg(F.min("asof_dt").alias("earliest"))
         before, late_count = materialise_counted(newest.read().join(earliest, _SERIES), is_late)
