@@ -1,7 +1,6 @@
 """Every job that has a SQL definition must give exactly its rows, through a plan that scales."""
 
 import re
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -20,28 +19,31 @@ UNSCALABLE = re.compile(
 )
 
 
+def assert_scalable(rows):
+    assert not UNSCALABLE.findall(plan_of(rows))
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, shuffling_spark, rough_data):
     """Runs the selected cases several at a time, since one small job leaves most cores idle."""
     setups = {"sample": (spark, sample_data("sf0.001")), "rough": (shuffling_spark, rough_data)}
-    current, open_writer = threading.local(), DataFrameWriter.__init__
+    open_writer = DataFrameWriter.__init__
 
-    def record_plan(writer, rows):
-        current.plans.append(plan_of(rows))
+    def check_before_writing(writer, rows):
+        assert_scalable(rows)
         open_writer(writer, rows)
 
     def run(name, setup):
         session, data_dir = setups[setup]
-        current.plans = []
         result = all_jobs()[name].run(session, data_dir)
-        written = [*current.plans, plan_of(result)]
-        return (result.columns, bag(result)), run_sql(definition(name), data_dir), written
+        assert_scalable(result)
+        return (result.columns, bag(result)), run_sql(definition(name), data_dir)
 
     cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
+        item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(DataFrameWriter, "__init__", record_plan)
+        patch.setattr(DataFrameWriter, "__init__", check_before_writing)
         yield {(case["name"], case["setup"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -49,8 +51,14 @@ def outcomes(request, spark, shuffling_spark, rough_data):
 @pytest.mark.parametrize("setup", ["sample", "rough"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(outcomes, name, setup):
-    (columns, rows), (expected_columns, expected), job_plans = outcomes[name, setup].result()
+    (columns, rows), (expected_columns, expected) = outcomes[name, setup].result()
     assert columns == expected_columns
     assert (list(rows - expected)[:3], list(expected - rows)[:3]) == ([], [])
     assert rows or setup == "sample"
-    assert not UNSCALABLE.findall("\n".join(job_plans))
+
+
+def test_the_plan_check_notices_a_cross_join_and_a_single_task_window(spark):
+    rows = spark.range(9)
+    for unscalable in (rows.join(rows), rows.selectExpr("rank() over (order by -id)")):
+        with pytest.raises(AssertionError):
+            assert_scalable(unscalable)

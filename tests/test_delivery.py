@@ -80,6 +80,12 @@ def test_a_wave_that_was_sent_but_not_recorded_is_not_sent_again(spark, sent, ou
     assert bag(courier.attempts.read(), "status") == {("delivered",): len(IDS)}
 
 
+def as_outbox_row(document):
+    fields = ("entity", "entry_type", "subject", "body", "attachment_name")
+    digest = hashlib.sha256(base64.b64decode(document["attachment"])).hexdigest()
+    return *[document[name] for name in fields], digest
+
+
 def test_the_queued_notes_and_changes_reach_the_drop_folder_once(spark, out):
     data = sample_data("sf0.001")
     statuses = bag(store_outbox_delivery(spark, data, out, connections=2), "status")
@@ -90,12 +96,8 @@ def test_the_queued_notes_and_changes_reach_the_drop_folder_once(spark, out):
     _, companies = run_sql("select short_name from entities where entity_type = 'Corporate'", data)
     no_report = (None, hashlib.sha256(b"").hexdigest())
     notes = {row[2:] for row in run_sql(definition("proxy_notes"), data)[1]}
-    assert bag(
-        (d["entity"], d["entry_type"], d["subject"], d["body"], d["attachment_name"], digest)
-        for d in documents
-        if d["kind"] == "note"
-        for digest in [hashlib.sha256(base64.b64decode(d["attachment"])).hexdigest()]
-    ) == bag(note for note in notes if note[:1] in companies and note[-1] not in no_report)
+    deliverable = [note for note in notes if note[:1] in companies and note[-1] not in no_report]
+    assert bag(as_outbox_row(d) for d in documents if d["kind"] == "note") == bag(deliverable)
 
     plan = run_sql(definition("classification_change_plan"), data)[1]
     changes = [d for d in documents if d["kind"] == "relationship"]

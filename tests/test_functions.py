@@ -26,9 +26,8 @@ def check(spark):
 
     def run(expression, cases, schema=None):
         schema = schema or ", ".join(f"{name} string" for name in "ab"[: len(cases[0]) - 1])
-        found = frame(
-            spark, schema, [case[:-1] for case in cases]
-        ).select("*", expression).collect()
+        inputs = frame(spark, schema, [case[:-1] for case in cases])
+        found = inputs.select("*", expression).collect()
         assert [tuple(row) for row in found] == cases
 
     return run

@@ -37,9 +37,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes):
     links = [(chance.randrange(300), chance.randrange(300)) for _ in range(170)]
     links += chain(range(1000, 1300)) + [(2000, n) for n in range(2001, 2300)] * 2 + [(5000, 5000)]
     groups = defaultdict(set)
-    for node, component in graph.connected_components(
-        frame(spark, "a int, b int", links)
-    ).collect():
+    components = graph.connected_components(frame(spark, "a int, b int", links))
+    for node, component in components.collect():
         groups[component].add(node)
     expected = {frozenset(breadth_first(links, [a])) for a, b in set(links) if a != b}
     assert {frozenset(group) for group in groups.values()} == expected

@@ -60,6 +60,17 @@ def test_pairs_of_a_hot_key_are_made_in_many_tasks(skewed):
     assert pairs.exceptAll(left.join(right, "key")).isEmpty()
 
 
+def test_pairs_are_spread_if_only_the_left_key_is_hot(skewed):
+    few = skewed.selectExpr("string(id) as key", "id as other")
+    assert_spread(pair_in_blocks(skewed, few, "key"), ROWS)
+
+
+def test_pairs_are_spread_if_the_hot_rows_are_copies(skewed):
+    few = skewed.selectExpr("string(id) as key")
+    copies = skewed.select("key")
+    assert_spread(pair_in_blocks(few, copies, "key"), ROWS)
+
+
 def test_first_per_key_thins_rows_before_the_shuffle(skewed):
     firsts = first_per_key(skewed, ["key"], [F.desc("id")])
     assert "Partial" in plan_of(firsts).split("Exchange")[1]

@@ -190,9 +190,8 @@ def test_a_missed_load_closes_nothing_but_a_sale_does(spark, tables):
     loads = {0: "A", 3: "A", 4: "B", 5: "A"}
     holdings = [position(f"csus{ticker}", asof_dt=day(n)) for n, ticker in loads.items()]
     data = tables(holdings=[*holdings, position(None, portcode="q", asof_dt=day(1))], **listed("A"))
-    assert bag(
-        holding_spells(spark, data).where("security_symbol = 'CSUSA'").drop("portcode")
-    ) == bag(
+    spells = holding_spells(spark, data).where("security_symbol = 'CSUSA'")
+    assert bag(spells.drop("portcode")) == bag(
         [("CSUSA", day(0), day(3), 2, False), ("CSUSA", day(5), day(5), 1, True)]
     )
     changes = bag(weight_changes(spark, data), "asof_dt", "change_type", "weight_change")

@@ -74,9 +74,8 @@ def test_only_a_later_date_is_a_change(spark, rated, out):
 def test_no_exception_report_without_exceptions(spark, tables, out):
     data = tables(holdings=[position("csusA")], landed_files=[response("A", "")], **listed("A"))
     rating_change_detection(spark, data, out, run_date=DAY)
-    assert "exceptions" not in Output(
-        spark, f"{out}/rating_change_detection/run_date={DAY}"
-    ).current().parts
+    release = Output(spark, f"{out}/rating_change_detection/run_date={DAY}").current()
+    assert "exceptions" not in release.parts
 
 
 def test_a_second_refresh_changes_nothing_and_loses_no_note(spark, rated, out):

@@ -111,8 +111,9 @@ def ticker_suggestions(unknown: DataFrame, market: DataFrame) -> DataFrame:
     )
     offered = materialise(offered.where("known != ''"))
     close = near_names(asking.select("wanted"), offered.select("known"))
+    matched = materialise(lookup(asking, close, "wanted", "inner"))
     return (
-        pair_in_blocks(lookup(asking, close, "wanted", "inner"), offered, "known")
+        pair_in_blocks(matched, offered, "known")
         .groupBy("entity_id", "match_key", "feed_ticker")
         .agg(F.min("distance").alias("distance"))
     )

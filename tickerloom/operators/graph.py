@@ -99,8 +99,8 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
 
 def _chain_shortcuts(steps: DataFrame, stops: DataFrame) -> DataFrame:
     """Steps with a `length`, from each end of a chain of two-link nodes to every node along it."""
-    ends = [F.min("neighbour").alias("a"), F.max("neighbour").alias("b")]
-    passable = steps.groupBy("node").agg(F.count("*").alias("links"), *ends).where("links = 2")
+    sides = [F.min("neighbour").alias("a"), F.max("neighbour").alias("b")]
+    passable = steps.groupBy("node").agg(F.count("*").alias("links"), *sides).where("links = 2")
     passable = drop_matching(passable, stops, "node").withColumnRenamed("node", "neighbour")
     onward = lookup(steps, passable, "neighbour").selectExpr(
         "array(node, neighbour) as node",
@@ -140,9 +140,8 @@ def nearest_source(
     layers = [frontier]
     while found and len(layers) <= single_steps:
         # A neighbour of the frontier can have been seen only in the last two passes.
-        offers = lookup(steps, frontier, "node", "inner").selectExpr(
-            "neighbour", "hops + 1", "source"
-        )
+        offers = lookup(steps, frontier, "node", "inner")
+        offers = offers.selectExpr("neighbour as node", "hops + 1 as hops", "source")
         reached = (
             reduce(DataFrame.union, [*layers[-2:], offers])
             .groupBy("node")

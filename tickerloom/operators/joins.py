@@ -6,7 +6,7 @@ threshold, and otherwise shuffles. These helpers shape the shuffled join so that
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnLike
@@ -14,7 +14,7 @@ from tickerloom.scratch import materialise
 
 Keys = str | Sequence[str]
 
-# How many partners one row meets in one task of `pair_in_blocks`.
+# Two blocks of `pair_in_blocks` make about the square of this many pairs.
 BLOCK_ROWS = 500
 
 
@@ -71,28 +71,59 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     return rows.join(partners, _names(on)).unionByName(alone, allowMissingColumns=True)
 
 
-def _large_keys(rows: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
-    blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
-    return rows.groupBy(_names(keys)).agg(blocks).where("_blocks > 1")
+def _own_block(rows: DataFrame, blocks: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(blocks, F.lit(1)))
+
+
+def _every_block(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(blocks, F.lit(1)) - 1))
 
 
 def salt_large_keys(rows: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
     """Add `_block`, which cuts a key's rows into blocks of about `block_rows`; 0 for small keys."""
-    block = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_blocks", F.lit(1)))
-    sized = lookup(rows, _large_keys(rows, keys, block_rows), keys)
-    return sized.select(*rows.columns, block.alias("_block"))
+    sizes = rows.groupBy(_names(keys)).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    sized = lookup(rows, sizes.where("_blocks > 1"), keys)
+    return sized.select(*rows.columns, _own_block(rows, "_blocks").alias("_block"))
+
+
+def _bundle_copies(rows: DataFrame, size: int) -> DataFrame:
+    """Equal rows would all get one salt, so they travel as numbered bundles of `_copies`."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(size)))
+    bundles = rows.groupBy(rows.columns).count().withColumn("_start", starts)
+    return bundles.withColumn("_copies", F.expr(f"least(count - _start, {size})")).drop("count")
 
 
 def pair_in_blocks(
     left: DataFrame, right: DataFrame, on: Keys, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Inner join whose result may be far larger than its inputs.
+    """Inner join whose result may be far larger than its inputs. Only the right rows may repeat.
 
-    Adaptive execution looks only at input sizes and would leave such a key in one task. Here the
-    right rows of a large key are salted into blocks, and its left rows visit every block.
+    Adaptive execution looks only at input bytes and would leave such a key in one task. Here each
+    side of a large key is salted into blocks, and every two blocks meet under a key of their own.
     """
-    each_block = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
-    sized = lookup(left, _large_keys(right, on, block_rows), on)
-    block_keys = [*_names(on), "_block"]
-    visitors = spread(sized.select(*left.columns, each_block.alias("_block")), *block_keys)
-    return visitors.join(salt_large_keys(right, on, block_rows), block_keys).drop("_block")
+    keys = _names(on)
+    sides = left.select(*keys, F.lit(1).alias("_left")).unionByName(
+        right.select(*keys, F.lit(1).alias("_right")), allowMissingColumns=True
+    )
+    blocks = [
+        F.greatest(F.ceil(F.count(side) / block_rows), F.lit(1)).alias(side)
+        for side in ("_left", "_right")
+    ]
+    large = sides.groupBy(keys).agg(*blocks).where("_left > 1 or _right > 1")
+
+    bundles = _bundle_copies(right, block_rows)
+    lefts = lookup(left, large, keys).select(
+        *left.columns, _own_block(left, "_left").alias("_i"), _every_block("_right").alias("_j")
+    )
+    rights = lookup(bundles, large, keys).select(
+        *bundles.columns,
+        _every_block("_left").alias("_i"),
+        _own_block(bundles, "_right").alias("_j"),
+    )
+    return (
+        # A broadcast would skip the shuffle that deals the blocks out to different tasks.
+        lefts.hint("merge")
+        .join(rights, [*keys, "_i", "_j"])
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+        .drop("_i", "_j", "_start", "_copies")
+    )

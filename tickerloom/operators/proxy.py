@@ -12,6 +12,7 @@ from tickerloom.functions.text import fold, folded, or_empty, safe_file_name
 from tickerloom.operators.issuers import IDENTIFIER, identifier_rows
 from tickerloom.operators.joins import lookup, pair_in_blocks
 from tickerloom.operators.picks import snapshot_as_of
+from tickerloom.scratch import materialise
 
 MANIFEST_LINE = ("file_name", "line_no")
 NOTE_TYPE = "Proxy Review"
@@ -67,7 +68,7 @@ def sibling_tickers(lines: DataFrame, market: DataFrame) -> DataFrame:
     issuers = identifier_rows(market).select(*IDENTIFIER, "issuer").distinct()
     asked = identifier_rows(lines, {id_type: id_type for id_type in MARKET_IDENTIFIERS})
     found = lookup(asked, issuers, IDENTIFIER, "inner")
-    found = found.select(*MANIFEST_LINE, "report_name", "issuer").distinct()
+    found = materialise(found.select(*MANIFEST_LINE, "report_name", "issuer").distinct())
     listings = market.select(
         "issuer", "company_id", "global_id", canonical_ticker().alias("ticker")
     )

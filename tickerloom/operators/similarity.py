@@ -36,17 +36,14 @@ def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets that agree on all the minimum hashes of a band and are close enough in size."""
     bands, hashes = banding(threshold)
     minimums = [F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes)]
-    buckets = materialise(
+    signatures = (
         spread(members, "set_id", F.pmod(F.hash("item"), F.lit(SET_SLICES)))
-        .select(
-            "set_id",
-            F.xxhash64("item").alias("item"),
-            F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"),
-        )
+        .select("set_id", F.xxhash64("item").alias("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "band")
         .agg(F.xxhash64(*minimums).alias("bucket"), F.count("*").alias("size"))
-        .drop("band")
     )
+    buckets = materialise(signatures.drop("band"))
     left, right = (buckets.toDF(side, "bucket", f"size_{side}") for side in "ab")
     return (
         pair_in_blocks(left, right, "bucket")
@@ -71,9 +68,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     sets = owners.where("owner = set_id")
     set_members = lookup(members, sets, "owner", "left_semi").toDF("set_id", "item")
 
+    candidates = materialise(_candidate_sets(set_members, threshold))
     overlaps = (
-        _candidate_sets(set_members, threshold)
-        .transform(pair_in_blocks, members.toDF("a", "item"), "a")
+        pair_in_blocks(candidates, members.toDF("a", "item"), "a")
         .join(members.toDF("b", "item"), ["b", "item"])
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -81,7 +78,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("similarity") >= threshold)
     )
     equal = sets.selectExpr("set_id as a", "set_id as b", "size as shared", "1d as similarity")
-    half_named = overlaps.union(equal).join(owners.selectExpr("set_id as a", "owner as one"), "a")
+    first_owners = owners.selectExpr("set_id as a", "owner as one")
+    half_named = materialise(overlaps.union(equal).join(first_owners, "a"))
     return (
         pair_in_blocks(half_named, owners.selectExpr("set_id as b", "owner as other"), "b")
         .where("a != b or one < other")

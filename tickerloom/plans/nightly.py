@@ -1,10 +1,9 @@
 """The desk's daily jobs as one restartable run."""
 
+import itertools
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.columns import literal_table
@@ -15,6 +14,7 @@ from tickerloom.plans.positions.weights import front_sheet_weights, portfolio_ex
 from tickerloom.plans.reconciliation.breaks import holdings_reconciliation, name_reconciliation
 from tickerloom.plans.reconciliation.classification import classification_diffs
 from tickerloom.plans.store.coverage import coverage_portfolio
+from tickerloom.session import side_by_side
 from tickerloom.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -73,12 +73,8 @@ def nightly_run(
     def run_chain(chain: Sequence[Callable[..., DataFrame]]) -> list[dict]:
         return [finish(step) for step in chain if step.__name__ in wanted]
 
-    with ThreadPoolExecutor(len(CHAINS)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run_chain), chain) for chain in CHAINS]
-    errors = [run.exception() for run in runs if run.exception()]
-    if errors:
-        raise ExceptionGroup(f"the nightly run of {day} did not finish", errors)
-    return literal_table(spark, [record for run in runs for record in run.result()], _RECORD_SCHEMA)
+    finished = side_by_side(spark, run_chain, CHAINS)
+    return literal_table(spark, itertools.chain(*finished), _RECORD_SCHEMA)
 
 
 def nightly_run_in_two_starts(

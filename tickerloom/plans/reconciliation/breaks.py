@@ -1,6 +1,5 @@
 """Where the research store disagrees with accounting and the market feed."""
 
-import functools
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -16,6 +15,7 @@ from tickerloom.operators import breaks, portfolios
 from tickerloom.operators.reconcile import Match, reconcile
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.scratch import materialise
+from tickerloom.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -102,16 +102,15 @@ def reconciliation_report(
         **dict.fromkeys(breaks.NAME_SECTIONS, _name_breaks(desk)),
     }
     with desk.output("reconciliation_report", day).publish() as release:
-        sections = [
-            release.write(name, rows.where(F.col("section") == name), "csv").select("section")
-            for name, rows in sources.items()
-        ]
-        written = functools.reduce(DataFrame.union, sections)
-        counts = dict(written.groupBy("section").count().collect())
-        alert = bool(counts)
+
+        def write_section(name: str) -> int:
+            return release.write(name, sources[name].where(F.col("section") == name), "csv").count()
+
+        counts = dict(zip(sources, side_by_side(spark, write_section, sources)))
+        alert = any(counts.values())
         totals = [
-            {"section": name, "run_date": day, "row_count": counts.get(name, 0), "alert": alert}
-            for name in sources
+            {"section": name, "run_date": day, "row_count": count, "alert": alert}
+            for name, count in counts.items()
         ]
         summary = release.write("summary", literal_table(spark, totals, _SUMMARY_SCHEMA), "csv")
         if alert:

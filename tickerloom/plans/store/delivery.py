@@ -2,28 +2,40 @@
 
 import functools
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.files import Folder
+from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.operators.messages import NOTE_COLUMNS, change_messages, note_messages
 from tickerloom.plans.desk import Desk, job
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.reconciliation.classification import classification_change_plan
 from tickerloom.scratch import materialise
+from tickerloom.session import side_by_side
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import Courier
 from tickerloom.sinks.store_client import DropFolder, StoreClient
 
 
-def _queued_messages(desk: Desk) -> DataFrame:
-    for fill_queue in (proxy_notes, classification_change_plan):
+def _queued_notes(desk: Desk, since: date) -> DataFrame:
+    outputs = [desk.output(name) for name in ("proxy_notes", "rating_note_outbox")]
+    notes = [
+        outbox.read(day for day in outbox.folders() if day >= since).select(*NOTE_COLUMNS)
+        for outbox in (DatedArchive(output) for output in outputs if output.latest())
+    ]
+    return functools.reduce(DataFrame.union, notes)
+
+
+def _queued_messages(desk: Desk, since: date) -> DataFrame:
+    def ensure(fill_queue: Callable[..., DataFrame]) -> None:
         if desk.output(fill_queue.__name__).latest() is None:
             fill_queue(desk.spark, desk.data_dir, desk.out_dir)
-    outboxes = [desk.output(name) for name in ("proxy_notes", "rating_note_outbox")]
-    notes = [DatedArchive(box).read().select(*NOTE_COLUMNS) for box in outboxes if box.latest()]
+
+    side_by_side(desk.spark, ensure, [proxy_notes, classification_change_plan])
     changes = change_messages(desk.output("classification_change_plan").read("changes"))
-    return note_messages(functools.reduce(DataFrame.union, notes), desk["entities"]).union(changes)
+    return note_messages(_queued_notes(desk, since), desk["entities"]).union(changes)
 
 
 @job("market_daily", "entities", "relationships", "desk_config", "landed_files")
@@ -34,6 +46,7 @@ def store_outbox_delivery(
     connect: Callable[[], StoreClient] | None = None,
     *,
     connections: int | None = None,
+    since: DateLike | None = None,
 ) -> DataFrame:
     """Deliver the queued notes and relationship changes to the research store, each at most once.
 
@@ -41,6 +54,7 @@ def store_outbox_delivery(
     and the plan if they are absent. `connect` opens a client; by default messages are left in the
     folder `store_inbox`. The result has one row per message: `delivered`, `failed` (the store
     refused it) or `held` (its company or report is missing). A rerun tries the last two again.
+    With `since`, notes of earlier run dates are not read.
     """
     desk = Desk(spark, data_dir, out_dir)
     inbox = Folder(spark, f"{desk.out_dir}/store_inbox").uri()
@@ -49,6 +63,6 @@ def store_outbox_delivery(
         connect or functools.partial(DropFolder, inbox),
         connections or spark.sparkContext.defaultParallelism,
     )
-    messages = materialise(_queued_messages(desk))
+    messages = materialise(_queued_messages(desk, optional_date(since) or date.min))
     courier.deliver(messages)
     return courier.with_status(messages.select("message_id", "kind", "entity", "subject"))

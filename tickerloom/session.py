@@ -1,9 +1,15 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and sharing it between threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Adaptive execution splits a hot join partition early, and even if that costs another shuffle.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,3 +40,18 @@ def enable_skew_splitting(spark: SparkSession) -> None:
     for name, value in SKEW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Do independent Spark work on a few items at once, so that no one of them idles the cluster.
+
+    All items run to their end. The results come in order; failures are raised together.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    errors = [run.exception() for run in runs if run.exception()]
+    if errors:
+        raise ExceptionGroup(f"{len(errors)} of {len(items)} parallel steps failed", errors)
+    return [run.result() for run in runs]

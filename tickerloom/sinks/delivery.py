@@ -2,16 +2,17 @@
 
 The ledger is extended after every wave, so a restart sends only what is not recorded as delivered.
 What a lost task or stopped wave had already sent is recognised by asking the store for its id.
+Leave speculative execution off, or two copies of a task could both ask before either sends.
 """
 
 import functools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.scratch import materialise_counted
+from tickerloom.scratch import materialise
 from tickerloom.sinks.output import Output
 from tickerloom.sinks.store_client import OUTCOME_SCHEMA, StoreClient, send_all
 from tickerloom.sinks.tables import KeyedTable
@@ -49,16 +50,22 @@ class Courier:
         )
         return messages.join(last, "message_id", "left")
 
+    def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """Stored in wave order, so that reading one wave skips the attachments of the others."""
+        waves = math.ceil(pending.count() / self._wave_size)
+        numbered = pending.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(waves)))
+        if waves > 1:
+            numbered = materialise(numbered.hint("rebalance", "wave").sortWithinPartitions("wave"))
+        return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
+
     def deliver(self, messages: DataFrame) -> None:
         """Try once each message that has not been delivered. Message ids must be distinct."""
-        pending, count = materialise_counted(
+        pending = (
             self.with_status(messages)
             .where("status is distinct from 'delivered'")
             .selectExpr(*messages.columns, "coalesce(attempts, 0) + 1 as attempt")
         )
-        waves = math.ceil(count / self._wave_size)
-        for wave in range(waves):
-            due = pending.where(F.pmod(F.xxhash64("message_id"), F.lit(waves)) == wave)
-            shared_out = due.repartition(self._connections, "message_id")
+        for wave in self._waves(pending):
+            shared_out = wave.repartition(self._connections, "message_id")
             outcomes = shared_out.mapInArrow(self._send, OUTCOME_SCHEMA)
             self.attempts.upsert(outcomes.withColumn("attempted_at", F.localtimestamp()))

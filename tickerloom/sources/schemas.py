@@ -18,12 +18,10 @@ def ddl(schema: Schema) -> str:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the schema's columns and types; a column that they lack is null."""
-    values = {name: f"`{name}`" for name in rows.columns}
+    present = set(rows.columns)
+    values = {name: f"`{name}`" if name in present else "null" for name in schema}
     return rows.selectExpr(
-        *[
-            f"cast({values.get(name, 'null')} as {kind}) as `{name}`"
-            for name, kind in schema.items()
-        ]
+        *[f"{values[name]}::{kind} as `{name}`" for name, kind in schema.items()]
     )
 
 
