@@ -73,7 +73,8 @@ def candidate_pairs(symbols: DataFrame, market: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listings"), F.min("global_id").alias("global_id"))
         .where("listings = 1")
     )
-    searches = symbols.withColumn("key", _search_keys("ours"))
+    # Spark's size estimate ignores the many keys per row, so it must not broadcast them.
+    searches = symbols.withColumn("key", _search_keys("ours")).hint("merge")
     found = lookup(searches, singled_out, "key", "inner").select(*symbols.columns, "global_id")
     return lookup(found.distinct(), listings, "global_id", "inner").selectExpr(
         "symbol_key",

@@ -56,9 +56,13 @@ class KeyedTable:
         values = [name for name in schema if name not in keys]
         self._combine = combine or [F.max_by(name, "_release").alias(name) for name in values]
 
+    def combine(self, rows: DataFrame, *further: Column) -> DataFrame:
+        """Reduce rows to one per key, the way this table does."""
+        return rows.groupBy(self.keys).agg(*self._combine, *further)
+
     def _merged(self, batches: Sequence[dict]) -> DataFrame:
-        groups = _scan(self.output, self._stored_schema, batches).groupBy(self.keys)
-        merged = groups.agg(*self._combine, F.max("_release").alias("_release"))
+        stored = _scan(self.output, self._stored_schema, batches)
+        merged = self.combine(stored, F.max("_release").alias("_release"))
         return conform(merged, self._stored_schema)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from tickerloom.streaming.feed import Feed
 
 WATCHED_FIELDS = ["ticker", "market_status"]
 
+_IS_CHANGE = "old_value != new_value"
 _SERIES = ["global_id", "field"]
 _OBSERVATION = [*_SERIES, "asof_dt"]
 OBSERVATIONS = {**typed("string", "global_id field"), "asof_dt": "date", "new_value": "string"}
@@ -33,52 +34,55 @@ def _with_predecessors(observations: DataFrame) -> DataFrame:
     )
 
 
-def maintain_market_alerts(feed: Feed) -> DataFrame:
-    """Raise an alert when a listing's ticker or status differs from its last known one.
+class MarketAlerts:
+    """The alert table, with each listing's history and newest values to derive it from.
 
-    A snapshot that arrives in order is compared with each listing's newest value alone. Only the
-    listings with a late row have their history read again, to correct or withdraw their alerts.
+    A snapshot that arrives in order is compared with the newest values alone. Only the listings
+    with a late row have their history read again, to correct or withdraw their alerts.
     """
-    history = KeyedTable(
-        feed.output("market_observations"),
-        OBSERVATIONS,
-        _OBSERVATION,
-        combine=[F.min("new_value").alias("new_value")],
-    )
-    newest_first = F.struct(-F.unix_date("asof_dt"), "new_value")
-    to_newest = [
-        F.max("asof_dt").alias("asof_dt"),
-        F.min_by("new_value", newest_first).alias("new_value"),
-    ]
-    newest = KeyedTable(feed.output("market_newest"), OBSERVATIONS, _SERIES, to_newest)
-    alerts = KeyedTable(feed.output("market_alerts"), ALERTS, _OBSERVATION)
-    is_change = F.col("old_value") != F.col("new_value")
-    is_late = F.col("earliest") <= F.col("asof_dt")
-
-    def revised_alerts(late_series: DataFrame) -> DataFrame:
+
+    def __init__(self, feed: Feed):
+        smallest = [F.min("new_value").alias("new_value")]
+        newest_first = F.struct(-F.unix_date("asof_dt"), "new_value")
+        newest = [F.min_by(name, newest_first).alias(name) for name in ("asof_dt", "new_value")]
+        self._history = KeyedTable(
+            feed.output("market_values"), OBSERVATIONS, _OBSERVATION, smallest
+        )
+        self._newest = KeyedTable(feed.output("market_newest"), OBSERVATIONS, _SERIES, newest)
+        self._alerts = KeyedTable(feed.output("market_alerts"), ALERTS, _OBSERVATION)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read().where(_IS_CHANGE)
+
+    def _revised(self, late_series: DataFrame) -> DataFrame:
         """A withdrawn alert is overwritten by a row whose old and new value agree."""
-        compared = _with_predecessors(lookup(history.read(), late_series, _SERIES, "left_semi"))
-        raised = alerts.read().select(*_OBSERVATION, F.lit(True).alias("raised"))
-        revised = compared.join(raised, _OBSERVATION, "left")
-        return revised.where(is_change | F.col("raised")).drop("raised")
+        history = lookup(self._history.read(), late_series, _SERIES, "left_semi")
+        raised = self.read().select(*_OBSERVATION, F.lit(True).alias("raised"))
+        revised = _with_predecessors(history).join(raised, _OBSERVATION, "left")
+        return revised.where(f"raised or {_IS_CHANGE}").drop("raised")
 
-    def take(snapshots: DataFrame, batch_id: int) -> None:
+    def take(self, snapshots: DataFrame, batch_id: int) -> None:
         values = daily_states(snapshots).unpivot(
             ["global_id", "asof_dt"], WATCHED_FIELDS, "field", "new_value"
         )
-        seen = history.upsert(values.where("new_value is not null"), batch_id)
+        seen = self._history.upsert(values.where("new_value is not null"), batch_id)
 
         earliest = seen.groupBy(_SERIES).agg(F.min("asof_dt").alias("earliest"))
-        before, late_count = materialise_counted(newest.read().join(earliest, _SERIES), is_late)
+        is_late = F.col("earliest") <= F.col("asof_dt")
+        before, late = materialise_counted(self._newest.read().join(earliest, _SERIES), is_late)
         late_series = before.where(is_late).select(_SERIES)
         recent = seen.unionByName(before.drop("earliest"))
         in_order = lookup(recent, late_series, _SERIES, "left_anti")
-        changes = _with_predecessors(in_order).where(is_change)
-        if late_count:
-            changes = changes.unionByName(revised_alerts(late_series))
+        changes = _with_predecessors(in_order).where(_IS_CHANGE)
+        if late:
+            changes = changes.unionByName(self._revised(late_series))
         # The newest values go last: a replay needs them as they were before the batch.
-        alerts.upsert(changes, batch_id)
-        newest.upsert(seen.groupBy(_SERIES).agg(*to_newest), batch_id)
+        self._alerts.upsert(changes, batch_id)
+        self._newest.upsert(self._newest.combine(seen), batch_id)
 
-    feed.run("market_alerts", feed.arrivals(MARKET_HISTORY), take)
-    return alerts.read().where(is_change)
+
+def maintain_market_alerts(feed: Feed) -> DataFrame:
+    """Raise an alert when a listing's ticker or status differs from its last known one."""
+    alerts = MarketAlerts(feed)
+    feed.run("market_alerts", feed.arrivals(MARKET_HISTORY), alerts.take)
+    return alerts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import folded
-from tickerloom.operators.portfolios import WEIGHT_TYPE, portfolio_weights
+from tickerloom.operators.portfolios import PORTFOLIO_DAY, WEIGHT_TYPE, portfolio_weights
 from tickerloom.operators.securities import SecurityMaster
 from tickerloom.sinks.tables import KeyedTable
 from tickerloom.sources.schemas import HOLDINGS
@@ -32,18 +32,18 @@ FIRST_HELD = {
 }
 
 
+def live_weights(feed: Feed) -> KeyedTable:
+    combine = [
+        F.sum("weight").alias("weight"),
+        F.sum("positions").alias("positions"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    ]
+    return KeyedTable(feed.output("live_weights"), WEIGHTS, [*PORTFOLIO_DAY, "ticker"], combine)
+
+
 def maintain_portfolio_weights(feed: Feed, master: SecurityMaster) -> DataFrame:
     """Keep portfolio weights current as position loads arrive, late ones included."""
-    table = KeyedTable(
-        feed.output("live_weights"),
-        WEIGHTS,
-        keys=["portcode", "asof_dt", "ticker"],
-        combine=[
-            F.sum("weight").alias("weight"),
-            F.sum("positions").alias("positions"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        ],
-    )
+    table = live_weights(feed)
 
     def take(holdings: DataFrame, batch_id: int) -> None:
         last_loaded = F.max("loaded_at").alias("last_loaded_at")
@@ -53,25 +53,29 @@ def maintain_portfolio_weights(feed: Feed, master: SecurityMaster) -> DataFrame:
     return table.read()
 
 
-def maintain_first_held(feed: Feed) -> DataFrame:
-    """Keep each symbol's first-held date current without rereading the position history."""
+def first_held(feed: Feed) -> KeyedTable:
     combine = [
         F.min("first_held").alias("first_held"),
         F.max("last_held").alias("last_held"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.sum("positions").alias("positions"),
     ]
-    table = KeyedTable(feed.output("first_held"), FIRST_HELD, ["security_symbol"], combine)
+    return KeyedTable(feed.output("first_held"), FIRST_HELD, ["security_symbol"], combine)
+
+
+def maintain_first_held(feed: Feed) -> DataFrame:
+    """Keep each symbol's first-held date current without rereading the position history."""
+    table = first_held(feed)
 
     def take(holdings: DataFrame, batch_id: int) -> None:
-        sightings = holdings.where("security_symbol is not null").selectExpr(
-            "security_symbol",
-            "asof_dt as first_held",
-            "asof_dt as last_held",
-            "loaded_at as first_loaded_at",
-            "1 as positions",
+        sightings = holdings.where("security_symbol is not null").select(
+            *folded("security_symbol"),
+            F.col("asof_dt").alias("first_held"),
+            F.col("asof_dt").alias("last_held"),
+            F.col("loaded_at").alias("first_loaded_at"),
+            F.lit(1).alias("positions"),
         )
-        table.upsert(sightings.groupBy(*folded("security_symbol")).agg(*combine), batch_id)
+        table.upsert(table.combine(sightings), batch_id)
 
     feed.run("first_held", feed.arrivals(HOLDINGS), take)
     return table.read()

@@ -30,18 +30,19 @@ def unusable_responses(feed: Feed) -> KeyedTable:
     return KeyedTable(feed.output("unusable_responses"), UNUSABLE_RESPONSES, ["file_id"])
 
 
-def maintain_latest_ratings(feed: Feed) -> DataFrame:
-    """Keep the newest rating per identifier as responses land, and quarantine unusable ones.
-
-    An equal date is no change, so of two responses with one rating date the first to arrive stays.
-    """
+def latest_ratings(feed: Feed) -> KeyedTable:
+    """An equal date is no change, so of two responses with one date the first to arrive stays."""
     precedence = F.struct(-F.unix_date("rating_date"), "received_at", "file_id")
     combine = [
         *[F.min_by(name, precedence).alias(name) for name in _WINNER],
         F.sum("usable_responses").alias("usable_responses"),
     ]
-    ratings = KeyedTable(feed.output("latest_ratings"), LATEST_RATINGS, ["file_name"], combine)
-    quarantine = unusable_responses(feed)
+    return KeyedTable(feed.output("latest_ratings"), LATEST_RATINGS, ["file_name"], combine)
+
+
+def maintain_latest_ratings(feed: Feed) -> DataFrame:
+    """Keep the newest rating per identifier as responses land, and quarantine unusable ones."""
+    ratings, quarantine = latest_ratings(feed), unusable_responses(feed)
     reason = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(~F.col("report_ok"), "download_failed")
@@ -53,18 +54,22 @@ def maintain_latest_ratings(feed: Feed) -> DataFrame:
         responses = materialise(parsed.withColumn("reason", reason))
         usable = responses.where("reason is null").withColumn("usable_responses", F.lit(1))
         quarantine.upsert(responses.where("reason is not null"), batch_id)
-        ratings.upsert(usable.groupBy("file_name").agg(*combine), batch_id)
+        ratings.upsert(ratings.combine(usable), batch_id)
 
     feed.run("latest_ratings", feed.arrivals(LANDED_FILES), take)
     return ratings.read().drop("received_at")
 
 
+def audit_windows(feed: Feed) -> KeyedTable:
+    return KeyedTable(feed.output("audit_windows"), AUDIT_WINDOWS, ["batch_id", "window_start"])
+
+
 def maintain_audit_windows(feed: Feed) -> DataFrame:
     """Count each ratings batch's attempts and failures by stage, per clock hour.
 
     Streaming state holds one small row per batch and hour, so late rows can always be counted.
     """
-    table = KeyedTable(feed.output("audit_windows"), AUDIT_WINDOWS, ["batch_id", "window_start"])
+    table = audit_windows(feed)
     failed, stage = F.col("is_processed") == 0, fold("error_in")
     windows = (
         feed.arrivals(RATING_AUDIT)
