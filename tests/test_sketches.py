@@ -1,4 +1,3 @@
-import bisect
 import random
 from datetime import date
 from decimal import Decimal
@@ -35,6 +34,13 @@ def test_longer_periods_come_from_stored_sketches_alone(spark, tables, out):
     assert_breadth_is_close(estimates, tables(holdings=february + march))
 
 
+def assert_near_their_places(row, sizes):
+    assert (row.positions, row.max_size) == (len(sizes), sizes[-1])
+    for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        misses = [abs(n - share * len(sizes)) for n, size in enumerate(sizes, 1) if size == value]
+        assert min(misses) <= 0.002 * len(sizes) + 1
+
+
 def test_quantiles_are_sizes_near_their_place(spark, tables):
     chance = random.Random(8)
     sizes = sorted(Decimal(chance.randrange(10**14)) / 100 for _ in range(40_000))
@@ -42,8 +48,17 @@ def test_quantiles_are_sizes_near_their_place(spark, tables):
     chance.shuffle(holdings)
     holdings += [position("cs", side="S"), position("cs", side="?", market_value=Decimal(1))]
     (row,) = approx_position_quantiles(spark, tables(holdings=holdings)).collect()
-    assert (row.side, row.positions, row.max_size) == ("S", len(sizes), sizes[-1])
-    for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-        place = bisect.bisect_left(sizes, value)
-        assert sizes[place] == value
-        assert abs(place + 1 - share * len(sizes)) <= 0.002 * len(sizes) + 1
+    assert row.side == "S"
+    assert_near_their_places(row, sizes)
+
+
+def test_quantiles_of_small_groups(spark, rough_data):
+    _, groups = run_sql(
+        """select asof_dt, upper(rtrim(side)), list_sort(list(abs(market_value))) from holdings
+           where market_value is not null and upper(rtrim(side)) in ('L', 'S') group by 1, 2""",
+        rough_data,
+    )
+    found = {row[:2]: row for row in approx_position_quantiles(spark, rough_data).collect()}
+    assert len(found) == len(groups)
+    for day, side, sizes in groups:
+        assert_near_their_places(found[day, side], sizes)

@@ -36,6 +36,7 @@ def convert_dates(text: ColumnLike, from_pattern: str, to_pattern: str) -> Colum
 
 
 def arrived_late(loaded_at: ColumnLike = "loaded_at", day: ColumnLike = "asof_dt") -> Column:
+    """Whether a position was loaded later than the day after its date."""
     return F.datediff(F.to_date(loaded_at), day) > LOAD_GRACE_DAYS
 
 

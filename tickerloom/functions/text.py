@@ -44,6 +44,7 @@ def normalise_name(name: ColumnLike) -> Column:
 
 
 def strip_level_suffix(name: ColumnLike) -> Column:
+    """A category's name without the one ending that names its level."""
     return F.regexp_replace(name, LEVEL_SUFFIX, "")
 
 

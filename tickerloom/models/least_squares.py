@@ -13,6 +13,8 @@ COLLINEARITY_TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept, and a slope for each input column."""
+
     intercept: float
     slopes: dict[str, float]
 

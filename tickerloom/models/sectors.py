@@ -92,5 +92,6 @@ class SectorModel:
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
+    """The share of test listings whose sector was predicted; None if there are none."""
     correct = (F.col("predicted_sector") == F.col("known_sector")).cast("int")
     return predictions.where("split_name = 'test'").agg(F.avg(correct)).first()[0]

@@ -16,7 +16,7 @@ from tickerloom.functions.symbols import CALL_CLASSES, PUT_CLASSES, security_cla
 from tickerloom.functions.text import fold, non_empty
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
-from tickerloom.operators.securities import is_security, join_symbol_map
+from tickerloom.operators.securities import is_security, join_symbol_map, map_entries
 from tickerloom.scratch import materialise
 
 # Each clue as the accounting system and the market feed hold it.
@@ -123,7 +123,7 @@ def propose_map_entries(
     """One row per unmapped stock symbol, with its likeliest listing if that is likely enough."""
     symbols = materialise(stock_symbols(holdings))
     known = materialise(
-        join_symbol_map(symbols, symbol_map)
+        join_symbol_map(symbols, map_entries(symbol_map))
         .where("map_global_id is not null")
         .selectExpr("symbol_key", "map_global_id as global_id", "true as in_map")
         .distinct()

@@ -15,6 +15,8 @@ from tickerloom.operators.reconcile import Match, field_differences
 
 
 class Level(NamedTuple):
+    """A classification level: its column here, its edge type in the store, its feed column."""
+
     name: str
     rel_type: str
     feed_column: str
@@ -116,6 +118,7 @@ def triage_differences(stored: DataFrame, feed: DataFrame, entities: DataFrame)
 
 
 def actionable_diffs(differences: DataFrame) -> DataFrame:
+    """The differences that can be repaired with a category that the store already has."""
     return differences.where("verdict = 'actionable'")
 
 

@@ -9,7 +9,6 @@ from tickerloom.functions.columns import or_zero
 from tickerloom.functions.symbols import COMMON_STOCK_CLASS
 from tickerloom.functions.text import fold, fold_non_empty, folded, or_empty
 from tickerloom.operators.joins import keep_matching, lookup
-from tickerloom.operators.market import listing_attribute
 from tickerloom.operators.picks import first_per_key
 from tickerloom.operators.portfolios import PORTFOLIO_DAY, portfolio_weights, with_ticker
 from tickerloom.operators.securities import SecurityMaster, join_listings
@@ -143,11 +142,12 @@ def rating_profile(holdings: DataFrame, master: SecurityMaster, ratings: DataFra
 
 
 def exposure_by_owner(
-    holdings: DataFrame, master: SecurityMaster, owners: DataFrame, min_percent: Decimal | float
+    holdings: DataFrame, master: SecurityMaster, roots: DataFrame, min_percent: Decimal | float
 ) -> DataFrame:
-    """Gross percent held across all listings and subsidiaries of a top owner, where it is large."""
-    companies = listing_attribute(master.market, "company_id")
-    roots = lookup(companies, owners.select("company_id", "root_id"), "company_id", "inner")
+    """Gross percent held across all listings and subsidiaries of a top owner, where it is large.
+
+    `roots` gives each `listing` its `company_id` and `root_id`.
+    """
     listings = master.listings(holdings, ["map_global_id"])
     listings = listings.selectExpr("symbol_key", "map_global_id as listing")
     owned = materialise(lookup(listings, roots, "listing", "inner"))

@@ -13,6 +13,7 @@ from tickerloom.functions.identifiers import (
 from tickerloom.functions.text import fold, fold_non_empty, folded
 from tickerloom.operators.graph import connected_components, follow_to_root
 from tickerloom.operators.joins import lookup
+from tickerloom.operators.market import listing_attribute
 from tickerloom.scratch import materialise
 
 IDENTIFIER = ("id_type", "id_value")
@@ -76,3 +77,9 @@ def top_owners(market: DataFrame) -> DataFrame:
     return follow_to_root(owners).selectExpr(
         "node as company_id", "root as root_id", "int(depth) as depth", "depth is null as cyclic"
     )
+
+
+def listing_owners(market: DataFrame) -> DataFrame:
+    """(listing, company_id, root_id) for the listings that have a company."""
+    owners = top_owners(market).select("company_id", "root_id")
+    return lookup(listing_attribute(market, "company_id"), owners, "company_id", "inner")

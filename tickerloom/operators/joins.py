@@ -66,9 +66,9 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """
     if fits_broadcast(partners):
         return rows.join(partners, _names(on), "left")
-    rows, partners = materialise(rows), materialise(partners)
-    alone = drop_matching(rows, partners, on)
-    return rows.join(partners, _names(on)).unionByName(alone, allowMissingColumns=True)
+    rows = materialise(rows)
+    paired = materialise(lookup(rows, partners, on, "inner"))
+    return paired.unionByName(drop_matching(rows, paired, on), allowMissingColumns=True)
 
 
 def _own_block(rows: DataFrame, blocks: str) -> Column:

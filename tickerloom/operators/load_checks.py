@@ -56,7 +56,7 @@ def daily_load_checks(holdings: DataFrame) -> DataFrame:
     return expected.join(loads, list(PORTFOLIO_DAY), "left").fillna(0, counts)
 
 
-def resolution_counts(holdings: DataFrame, master: SecurityMaster) -> DataFrame:
+def resolution_counts(holdings: DataFrame, master: SecurityMaster, market: DataFrame) -> DataFrame:
     """Per portfolio and date: what resolution drops and multiplies, and the sheet rows it fills."""
     listings = master.listings(holdings)
     portfolio_day = [*folded("portcode"), "asof_dt"]
@@ -78,7 +78,7 @@ def resolution_counts(holdings: DataFrame, master: SecurityMaster) -> DataFrame:
         )
     )
 
-    on_sheet = master.market.groupBy(fold(canonical_ticker()).alias("ticker")).count()
+    on_sheet = market.groupBy(fold(canonical_ticker()).alias("ticker")).count()
     ticker_counts = (
         join_listings(holdings, lookup(with_ticker(listings), on_sheet, "ticker"))
         .select(*portfolio_day, "ticker", "count")

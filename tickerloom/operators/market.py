@@ -10,7 +10,12 @@ from tickerloom.functions.text import fold, fold_non_empty, folded
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import dedupe_by_priority, newest_date
 from tickerloom.operators.portfolios import WEIGHT_TYPE
-from tickerloom.operators.securities import filter_security_type, held_symbols, join_symbol_map
+from tickerloom.operators.securities import (
+    filter_security_type,
+    held_symbols,
+    join_symbol_map,
+    map_entries,
+)
 from tickerloom.scratch import materialise
 from tickerloom.sources.schemas import MARKET_FACTS, MARKET_HISTORY, conform, typed
 
@@ -68,6 +73,7 @@ def listing_attribute(market: DataFrame, column: str) -> DataFrame:
 
 
 def desk_requests(requests: DataFrame) -> DataFrame:
+    """This desk's requests; the feed also serves others."""
     return requests.where(fold("request_id") == DESK_REQUEST_ID)
 
 
@@ -170,7 +176,7 @@ def positions_in_inactive_listings(
     ever_inactive = status_timelines(history).where(
         F.exists("timeline", lambda entry: entry["market_status"] != ACTIVE_STATUS)
     )
-    listings = join_symbol_map(held_symbols(holdings), symbol_map).selectExpr(
+    listings = join_symbol_map(held_symbols(holdings), map_entries(symbol_map)).selectExpr(
         "symbol_key as security_symbol", "map_global_id as global_id"
     )
     suspects = materialise(lookup(listings.distinct(), ever_inactive, "global_id", "inner"))

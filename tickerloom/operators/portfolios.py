@@ -79,6 +79,7 @@ def membership_flags(list_names: Sequence[str]) -> list[Column]:
 
 
 def membership_matrix(members: DataFrame, list_names: Sequence[str]) -> DataFrame:
+    """One row per company name, with a flag for each list."""
     return members.groupBy("short_name").agg(*membership_flags(list_names))
 
 

@@ -32,6 +32,7 @@ NOTE_BODY = {
 
 
 def filter_common_stock(holdings: DataFrame) -> DataFrame:
+    """The positions that carry a vote and that the adviser can identify by CUSIP."""
     is_common = fold("security_type_code").startswith(COMMON_STOCK_CLASS)
     return holdings.where(is_common & F.col("cusip").isNotNull())
 

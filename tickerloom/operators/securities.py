@@ -7,6 +7,7 @@ map and the market data are applied to the distinct symbols, and the positions a
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +92,7 @@ def side_fits(wanted: ColumnLike) -> Column:
 
 
 def filter_side(positions: DataFrame, side: str | None) -> DataFrame:
+    """Keep the `long` or the `short` exposure; any other side keeps both."""
     return positions.where(side_fits(F.lit(side))) if side else positions
 
 
@@ -100,34 +102,39 @@ def held_symbols(holdings: DataFrame) -> DataFrame:
     return named.select(fold("security_symbol").alias("symbol_key")).distinct()
 
 
-def join_symbol_map(symbols: DataFrame, symbol_map: DataFrame) -> DataFrame:
-    """Pair each distinct `symbol_key` with its map entries; `mapped` is false if it has none.
+def _match_keys(full: Column, underlying: Column) -> Column:
+    keys = F.array(F.concat(F.lit("full:"), full), F.concat(F.lit("root:"), underlying))
+    return F.array_compact(keys)
+
+
+def map_entries(symbol_map: DataFrame) -> DataFrame:
+    """The distinct folded map rows, once under each key by which a symbol can find them."""
+    keys = _match_keys(F.concat("map_type", "map_symbol"), map_root("map_symbol"))
+    return (
+        symbol_map.withColumnRenamed("global_id", "map_global_id")
+        .select(*folded(*MAP_COLUMNS))
+        .distinct()
+        .select("*", F.explode(keys).alias("match_key"), F.lit(True).alias("mapped"))
+    )
+
+
+def join_symbol_map(symbols: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each distinct `symbol_key` with its `map_entries`; `mapped` is false if it has none.
 
     Stocks match by full symbol and options by their underlying; an over-the-counter option may
     match either way. Tagging both kinds of key turns that either-or into one equi-join.
     """
-
-    def match_keys(full: Column, underlying: Column) -> Column:
-        keys = F.array(F.concat(F.lit("full:"), full), F.concat(F.lit("root:"), underlying))
-        return F.array_compact(keys)
-
     symbol = F.col("symbol_key")
     symbol_class = security_class(symbol)
     is_option = symbol_class.isin(*CALL_CLASSES, *PUT_CLASSES)
-    by_full_symbol = (symbol_class == OTC_OPTION_CLASS) | ~(
-        is_option | symbol_class.isin(*NON_SECURITY_CLASSES)
+    is_stock = ~is_option & ~symbol_class.isin(*NON_SECURITY_CLASSES)
+    keys = _match_keys(
+        F.when(is_stock | (symbol_class == OTC_OPTION_CLASS), symbol),
+        F.when(is_option, option_root(symbol)),
     )
-    keys = match_keys(F.when(by_full_symbol, symbol), F.when(is_option, option_root(symbol)))
     wanted = symbols.select(
         symbol, F.size(keys).alias("keys_tried"), F.explode_outer(keys).alias("match_key")
     )
-    entry_keys = match_keys(F.concat("map_type", "map_symbol"), map_root("map_symbol"))
-    entries = (
-        symbol_map.withColumnRenamed("global_id", "map_global_id")
-        .select(*folded(*MAP_COLUMNS))
-        .distinct()
-        .select("*", F.explode(entry_keys).alias("match_key"), F.lit(True).alias("mapped"))
-    )
     # A symbol is unmapped only if every key that it tried came back empty.
     return (
         left_join_many(wanted, entries, "match_key")
@@ -138,14 +145,13 @@ def join_symbol_map(symbols: DataFrame, symbol_map: DataFrame) -> DataFrame:
     )
 
 
-def join_market_data(mapped: DataFrame, market: DataFrame) -> DataFrame:
-    """Add each distinct market row of `map_global_id`, with its ticker as `resolved_ticker`."""
-    listings = distinct_folded(market.select("ticker", "exch_code", *LISTING_COLUMNS)).select(
+def market_variants(market: DataFrame) -> DataFrame:
+    """Each listing's distinct market rows, by `map_global_id`, with their `resolved_ticker`."""
+    return distinct_folded(market.select("ticker", "exch_code", *LISTING_COLUMNS)).select(
         fold("global_id").alias("map_global_id"),
         canonical_ticker().alias("resolved_ticker"),
         *LISTING_COLUMNS,
     )
-    return left_join_many(mapped, listings, "map_global_id")
 
 
 def security_positions(holdings: DataFrame) -> DataFrame:
@@ -172,10 +178,19 @@ def join_listings(holdings: DataFrame, listings: DataFrame) -> DataFrame:
 class SecurityMaster:
     """What is needed to turn an accounting symbol into a ticker."""
 
-    symbol_map: DataFrame
-    market: DataFrame
+    entries: DataFrame
+    variants: DataFrame
     rules: SymbolRules
 
+    @classmethod
+    def of(cls, symbol_map: DataFrame, market: DataFrame, rules: SymbolRules) -> "SecurityMaster":
+        return cls(map_entries(symbol_map), market_variants(market), rules)
+
+    @cached_property
+    def stored(self) -> "SecurityMaster":
+        """The same with its tables cleaned once, for a job that resolves batch after batch."""
+        return SecurityMaster(materialise(self.entries), materialise(self.variants), self.rules)
+
     def listings(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """One row per held symbol and combination of map entry, market row and override.
 
@@ -184,7 +199,8 @@ class SecurityMaster:
         whether the far more numerous positions must be shuffled to meet them.
         """
         symbols = exclude_by_pattern(held_symbols(holdings), "symbol_key", self.rules)
-        listings = join_market_data(join_symbol_map(symbols, self.symbol_map), self.market)
+        mapped = join_symbol_map(symbols, self.entries)
+        listings = left_join_many(mapped, self.variants, "map_global_id")
         listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
         listings = override_by_pattern(listings, "symbol_key", self.rules, "resolved_ticker")
         return materialise(listings.select("symbol_key", "resolved_ticker", *details))

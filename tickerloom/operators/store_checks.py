@@ -28,6 +28,7 @@ def _findings(rows: DataFrame, kind: str, id_column: str, checks: dict[str, str]
 
 
 def entity_flaws(entities: DataFrame) -> DataFrame:
+    """Entities without a short name, or with that of an earlier entity of their type."""
     named = entities.withColumn("name", fold("short_name"))
     checks = {
         "no_short_name": "if(coalesce(name, '') = '', coalesce(long_name, ''), null)",
@@ -38,6 +39,7 @@ def entity_flaws(entities: DataFrame) -> DataFrame:
 
 
 def edge_flaws(entities: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges that repeat another, loop, lack an end, or show an end under an outdated name."""
     checked = _later_copies(edges, ["rel_type", "parent_id", "child_id"], "edge_id")
     checks = {"repeated": "first_id", "self_loop": "if(parent_id = child_id, parent_id, null)"}
     for end in ("parent", "child"):

@@ -70,7 +70,7 @@ class Desk:
 
     @cached_property
     def securities(self) -> SecurityMaster:
-        return SecurityMaster(self["symbol_map"], self["market_daily"], self.symbol_rules)
+        return SecurityMaster.of(self["symbol_map"], self["market_daily"], self.symbol_rules)
 
     @cached_property
     def _newest_holdings_date(self) -> date | None:

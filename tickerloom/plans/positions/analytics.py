@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.operators import exposure, sketches, timelines
-from tickerloom.operators.issuers import top_owners
+from tickerloom.operators.issuers import listing_owners
 from tickerloom.operators.market import positions_in_inactive_listings
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.sinks.archive import DatedArchive
@@ -56,7 +56,7 @@ def parent_group_exposure(
 ) -> DataFrame:
     """Report large exposures to one top owner, which its many listings would otherwise hide."""
     desk = Desk(spark, data_dir)
-    owners = top_owners(desk["market_daily"])
+    owners = listing_owners(desk["market_daily"])
     return exposure.exposure_by_owner(desk["holdings"], desk.securities, owners, min_percent)
 
 

@@ -84,7 +84,7 @@ def symbol_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which symbol map entries each held symbol matches, and which symbols have none."""
     desk = Desk(spark, data_dir)
     symbols = securities.held_symbols(desk["holdings"])
-    return securities.join_symbol_map(symbols, desk["symbol_map"]).select(
+    return securities.join_symbol_map(symbols, securities.map_entries(desk["symbol_map"])).select(
         F.col("symbol_key").alias("security_symbol"),
         security_class("symbol_key").alias("security_class"),
         *securities.MAP_COLUMNS,
@@ -117,4 +117,4 @@ def holdings_load_checks(
 def resolution_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every position of a weight load, since a lost or doubled one raises no error."""
     desk = Desk(spark, data_dir)
-    return load_checks.resolution_counts(desk["holdings"], desk.securities)
+    return load_checks.resolution_counts(desk["holdings"], desk.securities, desk["market_daily"])

@@ -17,6 +17,8 @@ _PART = "rows"
 
 
 class DatedArchive:
+    """Rows kept by the date in `day_column`."""
+
     def __init__(self, output: Output, day_column: str = "run_date"):
         self.output = output
         self.day_column = day_column

@@ -89,6 +89,7 @@ class Release:
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer with the options that all outputs of this format share."""
     return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
 
 

@@ -33,6 +33,7 @@ FIRST_HELD = {
 
 
 def live_weights(feed: Feed) -> KeyedTable:
+    """The stored weights per portfolio, date and ticker."""
     combine = [
         F.sum("weight").alias("weight"),
         F.sum("positions").alias("positions"),
@@ -43,7 +44,7 @@ def live_weights(feed: Feed) -> KeyedTable:
 
 def maintain_portfolio_weights(feed: Feed, master: SecurityMaster) -> DataFrame:
     """Keep portfolio weights current as position loads arrive, late ones included."""
-    table = live_weights(feed)
+    table, master = live_weights(feed), master.stored
 
     def take(holdings: DataFrame, batch_id: int) -> None:
         last_loaded = F.max("loaded_at").alias("last_loaded_at")
@@ -54,6 +55,7 @@ def maintain_portfolio_weights(feed: Feed, master: SecurityMaster) -> DataFrame:
 
 
 def first_held(feed: Feed) -> KeyedTable:
+    """The stored first and last holding date of each symbol."""
     combine = [
         F.min("first_held").alias("first_held"),
         F.max("last_held").alias("last_held"),

@@ -27,6 +27,7 @@ AUDIT_WINDOWS = {
 
 
 def unusable_responses(feed: Feed) -> KeyedTable:
+    """The quarantined responses, each with its reason."""
     return KeyedTable(feed.output("unusable_responses"), UNUSABLE_RESPONSES, ["file_id"])
 
 
@@ -61,6 +62,7 @@ def maintain_latest_ratings(feed: Feed) -> DataFrame:
 
 
 def audit_windows(feed: Feed) -> KeyedTable:
+    """The stored counts per ratings batch and hour."""
     return KeyedTable(feed.output("audit_windows"), AUDIT_WINDOWS, ["batch_id", "window_start"])
 
 
