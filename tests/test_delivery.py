@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, run_sql, sample_data
+from tests.support import bag, frame, records, run_sql, sample_data
 from tickerloom.definitions import definition
-from tickerloom.plans.store.delivery import store_outbox_delivery
-from tickerloom.sinks.delivery import Courier
+from tickerloom.plans.store.delivery import proxy_delivery_report, store_outbox_delivery
+from tickerloom.sinks.delivery import Courier, attempt_ledger
 from tickerloom.sinks.output import Output
 
 IDS = [f"m{n}" for n in range(12)]
@@ -44,14 +44,15 @@ def messages(spark, held=()):
 
 
 def test_a_rerun_tries_only_the_failed_and_held_messages(spark, sent, out):
-    first = Courier(Output(spark, out), logging_store(sent, refuse={"m1"}), connections=2)
+    ledger = attempt_ledger(Output(spark, out))
+    first = Courier(ledger, logging_store(sent, refuse={"m1"}), connections=2)
     first.deliver(messages(spark, held={"m2"}))
-    second = Courier(Output(spark, out), logging_store(sent), connections=2)
+    second = Courier(ledger, logging_store(sent), connections=2)
     second.deliver(messages(spark))
     second.deliver(messages(spark))
 
     assert Counter(path.stem for path in sent.iterdir()) == Counter(IDS)
-    assert bag(second.attempts.read().drop("attempted_at")) == bag(
+    assert bag(ledger.read().drop("attempted_at")) == bag(
         [
             ("m1", 1, "failed", "ConnectionError: store is busy"),
             ("m2", 1, "held", "no_attachment"),
@@ -61,23 +62,23 @@ def test_a_rerun_tries_only_the_failed_and_held_messages(spark, sent, out):
 
 
 def test_a_wave_that_was_sent_but_not_recorded_is_not_sent_again(spark, sent, out, monkeypatch):
-    ledger = Output(spark, out)
-    courier = Courier(ledger, logging_store(sent), connections=2, wave_size=4)
-    record = ledger.folder.create_text
+    output = Output(spark, out)
+    courier = Courier(attempt_ledger(output), logging_store(sent), connections=2, wave_size=4)
+    record = output.folder.create_text
 
     def stop_at_second_wave(name, text):
-        if ledger.latest():
+        if output.latest():
             raise InterruptedError
         record(name, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ledger.folder, "create_text", stop_at_second_wave)
+        patch.setattr(output.folder, "create_text", stop_at_second_wave)
         courier.deliver(messages(spark))
-    assert 0 < courier.attempts.read().count() < len(list(sent.iterdir())) < len(IDS)
+    assert 0 < courier.ledger.read().count() < len(list(sent.iterdir())) < len(IDS)
 
     courier.deliver(messages(spark))
     assert Counter(path.stem for path in sent.iterdir()) == Counter(IDS)
-    assert bag(courier.attempts.read(), "status") == {("delivered",): len(IDS)}
+    assert bag(courier.ledger.read(), "status") == {("delivered",): len(IDS)}
 
 
 def as_outbox_row(document):
@@ -107,3 +108,20 @@ def test_the_queued_notes_and_changes_reach_the_drop_folder_once(spark, out):
 
     assert bag(store_outbox_delivery(spark, data, out, connections=2), "status") == statuses
     assert {p: p.stat().st_mtime_ns for p in Path(out, "store_inbox").rglob("*.json")} == files
+
+
+def test_the_report_on_proxy_research_follows_the_ledger(spark, tables, sent, out):
+    manifest = {"kind": "proxy_manifest", "body_text": "MeetingID|ISIN\n1|I\n2|I\n3|unknown"}
+    data = tables(
+        landed_files=[
+            manifest, {"kind": "proxy_report", "file_name": "1_.pdf", "attachment": b"x"}
+        ],
+        market_daily=records("ticker", "A", "B", company_id="c", exch_code="US", id_isin="I"),
+        entities=[{"short_name": "A", "entity_type": "Corporate"}],
+    )
+    store = {"connect": logging_store(sent), "connections": 1}
+    assert store_outbox_delivery(spark, data, out, since="2024-03-24", **store).isEmpty()
+    store_outbox_delivery(spark, data, out, since="2024-03-23", **store)
+    assert bag(proxy_delivery_report(spark, data, out), "attempts", "successes", "status") == bag(
+        [(2, 1, "delivered"), (2, 0, "all_failed"), (0, 0, "no_ticker")]
+    )

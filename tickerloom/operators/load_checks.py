@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import literal_records
 from tickerloom.functions.dates import arrived_late
 from tickerloom.functions.symbols import canonical_ticker
 from tickerloom.functions.text import fold, folded
-from tickerloom.operators.joins import keep_matching, lookup
+from tickerloom.operators.joins import lookup
+from tickerloom.operators.picks import distinct_dates
 from tickerloom.operators.portfolios import PORTFOLIO_DAY, with_ticker
 from tickerloom.operators.securities import (
     SecurityMaster,
@@ -48,10 +50,12 @@ def daily_load_checks(holdings: DataFrame) -> DataFrame:
             F.sum(F.abs("percent_assets") * copies).cast("decimal(22,7)").alias("gross_percent"),
         )
     )
+    calendar = literal_records([{"day": day} for day in distinct_dates(loads)], "day date")["day"]
     lifetimes = loads.groupBy("portcode").agg(
-        F.explode(F.sequence(F.min("asof_dt"), F.max("asof_dt"))).alias("asof_dt")
+        F.min("asof_dt").alias("first_dt"), F.max("asof_dt").alias("last_dt")
     )
-    expected = keep_matching(lifetimes, loads, "asof_dt")
+    due = F.filter(calendar, lambda day: day.between(F.col("first_dt"), F.col("last_dt")))
+    expected = lifetimes.select("portcode", F.explode(due).alias("asof_dt"))
     counts = ["positions", "repeated_rows", "late_rows", "bad_rows"]
     return expected.join(loads, list(PORTFOLIO_DAY), "left").fillna(0, counts)
 

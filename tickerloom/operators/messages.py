@@ -4,6 +4,8 @@ A message's id is a digest of what it says, so the same note or change always ha
 however often it is queued. A message with an `obstacle` cannot be sent yet.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,18 @@ _NOTE_FIELDS = ("entity", "entry_type", "subject", "body", "attachment_name")
 NOTE_COLUMNS = (*_NOTE_FIELDS, "attachment")
 
 
-def _as_messages(rows: DataFrame, kind: str, *fields: str) -> DataFrame:
+def _with_message_id(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     payload = F.to_json(F.struct(*fields))
-    named = {"kind": F.lit(kind), "payload": payload, "message_id": F.sha2(payload, 256)}
-    return conform(rows.withColumns(named), MESSAGE)
+    return rows.withColumns({"payload": payload, "message_id": F.sha2(payload, 256)})
+
+
+def _as_messages(rows: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
+    return conform(_with_message_id(rows, fields).withColumn("kind", F.lit(kind)), MESSAGE)
+
+
+def identify_notes(notes: DataFrame) -> DataFrame:
+    """Add the `message_id` under which each queued note is sent."""
+    return _with_message_id(notes, _NOTE_FIELDS).drop("payload")
 
 
 def note_messages(notes: DataFrame, entities: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def note_messages(notes: DataFrame, entities: DataFrame) -> DataFrame:
         or_zero(F.octet_length("attachment")) == 0, "no_attachment"
     )
     checked = lookup(notes, companies.count(), "entity").withColumn("obstacle", obstacle)
-    messages = _as_messages(checked, "note", *_NOTE_FIELDS)
+    messages = _as_messages(checked, "note", _NOTE_FIELDS)
     return first_per_key(messages, ["message_id"], ["obstacle", F.xxhash64("attachment")])
 
 
@@ -48,4 +58,4 @@ def change_messages(plan: DataFrame) -> DataFrame:
         .withColumnsRenamed({"ticker": "entity", "field": "subject"})
     )
     fields = ("parent_id", "type_id", "delete_edge_id", "child_id")
-    return _as_messages(changes, "relationship", *fields)
+    return _as_messages(changes, "relationship", fields)

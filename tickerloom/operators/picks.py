@@ -45,6 +45,11 @@ def distinct_folded(rows: DataFrame) -> DataFrame:
     return groups.agg(*[F.min(name).alias(name) for name in names]).select(names)
 
 
+def distinct_dates(rows: DataFrame, column: ColumnLike = "asof_dt") -> list[date]:
+    """The dates that occur in a table. The calendar bounds their number, not the table."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+
 def newest_date(
     rows: DataFrame, cutoff: date | None = None, column: str = "asof_dt"
 ) -> date | None:

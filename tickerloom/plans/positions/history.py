@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import DateLike, arrived_late, optional_date
 from tickerloom.functions.text import fold, folded
 from tickerloom.operators.joins import drop_matching, keep_matching
+from tickerloom.operators.picks import distinct_dates
 from tickerloom.operators.portfolios import PORTFOLIO_DAY, portfolio_weights
 from tickerloom.operators.securities import SecurityMaster
 from tickerloom.plans.desk import RESOLUTION, Desk, job
@@ -38,7 +39,7 @@ class WeightHistory:
         without arrivals are neither read nor written.
         """
         touched = materialise(arrivals.select(*folded("portcode"), "asof_dt").distinct())
-        days = touched.agg(F.collect_set("asof_dt")).first()[0]
+        days = distinct_dates(touched)
         if not days:
             return
         loads = holdings.where(F.col("asof_dt").isin(days)).withColumn("portcode", fold("portcode"))

@@ -1,4 +1,7 @@
-"""Bringing new sustainability ratings into the rating master and the research store."""
+"""Bringing new sustainability ratings into the rating master and the research store.
+
+The jobs always rate the newest holdings. Their run date says under which day the work is recorded.
+"""
 
 from datetime import date
 

@@ -114,13 +114,15 @@ def classification_sync(
         _write_category_request(report, differences)
         plan = report.write("changes", _change_plan(desk, edges, differences))
         actions = dict(plan.groupBy("action").count().collect())
-        report.facts.update(changed=actions.get("insert", 0), rejected=actions.get("reject", 0))
-        log.info("classification fields%s: %s", "" if update else " (dry run)", report.facts)
+        counts = {"changed": actions.get("insert", 0), "rejected": actions.get("reject", 0)}
+        report.facts.update(counts, dry_run=not update)
+        log.info("classification fields: %s", report.facts)
 
     repaired = classification.apply_relationship_changes(edges, plan, desk["entities"])
     if update:
         with desk.output("relationships").publish() as release:
             repaired = release.write("relationships", repaired)
+            release.facts.update(counts)
     return repaired.withColumn("edge_id", F.when(~F.col("inserted"), F.col("edge_id"))).drop("seq")
 
 

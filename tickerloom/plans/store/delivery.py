@@ -1,6 +1,7 @@
 """Sending what the other jobs have queued to the research store."""
 
 import functools
+import pkgutil
 from collections.abc import Callable
 from datetime import date
 
@@ -8,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.files import Folder
 from tickerloom.functions.dates import DateLike, optional_date
-from tickerloom.operators.messages import NOTE_COLUMNS, change_messages, note_messages
+from tickerloom.operators.messages import (
+    NOTE_COLUMNS,
+    change_messages,
+    identify_notes,
+    note_messages,
+)
+from tickerloom.operators.proxy import MANIFEST_LINE
 from tickerloom.plans.desk import Desk, job
-from tickerloom.plans.proxy.research import proxy_notes
+from tickerloom.plans.proxy.research import proxy_notes, report_delivery_status
 from tickerloom.plans.reconciliation.classification import classification_change_plan
 from tickerloom.scratch import materialise
 from tickerloom.session import side_by_side
 from tickerloom.sinks.archive import DatedArchive
-from tickerloom.sinks.delivery import Courier
+from tickerloom.sinks.delivery import Courier, attempt_ledger, with_status
 from tickerloom.sinks.store_client import DropFolder, StoreClient
+from tickerloom.sources.manifests import current_manifest_lines
 
 
 def _queued_notes(desk: Desk, since: date) -> DataFrame:
@@ -43,26 +51,40 @@ def store_outbox_delivery(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    connect: Callable[[], StoreClient] | None = None,
     *,
+    connect: Callable[[], StoreClient] | str | None = None,
     connections: int | None = None,
     since: DateLike | None = None,
 ) -> DataFrame:
     """Deliver the queued notes and relationship changes to the research store, each at most once.
 
     It sends from the outboxes and the change plan under `out_dir`, first building the proxy outbox
-    and the plan if they are absent. `connect` opens a client; by default messages are left in the
-    folder `store_inbox`. The result has one row per message: `delivered`, `failed` (the store
-    refused it) or `held` (its company or report is missing). A rerun tries the last two again.
-    With `since`, notes of earlier run dates are not read.
+    and the plan if they are absent. With `since`, notes of earlier run dates are not read.
+    `connect` opens a client, and may be named as `module:function`; by default messages are left
+    in the folder `store_inbox`.
+
+    The result has one row per message: `delivered`, `failed` (the store refused it) or `held` (its
+    company or report is missing). A rerun tries the last two again.
     """
     desk = Desk(spark, data_dir, out_dir)
-    inbox = Folder(spark, f"{desk.out_dir}/store_inbox").uri()
-    courier = Courier(
-        desk.output("delivery_attempts"),
-        connect or functools.partial(DropFolder, inbox),
-        connections or spark.sparkContext.defaultParallelism,
-    )
+    if connect is None:
+        connect = functools.partial(DropFolder, Folder(spark, f"{desk.out_dir}/store_inbox").uri())
+    elif isinstance(connect, str):
+        connect = pkgutil.resolve_name(connect)
+    ledger = attempt_ledger(desk.output("delivery_attempts"))
     messages = materialise(_queued_messages(desk, optional_date(since) or date.min))
-    courier.deliver(messages)
-    return courier.with_status(messages.select("message_id", "kind", "entity", "subject"))
+    Courier(ledger, connect, connections or spark.sparkContext.defaultParallelism).deliver(messages)
+    return with_status(messages.select("message_id", "kind", "entity", "subject"), ledger)
+
+
+@job("landed_files")
+def proxy_delivery_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """After a delivery, say of each proxy report whether it reached any of its tickers."""
+    desk = Desk(spark, data_dir, out_dir)
+    notes = identify_notes(DatedArchive(desk.output("proxy_notes")).read())
+    tried = with_status(notes, attempt_ledger(desk.output("delivery_attempts")))
+    return report_delivery_status(
+        current_manifest_lines(desk["landed_files"]),
+        tried.selectExpr(*MANIFEST_LINE, "status = 'delivered' as succeeded"),
+        desk.output("proxy_delivery_report"),
+    )

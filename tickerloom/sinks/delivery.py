@@ -8,10 +8,12 @@ Leave speculative execution off, or two copies of a task could both ask before e
 import functools
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import lookup
 from tickerloom.scratch import materialise
 from tickerloom.sinks.output import Output
 from tickerloom.sinks.store_client import OUTCOME_SCHEMA, StoreClient, send_all
@@ -26,33 +28,30 @@ ATTEMPTS = {
 }
 
 
+def attempt_ledger(output: Output) -> KeyedTable:
+    """One row per attempt to deliver a message."""
+    return KeyedTable(output, ATTEMPTS, keys=["message_id", "attempt"])
+
+
+def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """Add each message's number of attempts and the outcome of the last; null if untried."""
+    outcome = [F.max_by(name, "attempt").alias(name) for name in ("status", "error")]
+    last = ledger.read().groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
+    return lookup(messages, last, "message_id")
+
+
+@dataclass(frozen=True)
 class Courier:
     """Sends messages over at most `connections` parallel connections to the store."""
 
-    def __init__(
-        self,
-        ledger: Output,
-        connect: Callable[[], StoreClient],
-        connections: int,
-        wave_size: int = 1_000_000,
-    ):
-        self.attempts = KeyedTable(ledger, ATTEMPTS, keys=["message_id", "attempt"])
-        self._send = functools.partial(send_all, connect)
-        self._connections = connections
-        self._wave_size = wave_size
-
-    def with_status(self, messages: DataFrame) -> DataFrame:
-        """Add each message's number of attempts and the outcome of the last; null if untried."""
-        last = self.attempts.read().groupBy("message_id")
-        last = last.agg(
-            F.max("attempt").alias("attempts"),
-            *[F.max_by(name, "attempt").alias(name) for name in ("status", "error")],
-        )
-        return messages.join(last, "message_id", "left")
+    ledger: KeyedTable
+    connect: Callable[[], StoreClient]
+    connections: int
+    wave_size: int = 1_000_000
 
     def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
         """Stored in wave order, so that reading one wave skips the attachments of the others."""
-        waves = math.ceil(pending.count() / self._wave_size)
+        waves = math.ceil(pending.count() / self.wave_size)
         numbered = pending.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(waves)))
         if waves > 1:
             numbered = materialise(numbered.hint("rebalance", "wave").sortWithinPartitions("wave"))
@@ -61,11 +60,12 @@ class Courier:
     def deliver(self, messages: DataFrame) -> None:
         """Try once each message that has not been delivered. Message ids must be distinct."""
         pending = (
-            self.with_status(messages)
+            with_status(messages, self.ledger)
             .where("status is distinct from 'delivered'")
             .selectExpr(*messages.columns, "coalesce(attempts, 0) + 1 as attempt")
         )
+        send = functools.partial(send_all, self.connect)
         for wave in self._waves(pending):
-            shared_out = wave.repartition(self._connections, "message_id")
-            outcomes = shared_out.mapInArrow(self._send, OUTCOME_SCHEMA)
-            self.attempts.upsert(outcomes.withColumn("attempted_at", F.localtimestamp()))
+            shared_out = wave.repartition(self.connections, "message_id")
+            outcomes = shared_out.mapInArrow(send, OUTCOME_SCHEMA)
+            self.ledger.upsert(outcomes.withColumn("attempted_at", F.localtimestamp()))
