@@ -35,6 +35,8 @@ ODD_PAGES = [
         ("g.xml", None),
         ("h.xml", "<entities/>"),
         ("i.xml", f"<entities>{WHOLE}</entities><other/>"),
+        ("j.xml", f'<?xml version="1.0" encodin?><entities>{WHOLE}</entities>'),
+        ("k.xml", "<?xml version='1.0'?><!-- a --><entities><!-- b --></entities>\n<!-- c -->"),
         (
             "a.json",
             '{"entities": [null, {"id": ""}, {"id": "1e3", "aliases": ["x", null, "", "x"]}]}',
@@ -45,9 +47,15 @@ ODD_PAGES = [
     ),
     *records(
         "body_text",
-        ('<relationships><relationship><id>x</id><type id="1">Old</type></relationship>'
-         '<relationship><id>x</id><type> A &lt; B </type><parent id=""/><child id=" 07"/>'
-         "</relationship><relationship><id/></relationship></relationships>",),
+        (
+            """<relationships>
+            <relationship><id>x</id><type id="1">Old</type></relationship>
+            <relationship>
+                <id>x</id><type> A &lt;<!-- c --> B </type><parent id=""/><child id=" 07"/>
+            </relationship>
+            <relationship><id/></relationship>
+            </relationships>""",
+        ),
         ("<relationships><relationship><id>x</id></relationship>",),
         kind="relationship_export",
     ),

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnLike, evaluate_once
 
-_XML_PROLOG = r"\A\uFEFF?(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
+# What may stand only at the very start of a document, and so cannot go into the envelope.
+_XML_PROLOG = r"""(?x) \A \uFEFF?
+    ( <\?xml \s+ version \s*=\s* (["']) [\w.-]* \2
+      ( \s+ (?:encoding|standalone) \s*=\s* (["']) [\w.-]+ \4 )* \s* \?> )?
+    ( \s* <!DOCTYPE [^>\[]* > )?
+"""
+# White space, comments and processing instructions, which may surround the root element.
 _XML_ASIDES = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "damaged"}
 
