@@ -5,7 +5,8 @@ from itertools import combinations
 import pytest
 
 from tests.support import bag, frame, run_sql
-from tickerloom.operators.similarity import MISS_CHANCE, banding, near_names, similar_sets
+from tickerloom.operators import near_names as name_join
+from tickerloom.operators.similar_sets import MISS_CHANCE, banding, similar_sets
 from tickerloom.plans.positions.analytics import similar_portfolios
 
 
@@ -55,6 +56,10 @@ def test_similar_portfolios_agree_with_brute_force(spark, rough_data):
     assert bag(similar_portfolios(spark, rough_data)) == all_similar(sets, 0.7) != bag([])
 
 
+def close_pairs(spark, *sides):
+    return bag(name_join.near_names(*[frame(spark, "name string", zip(side)) for side in sides]))
+
+
 def test_near_names_finds_every_pair_within_two_edits(spark):
     chance, letters = random.Random(6), "ABÉ 𝒳"
 
@@ -68,5 +73,16 @@ def test_near_names_finds_every_pair_within_two_edits(spark):
     known = {"".join(chance.choices(letters, k=length)) for length in lengths}
     wanted = {edited(name) for name in sorted(known) for _ in range(4)} - {""}
     pairs = [(a, b, edit_distance(a, b)) for a in wanted for b in known if abs(len(a) - len(b)) < 3]
-    names = [frame(spark, "name string", [(name,) for name in side]) for side in (wanted, known)]
-    assert bag(near_names(*names)) == bag(pair for pair in pairs if pair[2] <= 2)
+    assert close_pairs(spark, wanted, known) == bag(pair for pair in pairs if pair[2] <= 2)
+
+
+def test_names_from_one_template_are_cut_again_and_none_is_lost(spark, monkeypatch):
+    chance, passes, store = random.Random(11), [], name_join.materialise_counted
+    monkeypatch.setattr(name_join, "materialise_counted", lambda *a: passes.append(1) or store(*a))
+    known = {str(chance.randrange(10**4, 10**5)) for _ in range(1500)}
+    wanted = {str(chance.randrange(10 ** chance.choice([4, 5, 6]))) for _ in range(300)}
+    name = "Managed Account Series {}".format
+    pairs = [(name(a), name(b), edit_distance(a, b)) for a in wanted for b in known]
+    found = close_pairs(spark, map(name, wanted), map(name, known))
+    assert found == bag(pair for pair in pairs if pair[2] <= 2)
+    assert len(passes) == 2

@@ -22,6 +22,14 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed_here(value: Column) -> Column:
+    """A costly value as a column that later filters read, instead of computing it again earlier.
+
+    The optimiser copies a plain column's expression into such filters, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def literal_records(records: Iterable[Mapping], schema: str) -> Column:
     """A short list of records as one constant array of structs."""
     return F.from_json(F.lit(json.dumps(list(records), default=str)), f"array<struct<{schema}>>")

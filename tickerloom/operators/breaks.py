@@ -9,9 +9,9 @@ from tickerloom.functions.symbols import canonical_ticker
 from tickerloom.functions.text import fold, non_empty, normalise_name, or_empty
 from tickerloom.operators.entities import active_companies
 from tickerloom.operators.joins import drop_matching, lookup, pair_in_blocks
+from tickerloom.operators.near_names import near_names
 from tickerloom.operators.picks import distinct_folded
 from tickerloom.operators.portfolios import membership_flags
-from tickerloom.operators.similarity import near_names
 from tickerloom.scratch import materialise
 
 HOLDINGS_SECTIONS = ("missing_in_store", "missing_mapping")

@@ -12,7 +12,7 @@ from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.operators.picks import first_per_key
 from tickerloom.operators.portfolios import PORTFOLIO_DAY, portfolio_weights, with_ticker
 from tickerloom.operators.securities import SecurityMaster, join_listings
-from tickerloom.operators.similarity import similar_sets
+from tickerloom.operators.similar_sets import similar_sets
 from tickerloom.scratch import materialise
 
 UNCLASSIFIED = "UNCLASSIFIED"

@@ -1,12 +1,10 @@
-"""Similarity joins that compare only likely partners, and then compare those exactly."""
+"""A Jaccard similarity join that finds likely partners by MinHash and compares those exactly."""
 
 import math
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import literal_records
 from tickerloom.operators.joins import lookup, pair_in_blocks, spread
 from tickerloom.scratch import materialise
 
@@ -17,9 +15,6 @@ MISS_CHANCE = 0.001
 # A set is hashed in this many slices: enough to split a huge one, few enough to combine in-task.
 SET_SLICES = 16
 
-MAX_EDITS = 2
-NAME_SEGMENTS = 8
-
 
 def banding(threshold: float) -> tuple[int, int]:
     """(bands, hashes per band): the most selective MinHash banding that keeps to MISS_CHANCE."""
@@ -86,55 +81,3 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .withColumns({"owner_a": F.least("one", "other"), "owner_b": F.greatest("one", "other")})
         .select("owner_a", "owner_b", "shared", "similarity")
     )
-
-
-def _with_signatures(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hashes of each name with two segments cut out, supposing that edits grew them as given."""
-    cuts = [
-        {"one": one, "two": two, "one_grew": one_grew, "two_grew": two_grew}
-        for one, two in combinations(range(NAME_SEGMENTS), 2)
-        for one_grew, two_grew in growths
-    ]
-    one, two = F.col("one"), F.col("two")
-    length = F.col("length") - F.col("one_grew") - F.col("two_grew")
-
-    def start(segment: Column) -> Column:
-        return (segment * length / NAME_SEGMENTS).cast("int")
-
-    signature = F.xxhash64(
-        length,
-        one,
-        two,
-        F.left(column, start(one)),
-        F.substring(column, start(one + 1) + F.col("one_grew") + 1, start(two) - start(one + 1)),
-        F.right(column, length - start(two + 1)),
-    )
-    each_cut = F.inline(literal_records(cuts, "one int, two int, one_grew int, two_grew int"))
-    return (
-        spread(names.toDF(column).distinct(), F.xxhash64(column))
-        .withColumn("length", F.length(column))
-        .select("*", each_cut)
-        .select(column, signature.alias("signature"))
-    )
-
-
-def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """(wanted, known, distance) for all pairs of names at most two edits apart.
-
-    Each input has one column of names. Two edits touch at most two of a name's segments, so the
-    rest of it survives them, shifted. Joining on a hash of that rest finds every pair; and since
-    it covers most of the name, a shared ending such as "Holdings Inc" pairs nothing. The number
-    of hashes does not depend on the length of a name.
-    """
-    steps = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [(a, b) for a in steps for b in steps if abs(a) + abs(b) <= MAX_EDITS]
-    return (
-        _with_signatures(wanted, "wanted", growths)
-        # Spark's size estimate ignores the many rows per name, so it must not broadcast them.
-        .hint("merge")
-        .join(_with_signatures(known, "known", [(0, 0)]), "signature")
-        .select("wanted", "known")
-        .distinct()
-        .withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))
-        .where("distance >= 0")
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import computed_here
 from tickerloom.functions.dates import strict_date
 from tickerloom.functions.documents import parse_json_document
 from tickerloom.functions.text import attachment_name
@@ -30,8 +31,7 @@ def parse_rating_responses(landed: DataFrame) -> DataFrame:
     issuers = F.try_variant_get(
         parse_json_document("body_text"), "$.result.issuers", f"array<struct<{issuer_schema}>>"
     )
-    # As the output of a generator the body is parsed once, whatever is later filtered on it.
-    responses = of_kind(landed, RATING_RESPONSE).withColumn("issuers", F.explode(F.array(issuers)))
+    responses = of_kind(landed, RATING_RESPONSE).withColumn("issuers", computed_here(issuers))
 
     count = F.array_size("issuers")
     outcome = (
