@@ -14,6 +14,7 @@ from tickerloom.plans.market.screening import (
     PEER_METRICS,
     fair_multiple_model,
     valuation_peer_groups,
+    valuation_view,
 )
 from tickerloom.plans.reconciliation.repairs import unmapped_symbol_matching
 from tickerloom.sinks.output import Output
@@ -161,3 +162,10 @@ def test_symbol_matching_proposes_nothing_without_examples(spark, tables):
     assert bag(unmapped_symbol_matching(spark, data)) == {
         ("CSUSA", "CSUS", "A", None, None, None): 1
     }
+
+
+def test_the_valuation_view_is_offered_to_sql_users(spark, tables):
+    valuation_view(
+        spark, tables(valuation=valuations(["pe_ntm"], [("-2.345",)])), view_name="shown"
+    )
+    assert bag(spark.sql("select pe_ntm from shown")) == bag([(Decimal("-2.35"),)])

@@ -94,6 +94,17 @@ def test_a_second_refresh_changes_nothing_and_loses_no_note(spark, rated, out):
     assert rating_note_outbox(spark, rated, out, run_date="2024-03-25").isEmpty()
 
 
+def test_the_master_that_a_day_started_from_is_not_offered_for_disposal(spark, tables, out):
+    output = Output(spark, f"{out}/rating_master")
+    for day in ("2024-03-20", "2024-03-21"):
+        with output.publish() as release:
+            release.write("rating_master", spark.range(0))
+            release.facts["run_date"] = day
+    rating_refresh(spark, tables(), out, run_date=DAY, reseed=True)
+    *_, oldest = output.releases()
+    assert output.superseded() == [f"{oldest.root}/{oldest.folder}"]
+
+
 def test_notes_without_a_ticker_go_by_alias_or_to_the_exception_list(spark, tables, out):
     data = tables(
         holdings=[position("csusA"), position("csusB")],
@@ -133,7 +144,7 @@ def test_refused_responses_are_quarantined_with_their_text(spark, tables, out):
     )
 
 
-def test_one_batch_can_be_looked_up_on_another_market_date(spark, tables):
+def test_one_batch_can_be_looked_up_on_another_market_date(spark, tables, out):
     data = tables(
         rating_audit=records(
             "batch_id error_in", (1, "Store"), (
@@ -144,7 +155,9 @@ def test_one_batch_can_be_looked_up_on_another_market_date(spark, tables):
         market_history=[{"global_id": "GA", "company_name": "Acme"}],
         **listed("A", feed_code="REQUEST"),
     )
-    overlay = rating_audit_overlay(spark, data, batch_id=2, market_date=DAY)
+    for batch_id in (2, 1):
+        rating_audit_overlay(spark, data, out, batch_id=batch_id, market_date=DAY)
+    overlay = Output(spark, f"{out}/rating_audit_overlay/batch_2").read("report")
     assert bag(overlay, "batch_id", "security_name") == bag([(2, "Acme")])
     failures = rating_upload_failures(spark, data, stage="Ratings", market_date=DAY)
     assert bag(failures, "batch_id", "store_symbol") == bag([(2, "A")])

@@ -24,7 +24,8 @@ def rating_audit_overlay(
     attempts = audit.select_batch(desk["rating_audit"], batch_id, optional_date(market_date))
     report = audit.audit_overlay(attempts, desk["rating_master"], desk["market_history"])
     ordered = report.orderBy("batch_id", F.desc("is_processed"), "audit_id")
-    with desk.output("rating_audit_overlay").publish() as release:
+    scope = "all" if batch_id is None else f"batch_{batch_id}"
+    with desk.output(f"rating_audit_overlay/{scope}").publish() as release:
         return release.write("report", ordered, partition_by=["batch_id"])
 
 

@@ -14,6 +14,7 @@ from tickerloom.operators.ordering import next_number, number_rows
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.output import Release
 from tickerloom.sources.landed import of_kind
 from tickerloom.sources.rating_responses import RATING_RESPONSE, parse_rating_responses
 from tickerloom.sources.schemas import RATING_AUDIT, conform
@@ -33,12 +34,15 @@ def _decisions(desk: Desk, master: DataFrame) -> DataFrame:
     return ratings.detect_rating_changes(_universe(desk), responses, master)
 
 
+def _release_before(desk: Desk, day: date) -> Release | None:
+    releases = desk.output("rating_master").releases()
+    return next((r for r in releases if parse_date(r.facts["run_date"]) < day), None)
+
+
 def _master_before(desk: Desk, day: date) -> DataFrame:
     """The master without that day's refresh, so that the day's jobs can run in any order."""
-    for release in desk.output("rating_master").releases():
-        if parse_date(release.facts["run_date"]) < day:
-            return release.read("rating_master")
-    return desk["rating_master"]
+    release = _release_before(desk, day)
+    return release.read("rating_master") if release else desk["rating_master"]
 
 
 @job(*RESOLUTION)
@@ -126,6 +130,8 @@ def rating_refresh(
     decisions = materialise(_decisions(desk, master).where("decision != 'unchanged'"))
     with desk.output("rating_master").publish() as release:
         release.facts["run_date"] = day
+        if opening := _release_before(desk, day):
+            release.builds_on = [opening.folder]
         release.write("rejected", ratings.rating_exceptions(decisions))
         stored = release.write("rating_master", ratings.upsert_ratings(master, decisions, day))
     return stored.withColumn("master_id", F.when(F.col("action") != "inserted", F.col("master_id")))

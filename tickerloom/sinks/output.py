@@ -43,7 +43,7 @@ FORMAT_OPTIONS = {
 class Release:
     """One version of an output: named parts, and facts such as the counts of the run.
 
-    `builds_on` names the folders of earlier releases that are still part of this one.
+    `builds_on` names the folders of earlier releases that must be kept along with this one.
     """
 
     spark: SparkSession
@@ -54,8 +54,12 @@ class Release:
     facts: dict[str, Any] = field(default_factory=dict)
     builds_on: list[str] = field(default_factory=list)
 
+    @property
+    def folder(self) -> str:
+        return f"release={self.name}"
+
     def path(self, part: str) -> str:
-        return f"{self.root}/release={self.name}/{part}"
+        return f"{self.root}/{self.folder}/{part}"
 
     def describe(self, part: str, schema: StructType, file_format: str) -> None:
         self.parts[part] = {"format": file_format, "schema": schema.jsonValue()}

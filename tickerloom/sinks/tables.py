@@ -21,7 +21,7 @@ def _scan(output: Output, schema: Schema, batches: Sequence[dict]) -> DataFrame:
 def _store(release: Release, rows: DataFrame, level: int = 0) -> dict:
     """Write a batch. Its level says how often its rows have been merged."""
     rows.write.parquet(release.path(f"level-{level}"))
-    return {"folder": f"release={release.name}", "level": level}
+    return {"folder": release.folder, "level": level}
 
 
 def _facts(output: Output) -> dict:
