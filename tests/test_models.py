@@ -157,6 +157,21 @@ def test_symbol_matching_recovers_withheld_map_entries(spark, tables, rough_data
     assert correct >= 0.95 * len(proposed) and correct >= 0.85 * len(asked)
 
 
+def test_an_option_gets_the_entry_of_its_underlying(spark, tables):
+    known = listed(*"ABCDEFGH")
+    acme = {"global_id": "GX", "company_name": "ACME INC"}
+    data = tables(
+        holdings=[
+            *[position(f"csus{ticker}") for ticker in "ABCDEFGH"],
+            position("ptusX     2401", security_name="Put Acme, Inc."),
+        ],
+        symbol_map=known["symbol_map"],
+        market_daily=[*known["market_daily"], acme],
+    )
+    proposals = bag(unmapped_symbol_matching(spark, data).drop("confidence"))
+    assert proposals == bag([("PTUSX     2401", "CSUS", "X", "GX", "name")])
+
+
 def test_symbol_matching_proposes_nothing_without_examples(spark, tables):
     data = tables(holdings=[position("csusA")], market_daily=listed("A")["market_daily"])
     assert bag(unmapped_symbol_matching(spark, data)) == {

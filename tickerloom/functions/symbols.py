@@ -29,6 +29,17 @@ def option_root(symbol: ColumnLike) -> Column:
     return F.rtrim(F.substring(symbol, 5, 6))
 
 
+def is_option(symbol: ColumnLike) -> Column:
+    """Whether a folded symbol is that of a call or a put."""
+    return security_class(symbol).isin(*CALL_CLASSES, *PUT_CLASSES)
+
+
+def stock_symbol(symbol: ColumnLike) -> Column:
+    """A folded symbol itself, or for an option that of the common stock it is written on."""
+    underlying = F.concat(F.lit(COMMON_STOCK_CLASS), F.substring(symbol, 3, 2), option_root(symbol))
+    return F.when(is_option(symbol), underlying).otherwise(as_column(symbol))
+
+
 def map_root(map_symbol: ColumnLike) -> Column:
     """A symbol map code in the form that options name it: without the literal marker `.%`."""
     return F.rtrim(F.replace(map_symbol, F.lit(".%")))

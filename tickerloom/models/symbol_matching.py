@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.symbols import CALL_CLASSES, PUT_CLASSES, security_class
+from tickerloom.functions.symbols import is_option, stock_symbol
 from tickerloom.functions.text import fold, non_empty
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
@@ -24,28 +24,28 @@ CLUES = {
     "cusip": ("cusip", "id_cusip"),
     "cusip_in_isin": ("cusip", "substring(id_isin, 3, 9)"),
     "name": ("security_name", "company_name"),
-    "client_id": ("symbol_key", "client_security_id"),
-    "ticker": ("substring(symbol_key, 5)", "ticker"),
+    "client_id": ("stock", "client_security_id"),
+    "ticker": ("substring(stock, 5)", "ticker"),
 }
 
+# What accounting writes before the company's name in the name of an option.
+OPTION_WORDS = r"(?i)\A((otc|call|put|option) )+"
+
 # One mapped symbol in this many is kept out of training to measure the model on.
 HOLD_OUT_EVERY = 5
 RIDGE = 1.0
 NEWTON_STEPS = 25
 
 
-def _clue(column: str) -> Column:
-    return non_empty(F.translate(F.upper(column), " .,", ""))
+def _clue(expression: str) -> Column:
+    return non_empty(F.translate(F.upper(F.expr(expression)), " .,", ""))
 
 
-def _with_clues(rows: DataFrame, key: str, side: int, name: str) -> DataFrame:
-    """Per key, an array of the clues, each from the commonest spelling of the rows that has it."""
-    raw = [f"{sources[side]} as raw_{clue}" for clue, sources in CLUES.items()]
-    spellings = rows.selectExpr(key, *raw)
-    clues = [_clue(f"raw_{clue}") for clue in CLUES]
+def _with_clues(spellings: DataFrame, key: str, side: int, name: str) -> DataFrame:
+    """Per key, an array of the clues, each from the commonest spelling (by `count`) with it."""
+    clues = [_clue(sources[side]) for sources in CLUES.values()]
     commonest = [F.max_by(clue, F.struct(clue.isNotNull(), "count", clue)) for clue in clues]
-    counted = spellings.groupBy(spellings.columns).count()
-    return counted.groupBy(key).agg(F.array(*commonest).alias(name))
+    return spellings.groupBy(key).agg(F.array(*commonest).alias(name))
 
 
 def _search_keys(clues: str) -> Column:
@@ -55,17 +55,26 @@ def _search_keys(clues: str) -> Column:
     return F.explode(F.transform(known, lambda text: F.xxhash64(text)))
 
 
-def stock_symbols(holdings: DataFrame) -> DataFrame:
-    """The held symbols that need a map entry of their own; options use their underlying's."""
-    is_option = fold(security_class("security_symbol")).isin(*CALL_CLASSES, *PUT_CLASSES)
-    stocks = holdings.where(is_security() & ~is_option)
-    keyed = stocks.withColumn("symbol_key", fold("security_symbol"))
-    return _with_clues(keyed, "symbol_key", 0, "ours")
+def symbol_clues(holdings: DataFrame) -> DataFrame:
+    """Each held security's `symbol_key` with its clues. An option has those of its underlying."""
+    name = F.col("security_name")
+    company = F.when(is_option("symbol_key"), F.regexp_replace(name, OPTION_WORDS, ""))
+    spellings = (
+        holdings.where(is_security())
+        .groupBy(fold("security_symbol").alias("symbol_key"), "cusip", name)
+        .count()
+        .withColumns(
+            {"stock": stock_symbol("symbol_key"), "security_name": company.otherwise(name)}
+        )
+    )
+    return _with_clues(spellings, "symbol_key", 0, "ours")
 
 
 def candidate_pairs(symbols: DataFrame, market: DataFrame) -> DataFrame:
     """(symbol_key, global_id, agreement): per clue 1 if equal, -1 if different, 0 if unknown."""
-    identified = market.where("global_id is not null").withColumn("global_id", fold("global_id"))
+    identified = market.where("global_id is not null").withColumns(
+        {"global_id": fold("global_id"), "count": F.lit(1)}
+    )
     listings = materialise(_with_clues(identified, "global_id", 1, "theirs"))
     singled_out = (
         listings.select("global_id", _search_keys("theirs").alias("key"))
@@ -120,8 +129,8 @@ class Matching:
 def propose_map_entries(
     holdings: DataFrame, symbol_map: DataFrame, market: DataFrame, min_confidence: float
 ) -> Matching:
-    """One row per unmapped stock symbol, with its likeliest listing if that is likely enough."""
-    symbols = materialise(stock_symbols(holdings))
+    """One row per unmapped symbol, with its likeliest listing if that is likely enough."""
+    symbols = materialise(symbol_clues(holdings))
     known = materialise(
         join_symbol_map(symbols, map_entries(symbol_map))
         .where("map_global_id is not null")
@@ -147,10 +156,11 @@ def propose_map_entries(
     proposals = (
         symbols.join(splits, "symbol_key", "left_anti")
         .join(best, "symbol_key", "left")
+        .withColumn("stock", stock_symbol("symbol_key"))
         .select(
             F.col("symbol_key").alias("security_symbol"),
-            F.expr("left(symbol_key, 4) as map_type"),
-            F.expr("substring(symbol_key, 5) as map_symbol"),
+            F.expr("left(stock, 4) as map_type"),
+            F.expr("substring(stock, 5) as map_symbol"),
             "global_id",
             "confidence",
             non_empty(F.array_join(evidence, ",")).alias("evidence"),

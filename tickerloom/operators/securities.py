@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnLike, or_zero
 from tickerloom.functions.symbols import (
-    CALL_CLASSES,
     NON_SECURITY_CLASSES,
     OTC_OPTION_CLASS,
-    PUT_CLASSES,
     canonical_ticker,
     exposure_side,
+    is_option,
     map_root,
     option_root,
     security_class,
@@ -126,11 +125,10 @@ def join_symbol_map(symbols: DataFrame, entries: DataFrame) -> DataFrame:
     """
     symbol = F.col("symbol_key")
     symbol_class = security_class(symbol)
-    is_option = symbol_class.isin(*CALL_CLASSES, *PUT_CLASSES)
-    is_stock = ~is_option & ~symbol_class.isin(*NON_SECURITY_CLASSES)
+    is_stock = ~is_option(symbol) & ~symbol_class.isin(*NON_SECURITY_CLASSES)
     keys = _match_keys(
         F.when(is_stock | (symbol_class == OTC_OPTION_CLASS), symbol),
-        F.when(is_option, option_root(symbol)),
+        F.when(is_option(symbol), option_root(symbol)),
     )
     wanted = symbols.select(
         symbol, F.size(keys).alias("keys_tried"), F.explode_outer(keys).alias("match_key")

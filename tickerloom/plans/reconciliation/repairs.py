@@ -24,10 +24,11 @@ def unknown_ticker_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_symbol_matching(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Propose symbol map entries for unmapped stocks, learning from the mapped ones.
+    """Propose symbol map entries for unmapped securities, learning from the mapped ones.
 
-    Every unmapped stock symbol has a row, with a null listing if none is likely enough. `evidence`
-    names the clues that agree. The learnt weights and the held-out scores are published too.
+    Every unmapped symbol has a row, with a null listing if none is likely enough. An option gets
+    the entry of its underlying. `evidence` names the clues that agree. The learnt weights and the
+    scores on held-out symbols are published too.
     """
     desk = Desk(spark, data_dir, out_dir)
     matching = propose_map_entries(
