@@ -23,6 +23,8 @@ from tickerloom.plans.positions.weights import (
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
 
+NEXT_MORNING = MORNING + timedelta(1)
+
 
 def day(offset):
     return DAY + timedelta(offset)
@@ -163,13 +165,13 @@ def test_every_list_gets_one_file_and_a_rerun_replaces_its_date(spark, book, tab
 def test_late_rows_restate_only_their_portfolio_days(spark, tables, out):
     old = {"asof_dt": day(-7), "loaded_at": MORNING - timedelta(7)}
     punctual = [position("csusA"), position("csusA", **old), position("csusA", portcode="q", **old)]
-    late = position("csusA", "4", portcode="P ", asof_dt=day(-7))
+    late = position("csusA", "4", portcode="P ", asof_dt=day(-7), loaded_at=NEXT_MORNING)
     refresh_weight_history(spark, tables(holdings=punctual, **listed("A")), out)
     archive = DatedArchive(Output(spark, f"{out}/weight_history"), "asof_dt")
     untouched = archive.folders()[DAY]
 
     everything = tables(holdings=[*punctual, late], **listed("A"))
-    for since in (None, MORNING.date() + timedelta(1), None):
+    for since in (None, NEXT_MORNING.date(), None):
         assert bag(refresh_weight_history(spark, everything, out, loaded_since=since)) == bag(
             [
                 ("P", DAY, "A", 1, 1, False),
@@ -180,6 +182,12 @@ def test_late_rows_restate_only_their_portfolio_days(spark, tables, out):
     assert archive.folders()[DAY] == untouched
 
 
+def test_a_refresh_also_takes_in_new_punctual_days(spark, tables, out):
+    refresh_weight_history(spark, tables(), out)
+    data = tables(holdings=[position("csusA")], **listed("A"))
+    assert bag(refresh_weight_history(spark, data, out), "asof_dt", "weight") == bag([(DAY, 1)])
+
+
 def test_archiving_a_day_again_doubles_nothing(spark, book, out):
     totals = bag(archive_holdings(spark, book, out))
     assert totals == bag([(DAY, 3, 2, None), (day(-1), 1, 1, None)])

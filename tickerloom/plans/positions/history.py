@@ -1,9 +1,11 @@
 """Stored histories of positions and weights, which late loads correct day by day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import DateLike, arrived_late, optional_date
+from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.functions.text import fold, folded
 from tickerloom.operators.joins import drop_matching, keep_matching
 from tickerloom.operators.picks import distinct_dates
@@ -16,7 +18,7 @@ from tickerloom.sinks.output import Output
 
 
 class WeightHistory:
-    """Portfolio weights stored by date; `restated` marks the portfolio days that were redone."""
+    """Portfolio weights stored by date; `restated` marks the days that came from `restate`."""
 
     def __init__(self, output: Output, master: SecurityMaster):
         self._archive = DatedArchive(output, "asof_dt")
@@ -58,18 +60,23 @@ def refresh_weight_history(
 ) -> DataFrame:
     """Keep the stored weight history current, restating only the portfolio days that got rows.
 
-    The first run stores all weights. Later runs take in the rows loaded on or after
-    `loaded_since`, or by default the rows that arrived late.
+    The first run stores all weights. Later runs take in the rows loaded since the run before, or
+    since the start of `loaded_since`.
     """
     desk = Desk(spark, data_dir, out_dir)
-    output, holdings = desk.output("weight_history"), desk["holdings"]
-    history = WeightHistory(output, desk.securities)
-    since = optional_date(loaded_since)
-    if output.latest() is None:
-        history.store(holdings)
-    else:
-        arrived = arrived_late() if since is None else F.col("loaded_at") >= since
-        history.restate(holdings, holdings.where(arrived))
+    holdings, since = desk["holdings"], optional_date(loaded_since)
+    history = WeightHistory(desk.output("weight_history"), desk.securities)
+    progress = desk.output("weight_history_progress")
+    last_run = progress.latest()
+    with progress.publish() as run:
+        run.facts["loaded_until"] = holdings.agg(F.max("loaded_at")).first()[0] or datetime.min
+        if last_run is None:
+            history.store(holdings)
+        elif since:
+            history.restate(holdings, holdings.where(F.col("loaded_at") >= since))
+        else:
+            taken_until = F.lit(last_run.facts["loaded_until"]).cast("timestamp_ntz")
+            history.restate(holdings, holdings.where(F.col("loaded_at") > taken_until))
     return history.read()
 
 

@@ -70,8 +70,10 @@ class Release:
     def reader(self, part: str) -> DataFrameReader:
         file_format = self.parts[part]["format"]
         reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        # With a null marker that never occurs, the CSV reader tells a quoted "" from a null.
-        return reader.option("nullValue", "\0").schema(self.schema(part))
+        if file_format == "csv":
+            # With a null marker that never occurs, the reader tells a quoted "" from a null.
+            reader = reader.option("nullValue", "\0")
+        return reader.schema(self.schema(part))
 
     def write(
         self,
