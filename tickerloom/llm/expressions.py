@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import evaluate_once
 
 
+def _strides(items: Column) -> Column:
+    """1, 2, 4, ... up to about the size of an array."""
+    steps = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+    return F.transform(steps, lambda step: F.pow(2, step).cast("int"))
+
+
+def sorted_contains(items: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search. Both must be cheap to evaluate."""
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(items, at + stride) <= value, at + stride).otherwise(at)
+
+    place = F.aggregate(F.reverse(_strides(items)), F.lit(0), advance)
+    return F.coalesce(F.get(items, place) == value, F.lit(False))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under an associative operation, by doubling strides."""
 
@@ -16,11 +32,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             totals, lambda own, at: F.coalesce(combine(F.get(totals, at - stride), own), own)
         )
 
-    def scan(items: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(F.transform(steps, lambda n: F.pow(2, n).cast("int")), items, widen)
-
-    return evaluate_once(values, scan)
+    return evaluate_once(values, lambda items: F.aggregate(_strides(items), items, widen))
 
 
 def text_key(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import computed_here, evaluate_once
 from tickerloom.llm import personal_data
-from tickerloom.llm.expressions import boxed, text_key
+from tickerloom.llm.expressions import boxed, sorted_contains, text_key
 from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.scratch import materialise
 
@@ -54,12 +54,13 @@ def _without_inner_terms(spans: Column) -> Column:
 class Sanitiser:
     """`disclosure` is the share of an entity's information from which on a term reveals it.
 
-    Entity and term must meet in at least `least_texts` different texts, since one text and its
-    copies cannot tell a link from chance. `generalise` maps a lower-case term to a wider one.
+    Entity and term must meet in at least `least_texts` different texts. One is the cautious choice,
+    since a name and its address often occur just once; more spares rare but harmless words.
+    `generalise` maps a lower-case term to a wider one, or to null if there is none.
     """
 
-    disclosure: float = 0.9
-    least_texts: int = 2
+    disclosure: float = 0.95
+    least_texts: int = 1
     generalise: Callable[[Column], Column] = stem
 
     def __post_init__(self):
@@ -96,7 +97,7 @@ class Sanitiser:
         return held.select("key", "entity", "entity_docs").distinct().withColumn("reach", reach)
 
     def _revealing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """(key, term): the terms of each text that reveal one of its entities."""
+        """(key, revealing): the sorted terms of each text that reveal one of its entities."""
         held = materialise(self._entities_held(texts, docs.count()))
         counted = docs.select(self._terms(F.col("text"))).groupBy("term").count()
         spread = counted.where(F.col("count") >= self.least_texts).toDF("term", "term_docs")
@@ -115,29 +116,26 @@ class Sanitiser:
             .agg(F.count("*").alias("texts"), F.sum("copies").alias("shared_docs"))
             .where(f"texts >= {self.least_texts} and term_docs <= reach * shared_docs")
         )
-        return keep_matching(meetings, links, ["entity", "term"]).select("key", "term").distinct()
-
-    def _term_spans(self, texts: DataFrame, revealing: DataFrame) -> DataFrame:
-        """(key, term_spans): every occurrence of a text's revealing terms."""
-        matches = F.explode(personal_data.locate(F.col("text"), TERM)).alias("match")
-        wider = revealing.selectExpr("key", "term as wider", "true as wider_reveals")
-        found = (
-            keep_matching(texts, revealing, "key")
-            .select("key", matches)
-            .withColumn("term", F.lower("match.value"))
-            .transform(lookup, revealing, ["key", "term"], "left_semi")
-            .withColumn("wider", self.generalise(F.col("term")))
-            .transform(lookup, wider, ["key", "wider"])
-        )
-        safe = F.isnotnull("wider") & F.isnull("wider_reveals")
-        span = personal_data.make_span(
-            F.col("match"),
-            len(personal_data.KINDS),
-            F.when(safe, "generalised").otherwise("removed"),
-            F.col("term"),
-            F.when(safe, F.col("wider")).otherwise(REMOVED),
-        )
-        return found.groupBy("key").agg(F.collect_list(span).alias("term_spans"))
+        found = keep_matching(meetings, links, ["entity", "term"])
+        return found.groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
+
+    def _term_spans(self, text: Column, revealing: Column) -> Column:
+        """The spans of all occurrences of a text's revealing terms."""
+
+        def reveals(term: Column) -> Column:
+            return evaluate_once(term, lambda value: sorted_contains(revealing, value))
+
+        def span(match: Column) -> Column:
+            term = F.lower(match["value"])
+            wider = self.generalise(term)
+            safe = wider.isNotNull() & ~reveals(wider)
+            kind = F.when(safe, "generalised").otherwise("removed")
+            new = F.when(safe, wider).otherwise(REMOVED)
+            return personal_data.make_span(match, len(personal_data.KINDS), kind, term, new)
+
+        matches = F.filter(personal_data.locate(text, TERM), lambda m: reveals(F.lower(m["value"])))
+        spans = F.when(revealing.isNotNull(), F.transform(matches, span))
+        return spans.otherwise(personal_data.no_spans())
 
     def _sanitised(self, docs: DataFrame) -> DataFrame:
         """(doc, spans, text). Only the documents that hold an identifier are stored or shuffled."""
@@ -152,10 +150,9 @@ class Sanitiser:
                 F.first("spans").alias("spans"),
             )
         )
-        term_spans = self._term_spans(texts, materialise(self._revealing_terms(docs, texts)))
-        merged = F.concat("spans", F.coalesce("term_spans", personal_data.no_spans()))
+        merged = F.concat("spans", self._term_spans(text, F.col("revealing")))
         changed = (
-            lookup(carriers, materialise(term_spans), "key")
+            lookup(carriers, materialise(self._revealing_terms(docs, texts)), "key")
             .select("doc", computed_here(_without_inner_terms(merged)).alias("spans"))
             .withColumn("text", personal_data.rewrite(text, F.col("spans")))
         )
