@@ -3,8 +3,8 @@
 Ragged data is a flat array plus `bounds`: row n owns the items from bounds[n] to bounds[n + 1].
 """
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
-# What a row counts for besides its text, so that a slice holds at most 1,024 rows.
+# For work that is done once per distinct word of a slice, and so gains from seeing more at once.
+WIDE_SLICE_BYTES = 8 << 20
+# Encoding keeps several numbers per byte, which should stay in the processor's cache.
+SEGMENT_RUN_BYTES = 256 << 10
+# What a row counts for besides its text, which bounds the number of rows in a slice too.
 ROW_BYTES = 2 << 10
 
 # An odd multiplier with well-spread bits: 2^64 over the golden ratio.
@@ -45,18 +49,20 @@ def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about `SLICE_BYTES`, with null as the empty text."""
+def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of about `budget` bytes, with null as the empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    for rows in slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES):
+    for rows in slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, budget):
         yield rows, texts[rows]
 
 
-def text_udf(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_udf(
+    work: Callable[[pa.Array], pa.Array], returns: str, budget: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """An Arrow UDF over a text column that hands `work` one slice at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for _, part in text_slices(texts)])
+        return pa.concat_arrays([work(part) for _, part in text_slices(texts, budget)])
 
     return F.arrow_udf(over_texts, returns)
 
@@ -74,6 +80,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(pc.utf8_length(texts).to_numpy())
 
 
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes are the first of a code point."""
+    return (data & 0xC0) != 0x80
+
+
 def cut_texts(
     texts: pa.Array, bounds: np.ndarray, cuts: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
@@ -83,7 +94,7 @@ def cut_texts(
     starts[1:-1] = cuts
     starts[bounds] = True
     places = np.flatnonzero(starts)
-    offsets = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))[places]
+    offsets = np.flatnonzero(np.append(starts_character(data), True))[places]
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     segments = pa.Array.from_buffers(pa.large_string(), len(places) - 1, buffers)
     return segments, np.searchsorted(places, bounds)
@@ -126,36 +137,34 @@ def count_distinct(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([len(row) - np.count_nonzero(row[1:] == row[:-1]) for row in rows], np.int64)
 
 
-class WordCache:
-    """What a batch function gave for the short strings that one worker has met.
+class CharacterKinds:
+    """Classifies code points, asking `kind_of` once per character; kinds run from 0 to 254."""
 
-    When it is full, the later half goes: frequent strings tend to have been met early.
-    """
+    _UNSEEN = 255
 
-    CAPACITY = 400_000
-    LONGEST = 64
+    def __init__(self, kind_of: Callable[[str], int]):
+        self._kind_of = kind_of
+        self._known = np.full(sys.maxunicode + 1, self._UNSEEN, np.uint8)
 
-    def __init__(self, compute: Callable[[list[str]], list], returns: pa.DataType):
-        self._compute = compute
-        self._returns = returns
-        self._known: dict[str, object] = {}
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        kinds = self._known[points]
+        unseen = np.unique(points[kinds == self._UNSEEN])
+        self._known[unseen] = [self._kind_of(chr(point)) for point in unseen]
+        return self._known[points] if len(unseen) else kinds
 
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        values = list(map(self._known.get, distinct))
-        missing = [at for at, value in enumerate(values) if value is None]
-        unknown = distinct[missing].tolist()
-        for at, string, value in zip(missing, unknown, self._compute(unknown), strict=True):
-            values[at] = value
-            if len(string) <= self.LONGEST:
-                self._known[string] = value
-        if len(self._known) > self.CAPACITY:
-            self._known = dict(islice(self._known.items(), self.CAPACITY // 2))
-        return pa.array(values, self._returns).take(coded.indices)
 
+def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's token ids as one binary value of little-endian uint32."""
+    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
-def join_ids(packed: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids and bounds of texts, from the packed 32-bit ids of their segments."""
-    data, segment_bounds = flat_bytes(packed)
+
+def encode_segments(
+    segments: pa.Array, bounds: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids and bounds of cut texts. `encode` packs the ids of each distinct segment."""
+    coded = segments.dictionary_encode()
+    runs = slices(pc.binary_length(coded.dictionary).to_numpy(), SEGMENT_RUN_BYTES)
+    packed = pa.chunked_array([encode(coded.dictionary[run]) for run in runs], pa.large_binary())
+    data, segment_bounds = flat_bytes(packed.combine_chunks().take(coded.indices))
     return data.view("<u4"), segment_bounds[bounds] // 4

@@ -5,10 +5,7 @@ piece is a sequence, so none is padded and none crosses documents. Sequences of
 bucket, from which batches with a constant number of tokens are drawn.
 """
 
-import json
-import struct
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,35 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import batches
-from tickerloom.llm.vocabulary import encode_each, load_tokenizer
+from tickerloom.llm.document_encoder import DocumentEncoder
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-class DocumentEncoder:
-    """Token ids of whole texts. A tokenizer with word ends encodes each word once per worker."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-        blanks = encode_each(load_tokenizer(definition), list(" \t\n\v\f\r"))
-        self._by_word = bool(marks_word_ends) and not any(blanks)
-
-    @cached_property
-    def _encode(self) -> batches.WordCache:
-        tokenizer = load_tokenizer(self._definition)
-
-        def packed(strings: list[str]) -> list[bytes]:
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in encode_each(tokenizer, strings)]
-
-        return batches.WordCache(packed, pa.large_binary())
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        whole = texts, np.arange(len(texts) + 1)
-        segments, bounds = batches.split_words(texts) if self._by_word else whole
-        return batches.join_ids(self._encode(segments), bounds)
-
-
 def _binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and the length of every piece, longest first within a document."""
     lengths = max_length >> np.arange(max_length.bit_length())
@@ -66,20 +39,18 @@ def decompose(
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            for part, texts in batches.text_slices(batch["text"]):
+            for part, texts in batches.text_slices(batch["text"], batches.WIDE_SLICE_BYTES):
                 ids, bounds = shared.value(texts)
                 ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 rows, lengths = _binary_pieces(sizes, max_length)
                 places = batches.bounds_of(lengths)
-                buffers = [None, pa.py_buffer(4 * places), pa.py_buffer(ids)]
-                packed = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(rows),
                         "start": places[:-1] - batches.bounds_of(sizes)[rows],
                         "length": lengths,
                         "doc_tokens": sizes[rows],
-                        "ids": packed.cast(pa.binary()),
+                        "ids": batches.pack_ids(ids, places).cast(pa.binary()),
                     }
                 )
 

@@ -7,20 +7,22 @@ stay as they are (Berglund and van der Merwe, 2023), so that test takes the plac
 """
 
 import math
-import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from tickerloom.llm import batches
 
-# Positions per suffix array. A longer text is indexed stretch by stretch and relaxed as a whole.
-INDEX_POSITIONS = 1 << 17
+# Positions per suffix array. Longer text is indexed stretch by stretch and relaxed as a whole.
+INDEX_POSITIONS = 1 << 19
+# Slots for remembered verdicts on neighbouring pieces; a prime.
+VERDICT_SLOTS = 2_097_143
 NO_PIECE = -1
-# Parts the concatenated segments. SentencePiece allows it in no piece.
-SEPARATOR = "\0"
+
+# Edges that start at the same position of their segments: starts, ends and piece ids.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
@@ -31,6 +33,20 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
         return False
 
 
+def _suffix_array(points: np.ndarray, size: int, depth: int) -> np.ndarray:
+    """The first `size` suffixes, in order as far as their first `depth` code points go.
+
+    This is prefix doubling. Keys are ranked again only when doubling them would overflow.
+    """
+    keys, covered = np.cumsum(np.bincount(points) > 0)[points], 1
+    while covered < depth:
+        if keys.max() >= 2**31:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * (keys.max() + 1) + np.roll(keys, -covered)
+        covered *= 2
+    return np.argsort(keys[:size])
+
+
 class PieceLattice:
     """Encodes normalised text with the pieces of a model that has byte fallback."""
 
@@ -41,30 +57,33 @@ class PieceLattice:
         ids.sort(key=self._pieces.__getitem__)
         self.scores = {self._pieces[n]: model.get_score(n) for n in ids}
         self._ids = np.array(ids)
-        self._sizes = np.array([len(piece) for piece in self.scores])
-        self._width = int(self._sizes.max())
+        # The last size is that of `NO_PIECE`: one character, which falls back to its bytes.
+        self._sizes = np.array([*map(len, self._pieces), 1])
+        self._width = max(map(len, self.scores))
         self._lowest = np.array(list(self.scores))
         self._highest = np.array([piece.ljust(self._width, "\U0010ffff") for piece in self.scores])
-        self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self._relax = self._relax_by_score if _is_unigram(model) else self._relax_by_merges
-        self._may_follow = lru_cache(1 << 18)(self._stay_apart)
-
-    def edges(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """(start, end, id) of every occurrence of every piece, by start."""
-        for base in range(0, len(text), INDEX_POSITIONS):
-            size = min(INDEX_POSITIONS, len(text) - base)
-            stretch = text[base : base + size + self._width].ljust(size + self._width, SEPARATOR)
-            # No piece is longer than `_width`, so suffixes need to be in order only that far.
-            suffixes = np.ndarray(size, self._lowest.dtype, stretch.encode("utf-32-le"), 0, (4,))
-            suffix_array = np.argsort(suffixes, kind="stable")
-            ordered = suffixes[suffix_array]
-            first = np.searchsorted(ordered, self._lowest, "left")
-            counts = np.searchsorted(ordered, self._highest, "right") - first
-            starts = base + suffix_array[batches.ranges(first, counts)]
-            order = np.argsort(starts)
-            starts, pieces = starts[order], np.repeat(np.arange(len(counts)), counts)[order]
-            ends = starts + self._sizes[pieces]
-            yield from zip(starts.tolist(), ends.tolist(), self._ids[pieces].tolist())
+        self._verdicts = np.full(VERDICT_SLOTS, -1)
+
+    def _occurrences(self, points: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and id of every piece that begins within the first `size` code points."""
+        padded = np.append(points[: size + self._width], np.zeros(self._width, points.dtype))
+        suffixes = np.ndarray(size, self._lowest.dtype, padded, strides=padded.strides)
+        suffix_array = _suffix_array(padded, size, depth=self._width)
+        ordered = suffixes[suffix_array]
+        first = np.searchsorted(ordered, self._lowest, "left")
+        counts = np.searchsorted(ordered, self._highest, "right") - first
+        return suffix_array[batches.ranges(first, counts)], np.repeat(self._ids, counts)
+
+    def _edges(self, points: np.ndarray, positions: np.ndarray) -> Iterator[Edges]:
+        for base in range(0, len(points), INDEX_POSITIONS):
+            starts, ids = self._occurrences(points[base:], min(INDEX_POSITIONS, len(points) - base))
+            order = np.argsort(positions[base + starts])
+            starts, ids = base + starts[order], ids[order]
+            ends, steps = starts + self._sizes[ids], np.flatnonzero(np.diff(positions[starts])) + 1
+            for low, high in zip([0, *steps], [*steps, len(starts)]):
+                yield starts[low:high], ends[low:high], ids[low:high]
 
     def _stay_apart(self, before: int, piece: int) -> bool:
         """Whether merging the characters of two pieces, best pair first, gives just these two."""
@@ -78,34 +97,50 @@ class PieceLattice:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == wanted
 
-    def _relax_by_merges(self, text: str) -> list[int]:
-        last, may_follow = [NO_PIECE] * (len(text) + 1), self._may_follow
-        for start, end, piece in self.edges(text):
-            if last[end] == NO_PIECE and may_follow(last[start], piece):
-                last[end] = piece
-        return last
-
-    def _relax_by_score(self, text: str) -> list[int]:
-        last, best = [NO_PIECE] * (len(text) + 1), [0.0] * (len(text) + 1)
-        for start, end, piece in self.edges(text):
-            score = best[start] + self.scores[self._pieces[piece]]
-            if last[end] == NO_PIECE or score > best[end]:
-                last[end], best[end] = piece, score
-        return last
-
-    def encode(self, segments: list[str]) -> list[bytes]:
-        """Each segment's ids as little-endian uint32. A character without a piece becomes bytes."""
-        text = SEPARATOR.join(segments)
-        last, encoded, start = self._relax(text), [], 0
-        for segment in segments:
-            backwards, at = [], start + len(segment)
-            while at > start:
-                if last[at] == NO_PIECE:
-                    at -= 1
-                    backwards += [self._byte_ids[byte] for byte in reversed(text[at].encode())]
-                else:
-                    backwards.append(last[at])
-                    at -= len(self._pieces[last[at]])
-            encoded.append(struct.pack(f"<{len(backwards)}I", *reversed(backwards)))
-            start += len(segment) + 1
-        return encoded
+    def _may_follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """`_stay_apart` for many pairs. A slot holds a pair, with its verdict as the last bit."""
+        pairs = (before + 1) * len(self._pieces) + pieces
+        known = self._verdicts[pairs % VERDICT_SLOTS]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            distinct, at, inverse = np.unique(pairs[new], return_index=True, return_inverse=True)
+            verdicts = list(map(self._stay_apart, before[new[at]], pieces[new[at]]))
+            known[new] = (2 * distinct + verdicts)[inverse]
+            self._verdicts[pairs[new] % VERDICT_SLOTS] = known[new]
+        return known & 1 == 1
+
+    def _relax_by_merges(self, edges: Iterator[Edges], last: np.ndarray) -> None:
+        for starts, ends, pieces in edges:
+            taken = np.flatnonzero(last[ends] == NO_PIECE)
+            taken = taken[self._may_follow(last[starts[taken]], pieces[taken])]
+            last[ends[taken]] = pieces[taken]
+
+    def _relax_by_score(self, edges: Iterator[Edges], last: np.ndarray) -> None:
+        gains = np.array([self.scores.get(piece, 0.0) for piece in self._pieces])
+        best = np.zeros(len(last))
+        for starts, ends, pieces in edges:
+            scores = best[starts] + gains[pieces]
+            taken = (last[ends] == NO_PIECE) | (scores > best[ends])
+            last[ends[taken]], best[ends[taken]] = pieces[taken], scores[taken]
+
+    def encode(self, segments: pa.Array) -> pa.Array:
+        """Each segment's packed ids. A character that no piece covers becomes its bytes."""
+        points, bounds = batches.code_points(segments)
+        # A NUL, which SentencePiece allows in no piece, closes every segment.
+        closed, starts = np.insert(points, bounds[1:], 0), bounds + np.arange(len(bounds))
+        positions = np.arange(len(closed)) - np.repeat(starts[:-1], np.diff(starts))
+        last = np.full(len(closed), NO_PIECE)
+        self._relax(self._edges(closed, positions), last)
+
+        on_path, at = np.zeros(len(closed), bool), starts[1:] - 1
+        while len(at := at[positions[at] > 0]):
+            on_path[at] = True
+            at = at - self._sizes[last[at]]
+
+        data, byte_bounds = batches.flat_bytes(segments)
+        leading = batches.starts_character(data)
+        after = np.flatnonzero(positions)[np.cumsum(leading) - 1]
+        uncovered = last[after] == NO_PIECE
+        shown = on_path[after] & (leading | uncovered)
+        ids = np.where(uncovered, self._byte_ids[data], last[after])
+        return batches.pack_ids(ids[shown], batches.bounds_of(shown)[byte_bounds])

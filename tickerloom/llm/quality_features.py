@@ -1,6 +1,5 @@
 """What the quality classifier sees of a text: its shape, its repetition and its vocabulary."""
 
-import functools
 import unicodedata
 
 import numpy as np
@@ -25,10 +24,7 @@ def _kind(character: str) -> int:
     return DIGIT if category[0] == "N" else SYMBOL
 
 
-@functools.cache
-def _kinds() -> np.ndarray:
-    """The kinds of the basic plane, whose last entry, a symbol, also stands for all beyond it."""
-    return np.array([_kind(chr(point)) for point in range(0x10000)], np.uint8)
+_KINDS = batches.CharacterKinds(_kind)
 
 
 def _shares(slots: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -56,7 +52,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         _repeated_share(hashes, word_bounds),
         _repeated_share(*batches.hash_shingles(hashes, word_bounds, 3)),
         _repeated_share(batches.hash_strings(lines), line_bounds),
-        _shares(_kinds().take(points, mode="clip"), point_bounds, len(CHARACTER_KINDS)),
+        _shares(_KINDS(points), point_bounds, len(CHARACTER_KINDS)),
         np.sqrt(_shares((hashes % WORD_SLOTS).astype(np.int64), word_bounds, WORD_SLOTS)),
     ]
     return np.column_stack(columns).astype(np.float32)

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of text columns, without a shuffle.
 
-A batch's texts are cut wherever no piece can span two characters. The segments that the worker has
-not met yet are concatenated and matched against the vocabulary through a suffix array. The
-sentencepiece library only supplies the vocabulary and the normaliser.
+A batch's texts are cut wherever no piece can span two characters. Its distinct segments are
+concatenated and matched against the vocabulary through a suffix array. The sentencepiece library
+only supplies the vocabulary and the normaliser.
 """
 
 from functools import cached_property
@@ -31,7 +31,7 @@ def _pair_slots(points: np.ndarray) -> np.ndarray:
 
 
 class PieceCodec:
-    """A model's bytes, from which each worker builds its tables and its cache on first use."""
+    """A model's bytes, from which each worker builds its tables on first use."""
 
     def __init__(self, serialised: bytes):
         model = SentencePieceProcessor(model_proto=serialised)
@@ -48,10 +48,6 @@ class PieceCodec:
     def _lattice(self) -> PieceLattice:
         return PieceLattice(self._model)
 
-    @cached_property
-    def _encode_segments(self) -> batches.WordCache:
-        return batches.WordCache(self._lattice.encode, pa.large_binary())
-
     @cached_property
     def _separable(self) -> np.ndarray:
         """By hash, whether no piece holds a pair of characters. A collision only forgoes a cut."""
@@ -77,7 +73,7 @@ class PieceCodec:
         normal = pa.array(map(self._model.normalize, texts.tolist()), pa.large_string())
         points, bounds = batches.code_points(normal)
         segments, bounds = batches.cut_texts(normal, bounds, self._separable[_pair_slots(points)])
-        ids, bounds = batches.join_ids(self._encode_segments(segments), bounds)
+        ids, bounds = batches.encode_segments(segments, bounds, self._lattice.encode)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
 
     def decode(self, rows: pa.Array) -> pa.Array:
@@ -103,7 +99,9 @@ def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
     table stays empty. Of merges with equal scores the leftmost goes first.
     """
     codec = _shared_codec(docs, model_path)
-    to_ids = batches.text_udf(lambda texts: codec.value.encode(texts), "array<int>")
+    to_ids = batches.text_udf(
+        lambda texts: codec.value.encode(texts), "array<int>", batches.WIDE_SLICE_BYTES
+    )
     return docs.withColumn("ids", computed_here(to_ids("text")))
 
 

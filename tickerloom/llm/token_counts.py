@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +25,24 @@ from tickerloom.llm.vocabulary import encode_each, load_tokenizer
 
 TABLE_ENTRIES = 1 << 16
 LONGEST_ENTRY_BYTES = 32
+CACHE_ENTRIES = 400_000
 MERGE_FAN_IN = 32
 
-UNSEEN, LETTER, NUMBER, OTHER, SPACE = range(5)
+LETTER, NUMBER, OTHER, SPACE = range(4)
 
 SUMMARY = "pre_tokens array<string>, counts array<bigint>"
 
 
+def _kind(character: str) -> int:
+    """Ask the tokenizer's own split pattern, whose Unicode version need not be Python's."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    examples = {LETTER: "a", NUMBER: "1", OTHER: "!"}
+    return next((kind for kind, one in examples.items() if len(split(one + character)) == 1), SPACE)
+
+
+_KINDS = batches.CharacterKinds(_kind)
+
+
 class PreTokenizer:
     """Cuts texts where the byte-level split pattern does, a whole batch at a time.
 
@@ -47,19 +59,6 @@ class PreTokenizer:
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self._specials = "|".join(map(re.escape, specials))
 
-    @cached_property
-    def _kinds(self) -> np.ndarray:
-        return np.full(0x110000, UNSEEN, np.uint8)
-
-    def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Ask the tokenizer's own pattern about new characters: Unicode versions differ."""
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        for point in np.unique(points[self._kinds[points] == UNSEEN]):
-            examples = {LETTER: "a", NUMBER: "1", OTHER: "!"}
-            joined = [kind for kind, one in examples.items() if len(split(one + chr(point))) == 1]
-            self._kinds[point] = joined[0] if joined else SPACE
-        return self._kinds[points]
-
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The pre-tokens, their bounds, and each text's number of special strings."""
         stretches = np.arange(len(texts) + 1)
@@ -67,7 +66,7 @@ class PreTokenizer:
             parts = pc.split_pattern_regex(texts, self._specials)
             texts, stretches = parts.values, parts.offsets.to_numpy()
         points, bounds = batches.code_points(texts)
-        kinds = self._classify(points)
+        kinds = _KINDS(points)
         blank = kinds == SPACE
         leads = np.zeros(len(points), bool)
         leads[:-1] = blank[:-1] & ~blank[1:]
@@ -126,6 +125,29 @@ def frequent_pre_tokens(
             return summaries.select("pre_tokens").toArrow()[0].combine_chunks().flatten().tolist()
 
 
+class LengthCache:
+    """The token counts of the short pre-tokens that one worker has had to encode.
+
+    When it is full the later half goes, since frequent pre-tokens tend to have been met early.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = load_tokenizer(definition)
+        self._known: dict[str, int] = {}
+
+    def __call__(self, pre_tokens: pa.Array) -> np.ndarray:
+        coded = pre_tokens.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(self._known.get, distinct, repeat(0)), np.int32, len(distinct))
+        new = lengths == 0
+        lengths[new] = [len(ids) for ids in encode_each(self._tokenizer, distinct[new].tolist())]
+        new &= pc.binary_length(coded.dictionary).to_numpy() <= LONGEST_ENTRY_BYTES
+        self._known.update(zip(distinct[new], lengths[new].tolist()))
+        if len(self._known) > CACHE_ENTRIES:
+            self._known = dict(islice(self._known.items(), CACHE_ENTRIES // 2))
+        return lengths[coded.indices.to_numpy()]
+
+
 class TokenCounter:
     """The broadcast table of frequent pre-tokens, and in each worker the cache behind it."""
 
@@ -137,16 +159,15 @@ class TokenCounter:
         self._lengths = np.array([*lengths, 0], np.int32)
 
     @cached_property
-    def _rare(self) -> batches.WordCache:
-        tokenizer = load_tokenizer(self._definition)
-        return batches.WordCache(lambda new: [*map(len, encode_each(tokenizer, new))], pa.int32())
+    def _rare(self) -> LengthCache:
+        return LengthCache(self._definition)
 
     def count(self, texts: pa.Array) -> pa.Array:
         pre_tokens, bounds, specials = self._split(texts)
         slots = pc.index_in(pre_tokens, self._frequent).fill_null(-1).to_numpy()
         lengths = self._lengths[slots]
         misses = np.flatnonzero(slots < 0)
-        lengths[misses] = self._rare(pre_tokens.take(misses)).to_numpy()
+        lengths[misses] = self._rare(pre_tokens.take(misses))
         return pa.array(np.diff(batches.bounds_of(lengths)[bounds]) + specials)
 
 

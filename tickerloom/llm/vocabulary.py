@@ -1,6 +1,7 @@
 """Tokenizer files. They are read once and broadcast, so executors need no copy of their own."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -23,10 +24,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_each(tokenizer: Tokenizer, strings: list[str]) -> list[list[int]]:
-    calls = (strings[at : at + CALL_STRINGS] for at in range(0, len(strings), CALL_STRINGS))
-    return [
-        encoding.ids
-        for call in calls
-        for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)
-    ]
+def encode_each(tokenizer: Tokenizer, strings: list[str]) -> Iterator[list[int]]:
+    for at in range(0, len(strings), CALL_STRINGS):
+        call = strings[at : at + CALL_STRINGS]
+        yield from (e.ids for e in tokenizer.encode_batch_fast(call, add_special_tokens=False))
