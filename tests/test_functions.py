@@ -4,11 +4,12 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import frame
 from tickerloom.functions.amounts import format_price, format_whole
 from tickerloom.functions.dates import convert_dates, parse_date, strict_date, strict_timestamp
-from tickerloom.functions.documents import parse_json_document
+from tickerloom.functions.documents import parse_json_object
 from tickerloom.functions.identifiers import best_identifier, identifier_validity
 from tickerloom.functions.symbols import canonical_ticker, exposure_side, map_root, option_root
 from tickerloom.functions.text import (
@@ -161,10 +162,11 @@ def test_json_must_be_exactly_one_value(check):
         '{"a":1}{"a":2}',
         '{"a":1},{"a":2}',
         '{"a":1}]',
+        '{"a":1},{"complete":true}',
         '{"a":',
         "{'a':1}",
         "",
         None,
     ]
     cases = [(' {"a": 1}\r', '{"a":1}'), *[(text, None) for text in bad]]
-    check(parse_json_document("a").cast("string"), cases)
+    check(F.to_json(parse_json_object("a", "a int")), cases)

@@ -7,39 +7,81 @@ inside an envelope makes them read all of it, so that a damaged document is refu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnLike, evaluate_once
+from tickerloom.functions.columns import ColumnLike, as_column, evaluate_once
 
+# Standard JSON only, but of any size: by default Spark refuses long strings and deep nesting.
+_JSON_OPTIONS = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+_XML_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_XML_ASIDE = r"<!--.*?-->|<\?(?!xml\s).*?\?>"
+# White space, comments and processing instructions, which may surround the root element.
+_XML_ASIDES = rf"(?>\s+|{_XML_ASIDE})*+"
 # What may stand only at the very start of a document, and so cannot go into the envelope.
-_XML_PROLOG = r"""(?x) \A \uFEFF?
+_XML_PROLOG = rf"""(?sx) \A \uFEFF?
     ( <\?xml \s+ version \s*=\s* (["']) [\w.-]* \2
       ( \s+ (?:encoding|standalone) \s*=\s* (["']) [\w.-]+ \4 )* \s* \?> )?
-    ( \s* <!DOCTYPE [^>\[]* > )?
+    ( {_XML_ASIDES} <!DOCTYPE (?> {_XML_QUOTED} | [^>\["'] )*+
+      ( \[ (?> {_XML_ASIDE} | {_XML_QUOTED} | [^\]"'] )*+ \] \s* )? > )?
 """
-# White space, comments and processing instructions, which may surround the root element.
-_XML_ASIDES = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
+_XML_TEXT_ENTITY = r"""<!ENTITY\s+([\w.:-]+)\s+("[^"&<%]*"|'[^'&<%]*')\s*>"""
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def parse_json_document(text: ColumnLike) -> Column:
-    """The text as a variant, or null unless it is exactly one valid JSON value."""
+def _is_json(text: ColumnLike) -> Column:
+    """Whether the text is exactly one JSON value. It cannot hold its own digest to fake the end."""
+    seal = F.sha2(text, 256)
+    envelope = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(envelope, "array<string>", _JSON_OPTIONS), 1) == seal
+
+
+def parse_json_object(text: ColumnLike, schema: str) -> Column:
+    """The declared fields, or null unless the text is valid JSON. A repeated key's last wins."""
+    return F.when(_is_json(text), F.from_json(text, schema, _JSON_OPTIONS))
+
 
-    def content(envelope: Column) -> Column:
-        complete = F.try_variant_get(envelope, "$[1].complete", "boolean")
-        return F.when(complete, F.try_variant_get(envelope, "$[0]", "variant"))
+def parse_json_records(text: ColumnLike, path: str, record_schema: str) -> Column:
+    """The array at a dotted path, or null if there is none or the text is not valid JSON.
 
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"complete":true}]'))
-    return evaluate_once(F.try_parse_json(wrapped), content)
+    Each element is read by itself, so that one of the wrong shape does not spoil the others.
+    """
+    names = path.split(".")
+    schema = "".join(f"struct<{name} " for name in names) + "array<string>" + ">" * len(names)
+    elements = parse_json_object(text, schema)
+    for name in names:
+        elements = elements[name]
+    return F.transform(elements, lambda one: F.from_json(one, record_schema, _JSON_OPTIONS))
+
+
+def _xml_body(text: Column) -> Column:
+    """The text after its prolog. Of the entities declared there, only plain text is filled in.
+
+    So nothing outside the document is ever fetched, and no entity expands into further ones.
+    """
+
+    def fill_in(body: Column, declaration: Column) -> Column:
+        name, quoted = (F.regexp_extract(declaration, _XML_TEXT_ENTITY, n) for n in (1, 2))
+        value = F.substring(quoted, 2, F.length(quoted) - 2)
+        return F.replace(body, F.format_string("&%s;", name), value)
+
+    prolog = F.regexp_extract(text, _XML_PROLOG, 0)
+    declarations = F.regexp_extract_all(prolog, F.lit(_XML_TEXT_ENTITY), 0)
+    return F.aggregate(declarations, F.substr(text, F.length(prolog) + 1), fill_in)
 
 
 def parse_xml_records(text: ColumnLike, root: str, record: str, record_schema: str) -> Column:
     """The `record` elements under `root` as an array, or null if the text is not well-formed."""
-    body = F.regexp_replace(text, _XML_PROLOG, "")
     only_root = rf"(?s)\A{_XML_ASIDES}<{root}\b([^>]*/>|.*</{root}\s*>){_XML_ASIDES}\z"
-    envelope = F.when(body.rlike(only_root), F.concat(F.lit("<page>"), body, F.lit("</page>")))
     schema = f"{root} array<struct<{record} array<struct<{record_schema}>>>>, damaged string"
 
+    def enclose(body: Column) -> Column:
+        return F.when(body.rlike(only_root), F.concat(F.lit("<page>"), body, F.lit("</page>")))
+
     def records(page: Column) -> Column:
         sound = page["damaged"].isNull() & (F.array_size(page[root]) == 1)
         return F.when(sound, F.coalesce(F.get(page[root], 0)[record], F.array()))
 
+    envelope = evaluate_once(_xml_body(as_column(text)), enclose)
     return evaluate_once(F.from_xml(envelope, schema, _XML_OPTIONS), records)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import computed_here
 from tickerloom.functions.dates import strict_date
-from tickerloom.functions.documents import parse_json_document
+from tickerloom.functions.documents import parse_json_records
 from tickerloom.functions.text import attachment_name
 from tickerloom.sources.landed import of_kind
 
 RATING_RESPONSE = "rating_response"
+RESPONSE_CONTENT = ("body_text", "content_disposition", "attachment")
 
 # The feed's name for each rating column.
 RATING_FIELDS = {
@@ -21,18 +22,14 @@ RATING_FIELDS = {
 }
 
 
-def parse_rating_responses(landed: DataFrame) -> DataFrame:
-    """One row per response. Its `outcome` is `ok` only if it names exactly one issuer.
+def with_ratings(responses: DataFrame) -> DataFrame:
+    """Replace each response's content by its rating. The `outcome` is `ok` for exactly one issuer.
 
     The others are `unreadable`, `no_issuer` or `many_issuers`; they have no rating, and keep their
     text in `rejected_body`. `report_ok` says whether the report was downloaded too.
     """
     issuer_schema = ", ".join(f"{field} string" for field in RATING_FIELDS.values())
-    issuers = F.try_variant_get(
-        parse_json_document("body_text"), "$.result.issuers", f"array<struct<{issuer_schema}>>"
-    )
-    responses = of_kind(landed, RATING_RESPONSE).withColumn("issuers", computed_here(issuers))
-
+    issuers = parse_json_records("body_text", "result.issuers", issuer_schema)
     count = F.array_size("issuers")
     outcome = (
         F.when(count == 0, "no_issuer")
@@ -44,13 +41,17 @@ def parse_rating_responses(landed: DataFrame) -> DataFrame:
     rating = {name: issuer[field] for name, field in RATING_FIELDS.items()}
     rating["rating_date"] = strict_date(rating["rating_date"], "yyyy-MM-dd")
     report_name = attachment_name("content_disposition")
-    return responses.select(
-        "file_id",
-        "file_name",
+    return responses.withColumn("issuers", computed_here(issuers)).select(
+        *[name for name in responses.columns if name not in RESPONSE_CONTENT],
         outcome.alias("outcome"),
         *[value.alias(name) for name, value in rating.items()],
         report_name.alias("report_name"),
         (report_name.isNotNull() & F.isnotnull("attachment")).alias("report_ok"),
-        "received_at",
         F.when(outcome != "ok", F.col("body_text")).alias("rejected_body"),
     )
+
+
+def parse_rating_responses(landed: DataFrame) -> DataFrame:
+    """One row per landed response, resent ones included, as `with_ratings` reads it."""
+    responses = of_kind(landed, RATING_RESPONSE)
+    return with_ratings(responses.select("file_id", "file_name", "received_at", *RESPONSE_CONTENT))
