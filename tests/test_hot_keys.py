@@ -1,16 +1,25 @@
 """A key that holds a third of the rows must not end up in one task."""
 
+from decimal import Decimal
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of
+from tests.support import DAY, bag, plan_of
+from tickerloom.operators.audit import audit_overlay, select_batch
 from tickerloom.operators.joins import drop_matching, left_join_many, lookup, pair_in_blocks
 from tickerloom.operators.ordering import number_rows, percent_rank_within
 from tickerloom.operators.picks import first_per_key
+from tickerloom.plans.desk import Desk
+from tickerloom.plans.ratings.audit import rating_upload_failures
+from tickerloom.plans.reconciliation.breaks import name_reconciliation
 from tickerloom.session import enable_skew_splitting
 
 ROWS = 30_000
+# Rows of one key on each side of a job's join.
+SIDE = 1600
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +101,31 @@ def test_percent_rank_equals_the_window_function(skewed):
     expected = F.percent_rank().over(Window.partitionBy("group").orderBy("value"))
     ranked = percent_rank_within(rows, ["group"], "value", "id", "rank")
     assert bag(ranked, "id", "rank") == bag(rows.select("id", expected))
+
+
+def test_a_ticker_that_is_hot_in_feed_and_store_is_reconciled_in_many_tasks(skewed, tables):
+    priced = {"ticker": "A", "exch_code": "US", "px_last": Decimal(1)}
+    data = tables(
+        market_daily=[priced | {"company_name": str(n)} for n in range(SIDE)],
+        entities=[{"short_name": "A", "entity_type": "Corporate"}] * SIDE,
+    )
+    files = name_reconciliation(skewed.sparkSession, data).inputFiles()
+    sizes = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in files]
+    assert sum(sizes) == SIDE**2 and max(sizes) < SIDE**2 / 3
+
+
+def test_a_listing_that_is_hot_in_trail_and_feed_is_reported_in_many_tasks(skewed, tables):
+    failed = {"security_identifier": "G", "asof_dt": DAY, "is_processed": 0, "error_in": "Store"}
+    data = tables(
+        rating_audit=[failed] * SIDE,
+        market_history=[{"global_id": "G"}] * SIDE,
+        market_daily=[{"feed_code": "request"}],
+    )
+    desk = Desk(skewed.sparkSession, data)
+    attempts = select_batch(desk["rating_audit"], None, None)
+    for report in (
+        audit_overlay(attempts, desk["rating_master"], desk["market_history"]),
+        rating_upload_failures(desk.spark, data),
+    ):
+        sizes = task_sizes(report.select("audit_id"))
+        assert sum(sizes) == SIDE**2 and max(sizes) < SIDE**2 / 3

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import fold, folded, or_empty
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import inner_join_many, lookup
 from tickerloom.operators.market import UNKNOWN_STATUS, status_in_force, status_timelines
 
 
@@ -23,7 +23,7 @@ def _with_market_rows(audit: DataFrame, history: DataFrame, *columns: str) -> Da
         fold("global_id").alias("listing"), F.col("asof_dt").alias("market_date"), *columns
     )
     audit = audit.withColumn("listing", fold("security_identifier"))
-    return audit.join(market, ["listing", "market_date"])
+    return inner_join_many(audit, market, ["listing", "market_date"])
 
 
 def audit_overlay(audit: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def audit_upload_failures(
     symbols = front_sheet.select(fold("feed_symbol").alias("request"), "store_symbol")
     return (
         requested.withColumn("request", fold("request_identifier"))
-        .join(symbols, "request")
+        .transform(inner_join_many, symbols, "request")
         .select(
             "batch_id",
             "audit_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.symbols import canonical_ticker
 from tickerloom.functions.text import fold, non_empty, normalise_name, or_empty
 from tickerloom.operators.entities import active_companies
-from tickerloom.operators.joins import drop_matching, lookup, pair_in_blocks
+from tickerloom.operators.joins import drop_matching, inner_join_many, lookup, pair_in_blocks
 from tickerloom.operators.near_names import near_names
 from tickerloom.operators.picks import distinct_folded
 from tickerloom.operators.portfolios import membership_flags
@@ -92,7 +92,7 @@ def unknown_tickers(market: DataFrame, entities: DataFrame, skip_tickers: DataFr
 def name_breaks(market: DataFrame, entities: DataFrame, skip_tickers: DataFrame) -> DataFrame:
     """Companies named differently by the feed and the store, and the unknown tickers."""
     mismatches = (
-        lookup(_store_names(entities, skip_tickers), _feed_names(market), "match_key", "inner")
+        inner_join_many(_store_names(entities, skip_tickers), _feed_names(market), "match_key")
         .where(normalise_name("feed_name") != normalise_name("store_name"))
         .withColumn("section", F.lit("name_mismatch"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnLike
 from tickerloom.scratch import materialise
+from tickerloom.session import shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -33,8 +34,7 @@ def spread(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
 
     The count is explicit because adaptive execution would merge the small partitions again.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -71,8 +71,9 @@ def left_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     return paired.unionByName(drop_matching(rows, paired, on), allowMissingColumns=True)
 
 
-def _own_block(rows: DataFrame, blocks: str) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(blocks, F.lit(1)))
+def _own_block(rows: DataFrame, blocks: str, shift: Column | int = 0) -> Column:
+    count = F.coalesce(blocks, F.lit(1))
+    return (F.pmod(F.xxhash64(*rows.columns), count) + shift) % count
 
 
 def _every_block(blocks: str) -> Column:
@@ -118,7 +119,7 @@ def pair_in_blocks(
     rights = lookup(bundles, large, keys).select(
         *bundles.columns,
         _every_block("_left").alias("_i"),
-        _own_block(bundles, "_right").alias("_j"),
+        _own_block(right, "_right", F.expr(f"_start div {block_rows}")).alias("_j"),
     )
     return (
         # A broadcast would skip the shuffle that deals the blocks out to different tasks.
@@ -127,3 +128,13 @@ def pair_in_blocks(
         .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
         .drop("_i", "_j", "_start", "_copies")
     )
+
+
+def inner_join_many(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
+    """Inner join in which a key may be hot on both sides.
+
+    Large partners are paired in blocks, from stored copies, since that reads each side again.
+    """
+    if fits_broadcast(partners):
+        return rows.join(partners, _names(on))
+    return pair_in_blocks(materialise(rows), materialise(partners), on)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import computed_here, literal_records
-from tickerloom.operators.joins import lookup, spread
+from tickerloom.operators.joins import lookup, pair_in_blocks, spread
 from tickerloom.scratch import materialise, materialise_counted
 
 MAX_EDITS = 2
@@ -88,12 +88,10 @@ def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
         shared, crowded = materialise_counted(_shared_signatures(signed), F.col("crowded"))
         # As a semi join this can only ever broadcast the signatures, whose size Spark knows.
         matched = materialise(lookup(signed, shared, "signature", "left_semi"))
-        matched = lookup(matched, shared, "signature")
+        matched = materialise(lookup(matched, shared, "signature"))
         of_side = {side: matched.where(F.isnotnull(side)) for side in sides}
-        left, right = (rows.where("not crowded") for rows in of_side.values())
-        candidates.append(
-            left.select("wanted", "signature").join(right.select("known", "signature"), "signature")
-        )
+        pairable = [of_side[side].where("not crowded").select(side, "signature") for side in sides]
+        candidates.append(pair_in_blocks(*pairable, "signature"))
         sides = {side: rows.where("crowded") for side, rows in of_side.items()}
     return (
         reduce(DataFrame.union, candidates)
