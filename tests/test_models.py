@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, listed, position, sample_data
+from tests.support import bag, listed, position, records, sample_data
 from tickerloom.models.peer_groups import fit_peer_groups
 from tickerloom.plans.desk import Desk
 from tickerloom.plans.market.issuers import sector_imputation
@@ -172,6 +172,22 @@ def test_an_option_gets_the_entry_of_its_underlying(spark, tables):
     assert proposals == bag([("PTUSX     2401", "CSUS", "X", "GX", "name")])
 
 
+def test_a_company_with_two_listings_is_matched_by_country_under_any_spelling(spark, tables):
+    known = listed(*"ABCDEFGH")
+    twins = records(
+        "global_id exch_code", ("G1", "US"), ("G2", "LN"), ticker="X", company_id="x", id_cusip="9"
+    )
+    mistyped = [position("csusOTHER", cusip=cusip) for cusip in "009"]
+    data = tables(
+        holdings=[*map(position, [*(f"csus{t}" for t in "ABCDEFGHX"), "cslnX"]), *mistyped],
+        symbol_map=known["symbol_map"],
+        market_daily=known["market_daily"] + twins,
+    )
+    assert bag(unmapped_symbol_matching(spark, data), "security_symbol", "global_id") == bag(
+        [("CSUSX", "G1"), ("CSLNX", "G2"), ("CSUSOTHER", "G1")]
+    )
+
+
 def test_symbol_matching_proposes_nothing_without_examples(spark, tables):
     data = tables(holdings=[position("csusA")], market_daily=listed("A")["market_daily"])
     assert bag(unmapped_symbol_matching(spark, data)) == {

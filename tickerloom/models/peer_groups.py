@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 STARTS = 12
 FIRST_CELL_WIDTH = 0.25
-# A grid with more cells than this is not refined any further.
-ENOUGH_CELLS = 500
 # The fit ends when at most this share of the points is nearer to another group's mean.
 UNSETTLED_SHARE = 0.005
 
@@ -88,7 +86,10 @@ def _cluster_cells(
 
 
 def _first_centres(points: DataFrame, names: Sequence[str], groups: int) -> Vectors:
-    """Cells widen away from the mean, so their number grows only with the log of the outliers."""
+    """Refine the grid until what it hides of the points is small beside the cost of the groups.
+
+    Cells widen away from the mean, so their number grows only with the log of the outliers.
+    """
     width = FIRST_CELL_WIDTH
     while True:
         cell = F.array(*[F.floor(F.asinh(f"z_{name}") / width + 0.5) for name in names])
@@ -96,9 +97,9 @@ def _first_centres(points: DataFrame, names: Sequence[str], groups: int) -> Vect
         summary = points.groupBy(cell).agg(_mean_point(names), F.count("*"), variance).collect()
         _, cells, sizes, variances = map(np.array, zip(*sorted(summary)))
         cost, centres = min(_cluster_cells(cells, sizes, groups, seed) for seed in range(STARTS))
-        if sizes @ variances <= cost / 4 or len(cells) > ENOUGH_CELLS:
+        if sizes @ variances <= cost / 4:
             return centres
-        width /= 4
+        width /= 2
 
 
 def fit_peer_groups(rows: DataFrame, names: Sequence[str], groups: int) -> PeerModel:

@@ -17,8 +17,6 @@ from tickerloom.sinks.output import Release
 
 FEATURES = 2**14
 SMOOTHING = 0.5
-# Sector schemes have about a dozen classes; far more means that the wrong column was given.
-MAX_SECTORS = 500
 
 
 def sector_examples(market: DataFrame) -> DataFrame:
@@ -57,10 +55,7 @@ class SectorModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "SectorModel":
-        found = training.select("known_sector").distinct().take(MAX_SECTORS + 1)
-        if len(found) > MAX_SECTORS:
-            raise ValueError(f"cannot learn more than {MAX_SECTORS} sectors")
-        sectors = sorted(row.known_sector for row in found)
+        sectors = sorted(name for (name,) in training.select("known_sector").distinct().collect())
         if not sectors:
             return cls([], None)
         label = F.array_position(F.lit(sectors), F.col("known_sector")) - 1

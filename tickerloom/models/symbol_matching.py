@@ -1,8 +1,9 @@
 """Record linkage between accounting symbols and market listings, learnt from the symbol map.
 
-A listing is a candidate for a symbol if some clue, or pair of clues, singles it out. A clue that
-many listings share singles out none and forms no pairs. A logistic model, fitted on the symbols
-that are already mapped, then weighs how the symbol and each candidate agree on all the clues.
+Every spelling of a symbol searches by each clue and each pair of clues, with and without its
+country. A search that leads to one company offers all of that company's listings; one that leads to
+several offers the first listing that it finds, marked as ambiguous. A logistic model, fitted on the
+symbols that are already mapped, then weighs how the symbol and each candidate agree on all clues.
 """
 
 from dataclasses import dataclass
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.symbols import is_option, stock_symbol
-from tickerloom.functions.text import fold, non_empty
-from tickerloom.operators.joins import lookup
+from tickerloom.functions.text import fold, fold_non_empty, non_empty
+from tickerloom.operators.joins import inner_join_many, lookup
 from tickerloom.operators.picks import first_per_key
 from tickerloom.operators.securities import is_security, join_symbol_map, map_entries
 from tickerloom.scratch import materialise
@@ -26,7 +27,9 @@ CLUES = {
     "name": ("security_name", "company_name"),
     "client_id": ("stock", "client_security_id"),
     "ticker": ("substring(stock, 5)", "ticker"),
+    "country": ("substring(stock, 3, 2)", "exch_code"),
 }
+FEATURES = (*CLUES, "unambiguous")
 
 # What accounting writes before the company's name in the name of an option.
 OPTION_WORDS = r"(?i)\A((otc|call|put|option) )+"
@@ -41,55 +44,73 @@ def _clue(expression: str) -> Column:
     return non_empty(F.translate(F.upper(F.expr(expression)), " .,", ""))
 
 
-def _with_clues(spellings: DataFrame, key: str, side: int, name: str) -> DataFrame:
-    """Per key, an array of the clues, each from the commonest spelling (by `count`) with it."""
-    clues = [_clue(sources[side]) for sources in CLUES.values()]
-    commonest = [F.max_by(clue, F.struct(clue.isNotNull(), "count", clue)) for clue in clues]
-    return spellings.groupBy(key).agg(F.array(*commonest).alias(name))
+def _with_clues(rows: DataFrame, keys: list[str], side: int, name: str) -> DataFrame:
+    """One row per distinct spelling, with its clues as an array."""
+    clues = F.array(*[_clue(sources[side]) for sources in CLUES.values()])
+    return rows.select(*keys, clues.alias(name)).distinct()
 
 
 def _search_keys(clues: str) -> Column:
-    chosen = [c for size in (1, 2) for c in combinations(range(len(CLUES)), size)]
+    *naming, country = range(len(CLUES))
+    chosen = [places for size in (1, 2) for places in combinations(naming, size)]
+    chosen += [(*places, country) for places in chosen]
     texts = [" || ".join(f"':{n}:' || {clues}[{n}]" for n in places) for places in chosen]
     known = F.array_compact(F.expr(f"array({', '.join(texts)})"))
     return F.explode(F.transform(known, lambda text: F.xxhash64(text)))
 
 
 def symbol_clues(holdings: DataFrame) -> DataFrame:
-    """Each held security's `symbol_key` with its clues. An option has those of its underlying."""
+    """Each spelling of a held `symbol_key` as clues. An option has those of its underlying."""
     name = F.col("security_name")
     company = F.when(is_option("symbol_key"), F.regexp_replace(name, OPTION_WORDS, ""))
     spellings = (
         holdings.where(is_security())
-        .groupBy(fold("security_symbol").alias("symbol_key"), "cusip", name)
-        .count()
+        .select(fold("security_symbol").alias("symbol_key"), "cusip", name)
+        .distinct()
         .withColumns(
             {"stock": stock_symbol("symbol_key"), "security_name": company.otherwise(name)}
         )
     )
-    return _with_clues(spellings, "symbol_key", 0, "ours")
+    return _with_clues(spellings, ["symbol_key"], 0, "ours")
 
 
-def candidate_pairs(symbols: DataFrame, market: DataFrame) -> DataFrame:
-    """(symbol_key, global_id, agreement): per clue 1 if equal, -1 if different, 0 if unknown."""
-    identified = market.where("global_id is not null").withColumns(
-        {"global_id": fold("global_id"), "count": F.lit(1)}
-    )
-    listings = materialise(_with_clues(identified, "global_id", 1, "theirs"))
-    singled_out = (
-        listings.select("global_id", _search_keys("theirs").alias("key"))
+def _candidates(spellings: DataFrame, listings: DataFrame) -> DataFrame:
+    """(symbol_key, global_id, unambiguous) for the listings that a symbol's searches offer."""
+    company = F.when(F.min("company") == F.max("company"), F.min("company")).alias("company")
+    results = (
+        listings.withColumn("key", _search_keys("theirs"))
         .groupBy("key")
-        .agg(F.count("*").alias("listings"), F.min("global_id").alias("global_id"))
-        .where("listings = 1")
+        .agg(company, F.min("global_id").alias("global_id"))
     )
     # Spark's size estimate ignores the many keys per row, so it must not broadcast them.
-    searches = symbols.withColumn("key", _search_keys("ours")).hint("merge")
-    found = lookup(searches, singled_out, "key", "inner").select(*symbols.columns, "global_id")
-    return lookup(found.distinct(), listings, "global_id", "inner").selectExpr(
-        "symbol_key",
-        "global_id",
-        "zip_with(ours, theirs, (a, b) -> coalesce(int(a = b) * 2 - 1, 0)) as agreement",
+    searches = spellings.select("symbol_key", _search_keys("ours").alias("key")).hint("merge")
+    found = materialise(lookup(searches, results, "key", "inner").drop("key").distinct())
+    siblings = inner_join_many(
+        found.select("symbol_key", "company").distinct(),
+        listings.select("company", "global_id").distinct(),
+        "company",
+    )
+    offered = found.unionByName(siblings).groupBy("symbol_key", "global_id")
+    return offered.agg(F.bool_or(F.isnotnull("company")).alias("unambiguous"))
+
+
+def candidate_pairs(spellings: DataFrame, market: DataFrame) -> DataFrame:
+    """(symbol_key, global_id, agreement), with an entry for each of the `FEATURES`.
+
+    A clue counts 1 if any two spellings agree on it, -1 if they all differ, and 0 if it is unknown.
+    """
+    company = F.coalesce(fold_non_empty("company_id"), F.concat(F.lit("listing "), "global_id"))
+    identified = market.where("global_id is not null").withColumn("global_id", fold("global_id"))
+    identified = identified.withColumn("company", company)
+    listings = materialise(_with_clues(identified, ["global_id", "company"], 1, "theirs"))
+    compared = (
+        _candidates(spellings, listings)
+        .transform(inner_join_many, spellings, "symbol_key")
+        .transform(inner_join_many, listings, "global_id")
     )
+    tests = [*(f"ours[{n}] = theirs[{n}]" for n in range(len(CLUES))), "unambiguous"]
+    agreement = F.array(*[F.expr(f"coalesce(max(int({test})) * 2 - 1, 0)") for test in tests])
+    return compared.groupBy("symbol_key", "global_id").agg(agreement.alias("agreement"))
 
 
 def fit_weights(labelled: DataFrame) -> list[float] | None:
@@ -130,7 +151,8 @@ def propose_map_entries(
     holdings: DataFrame, symbol_map: DataFrame, market: DataFrame, min_confidence: float
 ) -> Matching:
     """One row per unmapped symbol, with its likeliest listing if that is likely enough."""
-    symbols = materialise(symbol_clues(holdings))
+    spellings = materialise(symbol_clues(holdings))
+    symbols = spellings.select("symbol_key").distinct()
     known = materialise(
         join_symbol_map(symbols, map_entries(symbol_map))
         .where("map_global_id is not null")
@@ -140,7 +162,7 @@ def propose_map_entries(
     held_out = F.pmod(F.xxhash64("symbol_key"), F.lit(HOLD_OUT_EVERY)) == 0
     split = F.when(held_out, "test").otherwise("train")
     splits = known.select("symbol_key", split.alias("split")).distinct()
-    pairs = lookup(candidate_pairs(symbols, market), splits, "symbol_key")
+    pairs = lookup(candidate_pairs(spellings, market), splits, "symbol_key")
     pairs = materialise(lookup(pairs, known, ["symbol_key", "global_id"]))
 
     weights = fit_weights(pairs.where("split = 'train'"))
@@ -166,5 +188,5 @@ def propose_map_entries(
             non_empty(F.array_join(evidence, ",")).alias("evidence"),
         )
     )
-    named_weights = dict(zip([*CLUES, "intercept"], weights or []))
+    named_weights = dict(zip([*FEATURES, "intercept"], weights or []))
     return Matching(proposals, named_weights, scores.first().asDict())
