@@ -50,11 +50,14 @@ REQUIRED = {
         "batch_id": lambda n: 1,
         "logged_at": lambda n: MORNING,
     },
+    "store_answers": {"answer_id": lambda n: n, "status_code": lambda n: 200},
 }
 UNKEYED_TABLES = ("holdings", "symbol_map", "market_daily", "market_history", "market_requests")
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, frame, records, run_sql, sample_data
+from tickerloom.cli import main
 from tickerloom.definitions import definition
+from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.store.delivery import proxy_delivery_report, store_outbox_delivery
 from tickerloom.sinks.delivery import Courier, attempt_ledger
 from tickerloom.sinks.output import Output
@@ -52,7 +54,7 @@ def test_a_rerun_tries_only_the_failed_and_held_messages(spark, sent, out):
     second.deliver(messages(spark))
 
     assert Counter(path.stem for path in sent.iterdir()) == Counter(IDS)
-    assert bag(ledger.read().drop("attempted_at")) == bag(
+    assert bag(ledger.read().drop("attempted_at", "status_code")) == bag(
         [
             ("m1", 1, "failed", "ConnectionError: store is busy"),
             ("m2", 1, "held", "no_attachment"),
@@ -125,3 +127,39 @@ def test_the_report_on_proxy_research_follows_the_ledger(spark, tables, sent, ou
     assert bag(proxy_delivery_report(spark, data, out), "attempts", "successes", "status") == bag(
         [(2, 1, "delivered"), (2, 0, "all_failed"), (0, 0, "no_ticker")]
     )
+
+
+def with_reports(tables, *contents):
+    manifest = {"kind": "proxy_manifest", "body_text": "MeetingID|ISIN\n1|I"}
+    reports = records("attachment", *zip(contents), kind="proxy_report", file_name="1_.pdf")
+    return tables(
+        landed_files=[manifest, *reports],
+        market_daily=records("ticker", "A", company_id="c", exch_code="US", id_isin="I"),
+        entities=[{"short_name": "A", "entity_type": "Corporate"}],
+    )
+
+
+def test_a_corrected_report_is_sent_once_and_an_equal_one_never_again(spark, tables, out):
+    for contents in ([b"draft"], [b"draft", b"final"], [b"draft", b"final", b"final"]):
+        data = with_reports(tables, *contents)
+        proxy_notes(spark, data, out)
+        store_outbox_delivery(spark, data, out, connections=1)
+    received = [json.loads(path.read_text()) for path in Path(out, "store_inbox").rglob("*.json")]
+    assert sorted(base64.b64decode(note["attachment"]) for note in received) == [b"draft", b"final"]
+
+
+def refusing_store():
+    class Store:
+        def has(self, message_id):
+            return False
+
+        def send(self, message):
+            raise PermissionError
+
+    return Store()
+
+
+def test_a_refused_message_ends_in_a_failure_status(tables, out):
+    command = ["store_outbox_delivery", "--input", with_reports(tables, b"x"), "--output", out]
+    assert main([*command, "--connect", f"{__name__}:refusing_store"]) == 1
+    assert main(command) == 0

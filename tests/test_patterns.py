@@ -1,23 +1,22 @@
 import random
 import re
 
-import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tickerloom.operators.patterns import INLINE_RULE_LIMIT, SymbolRules
+from tickerloom.operators.patterns import with_rule_hits
 
-BOTH_WAYS = pytest.mark.parametrize("inline_limit", [INLINE_RULE_LIMIT, 0], ids=["inline", "join"])
 
-
-def hits(spark, patterns, symbols, inline_limit):
+def hits(spark, patterns, symbols):
     table = frame(
         spark,
         "entry_name string, kind string, short_name string, symbol_pattern string",
         [(str(n), "override", pattern, pattern) for n, pattern in enumerate(patterns)],
     )
     rows = frame(spark, "symbol string", [(symbol,) for symbol in symbols])
-    matched = SymbolRules(table, inline_limit).match(rows, "symbol", "override")
-    return bag(matched.where("entry_name is not null"), "short_name", "symbol")
+    matched = with_rule_hits(rows, "symbol", table)
+    assert bag(matched, "symbol") == bag(rows)
+    return bag(matched.select(F.explode("hits.short_name"), "symbol"))
 
 
 def matches_from_start(tokens, text):
@@ -31,8 +30,7 @@ def matches_from_start(tokens, text):
     return bool(text) and text[0] in allowed.get(head, head) and matches_from_start(rest, text[1:])
 
 
-@BOTH_WAYS
-def test_random_patterns_agree_with_brute_force(spark, inline_limit):
+def test_random_patterns_agree_with_brute_force(spark):
     chance = random.Random(1)
     pieces = [*"abc%_.\\' ", "[a-b]", "[^a]", "[%_]"]
     patterns = {"".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(120)}
@@ -45,20 +43,19 @@ def test_random_patterns_agree_with_brute_force(spark, inline_limit):
         for symbol in symbols
         if matches_from_start(["%", *re.findall(r"\[.*?\]|.", pattern.upper())], symbol)
     ]
-    assert hits(spark, patterns, symbols, inline_limit) == bag(expected)
+    assert hits(spark, patterns, symbols) == bag(expected)
 
 
-@BOTH_WAYS
-def test_null_and_malformed_patterns_hit_nothing(spark, inline_limit):
+def test_null_and_malformed_patterns_hit_nothing(spark):
     patterns = [None, "[a", "a[]", "[^]", "[c-a]", "]", "é", ""]
-    found = hits(spark, patterns, ["[A]BCÉ", None], inline_limit)
+    found = hits(spark, patterns, ["[A]BCÉ", None])
     assert found == bag([("]", "[A]BCÉ"), ("é", "[A]BCÉ"), ("", "[A]BCÉ")])
 
 
 def test_many_wildcards_do_not_backtrack(spark):
-    assert not hits(spark, ["a%" * 30 + "[x]"], ["A" * 500], INLINE_RULE_LIMIT)
+    assert not hits(spark, ["a%" * 30 + "[x]"], ["A" * 500])
 
 
-def test_longest_inline_list(spark):
-    patterns = [f"x{n}y" for n in range(INLINE_RULE_LIMIT)]
-    assert hits(spark, patterns, ["X7Y", "X7"], INLINE_RULE_LIMIT) == bag([("x7y", "X7Y")])
+def test_any_number_of_rules_can_be_joined(shuffling_spark):
+    patterns = [f"x{n}y" for n in range(20_000)]
+    assert hits(shuffling_spark, patterns, ["X7Y", "X7"]) == bag([("x7y", "X7Y")])

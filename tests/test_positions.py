@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -142,6 +143,26 @@ def test_weights_clear_their_own_columns_and_keep_the_others(spark, book, out):
     assert bag(release.read("sheet"), "px_last") == {(10,): 2}
 
 
+def test_a_removed_setting_leaves_no_weight_on_the_one_default_sheet(spark, tables, out):
+    def with_columns(*names):
+        settings = records("entry_name", *zip(names), kind="weight", portcode="p")
+        return tables(holdings=[position("csusA")], desk_config=settings, **listed("A"))
+
+    front_sheet_load(spark, with_columns(), out)
+    for names, expected in ((["weight_01", "weight_02"], (1, 1)), (["weight_01"], (1, None))):
+        sheet = front_sheet_weights(spark, with_columns(*names), out)
+        assert bag(sheet, "weight_01", "weight_02") == {expected: 1}
+    assert bag(front_sheet_weights(spark, with_columns(), out), "weight_01") == {(None,): 1}
+    assert [path.name for path in Path(out, "front_sheet").iterdir()] == [f"run_date={DAY}"]
+
+
+def test_thousands_of_lists_can_be_exported(spark, tables, out):
+    lists = [{"portcode": "p"}] * 2001
+    data = tables(holdings=[position("csusA")], desk_config=lists, **listed("A"))
+    assert portfolio_export(spark, data, out).count() == 2001
+    assert len(list(Path(out, "portfolio_export").rglob("*.csv"))) == 2001
+
+
 def test_every_list_gets_one_file_and_a_rerun_replaces_its_date(spark, book, tables, out):
     def files():
         folders = DatedArchive(Output(spark, f"{out}/portfolio_export"), "asof_dt").folders()

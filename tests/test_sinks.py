@@ -157,13 +157,24 @@ def test_only_replaced_folders_count_as_superseded(spark, output, out):
         assert output.superseded() == [replaced]
 
 
-def test_only_a_huge_list_is_split_into_several_files(spark, output):
+def test_the_files_of_a_huge_list_join_into_one_csv(spark, output):
     rows = [(MONDAY, "huge", f"S{n}") for n in range(100)] + [(MONDAY, "small", s) for s in "AB"]
     symbols = frame(spark, "run_date date, list_name string, symbol string", rows)
-    archive, days = DatedArchive(output), symbols.select("run_date").distinct()
-    write_symbol_lists(archive, symbols, days, ["huge", "small"], "symbol", symbols_per_file=10)
+    archive, lists = DatedArchive(output), symbols.select("list_name").distinct()
+    write_symbol_lists(archive, symbols, [MONDAY], lists, "symbol", symbols_per_block=10)
     assert bag(archive.read()) == bag(rows)
     huge, small = (
         file_texts(f"{archive.folders()[MONDAY]}/list_name={n}") for n in ("huge", "small")
     )
-    assert len(huge) > 1 == len(small)
+    header, *lines = "".join(huge).split()
+    assert len(huge) > 1 and small == ["symbol\nA\nB\n"]
+    assert header == "symbol" and sorted(lines) == sorted(row[2] for row in rows[:100])
+
+
+def test_a_sorted_csv_that_spans_tasks_has_one_header(shuffling_spark, out):
+    rows = shuffling_spark.range(30).selectExpr("concat('n', id) as name", "id")
+    with Output(shuffling_spark, out).publish() as release:
+        release.write_sorted_csv("rows", rows, ["name", "id"], "id")
+    texts = file_texts(release.path("rows"))
+    assert len(texts) > 1 and bag(release.read("rows")) == bag(rows)
+    assert "".join(texts).split() == ["name,id", *(f"n{n},{n}" for n in range(30))]

@@ -37,12 +37,28 @@ ODD_PAGES = [
         ("i.xml", f"<entities>{WHOLE}</entities><other/>"),
         ("j.xml", f'<?xml version="1.0" encodin?><entities>{WHOLE}</entities>'),
         ("k.xml", "<?xml version='1.0'?><!-- a --><entities><!-- b --></entities>\n<!-- c -->"),
+        ("l.xml", f"<!-- a --><!DOCTYPE entities SYSTEM 'x>.dtd'><entities>{WHOLE}</entities>"),
+        (
+            "m.xml",
+            """<!DOCTYPE entities [<!-- it's ] --><!ELEMENT id ANY><!ENTITY co "A]>">]>
+            <entities><entity><id>&co; &amp;co;</id></entity></entities>""",
+        ),
+        (
+            "n.xml",
+            """<!DOCTYPE entities [<!ENTITY outside SYSTEM "file:///made-up">]>
+            <entities><entity><id>&outside;</id></entity></entities>""",
+        ),
         (
             "a.json",
             '{"entities": [null, {"id": ""}, {"id": "1e3", "aliases": ["x", null, "", "x"]}]}',
         ),
         ("b.json", '{"entities": [{"id": "1"}]} junk'),
         ("c.json", '{"entities": [{"id": "1"}, {"id":'),
+        ("d.json", '{"meta": 1, "meta": 2, "entities": [{"id": "first", "id": "last"}]}'),
+        ("e.json", '{"entities": [{"id": "1"}]},{"complete": true}'),
+        ("f.json", '{"entities": [{"id": "1"}]},"seal"]'),
+        ("g.json", """{"entities": [{'id': "1"}]}"""),
+        ("h.json", '{"entities": [{"id": "1"}], "unread": [NaN]}'),
         kind="entity_export",
     ),
     *records(
@@ -77,7 +93,7 @@ def exports(tables):
 def read_page(file):
     try:
         if file["file_name"].endswith(".json"):
-            return json.loads(file["body_text"])["entities"]
+            return json.loads(file["body_text"], parse_constant=int)["entities"]
         return list(ElementTree.fromstring(file["body_text"]))
     except (ValueError, TypeError, ElementTree.ParseError):
         return None
@@ -148,6 +164,21 @@ def test_merging_exports_keeps_arrival_numbers_and_can_be_repeated(spark, export
     assert bag(output.read("entities").drop("action")) == bag(first.drop("action"))
 
 
+def test_a_very_long_value_costs_no_record(spark, tables):
+    page = {"entities": [{"id": "long", "long-name": "x" * 21_000_000}, 5, {"id": "next"}]}
+    file = {"kind": "entity_export", "file_name": "a.json", "body_text": json.dumps(page)}
+    found = entity_export_ingest(spark, tables(landed_files=[file]))
+    lengths = found.selectExpr("record_no", "length(long_name)")
+    assert bag(lengths) == bag([(1, 21_000_000), (3, None)])
+
+
+def test_a_new_extract_of_the_entities_is_merged_into(spark, tables, out):
+    page = {"kind": "entity_export", "body_text": f"<entities>{WHOLE}</entities>"}
+    for stored in ("ag", "an"):
+        data = tables(entities=records("entity_id", *stored), landed_files=[page])
+        assert bag(entity_table_merge(spark, data, out), "entity_id") == bag(zip(f"{stored}1"))
+
+
 def test_exports_can_come_from_a_folder(spark, tables, tmp_path, out):
     folder = tmp_path / "landing"
     folder.mkdir()

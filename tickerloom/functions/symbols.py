@@ -18,6 +18,8 @@ OTC_OPTION_CLASS = "OP"
 COMMON_STOCK_CLASS = "CS"
 
 HOME_EXCHANGE = "US"
+# Feed codes up to this length were cut off.
+CUT_OFF_CODE_LENGTH = 7
 
 
 def security_class(symbol: ColumnLike) -> Column:
@@ -51,6 +53,10 @@ def canonical_ticker(ticker: ColumnLike = "ticker", exchange: ColumnLike = "exch
     return F.when(fold(exchange) == HOME_EXCHANGE, as_column(ticker)).otherwise(abroad)
 
 
+def is_whole_feed_code(code: ColumnLike = "feed_code") -> Column:
+    return F.length(F.rtrim(code)) > CUT_OFF_CODE_LENGTH
+
+
 def exposure_side(symbol_class: ColumnLike, side: ColumnLike) -> Column:
     """`long` or `short`, or null unless the side is L or S.
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.symbols import canonical_ticker
+from tickerloom.functions.symbols import canonical_ticker, is_whole_feed_code
 from tickerloom.functions.text import non_empty, or_empty, strip_level_suffix
 from tickerloom.operators.entities import filter_relationships, name_index
 from tickerloom.operators.joins import lookup
@@ -22,6 +22,9 @@ class Level(NamedTuple):
     feed_column: str
 
 
+# The classification scheme, whose name is part of each of its relationship types.
+SCHEME = "GICS"
+
 # The store's middle level follows the feed's industry groups, not its industries. A level's
 # categories are the entities whose type is its relationship type without the leading number.
 LEVELS = (
@@ -30,8 +33,7 @@ LEVELS = (
     Level("sub_industry", "3-GICS Sub-Industry", "gics_sub_industry_name"),
 )
 
-# Feed codes up to this length were cut off, and the feed writes Q for "no sub-industry".
-CUT_OFF_CODE_LENGTH = 7
+# What the feed writes for "no sub-industry".
 NO_SUB_INDUSTRY = "Q"
 
 NEW_EDGE_PREFIX = "sync-"
@@ -60,7 +62,7 @@ def classification_pivot(securities: DataFrame, edges: DataFrame) -> DataFrame:
 def feed_classifications(market: DataFrame) -> DataFrame:
     """The feed's levels per ticker, spelled as in the store. Ambiguous tickers are left out."""
     columns = [level.feed_column for level in LEVELS]
-    complete = market.where(F.length(F.rtrim("feed_code")) > CUT_OFF_CODE_LENGTH)
+    complete = market.where(is_whole_feed_code())
     unambiguous = (
         distinct_folded(complete.select(canonical_ticker().alias("ticker"), *columns))
         .groupBy("ticker")

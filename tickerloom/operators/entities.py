@@ -1,6 +1,8 @@
 """The research store's entities and the relationships between them. Names compare exactly."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +15,11 @@ from tickerloom.operators.ordering import next_number, number_rows
 COMPANY = "Corporate"
 ANALYST = "Contact"
 
-# A short name that holds one of these belongs to an acquired, private or delisted company.
-INACTIVE_MARKERS = ("_ACQRD", "_PRVT", "_DLST")
+# What marks a short name as that of an acquired, private or delisted company, by market status.
+INACTIVE_MARKERS = {"ACQU": "_ACQRD", "PRIV": "_PRVT", "DLST": "_DLST"}
 
 ENTITY_FIELDS = ("short_name", "long_name", "entity_type", "aliases")
 
-# Arrival numbers are unique, so a span of this many holds at most as many edges.
-EDGE_CHUNK = 1_000_000
-
 
 def filter_entities(entities: DataFrame, entity_type: str) -> DataFrame:
     return entities.where(F.col("entity_type") == entity_type)
@@ -31,19 +30,22 @@ def filter_relationships(
     types: Sequence[str] = (),
     type_contains: str | None = None,
     parent: str | None = None,
+    match_any: bool = False,
 ) -> DataFrame:
-    """Edges that meet all the given conditions: one of some types, part of a type, a parent."""
-    if types:
-        edges = edges.where(F.col("rel_type").isin(*types))
+    """Edges that meet all, or any, of the given conditions: some types, part of one, a parent."""
+    conditions = [F.col("rel_type").isin(*types)] if types else []
     if type_contains is not None:
-        edges = edges.where(F.col("rel_type").contains(type_contains))
-    return edges if parent is None else edges.where(F.col("parent_short_name") == parent)
+        conditions.append(F.col("rel_type").contains(type_contains))
+    if parent is not None:
+        conditions.append(F.col("parent_short_name") == parent)
+    combine = operator.or_ if match_any else operator.and_
+    return edges.where(reduce(combine, conditions)) if conditions else edges
 
 
 def active_companies(entities: DataFrame, skip_tickers: DataFrame, ticker: Column) -> DataFrame:
     """Companies whose `ticker` has no inactive marker and is not on the exclusion list."""
     companies = filter_entities(entities, COMPANY).withColumn("ticker", ticker)
-    unmarked = companies.where(~F.col("ticker").rlike("|".join(INACTIVE_MARKERS)))
+    unmarked = companies.where(~F.col("ticker").rlike("|".join(INACTIVE_MARKERS.values())))
     return drop_matching(unmarked, skip_tickers, "ticker")
 
 
@@ -88,17 +90,10 @@ def _edge_lists() -> list[Column]:
 def expand_entities(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """Every entity with its outgoing edges as lists in arrival order.
 
-    A hub's edges are gathered and sorted in bounded chunks, but its finished lists must fit into
-    one row. `page_edges` has no such limit.
+    A hub's lists must fit into one row, and so into one task. `page_edges` has no such limit.
     """
-    chunks = (
-        _outgoing_edges(entities, edges)
-        .groupBy("entity_id", F.expr(f"seq div {EDGE_CHUNK}"))
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
-    lists = chunks.groupBy("entity_id").agg(
-        F.flatten(F.sort_array(F.collect_list("edges"))).alias("edges")
-    )
+    outgoing = _outgoing_edges(entities, edges).groupBy("entity_id")
+    lists = outgoing.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     expanded = entities.join(lists, "entity_id", "left")
     return expanded.select("entity_id", "short_name", "entity_type", *_edge_lists())
 

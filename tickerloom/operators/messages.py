@@ -1,7 +1,8 @@
 """Notes and relationship changes as messages for the research store.
 
-A message's id is a digest of what it says, so the same note or change always has the same id,
-however often it is queued. A message with an `obstacle` cannot be sent yet.
+A message's id is a digest of what it says, attachment included. So the same note or change has the
+same id however often it is queued, and a corrected report makes a new message. A message with an
+`obstacle` cannot be sent yet.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ MESSAGE = {
     "attachment": "binary",
 }
 
-_NOTE_FIELDS = ("entity", "entry_type", "subject", "body", "attachment_name")
+_NOTE_FIELDS = ("entity", "entry_type", "subject", "body", "attachment_name", "attachment_sha256")
 NOTE_COLUMNS = (*_NOTE_FIELDS, "attachment")
 
 
@@ -46,7 +47,7 @@ def note_messages(notes: DataFrame, entities: DataFrame) -> DataFrame:
     )
     checked = lookup(notes, companies.count(), "entity").withColumn("obstacle", obstacle)
     messages = _as_messages(checked, "note", _NOTE_FIELDS)
-    return first_per_key(messages, ["message_id"], ["obstacle", F.xxhash64("attachment")])
+    return first_per_key(messages, ["message_id"], ["obstacle"])
 
 
 def change_messages(plan: DataFrame) -> DataFrame:

@@ -4,127 +4,91 @@ A rule hits a symbol if its pattern matches anywhere in it, ignoring case. `%` i
 characters, `_` any one, `[a-c]` one of a set and `[^a-c]` one outside it. All else is literal.
 """
 
-import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import literal_records
-from tickerloom.operators.joins import left_join_many
-from tickerloom.sources.schemas import ddl, typed
+from tickerloom.operators.joins import lookup
 
-# Up to this many rules travel inside the plan; longer lists are joined as a table.
-INLINE_RULE_LIMIT = 500
 ANCHOR_LENGTH = 4
 
-_RULE_COLUMNS = typed("string", "entry_name kind short_name")
-_TOKEN = r"(?s)\[[^\]]*\]|."
+_SET = r"\[[^\]]*\]"
 
-# Executors can then run `_translate` without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _literal(character: Column) -> Column:
+    return F.concat(F.lit(r"\x{"), F.hex(F.ascii(character)), F.lit("}"))
 
-def _literal(character: str) -> str:
-    return character if character.isalnum() else rf"\x{{{ord(character):x}}}"
 
+def _joined(parts: Column) -> Column:
+    """The parts one after the other, or null if any is."""
+    return F.aggregate(parts, F.lit(""), lambda start, part: F.concat(start, part))
 
-def _set_regex(body: str) -> str | None:
-    members = re.findall(r"(?s).-.|.", body.removeprefix("^"))
-    if not members or any(member[0] > member[-1] for member in members):
-        return None
-    ranges = "".join(f"{_literal(member[0])}-{_literal(member[-1])}" for member in members)
-    return f"[^{ranges}]" if body.startswith("^") else f"[{ranges}]"
 
+def _set_regex(token: Column) -> Column:
+    def span(member: Column) -> Column:
+        low, high = F.substring(member, 1, 1), F.substring(member, -1, 1)
+        return F.when(low <= high, F.concat(_literal(low), F.lit("-"), _literal(high)))
 
-def _token_regex(token: str) -> str | None:
-    if token.startswith("["):
-        return _set_regex(token[1:-1])
-    # Each stretch between two `%` is an atomic group, so matching never backtracks across them.
-    return {"%": ")(?>.*?", "_": "."}.get(token) or _literal(token)
+    opening, body = (F.regexp_extract(token, r"(?s)\A(\[\^?+)(.*)\]", n) for n in (1, 2))
+    members = F.regexp_extract_all(body, F.lit(r"(?s).-.|."), 0)
+    return F.when(body != "", F.concat(opening, _joined(F.transform(members, span)), F.lit("]")))
 
 
-def wildcard_regex(pattern: str | None) -> str | None:
-    """A Java regex for folded symbols; None for a null pattern or one with a malformed set."""
-    if pattern is None:
-        return None
-    parts = [_token_regex(token) for token in re.findall(_TOKEN, pattern.upper())]
-    return None if None in parts else f"(?s:(?>{''.join(parts)}))"
+def wildcard_regex(pattern: Column) -> Column:
+    """A Java regex for folded symbols; null for a null pattern or one with a malformed set."""
 
+    def translate(token: Column) -> Column:
+        return (
+            F.when(token.startswith("["), _set_regex(token))
+            # Each stretch between two `%` is an atomic group, so matching never backtracks over it.
+            .when(token == "%", ")(?>.*?")
+            .when(token == "_", ".")
+            .otherwise(_literal(token))
+        )
 
-def wildcard_anchor(pattern: str | None) -> str:
-    """A few letters and digits that every symbol hit by the pattern contains; possibly none."""
-    literals = re.split(r"\[[^\]]*\]|[^A-Z0-9]", (pattern or "").upper())
-    return max(literals, key=len)[-ANCHOR_LENGTH:]
+    tokens = F.regexp_extract_all(F.upper(pattern), F.lit(f"(?s){_SET}|."), 0)
+    return F.concat(F.lit("(?s:(?>"), _joined(F.transform(tokens, translate)), F.lit("))"))
 
 
-def _translate(patterns: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"regex": patterns.map(wildcard_regex), "anchor": patterns.map(wildcard_anchor)}
-    )
+def wildcard_anchor(pattern: Column) -> Column:
+    """A few characters that every symbol hit by the pattern contains; possibly none."""
+    literals = F.split(F.upper(pattern), f"{_SET}|[%_]")
+    by_length = F.transform(literals, lambda text: F.struct(F.length(text), text.alias("text")))
+    return F.right(F.array_max(by_length)["text"], F.lit(ANCHOR_LENGTH))
 
 
 def _possible_anchors(symbol: Column) -> Column:
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.length(symbol) + 1),
-        lambda at: F.array(*[F.substring(symbol, at, n) for n in range(ANCHOR_LENGTH + 1)]),
+    def pieces(length: int) -> Column:
+        return F.regexp_extract_all(symbol, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+
+    return F.array_distinct(F.concat(F.lit([""]), *map(pieces, range(1, ANCHOR_LENGTH + 1))))
+
+
+def with_rule_hits(symbols: DataFrame, symbol: str, rules: DataFrame) -> DataFrame:
+    """Add `hits`, the (entry_name, kind, short_name) of the rules that hit each folded symbol.
+
+    The rows must be distinct. However many rules there are, a symbol meets only those whose anchor
+    it contains, through an equi-join. A rule without any literal has to be tried on every symbol.
+    """
+    pattern = F.col("symbol_pattern")
+    prepared = rules.select(
+        F.struct("entry_name", "kind", "short_name").alias("rule"),
+        wildcard_regex(pattern).alias("regex"),
+        wildcard_anchor(pattern).alias("anchor"),
     )
-    return F.array_distinct(F.flatten(pieces))
-
-
-class SymbolRules:
-    """Rules (entry_name, kind, short_name, symbol_pattern), prepared for matching."""
-
-    def __init__(self, rules: DataFrame, inline_limit: int = INLINE_RULE_LIMIT):
-        self.table = rules
-        fetched = rules.take(inline_limit + 1)
-        self._inline = fetched if len(fetched) <= inline_limit else None
-
-    def match(self, rows: DataFrame, symbol: str, *kinds: str) -> DataFrame:
-        """Pair rows with each rule of these kinds that hits their folded symbol, or with nulls."""
-        if self._inline is None:
-            return self._match_by_join(rows, symbol, kinds)
-        return self._match_inline(rows, symbol, kinds)
-
-    def _match_inline(self, rows: DataFrame, symbol: str, kinds: tuple[str, ...]) -> DataFrame:
-        """A rule's regex runs only on the symbols that contain its anchor."""
-        rules = [r for r in self._inline if r.kind in kinds and wildcard_regex(r.symbol_pattern)]
-        # Anchors and regexes hold no quotes, so they can be written into the expression.
-        tests = ", ".join(
-            f"if(contains(`{symbol}`, '{wildcard_anchor(rule.symbol_pattern)}')"
-            f" and `{symbol}` rlike r'{wildcard_regex(rule.symbol_pattern)}', {number}, null)"
-            for number, rule in enumerate(rules)
-        )
-        numbers = F.expr(f"array_compact(cast(array({tests}) as array<int>))")
-        constant = literal_records([rule.asDict() for rule in rules], ddl(_RULE_COLUMNS))
-        return rows.select("*", F.inline_outer(F.transform(numbers, lambda n: F.get(constant, n))))
-
-    def _match_by_join(self, rows: DataFrame, symbol: str, kinds: tuple[str, ...]) -> DataFrame:
-        """A symbol meets only the rules whose anchor it contains, through an equi-join."""
-        translate = F.pandas_udf(_translate, "regex string, anchor string")
-        rules = (
-            self.table.where(F.col("kind").isin(*kinds) & F.col("symbol_pattern").isNotNull())
-            .withColumn("translated", translate("symbol_pattern"))
-            .select(*_RULE_COLUMNS, "translated.*")
-        )
-        hits = (
-            rows.select(symbol)
-            .distinct()
-            .withColumn("anchor", F.explode(_possible_anchors(F.col(symbol))))
-            .join(rules, "anchor")
-            .where(F.regexp_like(symbol, "regex"))
-        )
-        return left_join_many(rows, hits.select(symbol, *_RULE_COLUMNS), symbol)
+    anchored = symbols.withColumn("anchor", F.explode_outer(_possible_anchors(F.col(symbol))))
+    hit = F.when(F.regexp_like(symbol, "regex"), F.col("rule"))
+    # Every symbol has the empty anchor, which keeps those that nothing hits.
+    tried = lookup(anchored, prepared, "anchor").where("rule is not null or nvl(anchor, '') = ''")
+    return tried.groupBy(symbols.columns).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
 
 
-def exclude_by_pattern(rows: DataFrame, symbol: str, rules: SymbolRules) -> DataFrame:
-    """Drop the rows whose symbol is hit by an exclusion."""
-    return rules.match(rows, symbol, "exclusion").where("entry_name is null").select(rows.columns)
+def exclude_by_pattern(rows: DataFrame) -> DataFrame:
+    """Drop the rows that have an exclusion among their `hits`."""
+    return rows.where(~F.array_contains("hits.kind", "exclusion"))
 
 
-def override_by_pattern(rows: DataFrame, symbol: str, rules: SymbolRules, column: str) -> DataFrame:
-    """Give one row per override that hits; its short name, if it has one, replaces `column`."""
-    matched = rules.match(rows, symbol, "override")
-    return matched.withColumn(column, F.coalesce("short_name", column)).select(rows.columns)
+def override_by_pattern(rows: DataFrame, column: str) -> DataFrame:
+    """Give one row per override among the `hits`; its short name, if any, replaces `column`."""
+    overrides = F.filter("hits", lambda hit: hit["kind"] == "override")
+    renamed = rows.withColumn("override", F.explode_outer(overrides["short_name"]))
+    return renamed.withColumn(column, F.coalesce("override", column)).drop("override", "hits")

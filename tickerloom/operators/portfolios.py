@@ -12,6 +12,7 @@ from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.operators.securities import SecurityMaster, side_fits
 
 WEIGHT_TYPE = "decimal(19,8)"
+MEMBERSHIP_TYPE = "Includes"
 PORTFOLIO_DAY = ("portcode", "asof_dt")
 
 
@@ -66,7 +67,7 @@ def distinct_symbols(positions: DataFrame) -> DataFrame:
 
 def store_members(edges: DataFrame, lists: DataFrame) -> DataFrame:
     """(list_name, short_name) of the companies that each list's portfolio includes in the store."""
-    includes = edges.where("rel_type = 'Includes'").selectExpr(
+    includes = edges.where(F.col("rel_type") == MEMBERSHIP_TYPE).selectExpr(
         "parent_short_name as display_name", "child_short_name as short_name"
     )
     return includes.join(lists, "display_name").select("list_name", "short_name")

@@ -10,9 +10,9 @@ from tickerloom.functions.identifiers import MARKET_IDENTIFIERS
 from tickerloom.functions.symbols import COMMON_STOCK_CLASS, canonical_ticker
 from tickerloom.functions.text import fold, folded, or_empty, safe_file_name
 from tickerloom.operators.issuers import IDENTIFIER, identifier_rows
-from tickerloom.operators.joins import lookup, pair_in_blocks
+from tickerloom.operators.joins import inner_join_many, lookup
 from tickerloom.operators.picks import snapshot_as_of
-from tickerloom.scratch import materialise
+from tickerloom.sources.landed import with_latest_file
 
 MANIFEST_LINE = ("file_name", "line_no")
 NOTE_TYPE = "Proxy Review"
@@ -69,11 +69,11 @@ def sibling_tickers(lines: DataFrame, market: DataFrame) -> DataFrame:
     issuers = identifier_rows(market).select(*IDENTIFIER, "issuer").distinct()
     asked = identifier_rows(lines, {id_type: id_type for id_type in MARKET_IDENTIFIERS})
     found = lookup(asked, issuers, IDENTIFIER, "inner")
-    found = materialise(found.select(*MANIFEST_LINE, "report_name", "issuer").distinct())
+    found = found.select(*MANIFEST_LINE, "report_name", "issuer").distinct()
     listings = market.select(
         "issuer", "company_id", "global_id", canonical_ticker().alias("ticker")
     )
-    return pair_in_blocks(found, listings, "issuer").select(
+    return inner_join_many(found, listings, "issuer").select(
         *MANIFEST_LINE, "report_name", "company_id", "global_id", "ticker"
     )
 
@@ -84,22 +84,19 @@ def _note_body() -> Column:
 
 
 def compose_notes(lines: DataFrame, routes: DataFrame, reports: DataFrame) -> DataFrame:
-    """One note per routed ticker, with the bytes of its report if that has arrived."""
+    """One note per routed ticker, with the bytes of its latest report file if one has arrived."""
     tickers = routes.where("ticker is not null").selectExpr(*MANIFEST_LINE, "ticker as entity")
     day = F.date_format("run_date", "yyyyMMdd")
     attachment_name = safe_file_name(F.format_string("%s_%s_%s.pdf", "entity", "policy_code", day))
-    # The bytes join the lines first, so that they are copied per ticker only on the way out.
-    with_report = lookup(
-        lines, reports.select("report_name", "sha256", "attachment"), "report_name"
-    )
-    return lookup(tickers, with_report, MANIFEST_LINE, "inner").select(
+    notes = lookup(tickers, lines, MANIFEST_LINE, "inner")
+    return with_latest_file(notes, "report_name", reports, "attachment").select(
         *MANIFEST_LINE,
         "entity",
         F.lit(NOTE_TYPE).alias("entry_type"),
         F.format_string("%s Proxy Vote (%s)", "entity", "policy_code").alias("subject"),
         _note_body().alias("body"),
         attachment_name.alias("attachment_name"),
-        F.col("sha256").alias("attachment_sha256"),
+        F.sha2("attachment", 256).alias("attachment_sha256"),
         "attachment",
         "run_date",
     )

@@ -17,8 +17,8 @@ from tickerloom.operators.market import (
     status_timelines,
 )
 from tickerloom.operators.ordering import next_number, number_rows
-from tickerloom.sources.landed import latest_copies
-from tickerloom.sources.rating_responses import RATING_FIELDS
+from tickerloom.sources.landed import with_latest_file
+from tickerloom.sources.rating_responses import RATING_FIELDS, RESPONSE_CONTENT, with_ratings
 from tickerloom.sources.schemas import RATING_MASTER, conform
 
 # The ratings feed is asked by the first of these that a security has.
@@ -83,14 +83,11 @@ def rating_requests(universe: DataFrame, history: DataFrame, run_date: date) ->
 def detect_rating_changes(
     universe: DataFrame, responses: DataFrame, master: DataFrame
 ) -> DataFrame:
-    """Each security with its latest response, its first master row and a `decision`.
+    """Each security with the latest of its response files, its first master row and a `decision`.
 
     Only a later rating date is a change; a different grade alone is not. A change whose report
     could not be downloaded is held back, so that the next run finds it again.
     """
-    latest = latest_copies(responses).select(
-        "file_name", "file_id", "outcome", "report_name", "report_ok", *RATING_FIELDS
-    )
     stored = master.groupBy("security_symbol").agg(
         F.min("master_id").alias("master_id"),
         F.min_by("rating_date", "master_id").alias("stored_date"),
@@ -106,7 +103,8 @@ def detect_rating_changes(
         .otherwise("update")
     )
     asked = universe.withColumn("file_name", F.concat("id_type", F.lit("/"), "id_value"))
-    answered = lookup(asked, latest, "file_name")
+    answered = with_latest_file(asked, "file_name", responses, *RESPONSE_CONTENT)
+    answered = with_ratings(answered).drop("rejected_body")
     return lookup(answered, stored, "security_symbol").withColumn("decision", decision)
 
 
@@ -194,22 +192,31 @@ def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataF
     )
 
 
-def audit_entries(decisions: DataFrame, entities: DataFrame) -> DataFrame:
-    """Per security, whether it was processed, or else at which stage it failed and why."""
-    decision = F.col("decision")
-    feed_failed = decision.isin(*FAILURES)
-    unaddressed = decision.isin(*CHANGES) & F.isnull("entity")
-    return _with_addressee(decisions, entities).select(
-        "security_symbol",
-        "store_id",
-        "master_id",
-        F.col("global_id").alias("security_identifier"),
-        "security_name",
-        (~(feed_failed | unaddressed)).cast("int").alias("is_processed"),
-        F.when(feed_failed, "Ratings").when(unaddressed, "Store").alias("error_in"),
-        F.when(feed_failed, _failure_reason()).when(
-            unaddressed, "no_entity"
-        ).alias("error_message"),
+def audit_entries(decisions: DataFrame, uploads: DataFrame, master: DataFrame) -> DataFrame:
+    """Per security that needed work, whether its note was delivered, or else where it failed.
+
+    `uploads` has the store's last answer per security, and `master` the ids of the new ratings.
+    """
+    security = F.struct("security_symbol", "store_id").alias("security")
+    answers = uploads.select(security, "status", "status_code", "error")
+    new_ids = master.groupBy(security).agg(F.min("master_id").alias("new_id"))
+    worked = decisions.where("decision != 'unchanged'").select("*", security)
+    changed, delivered = F.col("decision").isin(*CHANGES), F.col("status").eqNullSafe("delivered")
+    reason = F.when(changed, F.coalesce("error", "status", F.lit("not_sent")))
+    return (
+        worked.join(answers, "security", "left")
+        .join(new_ids, "security", "left")
+        .select(
+            "security_symbol",
+            "store_id",
+            F.coalesce("master_id", "new_id").alias("master_id"),
+            F.col("global_id").alias("security_identifier"),
+            "security_name",
+            delivered.cast("int").alias("is_processed"),
+            F.when(~changed, "Ratings").when(~delivered, "Store").alias("error_in"),
+            F.col("status_code").alias("upload_rc"),
+            F.when(~delivered, reason.otherwise(_failure_reason())).alias("error_message"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnLike, or_zero
+from tickerloom.functions.columns import ColumnLike
 from tickerloom.functions.symbols import (
     NON_SECURITY_CLASSES,
     OTC_OPTION_CLASS,
@@ -25,7 +25,7 @@ from tickerloom.functions.symbols import (
 )
 from tickerloom.functions.text import fold, folded
 from tickerloom.operators.joins import drop_matching, left_join_many, lookup
-from tickerloom.operators.patterns import SymbolRules, exclude_by_pattern, override_by_pattern
+from tickerloom.operators.patterns import exclude_by_pattern, override_by_pattern, with_rule_hits
 from tickerloom.operators.picks import distinct_folded
 from tickerloom.scratch import materialise
 
@@ -131,12 +131,13 @@ def join_symbol_map(symbols: DataFrame, entries: DataFrame) -> DataFrame:
         F.when(is_option(symbol), option_root(symbol)),
     )
     wanted = symbols.select(
-        symbol, F.size(keys).alias("keys_tried"), F.explode_outer(keys).alias("match_key")
+        "*", F.size(keys).alias("keys_tried"), F.explode_outer(keys).alias("match_key")
     )
     # A symbol is unmapped only if every key that it tried came back empty.
     return (
         left_join_many(wanted, entries, "match_key")
-        .groupBy(symbol, "keys_tried", *MAP_COLUMNS, F.col("mapped").isNotNull().alias("mapped"))
+        .fillna({"mapped": False})
+        .groupBy(*symbols.columns, "keys_tried", *MAP_COLUMNS, "mapped")
         .count()
         .where("mapped or count >= keys_tried")
         .drop("count", "keys_tried")
@@ -178,10 +179,10 @@ class SecurityMaster:
 
     entries: DataFrame
     variants: DataFrame
-    rules: SymbolRules
+    rules: DataFrame
 
     @classmethod
-    def of(cls, symbol_map: DataFrame, market: DataFrame, rules: SymbolRules) -> "SecurityMaster":
+    def of(cls, symbol_map: DataFrame, market: DataFrame, rules: DataFrame) -> "SecurityMaster":
         return cls(map_entries(symbol_map), market_variants(market), rules)
 
     @cached_property
@@ -196,11 +197,11 @@ class SecurityMaster:
         with a null ticker. The rows are stored, so that Spark knows their size before it decides
         whether the far more numerous positions must be shuffled to meet them.
         """
-        symbols = exclude_by_pattern(held_symbols(holdings), "symbol_key", self.rules)
-        mapped = join_symbol_map(symbols, self.entries)
+        symbols = with_rule_hits(held_symbols(holdings), "symbol_key", self.rules)
+        mapped = join_symbol_map(exclude_by_pattern(symbols), self.entries)
         listings = left_join_many(mapped, self.variants, "map_global_id")
         listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
-        listings = override_by_pattern(listings, "symbol_key", self.rules, "resolved_ticker")
+        listings = override_by_pattern(listings, "resolved_ticker")
         return materialise(listings.select("symbol_key", "resolved_ticker", *details))
 
     def resolve(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -211,18 +212,14 @@ class SecurityMaster:
         return join_listings(holdings, self.listings(holdings, details))
 
 
-def rule_hits(holdings: DataFrame, rules: SymbolRules) -> DataFrame:
+def rule_hits(holdings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule with each held symbol that it hits; a dead rule has one row without a symbol."""
     symbols = (
         holdings.where("security_symbol is not null")
         .groupBy(*folded("security_symbol"))
         .agg(F.count("*").alias("positions"))
     )
-    hits = rules.match(symbols, "security_symbol", "exclusion", "override")
-    hits = materialise(hits.where("entry_name is not null"))
-    dead = drop_matching(rules.table, hits, "entry_name")
-    return hits.unionByName(dead, allowMissingColumns=True).select(
-        "entry_name", "kind", "short_name", "security_symbol", or_zero("positions").alias(
-            "positions"
-        )
-    )
+    hits = with_rule_hits(symbols, "security_symbol", rules)
+    hits = materialise(hits.select(F.inline("hits"), *symbols.columns))
+    dead = drop_matching(rules.drop("symbol_pattern"), hits, "entry_name")
+    return hits.unionByName(dead, allowMissingColumns=True).fillna({"positions": 0})

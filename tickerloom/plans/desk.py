@@ -6,15 +6,19 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.files import Folder
 from tickerloom.functions.dates import DateLike, date_or_today
-from tickerloom.operators.patterns import SymbolRules
 from tickerloom.operators.picks import newest_date
 from tickerloom.operators.portfolios import portfolio_weights
 from tickerloom.operators.securities import SecurityMaster, filter_portfolio_date
 from tickerloom.scratch import scratch_path
-from tickerloom.session import enable_skew_splitting
-from tickerloom.sinks.output import Output
+from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.audit_trail import AuditTrail
+from tickerloom.sinks.delivery import attempt_ledger
+from tickerloom.sinks.output import Output, Release
+from tickerloom.sinks.tables import KeyedTable
 from tickerloom.sources.landed import scan_landed_folder
 from tickerloom.sources.settings import Settings
 from tickerloom.sources.tables import read_table
@@ -22,6 +26,9 @@ from tickerloom.sources.tables import read_table
 # The tables that security resolution reads.
 RESOLUTION = ("holdings", "symbol_map", "market_daily", "desk_config")
 
+# The output in which the store's entities and relationships are published together.
+STORE_TABLES = "store_tables"
+
 
 class Job(NamedTuple):
     run: Callable[..., DataFrame]
@@ -45,11 +52,11 @@ class Desk:
     """One run's view of the desk. `desk["holdings"]` is an input table."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        enable_skew_splitting(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._out_dir = out_dir
         self._tables: dict[str, DataFrame] = {}
+        self._digests: dict[str, str] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -64,17 +71,24 @@ class Desk:
     def settings(self) -> Settings:
         return Settings(self["desk_config"])
 
-    @cached_property
-    def symbol_rules(self) -> SymbolRules:
-        return SymbolRules(self.settings.symbol_rules())
-
     @cached_property
     def securities(self) -> SecurityMaster:
-        return SecurityMaster.of(self["symbol_map"], self["market_daily"], self.symbol_rules)
+        rules = self.settings.symbol_rules()
+        return SecurityMaster.of(self["symbol_map"], self["market_daily"], rules)
+
+    @property
+    def ledger(self) -> KeyedTable:
+        return attempt_ledger(self.output("delivery_attempts"))
+
+    @property
+    def audit_trail(self) -> AuditTrail:
+        batches = DatedArchive(self.output("rating_audit"), "asof_dt")
+        return AuditTrail(self["rating_audit"], batches)
 
     @cached_property
     def _newest_holdings_date(self) -> date | None:
-        return newest_date(self["holdings"])
+        has_holdings = Folder(self.spark, self.data_dir).has("holdings.parquet")
+        return newest_date(self["holdings"]) if has_holdings else None
 
     def run_date(self, given: DateLike | None = None) -> date:
         """The given date, else the newest date with holdings, else today."""
@@ -98,7 +112,44 @@ class Desk:
         folder = f"{self.out_dir}/{name}"
         return Output(self.spark, f"{folder}/run_date={run_date}" if run_date else folder)
 
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish rows as the `result` of an output, if the caller named a folder for outputs."""
+        if self._out_dir is None:
+            return rows
+        with self.output(name).publish() as release:
+            return release.write("result", rows)
+
+    def _digest(self, table: str) -> str:
+        """Stands for an input table's rows, whatever their order and files."""
+        if table not in self._digests:
+            columns = self[table].columns
+            hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+            self._digests[table] = str(self[table].agg(F.sum(hashes)).first()[0])
+        return self._digests[table]
+
+    def follows_input(self, release: Release, table: str) -> bool:
+        """Whether a published version of a table goes back to the rows that the input has now."""
+        source = release.facts.get(f"{table}_input")
+        return source is None or source == self._digest(table)
+
+    def _last_version(self, table: str) -> tuple[int, Release | None]:
+        releases = [self.output(name).latest() for name in (table, STORE_TABLES)]
+        held = [release for release in releases if release and table in release.parts]
+        versions = {release.facts.get(f"{table}_version", 0): release for release in held}
+        return max(versions.items(), default=(0, None))
+
     def maintained(self, table: str, reseed: bool = False) -> DataFrame:
-        """A table that a job keeps up: as last published, or else as it is among the inputs."""
-        release = None if reseed else self.output(table).latest()
-        return release.read(table).select(self[table].columns) if release else self[table]
+        """A table that jobs keep up: as last published, or the input if that has changed since.
+
+        So a restart applies nothing twice, and a new extract is never ignored.
+        """
+        _, release = self._last_version(table)
+        if reseed or not release or not self.follows_input(release, table):
+            return self[table]
+        return release.read(table).select(self[table].columns)
+
+    def write_maintained(self, release: Release, table: str, rows: DataFrame) -> DataFrame:
+        """Store a table's next version, in a release of its own output or of `STORE_TABLES`."""
+        release.facts[f"{table}_input"] = self._digest(table)
+        release.facts[f"{table}_version"] = self._last_version(table)[0] + 1
+        return release.write(table, rows)

@@ -1,12 +1,19 @@
 """Tables and checks built from the market feed."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.dates import DateLike, date_or_today
-from tickerloom.operators import market
-from tickerloom.plans.desk import Desk, job
+from tickerloom.functions.dates import DateLike
+from tickerloom.operators import market, requests
+from tickerloom.operators.entities import active_ticker_index
+from tickerloom.plans.desk import RESOLUTION, Desk, job
+from tickerloom.sinks.archive import DatedArchive
+
+
+def new_front_sheet(desk: Desk, day: date, loaded_at: str | None = None) -> DataFrame:
+    stamp = datetime.fromisoformat(loaded_at or day.isoformat())
+    return market.project_front_sheet(desk["market_daily"], stamp)
 
 
 @job("market_daily")
@@ -23,10 +30,9 @@ def front_sheet_load(
     Rows are stamped with `loaded_at`, by default the start of the run date, so reruns are equal.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day = date_or_today(run_date)
-    stamp = datetime.fromisoformat(loaded_at or day.isoformat())
+    day = desk.run_date(run_date)
     with desk.output("front_sheet", day).publish() as release:
-        return release.write("sheet", market.project_front_sheet(desk["market_daily"], stamp))
+        return release.write("sheet", new_front_sheet(desk, day, loaded_at))
 
 
 @job("market_history", "market_requests")
@@ -54,3 +60,25 @@ def market_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's market data requests with the answers, to find what the feed missed."""
     desk = Desk(spark, data_dir)
     return market.request_gaps(desk["market_history"], desk["market_requests"])
+
+
+@job(*RESOLUTION, "market_requests", "entities")
+def market_request_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: DateLike | None = None,
+) -> DataFrame:
+    """Build the day's market data requests for all held securities and active store companies.
+
+    They are stored under their date, in the form of `market_requests`; a rerun replaces that date.
+    The result also says of each whether the desk has never asked for that identifier before.
+    """
+    desk = Desk(spark, data_dir, out_dir)
+    day = desk.run_date(run_date)
+    positions = desk.positions(day, ["map_global_id"])
+    companies = active_ticker_index(desk.maintained("entities"), desk.settings.skip_tickers())
+    archive = DatedArchive(desk.output("market_requests"), "asof_date")
+    archive.replace_days(requests.build(positions, companies, desk["market_daily"], day), [day])
+    return requests.flag_new(archive.read([day]), desk["market_requests"], day)

@@ -1,7 +1,6 @@
 """The desk's daily jobs as one restartable run."""
 
 import itertools
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.columns import literal_table
 from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.plans.desk import RESOLUTION, Desk, job
+from tickerloom.plans.journal import Journal, jobs_up_to
 from tickerloom.plans.market.feed import front_sheet_load
 from tickerloom.plans.positions.weights import front_sheet_weights, portfolio_export
 from tickerloom.plans.reconciliation.breaks import holdings_reconciliation, name_reconciliation
@@ -17,8 +17,6 @@ from tickerloom.plans.store.coverage import coverage_portfolio
 from tickerloom.session import side_by_side
 from tickerloom.sources.tables import require_columns
 
-log = logging.getLogger(__name__)
-
 # Within a chain each job needs the one before it. The chains run side by side.
 CHAINS = (
     (front_sheet_load, front_sheet_weights),
@@ -49,26 +47,18 @@ def nightly_run(
     that depend on the failed one, and is raised when the others are done. The result lists the
     finished jobs with their row counts and the start (`attempt`) that published them.
     """
-    if stop_after not in JOB_NAMES:
-        raise ValueError(f"stop_after must be one of {', '.join(JOB_NAMES)}")
-    wanted = JOB_NAMES[: JOB_NAMES.index(stop_after) + 1]
+    wanted = jobs_up_to(JOB_NAMES, stop_after)
     given_day = optional_date(run_date)
     require_columns(spark, data_dir, _INPUTS)
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(given_day)
-    with desk.output("nightly_run/starts", day).publish() as start:
-        start.facts["jobs"] = wanted
+    journal = Journal(desk, "nightly_run", day, wanted)
 
     def finish(step: Callable[..., DataFrame]) -> dict:
-        journal = desk.output(f"nightly_run/{step.__name__}", day)
-        if journal.latest() is None:
-            rows = step(spark, data_dir, desk.out_dir, run_date=day).count()
-            with journal.publish() as entry:
-                entry.facts.update(
-                    job=step.__name__, run_date=day, output_rows=rows, attempt=start.number
-                )
-            log.info("%s finished with %d rows", step.__name__, rows)
-        return journal.current().facts
+        def work() -> dict:
+            return {"output_rows": step(spark, data_dir, desk.out_dir, run_date=day).count()}
+
+        return journal.finish(step.__name__, work)
 
     def run_chain(chain: Sequence[Callable[..., DataFrame]]) -> list[dict]:
         return [finish(step) for step in chain if step.__name__ in wanted]

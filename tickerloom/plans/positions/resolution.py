@@ -1,5 +1,7 @@
 """From accounting positions to tickers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,21 @@ def security_list(
     return positions.select(*SECURITY_LIST_COLUMNS)
 
 
-def register_security_list(spark: SparkSession, data_dir: str, name: str = "security_list") -> None:
+def register_security_list(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "security_list",
+    portfolio: str | None = None,
+    day: date | None = None,
+) -> None:
     """Offer resolution to SQL users as the table function `name(portfolio, date [, side])`.
 
     The symbols are resolved now, once, so a call only scans and joins the positions it asks for.
+    With `portfolio` or `day` the function covers only those positions, and no others are read.
     """
     desk = Desk(spark, data_dir)
-    desk.positions(details=ALL_DETAILS).createOrReplaceTempView(f"{name}_positions")
+    holdings = securities.filter_portfolio_date(desk["holdings"], portfolio, day)
+    desk.securities.resolve(holdings, ALL_DETAILS).createOrReplaceTempView(f"{name}_positions")
     spark.sql(
         f"""
         create or replace temporary function {name}(
@@ -64,15 +74,15 @@ def security_list_function(
 ) -> DataFrame:
     """List a portfolio's long side, short side and whole book through the SQL table function."""
     day = Desk(spark, data_dir).run_date(run_date)
-    register_security_list(spark, data_dir)
+    register_security_list(spark, data_dir, "one_book", portfolio, day)
     return spark.sql(
         """
         select side_argument, resolved_ticker, security_symbol, cusip, side, exposure,
                market_value, percent_assets, report_date, global_id
         from (
-            select 'long' as side_argument, * from security_list(:portfolio, :day, 'long')
-            union all select 'Short', * from security_list(:portfolio, :day, 'Short')
-            union all select '', * from security_list(:portfolio, :day)
+            select 'long' as side_argument, * from one_book(:portfolio, :day, 'long')
+            union all select 'Short', * from one_book(:portfolio, :day, 'Short')
+            union all select '', * from one_book(:portfolio, :day)
         )
         """,
         args={"portfolio": portfolio, "day": day},
@@ -96,7 +106,7 @@ def symbol_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each exclusion and override catches, to find over-broad and dead rules."""
     desk = Desk(spark, data_dir)
-    return securities.rule_hits(desk["holdings"], desk.symbol_rules)
+    return securities.rule_hits(desk["holdings"], desk.settings.symbol_rules())
 
 
 @job("holdings")

@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import literal_table
 from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.operators import portfolios
-from tickerloom.operators.market import WEIGHT_COLUMNS
+from tickerloom.operators.market import FRONT_SHEET, WEIGHT_COLUMNS
+from tickerloom.operators.picks import distinct_dates
 from tickerloom.plans.desk import RESOLUTION, Desk, job
-from tickerloom.plans.market.feed import front_sheet_load
+from tickerloom.plans.market.feed import new_front_sheet
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.symbol_lists import write_symbol_lists
+from tickerloom.sources.schemas import conform
 
 log = logging.getLogger(__name__)
 
@@ -37,27 +38,31 @@ def front_sheet_weights(
 ) -> DataFrame:
     """Fill the front sheet's weight columns, so that analysts see what each portfolio holds.
 
-    It reads the sheet stored for the run date, loading it first if there is none. `columns` maps
-    weight columns to portcodes and defaults to the settings. The whole sheet is published, with
-    the number of rows matched per portfolio; the returned view has the names, prices and weights.
+    It reads the sheet stored for the run date, or builds it if there is none. With the settings'
+    mapping, all weights are cleared first. `columns` maps weight columns to portcodes instead, and
+    leaves the other weights alone. The whole sheet is published, with the number of rows matched
+    per portfolio; the returned view has the names, prices and weights.
     """
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
+    output = desk.output("front_sheet", day)
+    sheet = output.read("sheet") if output.latest() else new_front_sheet(desk, day)
     if columns is None:
         columns = desk.settings.weight_columns(WEIGHT_COLUMNS)
+        sheet = conform(sheet.drop(*WEIGHT_COLUMNS), FRONT_SHEET)
     columns = {name: portcode for name, portcode in columns.items() if name in WEIGHT_COLUMNS}
-
-    output = desk.output("front_sheet", day)
-    if output.latest() is None:
-        front_sheet_load(spark, data_dir, desk.out_dir, run_date=day)
-    sheet = output.read("sheet")
     if columns:
         weights = portfolios.portfolio_weights_wide(desk.holdings(day), desk.securities, columns)
-        with output.publish() as release:
-            sheet = release.write("sheet", portfolios.refresh_weight_columns(sheet, weights))
-            matched = dict(zip(columns.values(), sheet.agg(*map(F.count, columns)).first()))
-            release.facts["matched_rows"] = matched
-            log.info("front sheet rows matched per portfolio: %s", matched)
+        sheet = portfolios.refresh_weight_columns(sheet, weights)
+
+    filled = Observation()
+    sheet = sheet.observe(filled, *[F.count(name).alias(name) for name in WEIGHT_COLUMNS])
+    with output.publish() as release:
+        sheet = release.write("sheet", sheet)
+        counts = filled.get
+        matched = {portcode: counts[name] for name, portcode in columns.items()}
+        release.facts["matched_rows"] = matched
+        log.info("front sheet rows matched per portfolio: %s", matched)
     return sheet.select("short_name", "feed_symbol", "px_last_usd", *WEIGHT_COLUMNS)
 
 
@@ -72,16 +77,11 @@ def portfolio_export(
     """Export each configured list's tickers as a CSV per list, for one date or for all dates."""
     desk = Desk(spark, data_dir, out_dir)
     day = optional_date(run_date)
-    holdings = desk.holdings(day)
-    positions = portfolios.list_positions(holdings, desk.securities, desk.settings.lists())
-    days = holdings if day is None else literal_table(spark, [{"asof_dt": day}], "asof_dt date")
+    holdings, lists = desk.holdings(day), desk.settings.lists()
+    positions = portfolios.list_positions(holdings, desk.securities, lists)
+    days = distinct_dates(holdings) if day is None else [day]
     with desk.output("exported_symbols", day).publish() as release:
         symbols = release.write("symbols", portfolios.distinct_symbols(positions))
-        write_symbol_lists(
-            DatedArchive(desk.output("portfolio_export"), "asof_dt"),
-            symbols,
-            days.select("asof_dt").distinct(),
-            desk.settings.list_names(),
-            EXPORT_HEADER,
-        )
+        archive = DatedArchive(desk.output("portfolio_export"), "asof_dt")
+        write_symbol_lists(archive, symbols, days, lists, EXPORT_HEADER)
         return symbols

@@ -15,7 +15,7 @@ from tickerloom.plans.positions.resolution import FIRM_PORTFOLIO
 from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
-from tickerloom.sources.landed import PROXY_REPORT, latest_copies, report_copies
+from tickerloom.sources.landed import PROXY_REPORT, of_kind, report_copies
 from tickerloom.sources.manifests import PROXY_MANIFEST, current_manifest_lines, manifest_run_dates
 
 log = logging.getLogger(__name__)
@@ -111,10 +111,10 @@ def proxy_notes(
     lines = _lines_with_policies(desk, landed)
     lines = materialise(lines if day is None else lines.where(F.col("run_date") == day))
     routes = materialise(proxy.sibling_tickers(lines, desk["market_daily"]).dropna(subset="ticker"))
-    notes = proxy.compose_notes(lines, routes, latest_copies(report_copies(landed)))
+    notes = proxy.compose_notes(lines, routes, of_kind(landed, PROXY_REPORT))
 
     outbox = DatedArchive(desk.output("proxy_notes"))
-    outbox.replace_days(notes, days)
+    outbox.replace_days(notes, days, regroup=len(days) > 1)
     with desk.output("proxy_unrouted", day).publish() as release:
         release.write("lines", drop_matching(lines, routes, MANIFEST_LINE))
     return outbox.read(days).drop("attachment", "run_date")
@@ -125,7 +125,8 @@ def report_delivery_status(lines: DataFrame, attempts: DataFrame, output: Output
     with output.publish() as release:
         statuses = release.write("reports", proxy.delivery_status(lines, attempts))
         release.facts["error_count"] = statuses.where("status != 'delivered'").count()
-        log.info("undelivered proxy reports: %d", release.facts["error_count"])
+        if release.facts["error_count"]:
+            log.error("undelivered proxy reports: %d", release.facts["error_count"])
         return statuses
 
 

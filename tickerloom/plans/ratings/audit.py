@@ -21,7 +21,7 @@ def rating_audit_overlay(
 ) -> DataFrame:
     """Report the processed and failed securities of one batch or all, processed ones first."""
     desk = Desk(spark, data_dir, out_dir)
-    attempts = audit.select_batch(desk["rating_audit"], batch_id, optional_date(market_date))
+    attempts = audit.select_batch(desk.audit_trail.read(), batch_id, optional_date(market_date))
     report = audit.audit_overlay(attempts, desk["rating_master"], desk["market_history"])
     ordered = report.orderBy("batch_id", F.desc("is_processed"), "audit_id")
     scope = "all" if batch_id is None else f"batch_{batch_id}"
@@ -33,29 +33,38 @@ def rating_audit_overlay(
 def rating_upload_failures(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     stage: str = "Store",
     batch_id: int | None = None,
     market_date: DateLike | None = None,
 ) -> DataFrame:
     """List the ratings that failed at one stage, with their front-sheet symbol and error."""
-    desk = Desk(spark, data_dir)
-    attempts = audit.select_batch(desk["rating_audit"], batch_id, optional_date(market_date))
+    desk = Desk(spark, data_dir, out_dir)
+    attempts = audit.select_batch(desk.audit_trail.read(), batch_id, optional_date(market_date))
     sheet = project_front_sheet(desk["market_daily"])
-    return audit.audit_upload_failures(attempts, desk["market_history"], sheet, stage)
+    failures = audit.audit_upload_failures(attempts, desk["market_history"], sheet, stage)
+    return desk.report("rating_upload_failures", failures)
 
 
 @job("market_history", "rating_audit")
-def rating_exception_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_exception_causes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell the failures of acquired, delisted and private companies from those of active ones."""
-    desk = Desk(spark, data_dir)
-    return audit.failure_causes(desk["rating_audit"], desk["market_history"])
+    desk = Desk(spark, data_dir, out_dir)
+    causes = audit.failure_causes(desk.audit_trail.read(), desk["market_history"])
+    return desk.report("rating_exception_causes", causes)
 
 
 @job("rating_audit")
-def audit_failure_streaks(spark: SparkSession, data_dir: str, *, min_batches: int = 2) -> DataFrame:
+def audit_failure_streaks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_batches: int = 2
+) -> DataFrame:
     """Find the securities that keep failing in the ratings batches, and since when."""
-    return audit.failure_streaks(Desk(spark, data_dir)["rating_audit"], min_batches)
+    desk = Desk(spark, data_dir, out_dir)
+    streaks = audit.failure_streaks(desk.audit_trail.read(), min_batches)
+    return desk.report("audit_failure_streaks", streaks)
 
 
 @job("market_history", "market_requests", "rating_master")

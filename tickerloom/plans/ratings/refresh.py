@@ -8,20 +8,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import literal_table
 from tickerloom.functions.dates import DateLike, parse_date
 from tickerloom.operators import ratings
-from tickerloom.operators.ordering import next_number, number_rows
+from tickerloom.operators.messages import identify_notes
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.delivery import with_status
 from tickerloom.sinks.output import Release
 from tickerloom.sources.landed import of_kind
 from tickerloom.sources.rating_responses import RATING_RESPONSE, parse_rating_responses
-from tickerloom.sources.schemas import RATING_AUDIT, conform
+from tickerloom.sources.schemas import conform, ddl, typed
 
 DEFAULT_RUN_DATE = date(2024, 3, 29)
 
 _INPUTS = (*RESOLUTION, "landed_files", "rating_master")
+_UPLOAD_OUTCOME = {**typed("string", "security_symbol store_id status error"), "status_code": "int"}
 
 
 def _universe(desk: Desk) -> DataFrame:
@@ -30,13 +33,14 @@ def _universe(desk: Desk) -> DataFrame:
 
 
 def _decisions(desk: Desk, master: DataFrame) -> DataFrame:
-    responses = parse_rating_responses(desk["landed_files"])
+    responses = of_kind(desk["landed_files"], RATING_RESPONSE)
     return ratings.detect_rating_changes(_universe(desk), responses, master)
 
 
 def _release_before(desk: Desk, day: date) -> Release | None:
     releases = desk.output("rating_master").releases()
-    return next((r for r in releases if parse_date(r.facts["run_date"]) < day), None)
+    release = next((r for r in releases if parse_date(r.facts["run_date"]) < day), None)
+    return release if release and desk.follows_input(release, "rating_master") else None
 
 
 def _master_before(desk: Desk, day: date) -> DataFrame:
@@ -120,9 +124,10 @@ def rating_refresh(
 ) -> DataFrame:
     """Upsert the held securities' new and changed ratings, and publish the next rating master.
 
-    The securities that could not be processed are published with it. The job continues from the
-    master that it last published, so a rerun inserts nothing twice; `reseed` starts again from the
-    input table. New rows are returned without the ids under which they are stored.
+    The securities that could not be processed are published with it. While the input table is
+    unchanged, the job continues from the master that it last published, so a rerun inserts nothing
+    twice; `reseed` starts again from the input anyway. New rows are returned without the ids under
+    which they are stored.
     """
     desk = Desk(spark, data_dir, out_dir)
     day = parse_date(run_date)
@@ -133,7 +138,8 @@ def rating_refresh(
         if opening := _release_before(desk, day):
             release.builds_on = [opening.folder]
         release.write("rejected", ratings.rating_exceptions(decisions))
-        stored = release.write("rating_master", ratings.upsert_ratings(master, decisions, day))
+        upserted = ratings.upsert_ratings(master, decisions, day)
+        stored = desk.write_maintained(release, "rating_master", upserted)
     return stored.withColumn("master_id", F.when(F.col("action") != "inserted", F.col("master_id")))
 
 
@@ -162,7 +168,22 @@ def rating_note_outbox(
     return notes
 
 
-@job(*_INPUTS, "entities", "rating_audit")
+def queued_notes(desk: Desk, day: date) -> DataFrame:
+    return DatedArchive(desk.output("rating_note_outbox")).read([day])
+
+
+def upload_outcomes(desk: Desk, day: date) -> DataFrame:
+    """What became of each of the day's notes: the store's last answer, or nulls if it is unsent."""
+    unrouted = desk.output("rating_unrouted", day).latest()
+    if unrouted is None:
+        return literal_table(desk.spark, [], ddl(_UPLOAD_OUTCOME))
+    held = {"status": F.lit("held"), "error": F.lit("no_entity")}
+    tried = with_status(identify_notes(queued_notes(desk, day)), desk.ledger)
+    outcomes = [tried, unrouted.read("notes").withColumns(held)]
+    return DataFrame.union(*[conform(rows, _UPLOAD_OUTCOME) for rows in outcomes])
+
+
+@job(*_INPUTS, "rating_audit")
 def rating_batch_audit(
     spark: SparkSession,
     data_dir: str,
@@ -170,18 +191,15 @@ def rating_batch_audit(
     *,
     run_date: DateLike | None = None,
 ) -> DataFrame:
-    """Record the day's ratings run as the next batch of the audit trail, one row per security.
+    """Append the day's real outcomes to the audit trail, one row per security that needed work.
 
-    The rows have the audit table's schema and follow its batch and audit ids, so that they can be
-    appended to it and the audit reports cover this run too.
+    A security counts as processed only once its note was delivered. Each run date has its own
+    batch, which a rerun restates, for instance after further uploads. The audit reports read the
+    grown trail when they are given the same `out_dir`.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day, trail = desk.run_date(run_date), desk["rating_audit"]
+    day = desk.run_date(run_date)
     decisions = _decisions(desk, _master_before(desk, day))
-    entries = materialise(ratings.audit_entries(decisions, desk["entities"]))
-    first_id, batch_id = (next_number(trail, column) for column in ("audit_id", "batch_id"))
-    batch = number_rows(entries, ["security_symbol", "store_id"], "audit_id", first_id).withColumns(
-        {"batch_id": F.lit(batch_id), "asof_dt": F.lit(day), "logged_at": F.lit(day)}
-    )
-    with desk.output("rating_batch_audit", day).publish() as release:
-        return release.write("rating_audit", conform(batch, RATING_AUDIT))
+    master = desk.maintained("rating_master")
+    entries = materialise(ratings.audit_entries(decisions, upload_outcomes(desk, day), master))
+    return desk.audit_trail.record(day, entries, ["security_symbol", "store_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import literal_table
-from tickerloom.functions.dates import DateLike, date_or_today
+from tickerloom.functions.dates import DateLike
 from tickerloom.functions.symbols import canonical_ticker
 from tickerloom.functions.text import fold, normalise_name
 from tickerloom.operators import breaks, portfolios
@@ -81,7 +81,7 @@ def name_reconciliation(
 ) -> DataFrame:
     """Find companies that the store names differently from the feed, or that the feed lacks."""
     desk = Desk(spark, data_dir, out_dir)
-    with desk.output("name_reconciliation", date_or_today(run_date)).publish() as release:
+    with desk.output("name_reconciliation", desk.run_date(run_date)).publish() as release:
         return release.write("breaks", _name_breaks(desk))
 
 

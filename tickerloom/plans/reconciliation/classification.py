@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import DateLike, date_or_today
+from tickerloom.functions.dates import DateLike
 from tickerloom.operators import classification
 from tickerloom.operators.entities import active_ticker_index
 from tickerloom.plans.desk import Desk, job
-from tickerloom.scratch import materialise_counted
+from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.output import Release
 
 log = logging.getLogger(__name__)
@@ -17,41 +17,48 @@ log = logging.getLogger(__name__)
 _INPUTS = ("market_daily", "entities", "relationships", "desk_config")
 
 
-def _securities(desk: Desk) -> DataFrame:
-    return active_ticker_index(desk["entities"], desk.settings.skip_tickers())
+class _Store:
+    """The research store as all these jobs see it: with the repairs published so far."""
 
+    def __init__(self, desk: Desk, reseed: bool = False):
+        self._desk = desk
+        self.entities = desk.maintained("entities", reseed)
+        self.edges = desk.maintained("relationships", reseed)
+        skipped = desk.settings.skip_tickers()
+        self._securities = materialise(active_ticker_index(self.entities, skipped))
 
-def _differences(desk: Desk, edges: DataFrame) -> DataFrame:
-    return classification.triage_differences(
-        classification.classification_pivot(_securities(desk), edges),
-        classification.feed_classifications(desk["market_daily"]),
-        desk["entities"],
-    )
+    def classifications(self) -> DataFrame:
+        return classification.classification_pivot(self._securities, self.edges)
 
+    def differences(self) -> DataFrame:
+        feed = classification.feed_classifications(self._desk["market_daily"])
+        return classification.triage_differences(self.classifications(), feed, self.entities)
 
-def _change_plan(desk: Desk, edges: DataFrame, differences: DataFrame) -> DataFrame:
-    type_ids = classification.relationship_type_ids(_securities(desk), edges)
-    return classification.plan_relationship_changes(differences, type_ids)
+    def change_plan(self, differences: DataFrame) -> DataFrame:
+        type_ids = classification.relationship_type_ids(self._securities, self.edges)
+        return classification.plan_relationship_changes(differences, type_ids)
 
 
 def _write_difference_file(release: Release, differences: DataFrame) -> None:
     rows = classification.actionable_diffs(differences)
-    rows = rows.select("ticker", "field", "stored_value", "feed_value")
-    release.write("actionable", rows.orderBy(F.desc("stored_value"), "ticker", "field"), "csv")
+    columns = ["ticker", "field", "stored_value", "feed_value"]
+    release.write_sorted_csv("actionable", rows, columns, F.desc("stored_value"), "ticker", "field")
 
 
 def _write_category_request(release: Release, differences: DataFrame) -> DataFrame:
     missing, count = materialise_counted(classification.categories_to_create(differences))
     if count:
-        release.write("category_request", missing.orderBy("field", "feed_value"), "csv")
+        release.write_sorted_csv("category_request", missing, missing.columns, *missing.columns)
     return missing
 
 
 @job("entities", "relationships", "desk_config")
-def stored_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_classifications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show each active company's sector, industry and sub-industry as the store has them."""
-    desk = Desk(spark, data_dir)
-    return classification.classification_pivot(_securities(desk), desk["relationships"])
+    desk = Desk(spark, data_dir, out_dir)
+    return desk.report("stored_classifications", _Store(desk).classifications())
 
 
 @job(*_INPUTS)
@@ -64,8 +71,8 @@ def classification_diffs(
 ) -> DataFrame:
     """Compare the store's classifications with the feed's; publish the repairable ones as CSV."""
     desk = Desk(spark, data_dir, out_dir)
-    found = _differences(desk, desk["relationships"]).drop("parent_id", "edge_id")
-    with desk.output("classification_diffs", date_or_today(run_date)).publish() as release:
+    found = _Store(desk).differences().drop("parent_id", "edge_id")
+    with desk.output("classification_diffs", desk.run_date(run_date)).publish() as release:
         differences = release.write("differences", found)
         _write_difference_file(release, differences)
         return differences
@@ -76,7 +83,7 @@ def missing_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     """List the categories that someone must create in the store before companies can join them."""
     desk = Desk(spark, data_dir, out_dir)
     with desk.output("missing_categories").publish() as release:
-        return _write_category_request(release, _differences(desk, desk["relationships"]))
+        return _write_category_request(release, _Store(desk).differences())
 
 
 @job(*_INPUTS)
@@ -85,9 +92,9 @@ def classification_change_plan(
 ) -> DataFrame:
     """Publish the edge deletes and inserts that would repair the store, for approval."""
     desk = Desk(spark, data_dir, out_dir)
-    edges = desk["relationships"]
+    store = _Store(desk)
     with desk.output("classification_change_plan").publish() as release:
-        return release.write("changes", _change_plan(desk, edges, _differences(desk, edges)))
+        return release.write("changes", store.change_plan(store.differences()))
 
 
 @job(*_INPUTS)
@@ -102,27 +109,27 @@ def classification_sync(
     """Repair the store's classifications from the feed, and return the new relationship table.
 
     The differences, missing categories, changes and counts are always published; the new table
-    only with `update`. The job continues from the table that it last published, so no change is
-    applied twice; `reseed` starts again from the input table. New edges are returned without the
-    ids under which they are stored.
+    only with `update`. While the input table is unchanged, the job continues from the one that was
+    last published, so no change is applied twice; `reseed` starts again from the input anyway. New
+    edges are returned without the ids under which they are stored.
     """
     desk = Desk(spark, data_dir, out_dir)
-    edges = desk.maintained("relationships", reseed)
+    store, tally = _Store(desk, reseed), Observation()
+    totals = ["count_if(action = 'insert') as changed", "count_if(action = 'reject') as rejected"]
     with desk.output("classification_sync").publish() as report:
-        differences = report.write("differences", _differences(desk, edges))
+        differences = report.write("differences", store.differences())
         _write_difference_file(report, differences)
         _write_category_request(report, differences)
-        plan = report.write("changes", _change_plan(desk, edges, differences))
-        actions = dict(plan.groupBy("action").count().collect())
-        counts = {"changed": actions.get("insert", 0), "rejected": actions.get("reject", 0)}
-        report.facts.update(counts, dry_run=not update)
+        plan = store.change_plan(differences).observe(tally, *map(F.expr, totals))
+        plan = report.write("changes", plan)
+        report.facts.update(tally.get, dry_run=not update)
         log.info("classification fields: %s", report.facts)
 
-    repaired = classification.apply_relationship_changes(edges, plan, desk["entities"])
+    repaired = classification.apply_relationship_changes(store.edges, plan, store.entities)
     if update:
         with desk.output("relationships").publish() as release:
-            repaired = release.write("relationships", repaired)
-            release.facts.update(counts)
+            repaired = desk.write_maintained(release, "relationships", repaired)
+            release.facts.update(tally.get)
     return repaired.withColumn("edge_id", F.when(~F.col("inserted"), F.col("edge_id"))).drop("seq")
 
 

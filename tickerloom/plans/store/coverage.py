@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import DateLike, date_or_today
+from tickerloom.functions.dates import DateLike
 from tickerloom.operators import coverage
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.sources.store_exports import read_notes
@@ -23,10 +23,10 @@ def coverage_portfolio(
     """Publish the day's list of companies that have a lead or secondary analyst, as a CSV."""
     desk = Desk(spark, data_dir, out_dir)
     covered = coverage.covered_companies(desk["entities"], desk["relationships"])
-    with desk.output("coverage_portfolio", date_or_today(run_date)).publish() as release:
+    with desk.output("coverage_portfolio", desk.run_date(run_date)).publish() as release:
         listed = coverage.append_sentinel(covered, "store_symbol", PLACEHOLDER_SYMBOL)
         companies = release.write("companies", listed)
-        release.write("list", companies.orderBy(F.asc_nulls_last("seq")).drop("seq"), "csv")
+        release.write_sorted_csv("list", companies, ["store_symbol"], F.asc_nulls_last("seq"))
         return companies
 
 

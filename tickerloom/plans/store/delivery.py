@@ -1,11 +1,13 @@
 """Sending what the other jobs have queued to the research store."""
 
 import functools
+import logging
 import pkgutil
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.files import Folder
 from tickerloom.functions.dates import DateLike, optional_date
@@ -19,13 +21,15 @@ from tickerloom.operators.proxy import MANIFEST_LINE
 from tickerloom.plans.desk import Desk, job
 from tickerloom.plans.proxy.research import proxy_notes, report_delivery_status
 from tickerloom.plans.reconciliation.classification import classification_change_plan
-from tickerloom.scratch import materialise
+from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.session import side_by_side
 from tickerloom.sinks.archive import DatedArchive
-from tickerloom.sinks.delivery import Courier, attempt_ledger, with_status
+from tickerloom.sinks.delivery import Courier, with_status
 from tickerloom.sinks.store_client import DropFolder, StoreClient
 from tickerloom.sources.manifests import current_manifest_lines
 
+log = logging.getLogger(__name__)
+
 
 def _queued_notes(desk: Desk, since: date) -> DataFrame:
     outputs = [desk.output(name) for name in ("proxy_notes", "rating_note_outbox")]
@@ -46,6 +50,18 @@ def _queued_messages(desk: Desk, since: date) -> DataFrame:
     return note_messages(_queued_notes(desk, since), desk["entities"]).union(changes)
 
 
+def courier_for(
+    desk: Desk, connect: Callable[[], StoreClient] | str | None, connections: int | None = None
+) -> Courier:
+    """`connect` may be named as `module:function`; by default messages go to `store_inbox`."""
+    if connect is None:
+        inbox = Folder(desk.spark, f"{desk.out_dir}/store_inbox")
+        connect = functools.partial(DropFolder, inbox.uri())
+    elif isinstance(connect, str):
+        connect = pkgutil.resolve_name(connect)
+    return Courier(desk.ledger, connect, connections or desk.spark.sparkContext.defaultParallelism)
+
+
 @job("market_daily", "entities", "relationships", "desk_config", "landed_files")
 def store_outbox_delivery(
     spark: SparkSession,
@@ -64,17 +80,16 @@ def store_outbox_delivery(
     in the folder `store_inbox`.
 
     The result has one row per message: `delivered`, `failed` (the store refused it) or `held` (its
-    company or report is missing). A rerun tries the last two again.
+    company or report is missing). A rerun tries the last two again; refusals are logged as errors.
     """
     desk = Desk(spark, data_dir, out_dir)
-    if connect is None:
-        connect = functools.partial(DropFolder, Folder(spark, f"{desk.out_dir}/store_inbox").uri())
-    elif isinstance(connect, str):
-        connect = pkgutil.resolve_name(connect)
-    ledger = attempt_ledger(desk.output("delivery_attempts"))
     messages = materialise(_queued_messages(desk, optional_date(since) or date.min))
-    Courier(ledger, connect, connections or spark.sparkContext.defaultParallelism).deliver(messages)
-    return with_status(messages.select("message_id", "kind", "entity", "subject"), ledger)
+    courier_for(desk, connect, connections).deliver(messages)
+    outcomes = with_status(messages.select("message_id", "kind", "entity", "subject"), desk.ledger)
+    outcomes, refused = materialise_counted(outcomes, F.col("status") == "failed")
+    if refused:
+        log.error("the store refused %d messages", refused)
+    return outcomes.drop("status_code")
 
 
 @job("landed_files")
@@ -82,7 +97,7 @@ def proxy_delivery_report(spark: SparkSession, data_dir: str, out_dir: str) -> D
     """After a delivery, say of each proxy report whether it reached any of its tickers."""
     desk = Desk(spark, data_dir, out_dir)
     notes = identify_notes(DatedArchive(desk.output("proxy_notes")).read())
-    tried = with_status(notes, attempt_ledger(desk.output("delivery_attempts")))
+    tried = with_status(notes, desk.ledger)
     return report_delivery_status(
         current_manifest_lines(desk["landed_files"]),
         tried.selectExpr(*MANIFEST_LINE, "status = 'delivered' as succeeded"),

@@ -45,20 +45,25 @@ class DatedArchive:
         file_format: str = "parquet",
         folder_columns: Sequence[str] = (),
         regroup: bool = True,
+        order: Sequence[str] = (),
     ) -> None:
         """Replace, all at once, every day that occurs in `rows` or is named in `days`.
 
         `folder_columns` divide a day into subfolders. Each folder gets one file, unless it is so
         large that Spark splits it over several tasks. Rows that already come roughly day by day
-        can skip that shuffle with `regroup=False`.
+        can skip that shuffle with `regroup=False`. The `order` columns sort each file's rows, and
+        are not stored.
         """
         if regroup:
             rows = rows.hint("rebalance", self.day_column, *folder_columns)
         with self.output.publish() as release:
-            stamped = rows.withColumn("release", F.lit(release.name))
             layout = [self.day_column, "release", *folder_columns]
+            # With a constant among the folder columns, Spark would replace the sort by its own.
+            stamped = rows.withColumn("release", F.when(F.year(self.day_column) > 0, release.name))
+            if order:
+                stamped = stamped.sortWithinPartitions(*layout, *order).drop(*order)
             writer(stamped, file_format).mode("append").partitionBy(*layout).save(release.root)
-            release.describe(_PART, rows.schema, file_format)
+            release.describe(_PART, rows.drop(*order).schema, file_format, layout)
 
             emptied = {day.isoformat() for day in days}
             current = {d: name for d, name in self._current_days().items() if d not in emptied}
@@ -73,5 +78,4 @@ class DatedArchive:
         release = self.output.current()
         folders = self.folders()
         paths = [folders[day] for day in (folders if days is None else days) if day in folders]
-        rows = release.reader(_PART).option("basePath", release.root).load(paths)
-        return rows.select(release.schema(_PART).names)
+        return release.load(_PART, paths, basePath=release.root)

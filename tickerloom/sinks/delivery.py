@@ -10,20 +10,25 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import fold
 from tickerloom.operators.joins import lookup
 from tickerloom.scratch import materialise
 from tickerloom.sinks.output import Output
 from tickerloom.sinks.store_client import OUTCOME_SCHEMA, StoreClient, send_all
 from tickerloom.sinks.tables import KeyedTable
 
+# The store's status codes for a fault that may pass, so that a message is worth trying again.
+PASSING_FAULTS = (429, 500, 503)
+
 ATTEMPTS = {
     "message_id": "string",
     "attempt": "int",
     "status": "string",
     "error": "string",
+    "status_code": "int",
     "attempted_at": "timestamp_ntz",
 }
 
@@ -35,11 +40,20 @@ def attempt_ledger(output: Output) -> KeyedTable:
 
 def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Add each message's number of attempts and the outcome of the last; null if untried."""
-    outcome = [F.max_by(name, "attempt").alias(name) for name in ("status", "error")]
+    outcome = [F.max_by(name, "attempt").alias(name) for name in ("status", "error", "status_code")]
     last = ledger.read().groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
     return lookup(messages, last, "message_id")
 
 
+def _pending(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """The messages that have not been delivered, with the number of their next `attempt`."""
+    return (
+        with_status(messages, ledger)
+        .where("status is distinct from 'delivered'")
+        .selectExpr(*messages.columns, "coalesce(attempts, 0) + 1 as attempt")
+    )
+
+
 @dataclass(frozen=True)
 class Courier:
     """Sends messages over at most `connections` parallel connections to the store."""
@@ -59,13 +73,59 @@ class Courier:
 
     def deliver(self, messages: DataFrame) -> None:
         """Try once each message that has not been delivered. Message ids must be distinct."""
-        pending = (
-            with_status(messages, self.ledger)
-            .where("status is distinct from 'delivered'")
-            .selectExpr(*messages.columns, "coalesce(attempts, 0) + 1 as attempt")
-        )
         send = functools.partial(send_all, self.connect)
-        for wave in self._waves(pending):
+        for wave in self._waves(_pending(messages, self.ledger)):
             shared_out = wave.repartition(self.connections, "message_id")
             outcomes = shared_out.mapInArrow(send, OUTCOME_SCHEMA)
             self.ledger.upsert(outcomes.withColumn("attempted_at", F.localtimestamp()))
+
+
+@dataclass(frozen=True)
+class RecordedAnswers:
+    """Settles notes by a table of how the store answers, where its service cannot be reached.
+
+    An attempt gets the answer last entered for its company and number, or else for the nearest
+    number below. Without any, it counts as a passing fault; those are tried `tries` times a run.
+    """
+
+    ledger: KeyedTable
+    answers: DataFrame
+    tries: int = 3
+
+    def _by_company(self) -> DataFrame:
+        usable = self.answers.dropna(subset=["attempt_no", "status_code"])
+        answer = F.struct("attempt_no", "answer_id", "status_code", "reason")
+        return (
+            usable.where(fold("action") == "NOTE")
+            .groupBy(fold("target").alias("target"), "attempt_no")
+            .agg(F.max(answer).alias("answer"))
+            .groupBy("target")
+            .agg(F.collect_list("answer").alias("answers"))
+        )
+
+    def deliver(self, messages: DataFrame) -> None:
+        """Try each undelivered note until the store accepts or refuses it, and record all tries."""
+
+        def outcome(attempt: Column) -> Column:
+            answer = F.array_max(F.filter("answers", lambda given: given["attempt_no"] <= attempt))
+            code = F.when(F.isnull("obstacle"), answer["status_code"])
+            accepted = code.between(200, 299).eqNullSafe(True)
+            status = F.when(F.isnotnull("obstacle"), "held").when(accepted, "delivered")
+            error = F.coalesce("obstacle", answer["reason"], F.when(code.isNull(), "no_answer"))
+            return F.struct(
+                attempt.alias("attempt"),
+                status.otherwise("failed").alias("status"),
+                F.when(~accepted, error).alias("error"),
+                code.alias("status_code"),
+                (F.isnotnull("obstacle") | ~code.isin(*PASSING_FAULTS)).alias("final"),
+            )
+
+        pending = _pending(messages.select("message_id", "entity", "obstacle"), self.ledger)
+        numbers = F.sequence("attempt", F.col("attempt") + self.tries - 1)
+        made = F.expr(f"coalesce(nullif(array_position(outcomes.final, true), 0), {self.tries})")
+        attempts = (
+            lookup(pending.withColumn("target", fold("entity")), self._by_company(), "target")
+            .withColumn("outcomes", F.transform(numbers, outcome))
+            .select("message_id", F.inline(F.slice("outcomes", 1, made.cast("int"))))
+        )
+        self.ledger.upsert(attempts.withColumn("attempted_at", F.localtimestamp()))

@@ -17,25 +17,31 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tickerloom.files import Folder
 
 log = logging.getLogger(__name__)
 
+# CSV whose header is its first row, so that only the first of several files has it.
+JOINED_CSV = "joined csv"
+
 # Spark's CSV writer trims values unless told not to; quotes are doubled as in RFC 4180.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {},
-    "text": {"lineSep": "\n"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+_CSV_OPTIONS = {
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Each format's data source in Spark, and its options.
+FORMATS = {
+    "parquet": ("parquet", {}),
+    "json": ("json", {}),
+    "text": ("text", {"lineSep": "\n"}),
+    "csv": ("csv", {**_CSV_OPTIONS, "header": "true"}),
+    JOINED_CSV: ("csv", _CSV_OPTIONS),
 }
 
 
@@ -61,19 +67,28 @@ class Release:
     def path(self, part: str) -> str:
         return f"{self.root}/{self.folder}/{part}"
 
-    def describe(self, part: str, schema: StructType, file_format: str) -> None:
+    def describe(
+        self, part: str, schema: StructType, file_format: str, folder_columns: Sequence[str] = ()
+    ) -> None:
         self.parts[part] = {"format": file_format, "schema": schema.jsonValue()}
+        if file_format == JOINED_CSV:
+            texts = [column.name for column in schema if column.dataType == StringType()]
+            self.parts[part]["header"] = [name for name in texts if name not in folder_columns]
 
     def schema(self, part: str) -> StructType:
         return StructType.fromJson(self.parts[part]["schema"])
 
-    def reader(self, part: str) -> DataFrameReader:
-        file_format = self.parts[part]["format"]
-        reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        if file_format == "csv":
+    def load(self, part: str, paths: Sequence[str], **options: str) -> DataFrame:
+        """Read folders that hold files in the format of a part."""
+        file_format, schema = self.parts[part]["format"], self.schema(part)
+        source, shared = FORMATS[file_format]
+        if source == "csv":
             # With a null marker that never occurs, the reader tells a quoted "" from a null.
-            reader = reader.option("nullValue", "\0")
-        return reader.schema(self.schema(part))
+            options["nullValue"] = "\0"
+        rows = self.spark.read.load(paths, source, schema, **shared, **options)
+        if header := self.parts[part].get("header"):
+            rows = rows.where(F.array(*header) != F.lit(header))
+        return rows.to(schema.toNullable())
 
     def write(
         self,
@@ -90,13 +105,28 @@ class Release:
         self.describe(part, rows.schema, file_format)
         return self.read(part)
 
+    def write_sorted_csv(
+        self, part: str, rows: DataFrame, columns: Sequence[str], *order: Column | str
+    ) -> None:
+        """Store some columns as files that, in name order, join into one CSV with one header."""
+        header = self.spark.range(0, 1, 1, 1).select(F.lit(list(columns)).alias("_header"))
+        lines = rows.unionByName(header, allowMissingColumns=True)
+        texts = [
+            F.coalesce(F.col("_header")[at], F.col(name).cast("string")).alias(name)
+            for at, name in enumerate(columns)
+        ]
+        ordered = lines.orderBy(F.isnull("_header"), *order).select(texts)
+        writer(ordered, JOINED_CSV).save(self.path(part))
+        self.describe(part, rows.select(*columns).schema, JOINED_CSV)
+
     def read(self, part: str) -> DataFrame:
-        return self.reader(part).load(self.path(part)).to(self.schema(part).toNullable())
+        return self.load(part, [self.path(part)])
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer with the options that all outputs of this format share."""
-    return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    source, options = FORMATS[file_format]
+    return rows.write.format(source).options(**options)
 
 
 def _record(number: int) -> str:

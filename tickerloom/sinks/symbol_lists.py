@@ -1,40 +1,47 @@
 """Single-column CSV files, the form in which the research store takes portfolio lists."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import salt_large_keys, spread
+from tickerloom.operators.joins import salt_large_keys
+from tickerloom.session import shuffle_partitions
 from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.output import JOINED_CSV
 
-# A list longer than this is written by several tasks, as several files.
-SYMBOLS_PER_FILE = 5_000_000
+# A list is cut only between blocks of this many lines, so that no task has to write a huge one.
+SYMBOLS_PER_BLOCK = 5_000_000
 
 
 def write_symbol_lists(
     archive: DatedArchive,
     symbols: DataFrame,
-    days: DataFrame,
-    list_names: Sequence[str],
+    days: Sequence[date],
+    lists: DataFrame,
     header: str,
-    symbols_per_file: int = SYMBOLS_PER_FILE,
+    symbols_per_block: int = SYMBOLS_PER_BLOCK,
 ) -> None:
-    """Replace the given days with one CSV per list, from rows of (day, list_name, symbol).
+    """Replace the given days with one CSV per `list_name`, from rows of (day, list_name, symbol).
 
-    An empty list still needs its file, or the store would keep yesterday's members. A null symbol
-    makes Spark open the file and write the header, and adds no line.
+    At any size, a list's files join in name order into one CSV with one header. An empty list still
+    gets that header, or the store would keep yesterday's members.
     """
-    every_list = days.withColumn(
-        "list_name", F.explode(F.lit(list(list_names)).cast("array<string>"))
+    folders = [archive.day_column, "list_name"]
+    headers = lists.select(
+        F.explode(F.lit(list(days)).cast("array<date>")).alias(archive.day_column),
+        "list_name",
+        F.lit(0).alias("_block"),
     )
-    files = [archive.day_column, "list_name", "_block"]
-    lines = salt_large_keys(symbols, files[:2], symbols_per_file).unionByName(
-        every_list.withColumn("_block", F.lit(0)), allowMissingColumns=True
-    )
-    archive.replace_days(
-        spread(lines, *files).drop("_block").withColumnRenamed("symbol", header),
-        file_format="csv",
-        folder_columns=["list_name"],
-        regroup=False,
+    lines = (
+        salt_large_keys(symbols, folders, symbols_per_block)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionByRange(shuffle_partitions(symbols.sparkSession), *folders, "_block")
+        .select(
+            *folders,
+            F.coalesce("symbol", F.lit(header)).alias(header),
+            F.col("symbol").alias("_order"),
+        )
     )
+    archive.replace_days(lines, days, JOINED_CSV, ["list_name"], regroup=False, order=["_order"])

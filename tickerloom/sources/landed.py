@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
+from tickerloom.scratch import materialise
 from tickerloom.sources.schemas import LANDED_FILES, conform
 
 PROXY_REPORT = "proxy_report"
@@ -34,6 +36,19 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["file_name"], latest_first())
 
 
+def with_latest_file(rows: DataFrame, name: str, files: DataFrame, *content: str) -> DataFrame:
+    """Add the `file_id` and some content of the latest file that a column names; nulls if none.
+
+    The file is chosen from names and times alone, so its content takes part in only one join. That
+    is an inner one, in which Spark can broadcast a few rows instead of moving all files.
+    """
+    last_id = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
+    latest = files.groupBy(F.col("file_name").alias(name)).agg(last_id)
+    wanted = materialise(lookup(rows, latest, name))
+    found = wanted.join(files.select("file_id", *content), "file_id")
+    return found.unionByName(wanted.where("file_id is null"), allowMissingColumns=True)
+
+
 def report_copies(landed: DataFrame) -> DataFrame:
     """Every landed copy of a proxy report, with its name, size and digest."""
     return of_kind(landed, PROXY_REPORT).withColumns(
@@ -58,8 +73,9 @@ def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame
     # Spark lists zero-length files without reading them, yet an empty report must not look absent.
     names = pa.array([unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()], pa.string())
     listed = spark.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(contents.select("file_name"), "file_name", "left_anti")
     content = F.coalesce("content", F.lit(b""))
-    landed = listed.join(contents, "file_name", "left").withColumns(
+    landed = contents.unionByName(empty, allowMissingColumns=True).withColumns(
         {
             "file_id": F.xxhash64("file_name"),
             "kind": F.lit(kind),

@@ -171,6 +171,13 @@ RATING_AUDIT = {
     "logged_at": "timestamp_ntz",
 }
 
+STORE_ANSWERS = {
+    "answer_id": "bigint",
+    **typed("string", "action target"),
+    **typed("int", "attempt_no status_code"),
+    "reason": "string",
+}
+
 TABLES: dict[str, Schema] = {
     "holdings": HOLDINGS,
     "symbol_map": SYMBOL_MAP,
@@ -184,4 +191,5 @@ TABLES: dict[str, Schema] = {
     "landed_files": LANDED_FILES,
     "rating_master": RATING_MASTER,
     "rating_audit": RATING_AUDIT,
+    "store_answers": STORE_ANSWERS,
 }

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import fold
 
-# Each list becomes a column of the reports, which limits how many there can sensibly be.
-MAX_LISTS = 2_000
-
 
 def _skip_tickers(lines: DataFrame, column: str) -> DataFrame:
     return lines.select(F.upper(F.regexp_replace(column, r"\r\z", "")).alias("ticker"))
@@ -39,10 +36,8 @@ class Settings:
         )
 
     def list_names(self) -> list[str]:
-        entries = self._of_kind("list").select("entry_name").take(MAX_LISTS + 1)
-        if len(entries) > MAX_LISTS:
-            raise ValueError(f"reports cannot have a column for more than {MAX_LISTS} lists")
-        return sorted(entry.entry_name for entry in entries)
+        """For the reports that have a column per list."""
+        return sorted(name for (name,) in self.lists().select("list_name").collect())
 
     def house_portfolios(self) -> DataFrame:
         """Folded codes of the portfolios that feed a weight column."""
