@@ -7,7 +7,7 @@ runs of `shingle_words` words, or all its words as one if it has fewer.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -113,15 +113,11 @@ class Similarity:
     def _reaches(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
         return shared * self._ratio.denominator >= total * self._ratio.numerator
 
-    def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
+    def shingle_set(self, text: str) -> set[tuple[bytes, ...]]:
+        """A text's full set, of actual words rather than hashes."""
+        words = text.encode().lower().split()
         return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
 
-    def confirm(self, first: pa.Array, second: pa.Array) -> pa.Array:
-        """Whether each pair of texts reaches the threshold on its full sets of actual words."""
-        shingle_set, verdicts = lru_cache(4)(self._shingle_set), []
-        for pair in zip(first.cast(pa.large_binary()), second.cast(pa.large_binary())):
-            one, other = (shingle_set(text.as_py()) for text in pair)
-            shared = len(one & other)
-            verdicts.append(self._reaches(shared, len(one) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+    def are_alike(self, one: set, other: set) -> bool:
+        shared = len(one & other)
+        return self._reaches(shared, len(one) + len(other) - shared)

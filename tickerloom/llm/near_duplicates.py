@@ -7,9 +7,14 @@ the groups are wanted, so two nodes that are already connected are never compare
    of copies of any size with about one comparison per member.
 2. Where a bucket still spans several groups, the members outside its largest group are compared
    with all others, in tiles of bounded size. So no bucket is capped and no candidate is lost.
+
+Pairs never become rows. Groups are cut into shelves of a bounded size, and what survives pruning
+travels as a request (node, shelf, partners): compare this node with these nodes of that shelf. So
+a text that is almost like thousands of others is sent once per shelf, and not once per pair.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,15 @@ from tickerloom.llm import batches
 from tickerloom.llm.expressions import boxed, text_key
 from tickerloom.llm.minhash import HASHES, Similarity
 from tickerloom.operators.graph import connected_components
-from tickerloom.operators.joins import lookup, spread
+from tickerloom.operators.joins import lookup, salt_large_keys, spread
 from tickerloom.scratch import materialise, materialise_counted
 
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 1 << 18
+# On a shelf, a long text takes one more place for this many shingles.
+PLACE_SHINGLES = 1000
+
+REQUESTS = "node bigint, shelf bigint, partners array<bigint>"
 
 
 def _shared_buckets(nodes: DataFrame, band_rows: int) -> DataFrame:
@@ -39,59 +48,79 @@ def _shared_buckets(nodes: DataFrame, band_rows: int) -> DataFrame:
     return lookup(placed, sizes.where("size > 1"), "bucket", "inner")
 
 
-def _with_both(pairs: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
-    """(a, b) with a column of the candidates at both ends, as `of_a` and `of_b`."""
-    for end in "ab":
-        side = candidates.select("node", column).toDF(end, f"of_{end}")
-        pairs = lookup(pairs, side, end, "inner")
-    return pairs
-
-
-def _star_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket's most central member (a) and another (b) that survive pruning."""
+def _star_requests(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Requests to compare members with their bucket's centre, which is a shelf by itself."""
 
     def survives(first: pa.Array, second: pa.Array) -> pa.Array:
         places = np.arange(len(first))
         both = pa.concat_arrays([first, second])
         return pa.array(np.isin(places, similarity.survivors(both, places, places + len(first))))
 
-    ranked = lookup(members, candidates.select("node", "centrality"), "node", "inner")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("a"))
-    pairs = lookup(members, centres, "bucket", "inner").selectExpr("a", "node as b")
-    pairs = _with_both(pairs.where("a != b").distinct(), candidates, "sketch")
-    return pairs.where(F.arrow_udf(survives, "boolean")("of_a", "of_b")).select("a", "b")
+    sketches = candidates.select("node", "sketch")
+    centres = (
+        lookup(members, candidates.select("node", "centrality"), "node", "inner")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("centrality", "node"))["node"].alias("shelf"))
+    )
+    return (
+        lookup(members, centres, "bucket", "inner")
+        .select("node", "shelf")
+        .where("node != shelf")
+        .distinct()
+        .transform(lookup, sketches.toDF("shelf", "centre"), "shelf", "inner")
+        .transform(lookup, sketches, "node", "inner")
+        .where(F.arrow_udf(survives, "boolean")("sketch", "centre"))
+        .select("node", "shelf", F.array("shelf").alias("partners"))
+    )
+
 
+def _share_of(parts: Column) -> Column:
+    """The node's part by ranges of a hash, so that a block's nodes lie on only a few shelves."""
+    return F.floor(F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * parts)
 
-def _tiles(members: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
+
+def _shelved(candidates: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
+    """(node, sketch, component, places, shelf); `places` is the room that its group takes."""
+    nodes = _with_component(candidates.select("node", "sketch"), components)
+    room = F.sum(F.expr(f"1 + sketch.n_shingles div {PLACE_SHINGLES}")).alias("places")
+    shelf = F.xxhash64("component", _share_of(F.ceil(F.col("places") / block_rows)))
+    sized = lookup(nodes, nodes.groupBy("component").agg(room), "component", "inner")
+    return sized.withColumn("shelf", shelf)
+
+
+def _tiles(members: DataFrame, shelved: DataFrame, block_rows: int) -> DataFrame:
     """(low, high, members): two blocks of a bucket, of which `low` is outside its largest group."""
-    parts = members.groupBy("bucket", "component").count()
+    grouped = lookup(members, shelved.select("node", "component"), "node", "inner")
+    parts = grouped.groupBy("bucket", "component").count()
     mixed = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil(F.max("count") / block_rows).alias("inner"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outer"),
     )
-    rows = lookup(members, mixed.where(F.col("outer") > 0), "bucket", "inner")
-    rows = lookup(rows, candidates.select("node", "sketch"), "node", "inner")
-    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
-    inner, outer = F.col("inner"), F.col("outer")
-    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    placed = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
-    placed = placed.select(
-        "bucket",
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        F.struct("block", "node", "component", "sketch").alias("member"),
+    inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
+    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    placed = (
+        lookup(members, mixed.where(outer > 0), "bucket", "inner")
+        .transform(lookup, shelved, "node", "inner")
+        .withColumn("block", F.when(inside, outer + _share_of(inner)).otherwise(_share_of(outer)))
+        .withColumn("other", F.explode(others))
+        .select(
+            "bucket",
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+            F.struct("block", *shelved.columns).alias("member"),
+        )
     )
     tiles = spread(placed, "bucket", "low", "high").groupBy("bucket", "low", "high")
     return tiles.agg(F.sort_array(F.collect_list("member")).alias("members")).drop("bucket")
 
 
 def _prune_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The pairs across the blocks of each tile that are in different groups and survive pruning."""
+    """Requests for the surviving pairs across each tile's blocks; the smaller group's node asks."""
     members = tiles["members"].flatten()
     bounds = batches.bounds_of(pc.list_value_length(tiles["members"]).to_numpy())
-    block, node, component = (members.field(f).to_numpy() for f in ("block", "node", "component"))
+    fields = ("block", "node", "component", "places", "shelf")
+    block, node, component, places, shelf = (members.field(name).to_numpy() for name in fields)
     tile = batches.owners(bounds)
     is_low, is_high = (block == tiles[side].to_numpy()[tile] for side in ("low", "high"))
     high_starts = bounds[1:] - np.bincount(tile[is_high], minlength=len(tiles))
@@ -99,20 +128,63 @@ def _prune_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.R
     partners = np.where(is_low, bounds[1:][tile] - first_partner, 0)
     for part in batches.slices(partners, PAIRS_AT_ONCE):
         a = np.repeat(np.arange(part.start, part.stop), partners[part])
-        b = batches.ranges(first_partner[part], partners[part])
-        apart = component[a] != component[b]
-        a, b = a[apart], b[apart]
-        alive = similarity.survivors(members.field("sketch"), a, b)
-        ends = node[a[alive]], node[b[alive]]
-        yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+        pairs = np.stack([a, batches.ranges(first_partner[part], partners[part])])
+        pairs = pairs[:, np.not_equal(*component[pairs])]
+        pairs = pairs[:, similarity.survivors(members.field("sketch"), *pairs)]
+        asker, asked = np.where(np.less(*places[pairs]), pairs, pairs[::-1])
+        found = pa.table({"node": node[asker], "shelf": shelf[asked], "partner": node[asked]})
+        lists = found.group_by(["node", "shelf"], False).aggregate([("partner", "list")])
+        yield from lists.rename_columns({"partner_list": "partners"}).to_batches()
+
+
+def _tile_requests(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    def prune(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            yield from _prune_tiles(batch, similarity)
 
+    return tiles.mapInArrow(prune, REQUESTS).groupBy("node", "shelf").agg(_all_partners())
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    def confirm(first: pa.Array, second: pa.Array) -> pa.Array:
-        return similarity.confirm(first, second)
 
-    linked = F.arrow_udf(confirm, "boolean")("of_a", "of_b")
-    return _with_both(pairs, candidates, "text").where(linked).select("a", "b")
+def _all_partners() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
+
+
+def _confirmed(
+    requests: DataFrame, candidates: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """For each request, a link (a, b) to a partner whose full set reaches the threshold, if any.
+
+    One is enough, as a shelf's nodes are connected already. Its requests are split into blocks; a
+    task holds the partners of one block and streams the requests past them.
+    """
+
+    def link_block(rows: Iterator[dict]) -> Iterator[dict]:
+        held = {}
+        for row in rows:
+            own = similarity.shingle_set(row["text"])
+            if row["partners"] is None:
+                held[row["node"]] = own
+            else:
+                alike = (node for node in row["partners"] if similarity.are_alike(own, held[node]))
+                yield from ({"a": row["node"], "b": node} for node in islice(alike, 1))
+
+    def verify(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in stream for row in batch.to_pylist())
+        blocks = groupby(rows, lambda row: (row["shelf"], row["_block"]))
+        links = (link for _, block in blocks for link in link_block(block))
+        while chunk := list(islice(links, 10_000)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+    asking = salt_large_keys(materialise(requests), "shelf", block_rows)
+    asked = asking.groupBy("shelf", "_block").agg(_all_partners())
+    asked = asked.select("shelf", "_block", F.explode("partners").alias("node"))
+    return (
+        asking.unionByName(asked, allowMissingColumns=True)
+        .transform(lookup, candidates.select("node", "text"), "node", "inner")
+        .transform(spread, "shelf", "_block")
+        .sortWithinPartitions("shelf", "_block", F.isnotnull("partners"))
+        .mapInArrow(verify, "a bigint, b bigint")
+    )
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -128,16 +200,13 @@ def _link_nodes(
     texts = docs.select(text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
     candidates = materialise(texts.join(nodes.join(centrality, "node"), "key"))
 
-    stars = _confirmed(_star_pairs(members, candidates, similarity), candidates, similarity)
-    components = materialise(connected_components(stars))
-
-    def prune(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            yield from _prune_tiles(batch, similarity)
+    requests = _star_requests(members, candidates, similarity)
+    links = _confirmed(requests, candidates, similarity, block_rows)
+    components = materialise(connected_components(links))
 
-    tiles = _tiles(materialise(_with_component(members, components)), candidates, block_rows)
-    others = tiles.mapInArrow(prune, "a bigint, b bigint").distinct()
-    links, found = materialise_counted(_confirmed(others, candidates, similarity))
+    shelved = materialise(_shelved(candidates, components, block_rows))
+    requests = _tile_requests(_tiles(members, shelved, block_rows), similarity)
+    links, found = materialise_counted(_confirmed(requests, candidates, similarity, block_rows))
     return connected_components(links.union(components)) if found else components
 
 
