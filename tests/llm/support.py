@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SYLLABLES = "ta ren mi os ul ke dor an vi su"
 
 # Fragments that tokenizers treat specially, to be strung together at random.
 AWKWARD = [
@@ -31,7 +32,7 @@ def every_character() -> list[str]:
     return ["".join(f"a{c}b {c}! 1{c} " for c in run) for run in runs]
 
 
-def prose(seed: object, words: int = 120, syllables: str = "ta ren mi os ul ke dor an vi su") -> str:
+def prose(seed: object, words: int = 120, syllables: str = SYLLABLES) -> str:
     """Sentences of invented words."""
     chance, parts = random.Random(str(seed)), syllables.split()
     made = ["".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words)]

@@ -44,7 +44,8 @@ def test_borderline_families_in_split_buckets_match_brute_force(shuffling_spark,
     texts += [texts[20]] * 150 + [texts[0] + prose(n, 60) for n in range(10, 60)]
     texts += ["a", "A", " a\n", "a b", "É", "é", "x\xa0y", "x y", None, "", " \t", " \t"]
     chance.shuffle(texts)
-    found = near_duplicate_groups(documents(shuffling_spark, texts), Similarity(width), block_rows=4)
+    docs = documents(shuffling_spark, texts)
+    found = near_duplicate_groups(docs, Similarity(width), block_rows=4)
     assert bag(found) == bag(groups_by_hand(texts, width))
 
 

@@ -66,7 +66,8 @@ def test_quality_rules_spare_good_documents_and_catch_bad_ones(spark, data, text
     judged = queries.document_quality_rules(spark, data)
     assert bag(judged, "doc_id", *COUNTS) == bag((n, *counted_by_hand(t)) for n, t in texts.items())
     labels = queries.read_corpus_table(spark, data, "labels")
-    assert share(judged.where("not base_failed").join(labels, "doc_id"), "int(kept) = quality") > 0.98
+    labelled = judged.where("not base_failed").join(labels, "doc_id")
+    assert share(labelled, "int(kept) = quality") > 0.98
 
 
 def test_token_counts_equal_the_librarys(spark, data, texts):

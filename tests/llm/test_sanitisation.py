@@ -18,14 +18,15 @@ def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
 
 
-def passes_luhn(number):
-    return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1])) % 10 == 0
+def is_card(match):
+    weights = [sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(match)[::-1])]
+    return 12 <= len(weights) <= 19 and sum(weights) % 10 == 0
 
 
 PLAIN_PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     ("ip", r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    ("card", r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    ("card", r"[0-9]([ -]?[0-9])+", is_card),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 ]
 
@@ -70,7 +71,7 @@ def test_terms_are_masked_as_mutual_information_says(shuffling_spark, disclosure
     for _ in range(150):
         hosts = chance.sample(range(12), chance.choice([0, 0, 1, 2])) + [99] * chance.randrange(2)
         words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(6)]
-        words += [f"near{host}" for host in range(12) if chance.random() < 0.01 + (host in hosts) / 2]
+        words += [f"near{n}" for n in range(12) if chance.random() < 0.01 + (n in hosts) / 2]
         corpus += [(tuple(f"10.0.0.{n}" for n in hosts), tuple(words))] * chance.choice([1, 1, 3])
     docs_with = Counter(item for hosts, words in corpus for item in {*hosts, *words})
 
@@ -111,7 +112,7 @@ def test_nulls_repeats_and_clashing_columns(spark):
     docs = docs.withColumns(dict.fromkeys(["spans", "doc", "key", "term"], F.lit("mine")))
     rewritten = Sanitiser().rewrite(docs)
     assert rewritten.columns == docs.columns
-    assert bag(rewritten) == bag(docs.replace("a@b.cd", "[EMAIL]"))
+    assert bag(rewritten) == bag(docs.replace("a@b.cd", "[EMAIL]").replace(6, 7, "n_chars"))
     assert not re.search("Python|Pandas|Arrow", plan_of(rewritten))
 
 

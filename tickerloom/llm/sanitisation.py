@@ -172,6 +172,13 @@ class Sanitiser:
         return rows.select("doc.doc_id", spans.alias("spans"), F.col("text").alias("sanitised"))
 
     def rewrite(self, docs: DataFrame) -> DataFrame:
-        """Every row with its `text` sanitised as in `report`, and its other columns as they are."""
-        rewritten = F.col("doc").withField("text", F.col("text")).alias("doc")
-        return self._sanitised(docs).select(rewritten).select("doc.*")
+        """Every row with its `text` sanitised as in `report`, and its other columns as they are.
+
+        Only `n_chars`, if there is such a column, follows a text that has changed.
+        """
+        changed = F.col("doc").withField("text", F.col("text"))
+        if "n_chars" in docs.columns:
+            length = F.length("text").cast(docs.schema["n_chars"].dataType)
+            changed = changed.withField("n_chars", length)
+        doc = F.when(F.size("spans") > 0, changed).otherwise(F.col("doc"))
+        return self._sanitised(docs).select(doc.alias("doc")).select("doc.*")
