@@ -6,7 +6,6 @@ through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.llm.minhash import Similarity
 from tickerloom.llm.near_duplicates import drop_near_duplicates
@@ -34,8 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and what reveals it. Every row stays; `n_chars` is of its new text."""
-    return Sanitiser().rewrite(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data and what reveals it. Every row stays, unchanged if it has none."""
+    return Sanitiser().rewrite(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
