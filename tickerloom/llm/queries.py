@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import sentence_pieces
 from tickerloom.llm.language_id import fit_language_model, identify_languages
 from tickerloom.llm.minhash import Similarity
 from tickerloom.llm.near_duplicates import near_duplicate_groups
@@ -12,6 +11,7 @@ from tickerloom.llm.personal_data import KINDS
 from tickerloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from tickerloom.llm.quality_rules import apply_quality_rules
 from tickerloom.llm.sanitisation import Sanitiser
+from tickerloom.llm.sentence_pieces import encode_verified
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.top_k import is_finite, top_k
 from tickerloom.llm.vocabulary import tokenizer_file
@@ -82,14 +82,9 @@ def document_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document with SentencePiece, and say whether decoding gives its text back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode(read_corpus_table(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode(encoded, model).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(size(ids)) as n_pieces",
-        "decoded = coalesce(text, '') as round_trip",
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_verified(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) as n_pieces", "round_trip")
 
 
 def document_token_counts(

@@ -22,7 +22,8 @@ from tickerloom.llm.piece_lattice import PieceLattice
 
 SPACE_MARK = "▁"
 PAIR_SLOT_BITS = 20
-DECODE_SLICE_IDS = 1 << 20
+ENCODE_SLICE_BYTES = 4 << 20
+DECODE_SLICE_IDS = 1 << 18
 
 
 def _pair_slots(points: np.ndarray) -> np.ndarray:
@@ -86,6 +87,11 @@ class PieceCodec:
                 texts.append(str(text, "utf-8", "replace").removeprefix(self._added_prefix))
         return pa.array(texts, pa.string())
 
+    def encode_verified(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        fields = [ids, pc.equal(self.decode(ids), texts)]
+        return pa.StructArray.from_arrays(fields, ["ids", "round_trip"])
+
 
 def _shared_codec(rows: DataFrame, model_path: str | Path) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(PieceCodec(Path(model_path).read_bytes()))
@@ -99,12 +105,21 @@ def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
     table stays empty. Of merges with equal scores the leftmost goes first.
     """
     codec = _shared_codec(docs, model_path)
-    to_ids = batches.text_udf(
-        lambda texts: codec.value.encode(texts), "array<int>", batches.WIDE_SLICE_BYTES
-    )
+    to_ids = batches.text_udf(lambda t: codec.value.encode(t), "array<int>", ENCODE_SLICE_BYTES)
     return docs.withColumn("ids", computed_here(to_ids("text")))
 
 
+def encode_verified(docs: DataFrame, model_path: str | Path) -> DataFrame:
+    """Like `encode`, also adding `round_trip`: whether decoding the ids gives the text back.
+
+    Both steps run in one Python worker, where `encode` followed by `decode` needs two per task.
+    """
+    codec, returns = _shared_codec(docs, model_path), "struct<ids array<int>, round_trip boolean>"
+    both = batches.text_udf(lambda t: codec.value.encode_verified(t), returns, ENCODE_SLICE_BYTES)
+    result = both("text")
+    return docs.withColumns({"ids": result["ids"], "round_trip": result["round_trip"]})
+
+
 def decode(rows: DataFrame, model_path: str | Path) -> DataFrame:
     """Add `decoded`, the text of each row's `ids`, replacing a column of that name.
 
