@@ -5,7 +5,9 @@ the groups are wanted, so two nodes that are already connected are never compare
 
 1. Each member of a bucket is compared with the bucket's most central member. That joins a family
    of copies of any size with about one comparison per member.
-2. Where a bucket still spans several groups, the members outside its largest group are compared
+2. If that leaves a bucket crowded, as a family without a centre does, each member is compared with
+   those of its own block, which also takes linear time.
+3. Where a bucket still spans several groups, the members outside its largest group are compared
    with all others, in tiles of bounded size. So no bucket is capped and no candidate is lost.
 
 Pairs never become rows. Groups are cut into shelves of a bounded size, and what survives pruning
@@ -88,21 +90,30 @@ def _shelved(candidates: DataFrame, components: DataFrame, block_rows: int) -> D
     return sized.withColumn("shelf", shelf)
 
 
-def _tiles(members: DataFrame, shelved: DataFrame, block_rows: int) -> DataFrame:
-    """(low, high, members): two blocks of a bucket, of which `low` is outside its largest group."""
+def _mixed_buckets(members: DataFrame, shelved: DataFrame, block_rows: int) -> DataFrame:
+    """(bucket, largest, inner, outer): the blocks needed inside and outside its largest group."""
     grouped = lookup(members, shelved.select("node", "component"), "node", "inner")
     parts = grouped.groupBy("bucket", "component").count()
-    mixed = parts.groupBy("bucket").agg(
+    buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil(F.max("count") / block_rows).alias("inner"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outer"),
     )
+    return buckets.where(F.col("outer") > 0)
+
+
+def _tiles(members: DataFrame, shelved: DataFrame, buckets: DataFrame, complete: bool) -> DataFrame:
+    """(low, high, members): every two blocks with an outer one, or only each block with itself."""
     inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
-    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    if complete:
+        block = F.when(inside, outer + _share_of(inner)).otherwise(_share_of(outer))
+        others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    else:
+        block, others = _share_of(inner + outer), F.array("block")
     placed = (
-        lookup(members, mixed.where(outer > 0), "bucket", "inner")
+        lookup(members, buckets, "bucket", "inner")
         .transform(lookup, shelved, "node", "inner")
-        .withColumn("block", F.when(inside, outer + _share_of(inner)).otherwise(_share_of(outer)))
+        .withColumn("block", block)
         .withColumn("other", F.explode(others))
         .select(
             "bucket",
@@ -204,10 +215,18 @@ def _link_nodes(
     links = _confirmed(requests, candidates, similarity, block_rows)
     components = materialise(connected_components(links))
 
-    shelved = materialise(_shelved(candidates, components, block_rows))
-    requests = _tile_requests(_tiles(members, shelved, block_rows), similarity)
-    links, found = materialise_counted(_confirmed(requests, candidates, similarity, block_rows))
-    return connected_components(links.union(components)) if found else components
+    for complete in (False, True):
+        shelved = materialise(_shelved(candidates, components, block_rows))
+        crowded = F.col("outer") > 1
+        buckets, crowds = materialise_counted(_mixed_buckets(members, shelved, block_rows), crowded)
+        complete = complete or not crowds
+        tiles = _tiles(members, shelved, buckets if complete else buckets.where(crowded), complete)
+        requests = _tile_requests(tiles, similarity)
+        links, found = materialise_counted(_confirmed(requests, candidates, similarity, block_rows))
+        if found:
+            components = materialise(connected_components(links.union(components)))
+        if complete:
+            return components
 
 
 def _identity(doc_id: Column, key: Column) -> Column:

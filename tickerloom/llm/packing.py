@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import batches
 from tickerloom.llm.document_encoder import DocumentEncoder
+from tickerloom.session import shuffle_partitions
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -78,7 +79,7 @@ def pack(
     """
     if batch_tokens % max_length or batch_tokens < 1:
         raise ValueError("batch_tokens must be a multiple of max_length")
-    lanes = lanes or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = lanes or shuffle_partitions(docs.sparkSession)
     cells = lanes * max_length.bit_length()
     identity = ["doc_id", "start", "doc_tokens", "ids_crc32"]
     pieces = (

@@ -22,6 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerloom.llm import batches
 from tickerloom.llm.vocabulary import encode_each, load_tokenizer
+from tickerloom.session import shuffle_partitions
 
 TABLE_ENTRIES = 1 << 16
 LONGEST_ENTRY_BYTES = 32
@@ -117,7 +118,7 @@ def frequent_pre_tokens(
     summaries = docs.select("text").mapInArrow(
         lambda stream: _summarise(tally_texts(stream), entries), SUMMARY
     )
-    mergers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mergers = shuffle_partitions(docs.sparkSession)
     while True:
         mergers = math.ceil(mergers / MERGE_FAN_IN)
         summaries = summaries.repartition(mergers).mapInArrow(merge, SUMMARY)
