@@ -13,7 +13,7 @@ from tickerloom.llm.quality_classifier import keep_accepted
 from tickerloom.llm.quality_rules import keep_passing
 from tickerloom.llm.queries import read_corpus_table, train_quality_model, training_sequences
 from tickerloom.llm.sanitisation import Sanitiser
-from tickerloom.scratch import materialise
+from tickerloom.scratch import scratch_path, scratch_scope
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to the stored output of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
