@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents, prose
-from tests.support import frame
+from tests.support import bag, frame
 from tickerloom.llm.queries import PACKING_TOKENIZER
 from tickerloom.llm.vocabulary import tokenizer_file
 from tickerloom.scratch import materialise
@@ -48,6 +49,26 @@ def test_each_stage_takes_effect_and_spares_clean_documents(shuffling_spark, tmp
         assert sizes[row.doc_id] == len(tokenizer.encode(row.text, add_special_tokens=False)) + 1
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_classifier", [1, 2, 3, 3, 4, None]),
+        ("quality_rules", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4, None]),
+        ("personal_data", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_every_stage_takes_odd_rows_directly(spark, tmp_path, name, expected):
+    texts = [None, "", prose(3), prose(3), prose(4, 150_000), prose(5)]
+    clashing = {"doc": F.create_map(F.lit("text"), F.lit(1)), "odd.name": F.lit(1)}
+    docs = documents(spark, texts, [1, 2, 3, 3, 4, None]).withColumns(clashing)
+    folder = write_corpus(spark, tmp_path, docs, [(None, 1), (3, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    firsts = result.where("start = 0") if name == "packing" else result
+    assert bag(firsts, "doc_id") == bag(zip(expected))
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, documents(spark, []), [])
     assert corpus_pipeline.run(spark, folder).collect() == []
