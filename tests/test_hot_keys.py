@@ -15,6 +15,7 @@ from tickerloom.operators.picks import first_per_key
 from tickerloom.plans.desk import Desk
 from tickerloom.plans.ratings.audit import rating_upload_failures
 from tickerloom.plans.reconciliation.breaks import name_reconciliation
+from tickerloom.plans.reconciliation.repairs import unknown_ticker_candidates
 from tickerloom.session import enable_skew_splitting
 
 ROWS = 30_000
@@ -129,3 +130,13 @@ def test_a_listing_that_is_hot_in_trail_and_feed_is_reported_in_many_tasks(skewe
     ):
         sizes = task_sizes(report.select("audit_id"))
         assert sum(sizes) == SIDE**2 and max(sizes) < SIDE**2 / 3
+
+
+def test_short_names_that_are_all_alike_are_paired_in_many_tasks(skewed, tables):
+    names = [chr(0x4E00 + n) for n in range(600)]
+    priced = {"exch_code": "US", "px_last": Decimal(1)}
+    data = tables(
+        market_daily=[priced | {"ticker": name, "company_name": name} for name in names],
+        entities=[{"short_name": 2 * n, "long_name": n, "entity_type": "Corporate"} for n in names],
+    )
+    assert_spread(unknown_ticker_candidates(skewed.sparkSession, data), len(names) ** 2)

@@ -114,7 +114,7 @@ def proxy_notes(
     notes = proxy.compose_notes(lines, routes, of_kind(landed, PROXY_REPORT))
 
     outbox = DatedArchive(desk.output("proxy_notes"))
-    outbox.replace_days(notes, days, regroup=len(days) > 1)
+    outbox.replace_days(notes, days, regroup=False)
     with desk.output("proxy_unrouted", day).publish() as release:
         release.write("lines", drop_matching(lines, routes, MANIFEST_LINE))
     return outbox.read(days).drop("attachment", "run_date")
