@@ -46,7 +46,8 @@ class Similarity:
     """Two texts are near duplicates if their sets' Jaccard similarity is at least `threshold`.
 
     A pair at the threshold shares no band with a chance of at most `band_miss`. A candidate is
-    pruned once the posterior chance that it reaches the threshold is below `prune_miss`.
+    pruned once the posterior chance that it reaches the threshold is below `prune_miss`. Under a
+    threshold of about 0.7 the bands get so short that unrelated texts of a huge corpus share them.
     """
 
     shingle_words: int = 5
