@@ -186,7 +186,8 @@ def _confirmed(
         while chunk := list(islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk)
 
-    asking = salt_large_keys(materialise(requests), "shelf", block_rows)
+    # Stored after salting too, or the grouping below would keep a hot shelf in one partition.
+    asking = materialise(salt_large_keys(materialise(requests), "shelf", block_rows))
     asked = asking.groupBy("shelf", "_block").agg(_all_partners())
     asked = asked.select("shelf", "_block", F.explode("partners").alias("node"))
     return (
