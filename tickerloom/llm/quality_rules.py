@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluate_once
 from tickerloom.llm.expressions import boxed
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import fits_broadcast, lookup
 from tickerloom.scratch import materialise, materialise_counted
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -248,7 +248,10 @@ def keep_passing(
 ) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with their columns as they are.
 
-    The texts are measured a second time, so that they are neither stored nor joined by id.
+    Texts are neither stored nor shuffled. So calibration measures them by itself: the labelled ones
+    if the labels are small enough to broadcast, and otherwise all.
     """
-    measured = _measure(docs, stratum)
-    return _judge(measured, calibration.cutoffs(measured, labels)).where("kept").select("doc.*")
+    labelled = labels.select("doc_id")
+    holdout = docs.join(labelled, "doc_id", "left_semi") if fits_broadcast(labelled) else docs
+    cutoffs = calibration.cutoffs(_measure(holdout, stratum), labels)
+    return _judge(_measure(docs, stratum), cutoffs).where("kept").select("doc.*")
