@@ -49,11 +49,11 @@ def wildcard_regex(pattern: Column) -> Column:
     return F.concat(F.lit("(?s:(?>"), _joined(F.transform(tokens, translate)), F.lit("))"))
 
 
-def wildcard_anchor(pattern: Column) -> Column:
-    """A few characters that every symbol hit by the pattern contains; possibly none."""
+def _longest_literal(pattern: Column) -> Column:
+    """Text that every symbol hit by the pattern contains, possibly none. Its end is the anchor."""
     literals = F.split(F.upper(pattern), f"{_SET}|[%_]")
     by_length = F.transform(literals, lambda text: F.struct(F.length(text), text.alias("text")))
-    return F.right(F.array_max(by_length)["text"], F.lit(ANCHOR_LENGTH))
+    return F.array_max(by_length)["text"]
 
 
 def _possible_anchors(symbol: Column) -> Column:
@@ -73,10 +73,10 @@ def with_rule_hits(symbols: DataFrame, symbol: str, rules: DataFrame) -> DataFra
     prepared = rules.select(
         F.struct("entry_name", "kind", "short_name").alias("rule"),
         wildcard_regex(pattern).alias("regex"),
-        wildcard_anchor(pattern).alias("anchor"),
-    )
+        _longest_literal(pattern).alias("literal"),
+    ).withColumn("anchor", F.right("literal", F.lit(ANCHOR_LENGTH)))
     anchored = symbols.withColumn("anchor", F.explode_outer(_possible_anchors(F.col(symbol))))
-    hit = F.when(F.regexp_like(symbol, "regex"), F.col("rule"))
+    hit = F.when(F.contains(symbol, "literal") & F.regexp_like(symbol, "regex"), F.col("rule"))
     # Every symbol has the empty anchor, which keeps those that nothing hits.
     tried = lookup(anchored, prepared, "anchor").where("rule is not null or nvl(anchor, '') = ''")
     return tried.groupBy(symbols.columns).agg(F.sort_array(F.collect_list(hit)).alias("hits"))

@@ -14,6 +14,7 @@ from tickerloom.operators.picks import newest_date
 from tickerloom.operators.portfolios import portfolio_weights
 from tickerloom.operators.securities import SecurityMaster, filter_portfolio_date
 from tickerloom.scratch import scratch_path
+from tickerloom.session import all_at_once
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.audit_trail import AuditTrail
 from tickerloom.sinks.delivery import attempt_ledger
@@ -150,6 +151,9 @@ class Desk:
 
     def write_maintained(self, release: Release, table: str, rows: DataFrame) -> DataFrame:
         """Store a table's next version, in a release of its own output or of `STORE_TABLES`."""
-        release.facts[f"{table}_input"] = self._digest(table)
-        release.facts[f"{table}_version"] = self._last_version(table)[0] + 1
-        return release.write(table, rows)
+        version = self._last_version(table)[0] + 1
+        stored, source = all_at_once(
+            self.spark, lambda: release.write(table, rows), lambda: self._digest(table)
+        )
+        release.facts.update({f"{table}_input": source, f"{table}_version": version})
+        return stored

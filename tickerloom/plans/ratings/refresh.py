@@ -14,6 +14,7 @@ from tickerloom.operators import ratings
 from tickerloom.operators.messages import identify_notes
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.scratch import materialise
+from tickerloom.session import all_at_once
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import with_status
 from tickerloom.sinks.output import Release
@@ -137,9 +138,13 @@ def rating_refresh(
         release.facts["run_date"] = day
         if opening := _release_before(desk, day):
             release.builds_on = [opening.folder]
-        release.write("rejected", ratings.rating_exceptions(decisions))
-        upserted = ratings.upsert_ratings(master, decisions, day)
-        stored = desk.write_maintained(release, "rating_master", upserted)
+
+        def write_master() -> DataFrame:
+            upserted = ratings.upsert_ratings(master, decisions, day)
+            return desk.write_maintained(release, "rating_master", upserted)
+
+        rejected = ratings.rating_exceptions(decisions)
+        stored, _ = all_at_once(spark, write_master, lambda: release.write("rejected", rejected))
     return stored.withColumn("master_id", F.when(F.col("action") != "inserted", F.col("master_id")))
 
 

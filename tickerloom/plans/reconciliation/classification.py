@@ -10,6 +10,7 @@ from tickerloom.operators import classification
 from tickerloom.operators.entities import active_ticker_index
 from tickerloom.plans.desk import Desk, job
 from tickerloom.scratch import materialise, materialise_counted
+from tickerloom.session import all_at_once
 from tickerloom.sinks.output import Release
 
 log = logging.getLogger(__name__)
@@ -118,10 +119,13 @@ def classification_sync(
     totals = ["count_if(action = 'insert') as changed", "count_if(action = 'reject') as rejected"]
     with desk.output("classification_sync").publish() as report:
         differences = report.write("differences", store.differences())
-        _write_difference_file(report, differences)
-        _write_category_request(report, differences)
-        plan = store.change_plan(differences).observe(tally, *map(F.expr, totals))
-        plan = report.write("changes", plan)
+        changes = store.change_plan(differences).observe(tally, *map(F.expr, totals))
+        plan, *_ = all_at_once(
+            spark,
+            lambda: report.write("changes", changes),
+            lambda: _write_difference_file(report, differences),
+            lambda: _write_category_request(report, differences),
+        )
         report.facts.update(tally.get, dry_run=not update)
         log.info("classification fields: %s", report.facts)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,8 +55,14 @@ def side_by_side(
     All items run to their end. The results come in order; failures are raised together.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        target = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, target(work), item) for item in items]
     errors = [run.exception() for run in runs if run.exception()]
     if errors:
         raise ExceptionGroup(f"{len(errors)} of {len(items)} parallel steps failed", errors)
     return [run.result() for run in runs]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`side_by_side` for steps that take no argument."""
+    return side_by_side(spark, lambda step: step(), steps)
