@@ -104,5 +104,12 @@ def test_filtering_keeps_rows_as_they_are_and_runs_no_python(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 
+def test_filtering_applies_the_calibrated_cutoffs_to_unlabelled_documents(spark):
+    docs = documents(spark, [with_symbols(n, 3 * (n % 10 == 0)) for n in range(240)])
+    labels = frame(spark, LABELS, [(n, int(n % 10 > 0)) for n in range(120)])
+    kept = keep_passing(docs, labels, calibration=Calibration(false_rejection=0.25))
+    assert by_id(kept, "doc_id") == [n for n in range(240) if n % 10]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert apply_quality_rules(documents(spark, []), frame(spark, LABELS, [])).collect() == []
