@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import bag, frame
 from tickerloom.llm.chat import events_from_turns, format_conversations
 from tickerloom.llm.chat_template import CONTROL_STRINGS, escape, read_turns, render_turn, unescape
 
@@ -79,5 +79,15 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     ]
 
 
+def test_ties_are_numbered_alike_when_they_cannot_be_broadcast(shuffling_spark):
+    places = [(1, 0), (1, None), (None, 0), (None, None)]
+    tied = [(*place, "user", text) for place in places for text in "ba"]
+    turns = frame(shuffling_spark, TURNS, [*tied, (1, 1, "user", "b")])
+    numbered = [(*place, n, text) for place in places for n, text in enumerate("ab", 1)]
+    found = bag(events_from_turns(turns), "conv_id", "turn", "message_id", "text")
+    assert found == bag([*numbered, (1, 1, 1, "b")])
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_conversations(frame(spark, EVENTS, [])).collect() == []
+    assert format_conversations(events_from_turns(frame(spark, TURNS, []))).collect() == []

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.llm.batches import ROW_BYTES, SLICE_BYTES
 from tickerloom.llm.chat_template import BEGIN, render_turn
+from tickerloom.scratch import materialise
 
 EVENT_COLUMNS = {
     "conv_id": "bigint",
@@ -31,6 +32,7 @@ EVENT_COLUMNS = {
     "text": "string",
 }
 RESTATING_KINDS = ("message", "edit", "regenerate")
+PART_TURNS = 256
 
 PARTS = """conv_id bigint, first_turn bigint, first_message_id bigint, n_turns bigint,
     formatted string, loss_spans array<struct<start bigint, end bigint>>"""
@@ -44,10 +46,18 @@ class Message(NamedTuple):
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
-    """One `message` event per row of (conv_id, turn, role, text); ties go by role, then text."""
-    ties = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    fields = {"message_id": F.row_number().over(ties), "seq": F.lit(0), "kind": F.lit("message")}
-    return turns.withColumns(fields).select(*EVENT_COLUMNS)
+    """One `message` event per row of (conv_id, turn, role, text); ties go by role, then text.
+
+    Ties are found from the keys alone, among which nulls are equal. Only their texts are sorted.
+    """
+    rows = turns.select(F.struct("conv_id", "turn").alias("place"), "role", "text")
+    tied = materialise(rows.groupBy("place").count().where("count > 1").select("place"))
+    number = F.row_number().over(Window.partitionBy("place").orderBy("role", "text"))
+    alone = rows.join(tied, "place", "left_anti").withColumn("message_id", F.lit(1))
+    numbered = rows.join(tied, "place", "left_semi").withColumn("message_id", number)
+    return alone.union(numbered).selectExpr(
+        "place.*", "message_id", "0 as seq", "'message' as kind", "role", "text"
+    )
 
 
 def _fold(events: Iterable[dict]) -> Iterator[Message]:
@@ -94,14 +104,18 @@ def _render(messages: list[Message], train_on_end: bool) -> dict:
 
 
 def format_conversations(
-    events: DataFrame, part_turns: int = 256, part_chars: int = 1 << 22, train_on_end: bool = False
+    events: DataFrame,
+    part_turns: int = PART_TURNS,
+    part_chars: int = 1 << 22,
+    train_on_end: bool = False,
 ) -> DataFrame:
     """Fold an event log into final messages and render them, with one shuffle.
 
     `formatted` is the template's text. `loss_spans` are the code points [start, end) of the
     assistant's texts in it, with their end markers if `train_on_end`. A conversation is one row
     unless it is long: each range of `part_turns` turn numbers is handled apart, and a row also ends
-    once it holds `part_chars`. Such rows follow one another by (first_turn, first_message_id).
+    once it holds `part_chars`. Such rows follow one another by (first_turn, first_message_id), and
+    those of one range leave their task together and in that order.
 
     Null texts and roles are empty; null turns, message ids and sequence numbers come last; a null
     conv_id is one conversation. An event that is repeated exactly applies once, and events tied in
