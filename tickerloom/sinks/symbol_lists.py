@@ -34,10 +34,13 @@ def write_symbol_lists(
         "list_name",
         F.lit(0).alias("_block"),
     )
+    tasks = shuffle_partitions(symbols.sparkSession)
+    # Files are named by task, so the further blocks go to tasks after all those that hold a header.
+    task = F.pmod(F.hash(*folders, "_block"), F.lit(tasks)) + F.expr(f"if(_block > 0, {tasks}, 0)")
     lines = (
         salt_large_keys(symbols, folders, symbols_per_block)
         .unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(shuffle_partitions(symbols.sparkSession), *folders, "_block")
+        .repartitionById(2 * tasks, task)
         .select(
             *folders,
             F.coalesce("symbol", F.lit(header)).alias(header),
