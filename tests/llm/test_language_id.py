@@ -70,3 +70,14 @@ def test_the_solver_reaches_the_optimum_of_the_squared_hinge_objective():
     weights = fit_svm(features, signs, tolerance=1e-4)
     shortfalls = np.maximum(1 - signs * (features @ weights), 0)
     assert weights == pytest.approx(2 * (shortfalls * signs) @ features, abs=0.01)
+
+
+def test_a_flood_of_copies_or_blank_rows_does_not_thin_a_language_away(spark):
+    texts = [("en", "the house"), ("en", "with them"), ("de", "das haus"), ("de", "mit ihnen")]
+    few = spark.createDataFrame(texts, "lang string, text string")
+    flood = spark.range(100_000).selectExpr(
+        "if(id % 2 = 0, 'de', 'en') as lang", "if(id % 2 = 0, 'das haus', string(id)) as text"
+    )
+    plain, flooded = (fit_language_model(rows, per_language=5) for rows in (few, few.union(flood)))
+    assert flooded.families == [["de", "en"]]
+    assert flooded.machines[1].tolist() == plain.machines[1].tolist()

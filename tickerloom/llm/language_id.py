@@ -122,11 +122,13 @@ def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, text, place): up to `per_language` distinct texts of each language, chosen by hash.
 
     Rows are thinned in proportion before they are shuffled, so a dominant language is no hot key.
+    The proportion goes by its distinct texts, or a flood of copies would thin a language away.
     """
-    rows = labelled.select("lang", "text").where("lang is not null")
-    rows = lookup(rows, materialise(rows.groupBy("lang").count()), "lang", "inner")
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.col("count")) < 2 * per_language)
-    distinct = drawn.where(F.col("text").rlike(HAS_LETTER)).select("lang", "text").distinct()
+    usable = F.isnotnull("lang") & F.col("text").rlike(HAS_LETTER)
+    rows = labelled.select("lang", "text").where(usable)
+    sizes = materialise(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    drawn = F.pmod(F.xxhash64("text"), F.col("texts")) < 2 * per_language
+    distinct = lookup(rows, sizes, "lang", "inner").where(drawn).select("lang", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.hash("text"), "text"))
     return materialise(distinct.withColumn("place", place).where(F.col("place") <= per_language))
 
