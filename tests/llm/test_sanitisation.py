@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents
 from tests.support import bag, plan_of
+from tickerloom.llm import sanitisation
 from tickerloom.llm.personal_data import find_identifiers
 from tickerloom.llm.sanitisation import Sanitiser
+from tickerloom.scratch import materialise
 
 
 def digits(match):
@@ -107,6 +109,21 @@ def test_long_runs_and_a_long_directory_are_handled_whole(spark):
     assert found == [*runs, "[EMAIL].", "; ".join(["use* [EMAIL]"] * 20_000), "useful"]
 
 
+def test_a_directory_of_people_with_their_own_pages_is_not_paired_all_ways(spark, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(materialise(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(sanitisation, "materialise", record)
+    pages = [f"user{n}x u{n}@example.org" for n in range(1000)]
+    found = sanitised(spark, [*pages, "; ".join(pages)])
+    masked = ["use* [EMAIL]"] * len(pages)
+    assert found == [*masked, "; ".join(masked)]
+    assert max(table.count() for table in stored) < 10 * len(pages)
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     docs = documents(spark, [None, "", "a@b.cd", "a@b.cd", "a@b.cd"], [0, 1, 2, 2, None])
     docs = docs.withColumns(dict.fromkeys(["spans", "doc", "key", "term"], F.lit("mine")))

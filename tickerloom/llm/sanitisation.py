@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import computed_here, evaluate_once
 from tickerloom.llm import personal_data
 from tickerloom.llm.expressions import boxed, sorted_contains, text_key
-from tickerloom.operators.joins import keep_matching, lookup
+from tickerloom.operators.joins import inner_join_many, keep_matching, lookup
 from tickerloom.scratch import materialise
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -50,6 +50,25 @@ def _without_inner_terms(spans: Column) -> Column:
     return evaluate_once(F.sort_array(spans), prune)
 
 
+def _meetings(rare: DataFrame, held: DataFrame) -> DataFrame:
+    """Every text that a term shares with an entity, for all such pairs that share more than one.
+
+    A term is paired with the entities of all its texts but the one that has the most, where only
+    those pairs are looked up. So a directory does not multiply its names by its addresses.
+    """
+    recurring = rare.where("term_docs > copies")
+    fullest = F.max(F.struct("entities", "key", "copies")).alias("fullest")
+    placed = lookup(recurring, recurring.groupBy("term").agg(fullest), "term", "inner")
+    pair = ["entity", "reach", "term", "term_docs"]
+    paired = materialise(
+        inner_join_many(placed.where("key != fullest.key"), held, "key")
+        .where("term_docs <= reach * entity_docs")
+        .select(*pair, "key", "copies", "fullest")
+    )
+    sought = paired.select(*pair, "fullest.key", "fullest.copies").distinct()
+    return paired.drop("fullest").unionByName(lookup(sought, held, ["key", "entity"], "left_semi"))
+
+
 @dataclass(frozen=True)
 class Sanitiser:
     """`disclosure` is the share of an entity's information from which on a term reveals it.
@@ -80,8 +99,8 @@ class Sanitiser:
         """(key, entity, entity_docs, reach) for the entities that occur in enough texts.
 
         Entities that occur in the very same texts are revealed by the same terms, so they count as
-        one, and a long directory does not multiply its terms by its entries. A term reveals an
-        entity if it occurs in at most `reach` documents for each one that it shares with it.
+        one. A term reveals an entity if it occurs in at most `reach` documents for each one that it
+        shares with it.
         """
         values = F.array_distinct(F.transform("spans", lambda s: F.concat(s["kind"], s["value"])))
         mentions = texts.select("key", "copies", F.explode(values).alias("value"))
@@ -96,27 +115,36 @@ class Sanitiser:
         reach = LEEWAY * F.pow(corpus_size / F.col("entity_docs"), 1 - self.disclosure)
         return held.select("key", "entity", "entity_docs").distinct().withColumn("reach", reach)
 
-    def _revealing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """(key, revealing): the sorted terms of each text that reveal one of its entities."""
-        held = materialise(self._entities_held(texts, docs.count()))
+    def _rare_terms(self, docs: DataFrame, texts: DataFrame, held: DataFrame) -> DataFrame:
+        """Each text's terms, but for those too common to reveal its entities if they always met."""
         counted = docs.select(self._terms(F.col("text"))).groupBy("term").count()
         spread = counted.where(F.col("count") >= self.least_texts).toDF("term", "term_docs")
-
-        # A term too common to reveal an entity even if they always met is never paired with it.
-        most = F.col("reach") * F.col("entity_docs")
-        rare = (
-            lookup(texts, held.groupBy("key").agg(F.max(most).alias("most")), "key", "inner")
-            .select("key", "copies", "most", self._terms(F.col("text")))
+        limits = held.groupBy("key").agg(
+            F.count("*").alias("entities"),
+            F.max("reach").alias("widest"),
+            F.max(F.col("reach") * F.col("entity_docs")).alias("most"),
+        )
+        return (
+            lookup(texts, limits, "key", "inner")
+            .select(*limits.columns, "copies", self._terms(F.col("text")))
             .transform(lookup, spread, "term", "inner")
             .where("term_docs <= most")
+            .drop("most")
         )
-        meetings = materialise(lookup(rare, held, "key", "inner").where(F.col("term_docs") <= most))
+
+    def _revealing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
+        """(key, revealing): the sorted terms of each text that reveal one of its entities."""
+        held = materialise(self._entities_held(texts, docs.count()))
+        rare = materialise(self._rare_terms(docs, texts, held))
+        meetings = _meetings(rare, held)
         links = (
             meetings.groupBy("entity", "reach", "term", "term_docs")
             .agg(F.count("*").alias("texts"), F.sum("copies").alias("shared_docs"))
             .where(f"texts >= {self.least_texts} and term_docs <= reach * shared_docs")
         )
-        found = keep_matching(meetings, links, ["entity", "term"])
+        by_several = keep_matching(meetings, links, ["entity", "term"])
+        by_one_text = rare.where(f"{self.least_texts} <= 1 and term_docs <= widest * copies")
+        found = by_several.select("key", "term").union(by_one_text.select("key", "term"))
         return found.groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
 
     def _term_spans(self, text: Column, revealing: Column) -> Column:
