@@ -59,6 +59,12 @@ ODD_PAGES = [
         ("f.json", '{"entities": [{"id": "1"}]},"seal"]'),
         ("g.json", """{"entities": [{'id': "1"}]}"""),
         ("h.json", '{"entities": [{"id": "1"}], "unread": [NaN]}'),
+        (
+            "i.json",
+            r"""{"entities": [{"long-name": "\"1\" -2\\", "id": 1.50, "aliases": [1E+3, -0, "7"]}],
+                "page": 12345678901234567890.0}""",
+        ),
+        ("j.json", '{"entities": [{"id": 007}]}'),
         kind="entity_export",
     ),
     *records(
@@ -93,7 +99,8 @@ def exports(tables):
 def read_page(file):
     try:
         if file["file_name"].endswith(".json"):
-            return json.loads(file["body_text"], parse_constant=int)["entities"]
+            page = json.loads(file["body_text"], parse_constant=int, parse_int=str, parse_float=str)
+            return page["entities"]
         return list(ElementTree.fromstring(file["body_text"]))
     except (ValueError, TypeError, ElementTree.ParseError):
         return None

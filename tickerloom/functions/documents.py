@@ -14,6 +14,8 @@ _JSON_OPTIONS = {
     **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
+# In valid JSON: everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 _XML_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _XML_ASIDE = r"<!--.*?-->|<\?(?!xml\s).*?\?>"
@@ -46,10 +48,12 @@ def parse_json_records(text: ColumnLike, path: str, record_schema: str) -> Colum
     """The array at a dotted path, or null if there is none or the text is not valid JSON.
 
     Each element is read by itself, so that one of the wrong shape does not spoil the others.
+    Bare numbers are read as the text that spells them, so `1.50` does not become `1.5`.
     """
     names = path.split(".")
     schema = "".join(f"struct<{name} " for name in names) + "array<string>" + ">" * len(names)
-    elements = parse_json_object(text, schema)
+    numbers_quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    elements = F.when(_is_json(text), F.from_json(numbers_quoted, schema, _JSON_OPTIONS))
     for name in names:
         elements = elements[name]
     return F.transform(elements, lambda one: F.from_json(one, record_schema, _JSON_OPTIONS))
