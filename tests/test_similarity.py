@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import bag, frame, run_sql
 from tickerloom.operators import near_names as name_join
-from tickerloom.operators.similar_sets import MISS_CHANCE, banding, similar_sets
+from tickerloom.operators.similar_sets import MISS_CHANCE, PART_ITEMS, banding, similar_sets
 from tickerloom.plans.positions.analytics import similar_portfolios
 
 
@@ -31,7 +31,8 @@ def test_banding_keeps_to_the_miss_chance(threshold):
     assert (1 - threshold**hashes) ** bands <= MISS_CHANCE
 
 
-def test_similar_sets_agree_with_brute_force(shuffling_spark):
+@pytest.mark.parametrize("part_items", [PART_ITEMS, 13])
+def test_similar_sets_agree_with_brute_force(shuffling_spark, part_items):
     chance = random.Random(5)
     models = [chance.sample(range(400), size) for size in (1, 10, 30, 200)]
     sets = {
@@ -40,8 +41,8 @@ def test_similar_sets_agree_with_brute_force(shuffling_spark):
     }
     sets |= {"edge_a": set(range(1000, 1010)), "edge_b": set(range(1000, 1007))}
     members = [(owner, item) for owner, items in sets.items() for item in items]
-    found = similar_sets(frame(shuffling_spark, "owner string, item int", members * 2), 0.7)
-    assert bag(found) == all_similar(sets, 0.7)
+    rows = frame(shuffling_spark, "owner string, item int", members * 2)
+    assert bag(similar_sets(rows, 0.7, part_items)) == all_similar(sets, 0.7)
 
 
 def test_similar_portfolios_agree_with_brute_force(spark, rough_data):

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import lookup, pair_in_blocks, spread
+from tickerloom.operators.joins import keep_matching, lookup, pair_in_blocks, spread
 from tickerloom.scratch import materialise
 
 MAX_HASHES_PER_BAND = 8
@@ -14,6 +14,8 @@ MAX_BANDS = 64
 MISS_CHANCE = 0.001
 # A set is hashed in this many slices: enough to split a huge one, few enough to combine in-task.
 SET_SLICES = 16
+# Two sets are intersected in parts of about this many items at most.
+PART_ITEMS = 2048
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -27,29 +29,64 @@ def banding(threshold: float) -> tuple[int, int]:
     return bands, hashes
 
 
-def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that agree on all the minimum hashes of a band and are close enough in size."""
+def _buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """(set_id, size, bucket, earlier) for the bands in which a set shares its minimum hashes.
+
+    `earlier` lists those of the set's shared buckets that sort before this one.
+    """
     bands, hashes = banding(threshold)
     minimums = [F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes)]
-    signatures = (
+    placed = materialise(
         spread(members, "set_id", F.pmod(F.hash("item"), F.lit(SET_SLICES)))
         .select("set_id", F.xxhash64("item").alias("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "band")
         .agg(F.xxhash64(*minimums).alias("bucket"), F.count("*").alias("size"))
     )
-    buckets = materialise(signatures.drop("band"))
-    left, right = (buckets.toDF(side, "bucket", f"size_{side}") for side in "ab")
+    return (
+        keep_matching(placed, placed.groupBy("bucket").count().where("count > 1"), "bucket")
+        .groupBy("set_id", "size")
+        .agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+        .select("*", F.posexplode("buckets").alias("place", "bucket"))
+        .selectExpr("set_id", "size", "bucket", "slice(buckets, 1, place) as earlier")
+    )
+
+
+def _candidate_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that are close enough in size, each once: from the first bucket they share."""
+    buckets = materialise(_buckets(members, threshold))
+    left, right = (buckets.toDF(side, f"size_{side}", "bucket", f"earlier_{side}") for side in "ab")
     return (
         pair_in_blocks(left, right, "bucket")
         .where("a < b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
         .selectExpr("a", "b", "size_a + size_b as sizes")
-        .distinct()
     )
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+def _count_shared(candidates: DataFrame, members: DataFrame, part_items: int) -> DataFrame:
+    """Add `shared`, by cutting both sets of a pair alike and intersecting their parts as arrays.
+
+    The number of parts is a power of two, so that a set is cut in few ways for all its partners.
+    """
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("sizes") / (2 * part_items))))).cast("int")
+    pairs = materialise(candidates.withColumn("parts", parts))
+    cuts = pairs.select(F.explode(F.array("a", "b")).alias("set_id"), "parts").distinct()
+    pieces = materialise(
+        lookup(members, cuts, "set_id", "inner")
+        .groupBy("set_id", "parts", F.pmod(F.hash("item"), "parts").alias("part"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    met = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    for side in "ab":
+        keys = [side, "parts", "part"]
+        met = lookup(met, pieces.toDF(*keys, f"items_{side}"), keys, "inner")
+    shared = F.sum(F.size(F.array_intersect("items_a", "items_b")))
+    return met.groupBy(candidates.columns).agg(shared.alias("shared"))
+
+
+def similar_sets(members: DataFrame, threshold: float, part_items: int = PART_ITEMS) -> DataFrame:
     """(owner_a, owner_b, shared, similarity) for owners whose sets reach a Jaccard threshold.
 
     `members` holds (owner, item). Owners of equal sets are always found, and are searched for only
@@ -63,12 +100,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     sets = owners.where("owner = set_id")
     set_members = lookup(members, sets, "owner", "left_semi").toDF("set_id", "item")
 
-    candidates = materialise(_candidate_sets(set_members, threshold))
     overlaps = (
-        pair_in_blocks(candidates, members.toDF("a", "item"), "a")
-        .join(members.toDF("b", "item"), ["b", "item"])
-        .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("shared"))
+        _count_shared(_candidate_sets(set_members, threshold), set_members, part_items)
         .selectExpr("a", "b", "shared", "shared / (sizes - shared) as similarity")
         .where(F.col("similarity") >= threshold)
     )
