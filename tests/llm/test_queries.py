@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.test_quality_rules import COUNTS, counted_by_hand
 from tests.llm.test_sanitisation import identifiers_by_hand
+from tests.llm.test_simhash import groups_by_hand
 from tests.llm.test_token_counts import library_counts
 from tests.support import bag, sample_data
 from tickerloom.definitions import definition
@@ -85,3 +86,8 @@ def test_every_token_is_packed(spark, data, texts):
     pieces = queries.packed_documents(spark, data).groupBy("doc_id", "doc_tokens")
     totals = pieces.agg(F.sum("length").alias("packed")).selectExpr("packed = doc_tokens")
     assert bag(totals) == {(True,): len(texts)}
+
+
+def test_fingerprint_groups_match_brute_force(spark, data, texts):
+    expected = [(n, f"{bits:016x}", first, n == first) for n, bits, first in groups_by_hand(texts)]
+    assert bag(queries.document_fingerprint_groups(spark, data)) == bag(expected)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.gray_index import GrayIndex
 from tickerloom.llm.language_id import fit_language_model, identify_languages
 from tickerloom.llm.minhash import Similarity
 from tickerloom.llm.near_duplicates import near_duplicate_groups
@@ -12,6 +13,7 @@ from tickerloom.llm.quality_classifier import QualityModel, fit_quality_model, s
 from tickerloom.llm.quality_rules import apply_quality_rules
 from tickerloom.llm.sanitisation import Sanitiser
 from tickerloom.llm.sentence_pieces import encode_verified
+from tickerloom.llm.simhash import simhash_groups
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.top_k import is_finite, top_k
 from tickerloom.llm.vocabulary import tokenizer_file
@@ -135,3 +137,10 @@ def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of word pairs are at least 80% alike."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=2, threshold=0.8))
+
+
+def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of word triples are at most two bits apart."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = simhash_groups(docs, shingle_words=3, index=GrayIndex(radius=2))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
