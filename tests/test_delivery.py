@@ -1,9 +1,11 @@
 import base64
 import hashlib
 import json
+import time
 import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,23 +14,34 @@ from tickerloom.cli import main
 from tickerloom.definitions import definition
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.store.delivery import proxy_delivery_report, store_outbox_delivery
-from tickerloom.sinks.delivery import Courier, attempt_ledger
+from tickerloom.sinks import store_client
+from tickerloom.sinks.delivery import Courier, RecordedAnswers, attempt_ledger
 from tickerloom.sinks.output import Output
+from tickerloom.sinks.store_client import MESSAGE_BYTES, Answer, Backoff, attempts
 
 IDS = [f"m{n}" for n in range(12)]
+QUICKLY = Backoff(first_pause=0.01)
+LEDGER_COLUMNS = ("message_id", "attempt", "status", "status_code", "error")
 
 
-def logging_store(folder, refuse=()):
-    """A stand-in store that keeps a file for every message sent, so that a repeat would show."""
+def logging_store(folder, script=None):
+    """A stand-in store that keeps a file for every message taken, so that a repeat would show.
+
+    `script` has a message's status codes by attempt, of which the last repeats; by default 201.
+    """
 
     class Store:
-        def has(self, message_id):
-            return any(folder.glob(f"{message_id}.*"))
+        def receipt(self, message_id):
+            return Answer(201) if any(folder.glob(f"{message_id}.*")) else None
 
         def send(self, message):
-            if message["message_id"] in refuse:
-                raise ConnectionError("store is busy")
-            (folder / f"{message['message_id']}.{uuid.uuid4().hex}").touch()
+            name = message.get("entity") or message["message_id"]
+            code = (script or {}).get(name, [201])[: message["attempt"]][-1]
+            if code in (200, 201, 204, "answer lost"):
+                (folder / f"{message['message_id']}.{uuid.uuid4().hex}").touch()
+            if isinstance(code, str):
+                raise ConnectionError(code)
+            return Answer(code, f"said {code}", f"notes/{name}", retry_after=500 * (code == 429))
 
     return Store
 
@@ -47,14 +60,14 @@ def messages(spark, held=()):
 
 def test_a_rerun_tries_only_the_failed_and_held_messages(spark, sent, out):
     ledger = attempt_ledger(Output(spark, out))
-    first = Courier(ledger, logging_store(sent, refuse={"m1"}), connections=2)
+    first = Courier(ledger, logging_store(sent, {"m1": ["store is busy"]}), 2, Backoff(tries=1))
     first.deliver(messages(spark, held={"m2"}))
     second = Courier(ledger, logging_store(sent), connections=2)
     second.deliver(messages(spark))
     second.deliver(messages(spark))
 
     assert Counter(path.stem for path in sent.iterdir()) == Counter(IDS)
-    assert bag(ledger.read().drop("attempted_at", "status_code")) == bag(
+    assert bag(ledger.read(), "message_id", "attempt", "status", "error") == bag(
         [
             ("m1", 1, "failed", "ConnectionError: store is busy"),
             ("m2", 1, "held", "no_attachment"),
@@ -63,6 +76,79 @@ def test_a_rerun_tries_only_the_failed_and_held_messages(spark, sent, out):
     )
 
 
+def test_a_passing_fault_is_tried_again_and_both_answers_are_recorded(spark, sent, out):
+    ledger = attempt_ledger(Output(spark, out))
+    courier = Courier(ledger, logging_store(sent, {"m0": [503, 201]}), 1, QUICKLY)
+    courier.deliver(messages(spark).where("message_id = 'm0'"))
+    assert bag(ledger.read(), *LEDGER_COLUMNS) == bag(
+        [("m0", 1, "failed", 503, "said 503"), ("m0", 2, "delivered", 201, None)]
+    )
+    assert len(list(sent.iterdir())) == 1
+    assert [row.attempt for row in ledger.read().orderBy("attempted_at").collect()] == [1, 2]
+
+
+def test_a_client_and_recorded_answers_leave_the_same_ledger(spark, sent, out):
+    codes = [[200], [503, 201], [403, 204], [500], [500, 503, 500, 503, 201], [503, 413]]
+    script = dict(zip(IDS, codes * 2))
+    answers = frame(
+        spark,
+        "answer_id int, action string, target string, attempt_no int, status_code int",
+        [(0, "note", name, *answer) for name in IDS for answer in enumerate(script[name], 1)],
+    ).selectExpr("*", "concat('said ', status_code) as reason")
+    live, recorded = (attempt_ledger(Output(spark, f"{out}/{name}")) for name in "ab")
+    notes = messages(spark, held={"m7"}).selectExpr("*", "message_id as entity")
+    for attempts_made in (23, 38):
+        Courier(live, logging_store(sent, script), 2, QUICKLY).deliver(notes)
+        RecordedAnswers(recorded, answers).deliver(notes)
+        assert bag(live.read(), *LEDGER_COLUMNS) == bag(recorded.read(), *LEDGER_COLUMNS)
+        assert live.read().count() == attempts_made
+
+
+@pytest.fixture
+def pauses(monkeypatch):
+    """The pauses that delivery makes, on a clock that moves by nothing else."""
+    made = []
+    clock = SimpleNamespace(sleep=made.append, monotonic=lambda: sum(made), time_ns=time.time_ns)
+    monkeypatch.setattr(store_client, "time", clock)
+    return made
+
+
+def tried(sent, script, backoff):
+    queue = [{"message_id": name, "attempt": 1, "obstacle": None} for name in script]
+    outcomes = attempts(logging_store(sent, script)(), queue, backoff)
+    return [(outcome["message_id"], outcome["status_code"]) for outcome in outcomes]
+
+
+def test_pauses_double_up_to_their_bound_and_the_tries_run_out(sent, pauses):
+    assert tried(sent, {"a": [503]}, Backoff(tries=6, longest_pause=5)) == [("a", 503)] * 6
+    assert all(most / 2 <= made <= most for made, most in zip(pauses, [1, 2, 4, 5, 5], strict=True))
+
+
+def test_the_store_may_ask_for_a_longer_pause_but_not_for_any(sent, pauses):
+    tried(sent, {"a": [429, 200]}, Backoff(longest_pause=900))
+    tried(sent, {"b": [429, 200]}, Backoff(longest_pause=60))
+    assert pauses == [500, 60]
+
+
+def test_a_paused_message_holds_up_no_other_and_a_refusal_is_final(sent, pauses):
+    script = {"a": [503, 201], "b": [400, 201], "c": [204]}
+    assert tried(sent, script, Backoff()) == [("a", 503), ("b", 400), ("c", 204), ("a", 201)]
+
+
+def test_in_an_outage_only_so_many_messages_wait(sent, pauses):
+    backoff = Backoff(tries=2, waiting_bytes=3 * MESSAGE_BYTES)
+    waiting, most = set(), 0
+    for name, _ in tried(sent, dict.fromkeys(IDS, [503]), backoff):
+        waiting ^= {name}
+        most = max(most, len(waiting))
+    assert not waiting and most == 3 + 1
+
+
+def test_a_message_whose_answer_was_lost_is_not_sent_again(sent, pauses):
+    assert tried(sent, {"a": ["answer lost", 200]}, Backoff()) == [("a", None), ("a", 201)]
+    assert len(list(sent.iterdir())) == 1
+
+
 def test_a_wave_that_was_sent_but_not_recorded_is_not_sent_again(spark, sent, out, monkeypatch):
     output = Output(spark, out)
     courier = Courier(attempt_ledger(output), logging_store(sent), connections=2, wave_size=4)
@@ -150,11 +236,11 @@ def test_a_corrected_report_is_sent_once_and_an_equal_one_never_again(spark, tab
 
 def refusing_store():
     class Store:
-        def has(self, message_id):
-            return False
+        def receipt(self, message_id):
+            return None
 
         def send(self, message):
-            raise PermissionError
+            return Answer(403, "forbidden")
 
     return Store()
 

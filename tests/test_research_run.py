@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import DAY, bag, listed, position, records, run_sql, sample_data
+from tests.test_delivery import logging_store
 from tests.test_ratings import response
 from tickerloom.cli import main
 from tickerloom.definitions import definition
@@ -82,6 +83,21 @@ def test_real_outcomes_reach_the_trail_and_its_reports(spark, desk_data, out):
     assert len(bag(trail, "audit_id")) == 8
 
 
+def test_a_real_clients_last_answers_reach_the_trail(spark, desk_data, out, tmp_path):
+    script = {"SLOW": [503, 200], "DOWN": [500], "REFUSED": [403, 200]}
+    store = logging_store(tmp_path, script)
+    proxy_ratings_run(spark, desk_data, out, connect=store, first_pause=0.01)
+    uploads = Desk(spark, desk_data, out).audit_trail.read().where("upload_rc is not null")
+    assert bag(uploads, "upload_url", "upload_rc", "error_message") == bag(
+        [
+            *[("notes/OK", "201", None)] * 2,
+            ("notes/SLOW", "200", None),
+            ("notes/DOWN", "500", "said 500"),
+            ("notes/REFUSED", "403", "said 403"),
+        ]
+    )
+
+
 def test_the_counts_of_a_restarted_run_are_those_of_its_jobs(spark):
     data = sample_data("sf0.001")
     counts = {row.job: row for row in proxy_ratings_run_in_two_starts(spark, data).collect()}

@@ -198,7 +198,7 @@ def audit_entries(decisions: DataFrame, uploads: DataFrame, master: DataFrame) -
     `uploads` has the store's last answer per security, and `master` the ids of the new ratings.
     """
     security = F.struct("security_symbol", "store_id").alias("security")
-    answers = uploads.select(security, "status", "status_code", "error")
+    answers = uploads.select(security, "status", "status_code", "url", "error")
     new_ids = master.groupBy(security).agg(F.min("master_id").alias("new_id"))
     worked = decisions.where("decision != 'unchanged'").select("*", security)
     changed, delivered = F.col("decision").isin(*CHANGES), F.col("status").eqNullSafe("delivered")
@@ -215,6 +215,7 @@ def audit_entries(decisions: DataFrame, uploads: DataFrame, master: DataFrame) -
             delivered.cast("int").alias("is_processed"),
             F.when(~changed, "Ratings").when(~delivered, "Store").alias("error_in"),
             F.col("status_code").alias("upload_rc"),
+            F.col("url").alias("upload_url"),
             F.when(~delivered, reason.otherwise(_failure_reason())).alias("error_message"),
         )
     )

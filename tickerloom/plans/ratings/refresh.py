@@ -25,7 +25,7 @@ from tickerloom.sources.schemas import conform, ddl, typed
 DEFAULT_RUN_DATE = date(2024, 3, 29)
 
 _INPUTS = (*RESOLUTION, "landed_files", "rating_master")
-_UPLOAD_OUTCOME = {**typed("string", "security_symbol store_id status error"), "status_code": "int"}
+_UPLOAD_OUTCOME = typed("string", "security_symbol store_id status error status_code url")
 
 
 def _universe(desk: Desk) -> DataFrame:

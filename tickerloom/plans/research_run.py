@@ -17,7 +17,7 @@ from tickerloom.plans.store.delivery import courier_for, proxy_delivery_report
 from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import RecordedAnswers, with_status
-from tickerloom.sinks.store_client import StoreClient
+from tickerloom.sinks.store_client import Backoff, StoreClient
 from tickerloom.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -94,12 +94,14 @@ def proxy_ratings_run(
     run_date: DateLike | None = None,
     cutoff: DateLike | None = None,
     connect: Callable[[], StoreClient] | str | None = None,
+    tries: int = Backoff.tries,
+    first_pause: float = Backoff.first_pause,
     stop_after: str = JOB_NAMES[-1],
 ) -> DataFrame:
     """Run the proxy and ratings jobs in order, upload their notes and extend the audit trail.
 
     A restart skips the finished jobs. The holdings file is cut off at the run date unless `cutoff`
-    says otherwise. Notes go through the client that `connect` opens; without one, the input table
+    says otherwise. Notes are sent as in `store_outbox_delivery`; without `connect`, the input table
     `store_answers` answers for the store. An empty extract or a refused upload stops nothing, but
     is counted in the job's `errors` and logged as an error at the end of every start.
     """
@@ -109,9 +111,9 @@ def proxy_ratings_run(
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(given_day)
     if connect:
-        store = courier_for(desk, connect)
+        store = courier_for(desk, connect, Backoff(tries, first_pause))
     else:
-        store = RecordedAnswers(desk.ledger, desk["store_answers"])
+        store = RecordedAnswers(desk.ledger, desk["store_answers"], tries)
 
     jobs = _Jobs(desk, day, cutoff or day, store.deliver)
     journal = Journal(desk, "proxy_ratings_run", day, wanted)

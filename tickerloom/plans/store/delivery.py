@@ -25,7 +25,7 @@ from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.session import side_by_side
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import Courier, with_status
-from tickerloom.sinks.store_client import DropFolder, StoreClient
+from tickerloom.sinks.store_client import Backoff, DropFolder, StoreClient
 from tickerloom.sources.manifests import current_manifest_lines
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,10 @@ def _queued_messages(desk: Desk, since: date) -> DataFrame:
 
 
 def courier_for(
-    desk: Desk, connect: Callable[[], StoreClient] | str | None, connections: int | None = None
+    desk: Desk,
+    connect: Callable[[], StoreClient] | str | None,
+    backoff: Backoff,
+    connections: int | None = None,
 ) -> Courier:
     """`connect` may be named as `module:function`; by default messages go to `store_inbox`."""
     if connect is None:
@@ -59,7 +62,8 @@ def courier_for(
         connect = functools.partial(DropFolder, inbox.uri())
     elif isinstance(connect, str):
         connect = pkgutil.resolve_name(connect)
-    return Courier(desk.ledger, connect, connections or desk.spark.sparkContext.defaultParallelism)
+    connections = connections or desk.spark.sparkContext.defaultParallelism
+    return Courier(desk.ledger, connect, connections, backoff)
 
 
 @job("market_daily", "entities", "relationships", "desk_config", "landed_files")
@@ -71,25 +75,30 @@ def store_outbox_delivery(
     connect: Callable[[], StoreClient] | str | None = None,
     connections: int | None = None,
     since: DateLike | None = None,
+    tries: int = Backoff.tries,
+    first_pause: float = Backoff.first_pause,
 ) -> DataFrame:
     """Deliver the queued notes and relationship changes to the research store, each at most once.
 
     It sends from the outboxes and the change plan under `out_dir`, first building the proxy outbox
     and the plan if they are absent. With `since`, notes of earlier run dates are not read.
     `connect` opens a client, and may be named as `module:function`; by default messages are left
-    in the folder `store_inbox`.
+    in the folder `store_inbox`. A message that meets a passing fault gets `tries` attempts, with
+    pauses that double from `first_pause` seconds.
 
-    The result has one row per message: `delivered`, `failed` (the store refused it) or `held` (its
-    company or report is missing). A rerun tries the last two again; refusals are logged as errors.
+    The result has one row per message, with the store's last status code and the reason if it is
+    not `delivered`, but `failed` (the store did not take it) or `held` (its company or report is
+    missing). A rerun tries those again; failures are logged as errors.
     """
     desk = Desk(spark, data_dir, out_dir)
+    courier = courier_for(desk, connect, Backoff(tries, first_pause), connections)
     messages = materialise(_queued_messages(desk, optional_date(since) or date.min))
-    courier_for(desk, connect, connections).deliver(messages)
+    courier.deliver(messages)
     outcomes = with_status(messages.select("message_id", "kind", "entity", "subject"), desk.ledger)
     outcomes, refused = materialise_counted(outcomes, F.col("status") == "failed")
     if refused:
         log.error("the store refused %d messages", refused)
-    return outcomes.drop("status_code")
+    return outcomes.drop("url").withColumnRenamed("error", "reason")
 
 
 @job("landed_files")

@@ -1,7 +1,7 @@
 """Delivering messages to the research store once each, with a ledger of attempts.
 
 The ledger is extended after every wave, so a restart sends only what is not recorded as delivered.
-What a lost task or stopped wave had already sent is recognised by asking the store for its id.
+What a lost task or stopped wave had already sent is recognised by its receipt from the store.
 Leave speculative execution off, or two copies of a task could both ask before either sends.
 """
 
@@ -10,25 +10,24 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.text import fold
 from tickerloom.operators.joins import lookup
 from tickerloom.scratch import materialise
 from tickerloom.sinks.output import Output
-from tickerloom.sinks.store_client import OUTCOME_SCHEMA, StoreClient, send_all
+from tickerloom.sinks.store_client import OUTCOMES, Backoff, RecordedStore, StoreClient, send_all
 from tickerloom.sinks.tables import KeyedTable
 
-# The store's status codes for a fault that may pass, so that a message is worth trying again.
-PASSING_FAULTS = (429, 500, 503)
-
 ATTEMPTS = {
     "message_id": "string",
     "attempt": "int",
     "status": "string",
     "error": "string",
     "status_code": "int",
+    "url": "string",
     "attempted_at": "timestamp_ntz",
 }
 
@@ -40,7 +39,8 @@ def attempt_ledger(output: Output) -> KeyedTable:
 
 def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Add each message's number of attempts and the outcome of the last; null if untried."""
-    outcome = [F.max_by(name, "attempt").alias(name) for name in ("status", "error", "status_code")]
+    answer = ("status", "error", "status_code", "url")
+    outcome = [F.max_by(name, "attempt").alias(name) for name in answer]
     last = ledger.read().groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
     return lookup(messages, last, "message_id")
 
@@ -61,6 +61,7 @@ class Courier:
     ledger: KeyedTable
     connect: Callable[[], StoreClient]
     connections: int
+    backoff: Backoff = Backoff()
     wave_size: int = 1_000_000
 
     def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
@@ -72,25 +73,24 @@ class Courier:
         return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
 
     def deliver(self, messages: DataFrame) -> None:
-        """Try once each message that has not been delivered. Message ids must be distinct."""
-        send = functools.partial(send_all, self.connect)
+        """Send what has not been delivered, and record every attempt. Ids must be distinct."""
+        send = functools.partial(send_all, self.connect, self.backoff)
         for wave in self._waves(_pending(messages, self.ledger)):
             shared_out = wave.repartition(self.connections, "message_id")
-            outcomes = shared_out.mapInArrow(send, OUTCOME_SCHEMA)
-            self.ledger.upsert(outcomes.withColumn("attempted_at", F.localtimestamp()))
+            self.ledger.upsert(shared_out.mapInArrow(send, from_arrow_schema(OUTCOMES)))
 
 
 @dataclass(frozen=True)
 class RecordedAnswers:
-    """Settles notes by a table of how the store answers, where its service cannot be reached.
+    """Delivers notes to a table of how the store answers, where its service cannot be reached.
 
-    An attempt gets the answer last entered for its company and number, or else for the nearest
-    number below. Without any, it counts as a passing fault; those are tried `tries` times a run.
+    They take the way of real ones, without the pauses. Of the answers for one company and attempt
+    number, the last one entered counts.
     """
 
     ledger: KeyedTable
     answers: DataFrame
-    tries: int = 3
+    tries: int = Backoff.tries
 
     def _by_company(self) -> DataFrame:
         usable = self.answers.dropna(subset=["attempt_no", "status_code"])
@@ -100,32 +100,11 @@ class RecordedAnswers:
             .groupBy(fold("target").alias("target"), "attempt_no")
             .agg(F.max(answer).alias("answer"))
             .groupBy("target")
-            .agg(F.collect_list("answer").alias("answers"))
+            .agg(F.sort_array(F.collect_list("answer")).alias("answers"))
         )
 
     def deliver(self, messages: DataFrame) -> None:
-        """Try each undelivered note until the store accepts or refuses it, and record all tries."""
-
-        def outcome(attempt: Column) -> Column:
-            answer = F.array_max(F.filter("answers", lambda given: given["attempt_no"] <= attempt))
-            code = F.when(F.isnull("obstacle"), answer["status_code"])
-            accepted = code.between(200, 299).eqNullSafe(True)
-            status = F.when(F.isnotnull("obstacle"), "held").when(accepted, "delivered")
-            error = F.coalesce("obstacle", answer["reason"], F.when(code.isNull(), "no_answer"))
-            return F.struct(
-                attempt.alias("attempt"),
-                status.otherwise("failed").alias("status"),
-                F.when(~accepted, error).alias("error"),
-                code.alias("status_code"),
-                (F.isnotnull("obstacle") | ~code.isin(*PASSING_FAULTS)).alias("final"),
-            )
-
-        pending = _pending(messages.select("message_id", "entity", "obstacle"), self.ledger)
-        numbers = F.sequence("attempt", F.col("attempt") + self.tries - 1)
-        made = F.expr(f"coalesce(nullif(array_position(outcomes.final, true), 0), {self.tries})")
-        attempts = (
-            lookup(pending.withColumn("target", fold("entity")), self._by_company(), "target")
-            .withColumn("outcomes", F.transform(numbers, outcome))
-            .select("message_id", F.inline(F.slice("outcomes", 1, made.cast("int"))))
-        )
-        self.ledger.upsert(attempts.withColumn("attempted_at", F.localtimestamp()))
+        addressed = messages.select("message_id", "obstacle", fold("entity").alias("target"))
+        tasks = messages.sparkSession.sparkContext.defaultParallelism
+        courier = Courier(self.ledger, RecordedStore, tasks, Backoff(self.tries, longest_pause=0))
+        courier.deliver(lookup(addressed, self._by_company(), "target"))

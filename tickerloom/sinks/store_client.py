@@ -2,11 +2,17 @@
 
 import base64
 import functools
+import heapq
+import itertools
 import json
+import random
 import sys
+import time
 import uuid
-from collections.abc import Callable, Iterator
-from typing import Protocol
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from http import HTTPStatus
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,17 +21,77 @@ from pyspark import cloudpickle
 # Executors can then run this module without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTCOME_SCHEMA = "message_id string, attempt int, status string, error string"
+# The store's status codes for a fault that may pass, so that a message is worth trying again.
+PASSING_FAULTS = (429, 500, 502, 503, 504)
+
+OUTCOMES = pa.schema(
+    {
+        "message_id": pa.string(),
+        "attempt": pa.int32(),
+        "status": pa.string(),
+        "error": pa.string(),
+        "status_code": pa.int32(),
+        "url": pa.string(),
+        "attempted_at": pa.timestamp("us", "UTC"),
+    }
+)
+OUTCOMES_PER_BATCH = 10_000
+# What a waiting message counts for besides its payload and attachment.
+MESSAGE_BYTES = 4 << 10
+
+
+class Answer(NamedTuple):
+    """What the store said to one request; without a status code, nothing came back."""
+
+    status_code: int | None
+    reason: str | None = None
+    url: str | None = None
+    retry_after: float = 0
+
+    @property
+    def accepted(self) -> bool:
+        return self.status_code is not None and 200 <= self.status_code < 300
+
+    @property
+    def may_pass(self) -> bool:
+        return self.status_code is None or self.status_code in PASSING_FAULTS
 
 
 class StoreClient(Protocol):
-    """A connection to the research store. Every task opens its own."""
+    """A connection to the research store. Every task opens its own.
+
+    An exception from either method counts as a request that got no answer.
+    """
+
+    def receipt(self, message_id: str) -> Answer | None:
+        """The answer with which the store already took a message, if that answer was lost."""
+
+    def send(self, message: dict) -> Answer:
+        """Hand over one message, and return the store's answer, whatever it is."""
+
 
-    def has(self, message_id: str) -> bool:
-        """Whether the store already took this message, perhaps from a task that was then lost."""
+@dataclass(frozen=True)
+class Backoff:
+    """How a task tries again after a passing fault.
 
-    def send(self, message: dict) -> None:
-        """Hand over one message, or raise if the store does not take it."""
+    A message gets `tries` attempts a run. Its pauses, in seconds, double from `first_pause` or are
+    as long as the store asks, but never exceed `longest_pause`. Meanwhile the task sends others,
+    until `waiting_bytes` of messages are paused: so an outage slows it down and fills no memory.
+    """
+
+    tries: int = 3
+    first_pause: float = 1.0
+    longest_pause: float = 60.0
+    waiting_bytes: int = 32 << 20
+
+    def __post_init__(self):
+        if self.tries < 1 or min(self.first_pause, self.longest_pause, self.waiting_bytes) < 0:
+            raise ValueError("tries must be at least 1, and pauses and sizes cannot be negative")
+
+    def pause(self, tries_made: int, answer: Answer) -> float:
+        """Up to half of a pause is left out at random, so that tasks do not return in step."""
+        usual = min(self.first_pause * 2 ** (tries_made - 1), self.longest_pause)
+        return min(max(usual * random.uniform(0.5, 1), answer.retry_after), self.longest_pause)
 
 
 class DropFolder:
@@ -44,10 +110,14 @@ class DropFolder:
     def _path(self, message_id: str) -> str:
         return f"{self._folder(message_id)}/{message_id}.json"
 
-    def has(self, message_id: str) -> bool:
-        return self._files.get_file_info(self._path(message_id)).is_file
+    def _created(self, message_id: str) -> Answer:
+        return Answer(HTTPStatus.CREATED, url=self._path(message_id))
+
+    def receipt(self, message_id: str) -> Answer | None:
+        found = self._files.get_file_info(self._path(message_id)).is_file
+        return self._created(message_id) if found else None
 
-    def send(self, message: dict) -> None:
+    def send(self, message: dict) -> Answer:
         document = {"kind": message["kind"], **json.loads(message["payload"])}
         if message["attachment"] is not None:
             document["attachment"] = base64.b64encode(message["attachment"]).decode()
@@ -57,28 +127,85 @@ class DropFolder:
         with self._files.open_output_stream(draft, compression=None) as stream:
             stream.write(json.dumps(document).encode())
         self._files.move(draft, self._path(message["message_id"]))
+        return self._created(message["message_id"])
+
+
+class RecordedStore:
+    """Stands in where the store cannot be reached, by the sorted `answers` that a message carries.
+
+    An attempt gets the answer for its number, or else for the nearest number below.
+    """
+
+    def receipt(self, message_id: str) -> None:
+        return None
+
+    def send(self, message: dict) -> Answer:
+        for answer in reversed(message["answers"] or []):
+            if answer["attempt_no"] <= message["attempt"]:
+                return Answer(answer["status_code"], answer["reason"])
+        return Answer(None, "no_answer")
 
 
-def _attempt(client: StoreClient, message: dict) -> tuple[str, str | None]:
-    if message["obstacle"]:
-        return "held", message["obstacle"]
+def _ask(client: StoreClient, message: dict) -> Answer:
+    """A request that timed out may have arrived, so every attempt first asks for a receipt."""
     try:
-        if not client.has(message["message_id"]):
-            client.send(message)
+        return client.receipt(message["message_id"]) or client.send(message)
     except Exception as error:
-        return "failed", f"{type(error).__name__}: {error}"
-    return "delivered", None
+        return Answer(None, f"{type(error).__name__}: {error}")
+
+
+def _outcome(message: dict, status: str, answer: Answer) -> dict:
+    return {
+        "message_id": message["message_id"],
+        "attempt": message["attempt"],
+        "status": status,
+        "error": None if answer.accepted else answer.reason,
+        "status_code": answer.status_code,
+        "url": answer.url,
+        "attempted_at": time.time_ns() // 1000,
+    }
+
+
+def _size(message: dict) -> int:
+    return MESSAGE_BYTES + sum(len(message.get(part) or "") for part in ("payload", "attachment"))
+
+
+def attempts(client: StoreClient, messages: Iterable[dict], backoff: Backoff) -> Iterator[dict]:
+    """The outcome of every attempt, until each message is taken, refused or out of tries."""
+    waiting, waiting_bytes = [], 0
+
+    def attempt(message: dict, tries_made: int) -> dict:
+        nonlocal waiting_bytes
+        if message["obstacle"]:
+            return _outcome(message, "held", Answer(None, message["obstacle"]))
+        answer = _ask(client, message)
+        if answer.may_pass and tries_made < backoff.tries:
+            due = time.monotonic() + backoff.pause(tries_made, answer)
+            again = message | {"attempt": message["attempt"] + 1}
+            heapq.heappush(waiting, (due, message["message_id"], again, tries_made + 1))
+            waiting_bytes += _size(message)
+        return _outcome(message, "delivered" if answer.accepted else "failed", answer)
+
+    def retries(room: int) -> Iterator[dict]:
+        """Those that are due, and as many more as must be waited for to make room."""
+        nonlocal waiting_bytes
+        while waiting and (waiting_bytes > room or waiting[0][0] <= time.monotonic()):
+            due, _, message, tries_made = heapq.heappop(waiting)
+            waiting_bytes -= _size(message)
+            time.sleep(max(due - time.monotonic(), 0))
+            yield attempt(message, tries_made)
+
+    for message in messages:
+        yield attempt(message, 1)
+        yield from retries(backoff.waiting_bytes)
+    yield from retries(0)
 
 
 def send_all(
-    connect: Callable[[], StoreClient], batches: Iterator[pa.RecordBatch]
+    connect: Callable[[], StoreClient], backoff: Backoff, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Try every message of a task once. One refusal does not stop the others."""
-    client = connect()
-    for batch in batches:
-        outcomes = [_attempt(client, message) for message in batch.to_pylist()]
-        yield (
-            batch.select(["message_id", "attempt"])
-            .append_column("status", pa.array([status for status, _ in outcomes], pa.string()))
-            .append_column("error", pa.array([error for _, error in outcomes], pa.string()))
-        )
+    """Deliver a task's messages over one connection. One refusal does not stop the others."""
+    messages = (message for batch in batches for message in batch.to_pylist())
+    outcomes = attempts(connect(), messages, backoff)
+    while chunk := list(itertools.islice(outcomes, OUTCOMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, OUTCOMES)
