@@ -28,7 +28,19 @@ _XML_PROLOG = rf"""(?sx) \A \uFEFF?
     ( {_XML_ASIDES} <!DOCTYPE (?> {_XML_QUOTED} | [^>\["'] )*+
       ( \[ (?> {_XML_ASIDE} | {_XML_QUOTED} | [^\]"'] )*+ \] \s* )? > )?
 """
-_XML_TEXT_ENTITY = r"""<!ENTITY\s+([\w.:-]+)\s+("[^"&<%]*"|'[^'&<%]*')\s*>"""
+_XML_NAME = r"[\p{L}\p{M}\p{N}_.:-]++"
+# An internal entity's name and value, or else something in which a declaration does not count.
+_XML_DECLARATION = rf"""(?sx) <!ENTITY \s+ (?! (?:amp|lt|gt|quot|apos) \s ) ({_XML_NAME}) \s+
+    ( "[^"%]*+" | '[^'%]*+' ) \s* > | {_XML_ASIDE} | {_XML_QUOTED}
+"""
+# The pieces of a text: a reference, a section in which references mean nothing, or other text.
+_XML_PIECE = rf"""(?sx) &{_XML_NAME};
+    | <!\[CDATA\[ .*? (?: \]\]> | \z ) | <!-- .*? (?: --> | \z ) | <\? .*? (?: \?> | \z )
+    | . [^&<]*+
+"""
+# How many characters entities may add to a document, and how deeply they may be nested.
+MOST_ADDED_CHARS = 1 << 20
+MOST_ENTITY_DEPTH = 32
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
@@ -59,20 +71,64 @@ def parse_json_records(text: ColumnLike, path: str, record_schema: str) -> Colum
     return F.transform(elements, lambda one: F.from_json(one, record_schema, _JSON_OPTIONS))
 
 
+def _replacement(quoted: Column) -> Column:
+    """What an entity stands for. A reference by number to `<` or `&` becomes markup in it."""
+    value = F.substring(quoted, 2, F.length(quoted) - 2)
+    value = F.regexp_replace(value, "&#(?:0*60|x0*3[cC]);", "<")
+    value = F.regexp_replace(value, "&#(?:0*38|x0*26);", "&")
+    inert = value
+    for mark, name in (('"', "quot"), ("'", "apos"), (">", "gt")):
+        inert = F.replace(inert, F.lit(mark), F.lit(f"&{name};"))
+    return F.when(value.contains("<"), value).otherwise(inert)
+
+
+def _declared_entities(prolog: Column) -> Column:
+    """A map from `&name;` to its replacement. Of two declarations of a name, the first binds."""
+
+    def as_map(found: Column) -> Column:
+        names, values = found[0], found[1]
+
+        def entry(name: Column) -> Column:
+            first = F.element_at(values, F.array_position(names, name).cast("int"))
+            return F.struct(F.format_string("&%s;", name), evaluate_once(first, _replacement))
+
+        return F.map_from_entries(F.transform(F.array_remove(F.array_distinct(names), ""), entry))
+
+    groups = [F.regexp_extract_all(prolog, F.lit(_XML_DECLARATION), group) for group in (1, 2)]
+    return evaluate_once(F.array(*groups), as_map)
+
+
+def _expand(body: Column, entities: Column) -> Column:
+    """Fill in references level by level; null as soon as that would add too many characters."""
+    longest = F.length(body) + MOST_ADDED_CHARS
+
+    def filled(piece: Column) -> Column:
+        return F.coalesce(F.when(piece.startswith("&"), F.try_element_at(entities, piece)), piece)
+
+    def join(pieces: Column) -> Column:
+        length = F.aggregate(pieces, F.expr("0L"), lambda sum_, one: sum_ + F.length(filled(one)))
+        return F.when(length <= longest, F.concat_ws("", F.transform(pieces, filled)))
+
+    def one_level(text: Column, _: Column) -> Column:
+        referring = F.exists(F.map_keys(entities), text.contains)
+        pieces = F.regexp_extract_all(text, F.lit(_XML_PIECE), 0)
+        return F.when(referring, evaluate_once(pieces, join)).otherwise(text)
+
+    return F.aggregate(F.slice(F.map_keys(entities), 1, MOST_ENTITY_DEPTH), body, one_level)
+
+
 def _xml_body(text: Column) -> Column:
-    """The text after its prolog. Of the entities declared there, only plain text is filled in.
+    """The text after its prolog, with the entities that are declared there filled in.
 
-    So nothing outside the document is ever fetched, and no entity expands into further ones.
+    Nothing outside the document is ever fetched. A reference to an external entity, or to one that
+    holds itself, stays as it is and makes the parser refuse the document.
     """
 
-    def fill_in(body: Column, declaration: Column) -> Column:
-        name, quoted = (F.regexp_extract(declaration, _XML_TEXT_ENTITY, n) for n in (1, 2))
-        value = F.substring(quoted, 2, F.length(quoted) - 2)
-        return F.replace(body, F.format_string("&%s;", name), value)
+    def after(prolog: Column) -> Column:
+        body, entities = F.substr(text, F.length(prolog) + 1), _declared_entities(prolog)
+        return evaluate_once(entities, lambda declared: _expand(body, declared))
 
-    prolog = F.regexp_extract(text, _XML_PROLOG, 0)
-    declarations = F.regexp_extract_all(prolog, F.lit(_XML_TEXT_ENTITY), 0)
-    return F.aggregate(declarations, F.substr(text, F.length(prolog) + 1), fill_in)
+    return evaluate_once(F.regexp_extract(text, _XML_PROLOG, 0), after)
 
 
 def parse_xml_records(text: ColumnLike, root: str, record: str, record_schema: str) -> Column:
