@@ -142,6 +142,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[int, list[int]]]:
+    """Run each shuffle of a plan that is not adaptive: its rows, and its partitions' bytes."""
+    context, found = rows.sparkSession.sparkContext._jsc.sc(), []
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            sizes = context.submitMapStage(node.shuffleDependency()).get().bytesByPartitionId()
+            found.append((node.metrics().apply("shuffleRecordsWritten").value(), list(sizes)))
+    assert found
+    return found
+
+
 def file_texts(folder: str) -> list[str]:
     """The text of each data file in a folder, in name order."""
     return [path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*"))]

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import DAY, bag, plan_of
+from tests.support import DAY, bag, plan_of, shuffles
+from tests.test_patterns import rules
 from tickerloom.operators.audit import audit_overlay, select_batch
 from tickerloom.operators.joins import drop_matching, left_join_many, lookup, pair_in_blocks
 from tickerloom.operators.ordering import number_rows, percent_rank_within
+from tickerloom.operators.patterns import with_rule_hits
 from tickerloom.operators.picks import first_per_key
 from tickerloom.plans.desk import Desk
 from tickerloom.plans.ratings.audit import rating_upload_failures
@@ -81,6 +83,17 @@ def test_pairs_are_spread_if_the_hot_rows_are_copies(skewed):
     assert_spread(pair_in_blocks(few, copies, "key"), ROWS)
 
 
+def test_joined_rules_put_no_share_of_all_symbols_on_one_key(skewed):
+    spark = skewed.sparkSession.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    symbols = spark.range(0x4E00, 0x6E00).selectExpr("decode(unhex(hex(id)), 'UTF-16BE') as symbol")
+    matched = with_rule_hits(symbols, "symbol", rules(spark, ["_", "%"]), map_side_rules=0)
+    for partitions in (sizes for rows, sizes in shuffles(matched) if rows > 1000):
+        assert max(partitions) < sum(partitions) / 5
+
+
 def test_first_per_key_thins_rows_before_the_shuffle(skewed):
     firsts = first_per_key(skewed, ["key"], [F.desc("id")])
     assert "Partial" in plan_of(firsts).split("Exchange")[1]

@@ -1,20 +1,24 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
-from tickerloom.operators.patterns import with_rule_hits
+from tests.support import bag, frame, plan_of
+from tickerloom.operators.patterns import MAP_SIDE_RULES, with_rule_hits
 
 
-def hits(spark, patterns, symbols):
-    table = frame(
+def rules(spark, patterns):
+    return frame(
         spark,
         "entry_name string, kind string, short_name string, symbol_pattern string",
         [(str(n), "override", pattern, pattern) for n, pattern in enumerate(patterns)],
     )
+
+
+def hits(spark, patterns, symbols, map_side_rules=MAP_SIDE_RULES):
     rows = frame(spark, "symbol string", [(symbol,) for symbol in symbols])
-    matched = with_rule_hits(rows, "symbol", table)
+    matched = with_rule_hits(rows, "symbol", rules(spark, patterns), map_side_rules)
     assert bag(matched, "symbol") == bag(rows)
     return bag(matched.select(F.explode("hits.short_name"), "symbol"))
 
@@ -30,7 +34,8 @@ def matches_from_start(tokens, text):
     return bool(text) and text[0] in allowed.get(head, head) and matches_from_start(rest, text[1:])
 
 
-def test_random_patterns_agree_with_brute_force(spark):
+@pytest.mark.parametrize("map_side_rules", [0, 40, MAP_SIDE_RULES])
+def test_random_patterns_agree_with_brute_force(spark, map_side_rules):
     chance = random.Random(1)
     pieces = [*"abc%_.\\' ", "[a-b]", "[^a]", "[%_]"]
     patterns = {"".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(120)}
@@ -43,12 +48,13 @@ def test_random_patterns_agree_with_brute_force(spark):
         for symbol in symbols
         if matches_from_start(["%", *re.findall(r"\[.*?\]|.", pattern.upper())], symbol)
     ]
-    assert hits(spark, patterns, symbols) == bag(expected)
+    assert hits(spark, patterns, symbols, map_side_rules) == bag(expected)
 
 
-def test_null_and_malformed_patterns_hit_nothing(spark):
+@pytest.mark.parametrize("map_side_rules", [0, MAP_SIDE_RULES])
+def test_null_and_malformed_patterns_hit_nothing(spark, map_side_rules):
     patterns = [None, "[a", "a[]", "[^]", "[c-a]", "]", "é", ""]
-    found = hits(spark, patterns, ["[A]BCÉ", None])
+    found = hits(spark, patterns, ["[A]BCÉ", None], map_side_rules)
     assert found == bag([("]", "[A]BCÉ"), ("é", "[A]BCÉ"), ("", "[A]BCÉ")])
 
 
@@ -59,3 +65,14 @@ def test_many_wildcards_do_not_backtrack(spark):
 def test_any_number_of_rules_can_be_joined(shuffling_spark):
     patterns = [f"x{n}y" for n in range(20_000)]
     assert hits(shuffling_spark, patterns, ["X7Y", "X7"]) == bag([("x7y", "X7Y")])
+
+
+def test_a_hand_kept_list_costs_no_join_or_shuffle(shuffling_spark):
+    symbols = shuffling_spark.range(9).selectExpr("string(id) as symbol")
+    matched = with_rule_hits(symbols, "symbol", rules(shuffling_spark, ["%", "[0-4]_", "7"]))
+    assert not re.search("Join|Exchange", plan_of(matched))
+
+
+def test_a_rule_too_long_to_send_everywhere_is_joined(spark):
+    long = "a" * 600
+    assert hits(spark, [long, "_"], [long.upper()]) == bag((p, long.upper()) for p in (long, "_"))

@@ -7,10 +7,16 @@ characters, `_` any one, `[a-c]` one of a set and `[^a-c]` one outside it. All e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import lookup
+from tickerloom.functions.columns import computed_here, literal_records
+from tickerloom.session import shuffle_partitions
 
+# At most this many rules, of at most this many characters each, are sent to every task.
+MAP_SIDE_RULES = 256
+MAP_SIDE_CHARS = 512
 ANCHOR_LENGTH = 4
 
+_HIT = ("entry_name", "kind", "short_name")
+
 _SET = r"\[[^\]]*\]"
 
 
@@ -63,23 +69,61 @@ def _possible_anchors(symbol: Column) -> Column:
     return F.array_distinct(F.concat(F.lit([""]), *map(pieces, range(1, ANCHOR_LENGTH + 1))))
 
 
-def with_rule_hits(symbols: DataFrame, symbol: str, rules: DataFrame) -> DataFrame:
+def _hits(symbol: str, matcher: Column) -> Column:
+    return F.contains(symbol, matcher["literal"]) & F.regexp_like(symbol, matcher["regex"])
+
+
+def _joined_hits(symbols: DataFrame, symbol: str, matchers: DataFrame) -> DataFrame:
+    """Add the `hits` of any number of rules, by an equi-join on the anchors that a symbol contains.
+
+    Any anchor may occur in all symbols, as the empty one does. So the symbols are salted over all
+    partitions, and each salt gets its own copy of the rules.
+    """
+    salts = shuffle_partitions(symbols.sparkSession)
+    salted = matchers.select(
+        F.struct("rule", "regex", "literal").alias("matcher"),
+        F.right("literal", F.lit(ANCHOR_LENGTH)).alias("anchor"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+    )
+    anchored = symbols.select(
+        "*",
+        F.explode_outer(_possible_anchors(F.col(symbol))).alias("anchor"),
+        F.pmod(F.hash(symbol), F.lit(salts)).alias("salt"),
+    )
+    # Every symbol has the empty anchor, which keeps those that nothing hits.
+    tried = anchored.join(salted, ["anchor", "salt"], "left")
+    tried = tried.where("matcher is not null or nvl(anchor, '') = ''")
+    hit = F.when(_hits(symbol, F.col("matcher")), F.col("matcher.rule"))
+    return tried.groupBy(symbols.columns).agg(F.collect_list(hit).alias("hits"))
+
+
+def with_rule_hits(
+    symbols: DataFrame, symbol: str, rules: DataFrame, map_side_rules: int = MAP_SIDE_RULES
+) -> DataFrame:
     """Add `hits`, the (entry_name, kind, short_name) of the rules that hit each folded symbol.
 
-    The rows must be distinct. However many rules there are, a symbol meets only those whose anchor
-    it contains, through an equi-join. A rule without any literal has to be tried on every symbol.
+    The rows must be distinct, and so must the rules' names. Up to `map_side_rules` rules are tried
+    where the symbols are, so a hand-kept list costs no join or shuffle. Those with the least
+    literal text go first, since a join would narrow them down least; any others are joined.
     """
     pattern = F.col("symbol_pattern")
-    prepared = rules.select(
-        F.struct("entry_name", "kind", "short_name").alias("rule"),
+    matchers = rules.select(
+        (F.length(F.concat_ws("", *_HIT, pattern)) > MAP_SIDE_CHARS).alias("bulky"),
+        F.struct(*_HIT).alias("rule"),
         wildcard_regex(pattern).alias("regex"),
         _longest_literal(pattern).alias("literal"),
-    ).withColumn("anchor", F.right("literal", F.lit(ANCHOR_LENGTH)))
-    anchored = symbols.withColumn("anchor", F.explode_outer(_possible_anchors(F.col(symbol))))
-    hit = F.when(F.contains(symbol, "literal") & F.regexp_like(symbol, "regex"), F.col("rule"))
-    # Every symbol has the empty anchor, which keeps those that nothing hits.
-    tried = lookup(anchored, prepared, "anchor").where("rule is not null or nvl(anchor, '') = ''")
-    return tried.groupBy(symbols.columns).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    )
+    ranked = matchers.orderBy("bulky", F.length("literal"), "rule.entry_name")
+    first = ranked.selectExpr("if(bulky, null, struct(*)) as matcher").take(map_side_rules + 1)
+    local = [row.matcher.asDict(True) for row in first[:map_side_rules] if row.matcher]
+
+    carried = literal_records(local, matchers.schema.toNullable().toDDL())
+    hits = F.filter(carried, lambda matcher: _hits(symbol, matcher))["rule"]
+    if len(local) < len(first):
+        is_local = F.col("rule.entry_name").isin([one["rule"]["entry_name"] for one in local])
+        symbols = _joined_hits(symbols, symbol, matchers.where(~is_local))
+        hits = F.concat(hits, "hits")
+    return symbols.withColumn("hits", computed_here(F.sort_array(hits)))
 
 
 def exclude_by_pattern(rows: DataFrame) -> DataFrame:
