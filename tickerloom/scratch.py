@@ -65,9 +65,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialise`, with some small aggregates of the rows, taken while they are written."""
+    observation = Observation()
+    named = {f"value{at}": aggregate for at, aggregate in enumerate(aggregates)}
+    stored = materialise(rows.observe(observation, *[a.alias(name) for name, a in named.items()]))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 def materialise_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialise`, counting the rows (that meet a condition) while they are written."""
     counted = F.count("*") if condition is None else F.count_if(condition)
-    observation = Observation()
-    stored = materialise(rows.observe(observation, counted.alias("rows")))
-    return stored, observation.get["rows"]
+    stored, (count,) = materialise_observed(rows, counted)
+    return stored, count
