@@ -4,7 +4,7 @@ Everything that decides a position's ticker depends on its symbol alone. So the
 map and the market data are applied to the distinct symbols, and the positions are joined once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -59,6 +59,11 @@ SECURITY_LIST_COLUMNS = (
 # Exchange-traded products are held, but not researched.
 UNRESEARCHED_TYPE = "ETP"
 
+# A portfolio's positions of one day; the portfolio is its folded code.
+BOOK = ("portfolio", "asof_dt")
+
+LeftJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def filter_portfolio_date(
     holdings: DataFrame, portfolio: str | None = None, day: date | None = None
@@ -95,10 +100,10 @@ def filter_side(positions: DataFrame, side: str | None) -> DataFrame:
     return positions.where(side_fits(F.lit(side))) if side else positions
 
 
-def held_symbols(holdings: DataFrame) -> DataFrame:
-    """The distinct folded symbols, as `symbol_key`."""
+def held_symbols(holdings: DataFrame, *within: str) -> DataFrame:
+    """The distinct folded symbols, as `symbol_key`: of all rows, or `within` some columns."""
     named = holdings.where("security_symbol is not null")
-    return named.select(fold("security_symbol").alias("symbol_key")).distinct()
+    return named.select(*within, fold("security_symbol").alias("symbol_key")).distinct()
 
 
 def _match_keys(full: Column, underlying: Column) -> Column:
@@ -117,7 +122,9 @@ def map_entries(symbol_map: DataFrame) -> DataFrame:
     )
 
 
-def join_symbol_map(symbols: DataFrame, entries: DataFrame) -> DataFrame:
+def join_symbol_map(
+    symbols: DataFrame, entries: DataFrame, left_join: LeftJoin = left_join_many
+) -> DataFrame:
     """Pair each distinct `symbol_key` with its `map_entries`; `mapped` is false if it has none.
 
     Stocks match by full symbol and options by their underlying; an over-the-counter option may
@@ -135,7 +142,7 @@ def join_symbol_map(symbols: DataFrame, entries: DataFrame) -> DataFrame:
     )
     # A symbol is unmapped only if every key that it tried came back empty.
     return (
-        left_join_many(wanted, entries, "match_key")
+        left_join(wanted, entries, "match_key")
         .fillna({"mapped": False})
         .groupBy(*symbols.columns, "keys_tried", *MAP_COLUMNS, "mapped")
         .count()
@@ -190,6 +197,13 @@ class SecurityMaster:
         """The same with its tables cleaned once, for a job that resolves batch after batch."""
         return SecurityMaster(materialise(self.entries), materialise(self.variants), self.rules)
 
+    def _listings(self, symbols: DataFrame, left_join: LeftJoin) -> DataFrame:
+        allowed = exclude_by_pattern(with_rule_hits(symbols, "symbol_key", self.rules))
+        mapped = join_symbol_map(allowed, self.entries, left_join)
+        listings = left_join(mapped, self.variants, "map_global_id")
+        listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
+        return override_by_pattern(listings, "resolved_ticker")
+
     def listings(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """One row per held symbol and combination of map entry, market row and override.
 
@@ -211,6 +225,19 @@ class SecurityMaster:
         """
         return join_listings(holdings, self.listings(holdings, details))
 
+    def resolve_by_book(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+        """The rows of `resolve` as a plan that reads nothing yet, for filtering by `BOOK` later.
+
+        Symbols are resolved within each book, so that Spark can take such a filter down through
+        every step to both scans of the holdings.
+        """
+        books = holdings.withColumn("portfolio", fold("portcode"))
+        keys = [*BOOK, "symbol_key"]
+        listings = self._listings(held_symbols(books, *BOOK), lookup)
+        return security_positions(books).join(
+            listings.select(*keys, "resolved_ticker", *details), keys
+        )
+
 
 def rule_hits(holdings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule with each held symbol that it hits; a dead rule has one row without a symbol."""

@@ -1,7 +1,5 @@
 """From accounting positions to tickers."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,21 +33,15 @@ def security_list(
     return positions.select(*SECURITY_LIST_COLUMNS)
 
 
-def register_security_list(
-    spark: SparkSession,
-    data_dir: str,
-    name: str = "security_list",
-    portfolio: str | None = None,
-    day: date | None = None,
-) -> None:
+def register_security_list(spark: SparkSession, data_dir: str, name: str = "security_list") -> None:
     """Offer resolution to SQL users as the table function `name(portfolio, date [, side])`.
 
-    The symbols are resolved now, once, so a call only scans and joins the positions it asks for.
-    With `portfolio` or `day` the function covers only those positions, and no others are read.
+    Only the symbol rules are read now. A call reads and resolves just the book that it asks for.
+    Files that land later are seen after `refresh table <name>_positions`.
     """
     desk = Desk(spark, data_dir)
-    holdings = securities.filter_portfolio_date(desk["holdings"], portfolio, day)
-    desk.securities.resolve(holdings, ALL_DETAILS).createOrReplaceTempView(f"{name}_positions")
+    positions = desk.securities.resolve_by_book(desk["holdings"], ALL_DETAILS)
+    positions.createOrReplaceTempView(f"{name}_positions")
     spark.sql(
         f"""
         create or replace temporary function {name}(
@@ -57,7 +49,7 @@ def register_security_list(
         ) returns table return
         select {", ".join(SECURITY_LIST_COLUMNS)}
         from {name}_positions
-        where upper(rtrim(portcode)) = upper(rtrim(wanted_portfolio))
+        where portfolio = upper(rtrim(wanted_portfolio))
           and asof_dt = wanted_date
           and upper(rtrim(wanted_side)) is distinct from if(exposure = 'long', 'SHORT', 'LONG')
         """
@@ -74,7 +66,7 @@ def security_list_function(
 ) -> DataFrame:
     """List a portfolio's long side, short side and whole book through the SQL table function."""
     day = Desk(spark, data_dir).run_date(run_date)
-    register_security_list(spark, data_dir, "one_book", portfolio, day)
+    register_security_list(spark, data_dir, "one_book")
     return spark.sql(
         """
         select side_argument, resolved_ticker, security_symbol, cusip, side, exposure,
