@@ -3,15 +3,20 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import literal_table
+from tickerloom.operators.skipping import possible_matches
 from tickerloom.sinks.output import Output, Release
 from tickerloom.sources.schemas import Schema, conform, ddl
 
 # This many batches of like size are merged into one, which keeps the number of files logarithmic.
 BATCHES_PER_MERGE = 16
 
+# The key types whose text reads back as the same value in any session.
+_SPELT_EXACTLY = ("string", "int", "bigint", "decimal", "date", "timestamp_ntz")
+
 
 def _scan(output: Output, schema: Schema, batches: Sequence[dict]) -> DataFrame:
     paths = [f"{output.folder.path}/{batch['folder']}/level-{batch['level']}" for batch in batches]
@@ -99,6 +104,8 @@ class WideningTable:
     """An append-only table with a primary key, to which nullable columns can be added.
 
     Adding columns changes only the recorded schema. Rows stored earlier read as null in them.
+    Each batch records the range of its keys. To guard the key, an append opens only the batches
+    whose range meets its own, and shuffles only their keys that pass a Bloom filter of its own.
     """
 
     def __init__(self, output: Output, key: str):
@@ -122,12 +129,39 @@ class WideningTable:
         if unknown:
             raise ValueError(f"add these columns to the table first: {', '.join(unknown)}")
         with self.output.publish() as release:
-            batches = [*facts["batches"], _store(release, conform(rows, facts["schema"]))]
-            counts = _scan(self.output, facts["schema"], batches).groupBy(self.key).count()
+            batch = self._store_described(release, conform(rows, facts["schema"]))
+            counts = self._contested_keys(facts, batch).groupBy(self.key).count()
             offender = counts.where(F.col(self.key).isNull() | (F.col("count") > 1)).first()
             if offender:
                 raise ValueError(f"{self.key} is null or repeated: {offender[self.key]!r}")
-            _record(release, facts, batches=batches)
+            _record(release, facts, batches=[*facts["batches"], batch])
+
+    def _store_described(self, release: Release, rows: DataFrame) -> dict:
+        """Write a batch, and note its number of `rows` and its `low` and `high` key as text."""
+        seen = Observation()
+        ends = {"low": F.min(self.key), "high": F.max(self.key)}
+        spelt = [end.cast("string").alias(name) for name, end in ends.items()]
+        return _store(release, rows.observe(seen, F.count("*").alias("rows"), *spelt)) | seen.get
+
+    def _overlapping(self, facts: dict, batch: dict) -> list[dict]:
+        """The stored batches that may hold one of a batch's keys; Spark compares in their type."""
+        kind = facts["schema"][self.key]
+        if not kind.startswith(_SPELT_EXACTLY):
+            return facts["batches"]
+        ranges = literal_table(
+            self.output.spark, facts["batches"], "folder string, low string, high string"
+        )
+        low, high = (F.lit(batch[end]).cast(kind) for end in ("low", "high"))
+        apart = (F.col("high").cast(kind) < low) | (F.col("low").cast(kind) > high)
+        skipped = {row.folder for row in ranges.where(apart).collect()}
+        return [stored for stored in facts["batches"] if stored["folder"] not in skipped]
+
+    def _contested_keys(self, facts: dict, batch: dict) -> DataFrame:
+        """A new batch's keys, and the stored keys that may equal one of them."""
+        key = {self.key: facts["schema"][self.key]}
+        own = _scan(self.output, key, [batch])
+        stored = _scan(self.output, key, self._overlapping(facts, batch))
+        return own.union(possible_matches(stored, own, self.key, batch["rows"]))
 
     def read(self) -> DataFrame:
         facts = self.output.current().facts
