@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, file_texts, frame
+from tests.support import bag, file_texts, frame, shuffles
 from tickerloom import scratch
 from tickerloom.sinks import tables as stored_tables
 from tickerloom.sinks.archive import DatedArchive
@@ -114,6 +114,34 @@ def test_widening_keeps_stored_files_and_guards_the_key(spark, output):
     assert bag(table.read()) == bag([("a", None), ("b", 7)])
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_an_append_moves_only_its_own_keys_and_their_possible_matches(
+    spark, out, monkeypatch, kind
+):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    table = WideningTable(Output(spark, out), key="id")
+    table.add_columns({"id": kind})
+    table.append(spark.range(100_000, 200_000, 2))
+    far_off = table.read().inputFiles()
+    table.append(spark.range(300_000, 400_000, 2))
+
+    checked, contested_keys = [], table._contested_keys
+
+    def record(*arguments):
+        checked.append(contested_keys(*arguments))
+        return checked[-1]
+
+    monkeypatch.setattr(table, "_contested_keys", record)
+    table.append(spark.range(300_001, 400_000, 1000))
+    assert not {*far_off} & {*checked[0].inputFiles()}
+    assert sum(rows for rows, _ in shuffles(checked[0].groupBy("id").count())) < 1000
+    for taken in (100_000, 199_998, 350_001):
+        with pytest.raises(ValueError, match=str(taken)):
+            table.append(frame(spark, "id bigint", [(9,), (taken,)]))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
@@ -168,7 +196,23 @@ def test_the_files_of_a_huge_list_join_into_one_csv(spark, output):
     )
     header, *lines = "".join(huge).split()
     assert len(huge) > 1 and small == ["symbol\nA\nB\n"]
-    assert header == "symbol" and sorted(lines) == sorted(row[2] for row in rows[:100])
+    assert header == "symbol" and lines == sorted(row[2] for row in rows[:100])
+
+
+def test_the_joined_bytes_of_a_list_do_not_depend_on_the_block_size(shuffling_spark, out):
+    spellings = ["", " a", 'say "x", y', "Z", "é", *(f"S{n * 37 % 101}" for n in range(60))]
+    sizes = {"long": 65, "over": 5, "full": 4, "empty": 0}
+    days = [MONDAY, TUESDAY]
+    rows = [(day, name, s) for day in days for name in sizes for s in spellings[: sizes[name]]]
+    symbols = frame(shuffling_spark, "run_date date, list_name string, symbol string", rows)
+    lists = frame(shuffling_spark, "list_name string", zip(sizes))
+    archive, written = DatedArchive(Output(shuffling_spark, out)), {}
+    for block in (4, 100, 5_000_000):
+        write_symbol_lists(archive, symbols, days, lists, "symbol", block)
+        folders = [f"{archive.folders()[day]}/list_name={name}" for day in days for name in sizes]
+        written[block] = [file_texts(folder) for folder in folders]
+    assert written[100] == written[5_000_000] == [["".join(files)] for files in written[4]]
+    assert max(text.count("\n") for files in written[4] for text in files) <= 8
 
 
 def test_a_sorted_csv_that_spans_tasks_has_one_header(shuffling_spark, out):

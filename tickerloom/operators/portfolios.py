@@ -3,13 +3,15 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import or_zero
 from tickerloom.functions.text import fold, folded
 from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.operators.securities import SecurityMaster, side_fits
+from tickerloom.scratch import materialise
+from tickerloom.sources.schemas import HOLDINGS, conform
 
 WEIGHT_TYPE = "decimal(19,8)"
 MEMBERSHIP_TYPE = "Includes"
@@ -55,6 +57,20 @@ def list_positions(holdings: DataFrame, master: SecurityMaster, lists: DataFrame
     return positions.join(lists, "portfolio").where(side_fits("list_side"))
 
 
+def listed_symbols_and_dates(holdings: DataFrame, lists: DataFrame) -> tuple[DataFrame, list[date]]:
+    """In one scan: the listed portfolios' holdings without amounts, and the dates of all rows."""
+    listed, seen = lists.selectExpr("portfolio", "true as listed").distinct(), Observation()
+    rows = materialise(
+        holdings.select(*PORTFOLIO_DAY, "security_symbol", "side")
+        .withColumn("portfolio", fold("portcode"))
+        .transform(lookup, listed, "portfolio")
+        .observe(seen, F.concat_ws(" ", F.collect_set("asof_dt")).alias("dates"))
+        .where("listed")
+        .drop("portfolio", "listed")
+    )
+    return conform(rows, HOLDINGS), sorted(map(date.fromisoformat, seen.get["dates"].split()))
+
+
 def distinct_symbols(positions: DataFrame) -> DataFrame:
     """The tickers on each list and date, each in its smallest spelling."""
     return (

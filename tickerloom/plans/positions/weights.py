@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.operators import portfolios
 from tickerloom.operators.market import FRONT_SHEET, WEIGHT_COLUMNS
-from tickerloom.operators.picks import distinct_dates
 from tickerloom.plans.desk import RESOLUTION, Desk, job
 from tickerloom.plans.market.feed import new_front_sheet
-from tickerloom.session import all_at_once
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.symbol_lists import write_symbol_lists
 from tickerloom.sources.schemas import conform
@@ -79,11 +77,10 @@ def portfolio_export(
     desk = Desk(spark, data_dir, out_dir)
     day = optional_date(run_date)
     holdings, lists = desk.holdings(day), desk.settings.lists()
-    positions, days = all_at_once(
-        spark,
-        lambda: portfolios.list_positions(holdings, desk.securities, lists),
-        lambda: distinct_dates(holdings) if day is None else [day],
-    )
+    days = [day]
+    if day is None:
+        holdings, days = portfolios.listed_symbols_and_dates(holdings, lists)
+    positions = portfolios.list_positions(holdings, desk.securities, lists)
     with desk.output("exported_symbols", day).publish() as release:
         symbols = release.write("symbols", portfolios.distinct_symbols(positions))
         archive = DatedArchive(desk.output("portfolio_export"), "asof_dt")

@@ -1,20 +1,36 @@
 """Single-column CSV files, the form in which the research store takes portfolio lists."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import salt_large_keys
+from tickerloom.operators.joins import lookup
+from tickerloom.scratch import materialise_observed
 from tickerloom.session import shuffle_partitions
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import JOINED_CSV
 
-# A list is cut only between blocks of this many lines, so that no task has to write a huge one.
+# A list with more lines than this is cut into ranges of about as many, each written by one task.
 SYMBOLS_PER_BLOCK = 5_000_000
 
 
+def _split_off_long_lists(
+    symbols: DataFrame, folders: Sequence[str], block: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the lists that fit one block, and those of any others in sorted ranges."""
+    if symbols.count() <= block:
+        return symbols, None
+    sizes = symbols.groupBy(*folders).count().where(F.col("count") > block)
+    long, (lines,) = materialise_observed(sizes, F.sum("count"))
+    if not lines:
+        return symbols, None
+    short, rest = (lookup(symbols, long, folders, how) for how in ("left_anti", "left_semi"))
+    return short, rest.repartitionByRange(math.ceil(lines / block), *folders, "symbol")
+
+
 def write_symbol_lists(
     archive: DatedArchive,
     symbols: DataFrame,
@@ -23,28 +39,23 @@ def write_symbol_lists(
     header: str,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
 ) -> None:
-    """Replace the given days with one CSV per `list_name`, from rows of (day, list_name, symbol).
+    """Replace the given days with one CSV per `list_name`, from stored (day, list_name, symbol).
 
-    At any size, a list's files join in name order into one CSV with one header. An empty list still
-    gets that header, or the store would keep yesterday's members.
+    A list's files join in name order into the same sorted CSV whatever the size of a block. An
+    empty list still gets the header, or the store would keep yesterday's members.
     """
     folders = [archive.day_column, "list_name"]
     headers = lists.select(
         F.explode(F.lit(list(days)).cast("array<date>")).alias(archive.day_column),
         "list_name",
-        F.lit(0).alias("_block"),
     )
+    short, ranges = _split_off_long_lists(symbols, folders, symbols_per_block)
     tasks = shuffle_partitions(symbols.sparkSession)
-    # Files are named by task, so the further blocks go to tasks after all those that hold a header.
-    task = F.pmod(F.hash(*folders, "_block"), F.lit(tasks)) + F.expr(f"if(_block > 0, {tasks}, 0)")
-    lines = (
-        salt_large_keys(symbols, folders, symbols_per_block)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartitionById(2 * tasks, task)
-        .select(
-            *folders,
-            F.coalesce("symbol", F.lit(header)).alias(header),
-            F.col("symbol").alias("_order"),
-        )
+    dealt = short.unionByName(headers, allowMissingColumns=True).repartition(tasks, *folders)
+    if ranges is not None:
+        # Files are named by task, and a union numbers the ranges' tasks after those with a header.
+        dealt = dealt.unionByName(ranges)
+    lines = dealt.select(
+        *folders, F.coalesce("symbol", F.lit(header)).alias(header), F.col("symbol").alias("_order")
     )
     archive.replace_days(lines, days, JOINED_CSV, ["list_name"], regroup=False, order=["_order"])
