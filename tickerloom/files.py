@@ -1,5 +1,6 @@
 """Small control files on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,9 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The folder's absolute address, with its scheme."""
-        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+        """The folder's absolute address, as Arrow's file systems take it on the executors."""
+        address = self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        return re.sub(r"\As3a:", "s3:", address)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
