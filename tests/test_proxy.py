@@ -1,4 +1,5 @@
 import hashlib
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -13,6 +14,7 @@ from tickerloom.plans.proxy.research import (
 )
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
+from tickerloom.sources.folders import list_files
 
 HEADER = "CompanyName|Ticker|MeetingID|VotingPolicyID|MeetingDate|SEDOL|CUSIP|ISIN"
 MANIFEST = {
@@ -126,6 +128,22 @@ def test_reports_in_a_folder_keep_their_bytes_and_may_be_empty(spark, research,
     assert bag(inventory, "report_name", "sha256", "status") == bag(expected)
 
 
+def test_subfolders_are_listed_and_the_latest_copy_counts(spark, research, tmp_path):
+    folder = tmp_path / "reports é 100%"
+    copies = {"mon/7_1.pdf": b"x", "tue/late/7_1.pdf": b"", "mon/8_9.pdf": b"", "8_9.pdf": b"xy"}
+    hidden = {"_drafts/7_1.pdf": b"", "mon/.partial": b""}
+    for second, (name, content) in enumerate((copies | hidden).items(), 1):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (second, second))
+    listing = list_files(spark, str(folder))
+    assert bag(listing, "path", "size") == bag((f"/{name}", len(copies[name])) for name in copies)
+    inventory = report_file_inventory(spark, research(MANIFEST), report_folder=str(folder))
+    assert bag(inventory, "report_name", "copies", "status") == bag(
+        [("7_1.pdf", 2, "empty"), ("8_9.pdf", 2, "ok")]
+    )
+
+
 def test_one_successful_upload_delivers_a_report(spark, out):
     lines = frame(
         spark,

@@ -1,15 +1,21 @@
 """Jobs must choose their rows and files before they read, hash or parse them."""
 
 import re
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import DAY, plan_of, sample_data
-from tickerloom.plans.positions.resolution import security_list_function
+from tests.support import DAY, arrow_table, bag, listed, plan_of, position, records, sample_data
+from tests.test_ratings import response
+from tickerloom.plans.positions.resolution import register_security_list, security_list_function
+from tickerloom.plans.positions.weights import portfolio_export
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.ratings.refresh import rating_refresh
 from tickerloom.sources.landed import scan_landed_folder
+from tickerloom.sources.tables import change_marker
 
 
 @pytest.fixture
@@ -29,18 +35,96 @@ def written_plans(monkeypatch):
     ("job", "costly"), [(proxy_notes, "sha2(attachment"), (rating_refresh, "from_json(")]
 )
 def test_only_the_wanted_files_are_hashed_or_parsed(shuffling_spark, written_plans, job, costly):
-    job(shuffling_spark, sample_data("sf0.001"), run_date=DAY)
+    job(shuffling_spark, sample_data("sf0.001"))
     (plan,) = [plan for plan in written_plans if re.search(r"FileScan .*attachment#", plan)]
     assert plan.rindex(costly) < plan.index("Join [file_id")
 
 
-def test_a_call_for_one_day_resolves_only_that_day(spark, written_plans):
-    security_list_function(spark, sample_data("sf0.001"), run_date=DAY)
-    scans = re.findall(r".*\n.*FileScan .*security_symbol#.*", "".join(written_plans))
-    assert scans and all(str(DAY) in scan for scan in scans)
+def land(data, files, unreadable):
+    """Store each file as a row group, and corrupt on purpose the columns that must not be read."""
+    path = Path(data, "landed_files.parquet")
+    pq.write_table(arrow_table("landed_files", files), path, row_group_size=1)
+    metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    for number, file in enumerate(files):
+        for chunk in map(metadata.row_group(number).column, range(metadata.num_columns)):
+            if chunk.path_in_schema in unreadable(file):
+                start = chunk.dictionary_page_offset or chunk.data_page_offset
+                size = chunk.total_compressed_size
+                content[start : start + size] = bytes(size)
+    path.write_bytes(content)
+
+
+def test_a_days_notes_read_no_content_of_the_other_days(shuffling_spark, tables):
+    data = tables(market_daily=records("ticker", "A", company_id="c", exch_code="US", id_isin="I"))
+    files = []
+    for age in reversed(range(30)):
+        name, lines = f"research_{DAY - timedelta(age):%m%d%Y}_1.txt", f"{age}|I\n20|I"
+        files += records(
+            "kind file_name body_text attachment",
+            ("proxy_manifest", name, f"MeetingID|ISIN\n{lines}", None),
+            ("proxy_report", f"{age}_.pdf", None, b"report %d" % age),
+        )
+    wanted = (name, "0_.pdf", "20_.pdf")
+    land(data, files, lambda f: () if f["file_name"] in wanted else ("body_text", "attachment"))
+    notes = proxy_notes(shuffling_spark, data, run_date=DAY)
+    assert len(bag(notes.dropna(), "attachment_sha256")) == 2
+    with pytest.raises(ExceptionGroup):
+        proxy_notes(shuffling_spark, data, run_date=DAY - timedelta(1))
+
+
+def test_the_refresh_neither_reads_nor_joins_the_reports(shuffling_spark, tables, written_plans):
+    data = tables(holdings=map(position, ["csusA", "csusB"]), **listed("A", "B"))
+    files = [response("A", "2024-01-02"), response("B", "2024-01-02", attachment=None)]
+    land(data, files, lambda file: ["attachment"] if file["attachment"] else [])
+    assert bag(rating_refresh(shuffling_spark, data), "store_id") == bag(zip("A"))
+    steps = re.findall(r"(?m)^[ :+-]*(\w+) .*attachment#", "".join(written_plans))
+    assert set(steps) == {"Filter", "FileScan"}
+
+
+def test_the_change_marker_follows_the_files_without_opening_them(spark, tmp_path):
+    folder = tmp_path / "rating_master.parquet" / "year=2024"
+    folder.mkdir(parents=True)
+    markers = []
+    for name, content in (("a", "not Parquet"), ("b", "added"), ("b", "equal")):
+        (folder / name).write_text(content)
+        markers.append(change_marker(spark, str(tmp_path), "rating_master"))
+    assert len({*markers}) == 3
+    assert change_marker(spark, str(tmp_path), "rating_master") == markers[-1]
+
+
+def holdings_scans(plan):
+    return re.findall(r".*FileScan .*security_symbol#.*", plan)
+
+
+def test_a_call_reads_only_its_book_and_nothing_is_stored(spark, written_plans):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    calls = security_list_function(spark, sample_data("sf0.001"), portfolio="fund", run_date=DAY)
+    scans = holdings_scans(plan_of(calls))
+    assert scans and all(f"EqualTo(asof_dt,{DAY})" in s and "= FUND)" in s for s in scans)
+    assert not written_plans
+
+
+def test_one_registration_answers_for_any_book(spark, tables):
+    books = [("p", DAY, "A"), ("Q", DAY, "B"), ("p", DAY + timedelta(1), "C")]
+    holdings = [position(f"csus{held}", portcode=code, asof_dt=day) for code, day, held in books]
+    register_security_list(spark, tables(holdings=holdings, **listed(*"ABC")), "book")
+    for code, day, held in books:
+        found = spark.sql("select * from book(?, ?)", [code.swapcase(), day])
+        assert bag(found, "resolved_ticker") == bag(zip(held))
+    per_row = f"select * from (values 'p', 'q') t(code), lateral book(code, date '{DAY}')"
+    assert bag(spark.sql(per_row), "resolved_ticker") == bag(zip("AB"))
+
+
+def test_the_export_of_all_dates_scans_the_holdings_once(spark, written_plans):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    portfolio_export(spark, sample_data("sf0.001"))
+    assert "".join(written_plans).count("holdings.parquet") == 1
 
 
 def test_the_contents_of_a_folder_take_part_in_no_join(shuffling_spark, tmp_path):
     (tmp_path / "report.pdf").write_bytes(b"x")
     plan = plan_of(scan_landed_folder(shuffling_spark, str(tmp_path), "proxy_report"))
-    assert "content#" in plan and "content#" not in plan[plan.index("Join") :]
+    assert "content#" in plan and not re.search("Join|Exchange|LocalTableScan", plan)

@@ -1,10 +1,12 @@
 """The proxy and ratings run. The store's answers and the reports are made up for these tests."""
 
+from datetime import date
+
 import pytest
 
-from tests.support import DAY, bag, listed, position, records, run_sql, sample_data
+from tests.support import DAY, bag, file_texts, listed, position, records, run_sql, sample_data
 from tests.test_delivery import logging_store
-from tests.test_ratings import response
+from tests.test_ratings import response, stored_order
 from tickerloom.cli import main
 from tickerloom.definitions import definition
 from tickerloom.plans.desk import Desk
@@ -14,6 +16,7 @@ from tickerloom.plans.research_run import (
     JOB_NAMES,
     proxy_ratings_run,
     proxy_ratings_run_in_two_starts,
+    rating_outcome_report,
 )
 
 TICKERS = ("OK", "SLOW", "DOWN", "REFUSED", "SILENT")
@@ -70,7 +73,9 @@ def test_real_outcomes_reach_the_trail_and_its_reports(spark, desk_data, out):
     )
     failures = rating_upload_failures(spark, desk_data, out)
     assert bag(failures, "batch_id", "store_symbol", "upload_rc") == bag([(8, "REFUSED", "403")])
-    assert bag(rating_audit_overlay(spark, desk_data, out), "audit_id") == {(44,): 1}
+    assert bag(rating_audit_overlay(spark, desk_data, out), "audit_id", "store_short_name") == {
+        (44, "REFUSED"): 1
+    }
 
     attempts = bag(desk.ledger.read())
     assert main(["proxy_ratings_run", "--input", desk_data, "--output", out]) == 1
@@ -98,6 +103,49 @@ def test_a_real_clients_last_answers_reach_the_trail(spark, desk_data, out, tmp_
     )
 
 
+def test_the_outcome_report_reuses_finished_jobs_and_shows_new_ratings(spark, desk_data, out):
+    proxy_ratings_run(spark, desk_data, out, stop_after="rating_refresh")
+    report = rating_outcome_report(spark, desk_data, out)
+    rated = (None, "AA", date(2024, 1, 2))
+    assert bag(report.drop("store_id", "batch_id")) == bag(
+        [
+            ("clusOK", "insert", 1, None, "delivered", "201", None, "OK", *rated),
+            ("csusOK", "insert", 1, None, "delivered", "201", None, "OK", *rated),
+            ("csusSLOW", "insert", 1, None, "delivered", "200", None, "SLOW", *rated),
+            ("csusDOWN", "insert", 0, "Store", "failed", "500", "broken", "DOWN", *rated),
+            ("csusREFUSED", "insert", 0, "Store", "failed", "403", "forbidden", "REFUSED", *rated),
+            ("csusSILENT", "no_response", 0, "Ratings", *[None] * 7),
+        ]
+    )
+    flags = [row for file in stored_order(report, "is_processed") for row in file]
+    assert flags == sorted(flags, reverse=True) and bag(report, "batch_id") == {(8,): 6}
+    desk = Desk(spark, desk_data, out)
+    notice = desk.output("rating_outcome_report", DAY).current().path("exceptions")
+    assert "".join(file_texts(notice)).splitlines() == [
+        "security_symbol,store_id,isin,error_in,upload_rc,error_message",
+        "csusSILENT,SILENT,,Ratings,,no_response",
+        "csusDOWN,DOWN,,Store,500,broken",
+        "csusREFUSED,REFUSED,,Store,403,forbidden",
+    ]
+    assert bag(rating_outcome_report(spark, desk_data, out)) == bag(report)
+    assert {desk.output(name).current().number for name in ("rating_master", "rating_audit")} == {1}
+
+
+def test_no_exception_notice_if_nothing_needed_work(spark, tables, out):
+    stored = {"security_symbol": "csusA", "store_id": "a", "current_rating": "B"}
+    data = tables(
+        holdings=[position("csusA")],
+        rating_master=[stored],
+        landed_files=[response("A", "")],
+        **listed("A"),
+    )
+    assert bag(rating_outcome_report(spark, data, out)) == bag(
+        [("csusA", "A", "unchanged", *[None] * 6, "a", None, "B", None)]
+    )
+    release = Desk(spark, data, out).output("rating_outcome_report", DAY).current()
+    assert "exceptions" not in release.parts
+
+
 def test_the_counts_of_a_restarted_run_are_those_of_its_jobs(spark):
     data = sample_data("sf0.001")
     counts = {row.job: row for row in proxy_ratings_run_in_two_starts(spark, data).collect()}

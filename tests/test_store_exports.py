@@ -12,6 +12,7 @@ from tickerloom.plans.store.entities import (
     entity_export_ingest,
     entity_table_merge,
     relationship_export_ingest,
+    relationship_table_merge,
 )
 from tickerloom.plans.store.notes import note_ingest, note_search, note_threads
 from tickerloom.sinks.output import Output
@@ -19,8 +20,32 @@ from tickerloom.sinks.output import Output
 ENTITY_FIELDS = ("id", "short-name", "long-name", "entity-type")
 WHOLE = "<entity><id>1</id></entity>"
 
+# (declarations, content of an id): entities of every form, well-formed or not.
+DECLARED = [
+    ('<!ENTITY a "A &amp; B">', "&a;"),
+    ('<!ENTITY a "x">', "&a;<![CDATA[&a;<!--]]>&a;<!-- &a; <![CDATA[ --><?note &a;?>&a;"),
+    ('<!ENTITY a "&#233;&#x1F600;&lt;&#38;#38;&#38;#60;">', "&a;&#38;a;"),
+    ('<!ENTITY b "&a; and &c;"><!ENTITY a "&c;!"><!ENTITY c "$1\\">', "&b;"),
+    ('<!-- <!ENTITY a "comment"> --><!ENTITY a "first"><!ENTITY a "second">', "&a;"),
+    ('<!ENTITY lt "&#38;#60;"><!ENTITY é ""><!ENTITY b "]]">', "&lt;&é;&b;"),
+    ('<!ENTITY a "<![CDATA[&b;]]>"><!ENTITY b "x">', "&a;&b;"),
+    ('<!ENTITY unused "&unused;"><!ENTITY far SYSTEM "file:///made-up">', "fine"),
+    ('<!ENTITY a "&b;"><!ENTITY b "&a;">', "&a;"),
+    ('<!ENTITY a "&undeclared;">', "&a;"),
+    ('<!ENTITY a "1 &#60; 2">', "&a;"),
+]
+LAUGHS = "".join('<!ENTITY l{} "{}">'.format(n + 1, f"&l{n};" * 10) for n in range(9))
+
+
+def declaring_page(declarations, content):
+    page = f"<entities><entity><id>{content}</id></entity></entities>"
+    return {"kind": "entity_export", "body_text": f"<!DOCTYPE entities [{declarations}]>{page}"}
+
+
 # These pages, and the damage to them, are made up for the tests.
 ODD_PAGES = [
+    *[declaring_page(*case) for case in DECLARED],
+    declaring_page(f'<!ENTITY l0 "ha">{LAUGHS}', "&l9;"),
     *records(
         "file_name body_text",
         (
@@ -79,6 +104,13 @@ ODD_PAGES = [
             </relationships>""",
         ),
         ("<relationships><relationship><id>x</id></relationship>",),
+        (
+            """<!DOCTYPE relationships [
+                <!ENTITY quoted 'a "b" &amp; c'><!ENTITY end '<child id="&quoted;"/>'>
+            ]><relationships>
+                <relationship><id>y</id><parent id="&quoted;"/>&end;</relationship>
+            </relationships>""",
+        ),
         kind="relationship_export",
     ),
 ]
@@ -89,9 +121,9 @@ def exports(tables):
     """The sample exports and the odd pages, as a data folder and as rows in order of arrival."""
     sample = {
         name: pq.read_table(f"{sample_data('sf0.01')}/{name}.parquet").to_pylist()
-        for name in ("landed_files", "entities")
+        for name in ("landed_files", "entities", "relationships")
     }
-    data = tables(landed_files=ODD_PAGES + sample["landed_files"], entities=sample["entities"])
+    data = tables(**sample | {"landed_files": ODD_PAGES + sample["landed_files"]})
     files = pq.read_table(f"{data}/landed_files.parquet").to_pylist()
     return data, sorted(files, key=lambda file: (file["received_at"], file["file_id"]))
 
@@ -133,8 +165,7 @@ def test_entity_exports(spark, exports, out):
     assert without_id >= bag([("a.xml", 1), ("a.json", 1), ("a.json", 2)])
 
 
-def test_relationship_exports(spark, exports, out):
-    data, files = exports
+def expected_relationships(files):
     expected = {}
     for file in (file for file in files if file["kind"] == "relationship_export"):
         for edge in (edge for edge in read_page(file) or [] if edge.findtext("id")):
@@ -147,7 +178,12 @@ def test_relationship_exports(spark, exports, out):
                 *map(edge.findtext, ["child/name", "child/short-name"]),
             )
             expected[values[0]] = (*[value or None for value in values], file["file_id"])
-    assert bag(relationship_export_ingest(spark, data, out)) == bag(expected.values())
+    return expected.values()
+
+
+def test_relationship_exports(spark, exports, out):
+    data, files = exports
+    assert bag(relationship_export_ingest(spark, data, out)) == bag(expected_relationships(files))
     quarantine = Output(spark, f"{out}/relationship_export_ingest").read("quarantine")
     refused = quarantine.where("reason = 'unreadable_file'")
     assert bag(refused, "file_id") == unreadable(files, "relationship_export")
@@ -171,6 +207,29 @@ def test_merging_exports_keeps_arrival_numbers_and_can_be_repeated(spark, export
     assert bag(output.read("entities").drop("action")) == bag(first.drop("action"))
 
 
+def test_merging_edges_keeps_arrival_numbers_and_refuses_loose_ends(spark, exports, out):
+    data, files = exports
+    stored = spark.read.parquet(f"{data}/relationships.parquet").collect()
+    expected = {row.edge_id: (*row, "kept") for row in stored}
+    last = max(row[-2] for row in expected.values())
+    for key, *values, _ in sorted(expected_relationships(files)):
+        if values[2] and values[4]:
+            last += key not in expected
+            arrival = (expected[key][-2], "updated") if key in expected else (last, "inserted")
+            expected[key] = (key, *values, *arrival)
+    assert bag(relationship_table_merge(spark, data, out)) == bag(expected.values())
+    assert ("x", "no_end_id") in bag(
+        Output(spark, f"{out}/relationships").read("quarantine"), "edge_id", "reason"
+    )
+
+
+def test_an_external_entity_is_not_fetched_even_if_it_exists(spark, tables, tmp_path):
+    private = tmp_path / "private"
+    private.write_text("made-up secret")
+    data = tables(landed_files=[declaring_page(f'<!ENTITY a SYSTEM "{private.as_uri()}">', "&a;")])
+    assert entity_export_ingest(spark, data).isEmpty()
+
+
 def test_a_very_long_value_costs_no_record(spark, tables):
     page = {"entities": [{"id": "long", "long-name": "x" * 21_000_000}, 5, {"id": "next"}]}
     file = {"kind": "entity_export", "file_name": "a.json", "body_text": json.dumps(page)}

@@ -129,15 +129,29 @@ def page_entities(entities: DataFrame, per_page: int) -> DataFrame:
     )
 
 
-def merge_entities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert one incoming record per id, adding `action`. New entities arrive after all others."""
-    incoming = incoming.select("entity_id", *ENTITY_FIELDS)
-    new = incoming.join(stored, "entity_id", "left_anti")
-    kept = stored.join(incoming, "entity_id", "left_anti")
-    updated = incoming.join(stored.select("entity_id", "seq"), "entity_id")
-    inserted = number_rows(new, ["entity_id"], "seq", start=next_number(stored, "seq"))
+def merge_records(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Upsert one entity or edge per id, adding `action`. New ones arrive last, in id order."""
+    incoming = incoming.select([name for name in stored.columns if name != "seq"])
+    new = incoming.join(stored, key, "left_anti")
+    kept = stored.join(incoming, key, "left_anti")
+    updated = incoming.join(stored.select(key, "seq"), key)
+    inserted = number_rows(new, [key], "seq", start=next_number(stored, "seq"))
     return (
         kept.withColumn("action", F.lit("kept"))
         .unionByName(updated.withColumn("action", F.lit("updated")))
         .unionByName(inserted.withColumn("action", F.lit("inserted")))
     )
+
+
+def record_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The ids whose record was `inserted`, `updated` or `deleted` between two versions."""
+    record = F.struct(*before.columns)
+    old, new = before.select(key, record.alias("old")), after.select(key, record.alias("new"))
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    differing = old.join(new, key, "full").where("old is distinct from new")
+    return differing.select(key, change.otherwise("updated").alias("change"))
+
+
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """One `entity_id` for each edge and entity at either end of it; a self-loop gives one."""
+    return edges.selectExpr("explode(array_distinct(array(parent_id, child_id))) as entity_id")

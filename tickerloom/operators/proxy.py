@@ -12,7 +12,7 @@ from tickerloom.functions.text import fold, folded, or_empty, safe_file_name
 from tickerloom.operators.issuers import IDENTIFIER, identifier_rows
 from tickerloom.operators.joins import inner_join_many, lookup
 from tickerloom.operators.picks import snapshot_as_of
-from tickerloom.sources.landed import with_latest_file
+from tickerloom.sources.landed import select_latest_files
 
 MANIFEST_LINE = ("file_name", "line_no")
 NOTE_TYPE = "Proxy Review"
@@ -89,7 +89,8 @@ def compose_notes(lines: DataFrame, routes: DataFrame, reports: DataFrame) -> Da
     day = F.date_format("run_date", "yyyyMMdd")
     attachment_name = safe_file_name(F.format_string("%s_%s_%s.pdf", "entity", "policy_code", day))
     notes = lookup(tickers, lines, MANIFEST_LINE, "inner")
-    return with_latest_file(notes, "report_name", reports, "attachment").select(
+    wanted = select_latest_files(notes, "report_name", reports)
+    return wanted.fetch(reports.select("file_id", "attachment")).select(
         *MANIFEST_LINE,
         "entity",
         F.lit(NOTE_TYPE).alias("entry_type"),

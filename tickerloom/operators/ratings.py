@@ -17,8 +17,9 @@ from tickerloom.operators.market import (
     status_timelines,
 )
 from tickerloom.operators.ordering import next_number, number_rows
-from tickerloom.sources.landed import with_latest_file
-from tickerloom.sources.rating_responses import RATING_FIELDS, RESPONSE_CONTENT, with_ratings
+from tickerloom.operators.skipping import Selection
+from tickerloom.sources.landed import select_latest_files
+from tickerloom.sources.rating_responses import RATING_FIELDS, parse_selected_responses
 from tickerloom.sources.schemas import RATING_MASTER, conform
 
 # The ratings feed is asked by the first of these that a security has.
@@ -32,6 +33,7 @@ REQUEST_IDENTIFIERS = {
 # The listing columns that positions must carry to be rated.
 RATED_DETAILS = ("map_symbol", "map_global_id", "id_cusip", "id_sedol1")
 
+SECURITY = ("security_symbol", "store_id")
 CHANGES = ("insert", "update")
 FAILURES = ("no_identifier", "no_response", "rejected", "download_failed")
 NOTE_TYPE = "Sustainability Rating"
@@ -103,8 +105,8 @@ def detect_rating_changes(
         .otherwise("update")
     )
     asked = universe.withColumn("file_name", F.concat("id_type", F.lit("/"), "id_value"))
-    answered = with_latest_file(asked, "file_name", responses, *RESPONSE_CONTENT)
-    answered = with_ratings(answered).drop("rejected_body")
+    wanted = select_latest_files(asked, "file_name", responses)
+    answered = parse_selected_responses(wanted, responses).drop("rejected_body")
     return lookup(answered, stored, "security_symbol").withColumn("decision", decision)
 
 
@@ -144,7 +146,7 @@ def upsert_ratings(master: DataFrame, decisions: DataFrame, run_date: date) -> D
     """
     inserts = number_rows(
         decisions.where("decision = 'insert'"),
-        ["security_symbol", "store_id"],
+        SECURITY,
         "master_id",
         start=next_number(master, "master_id"),
     ).withColumnsRenamed({"id_isin": "isin", "id_sedol1": "sedol", "map_symbol": "ticker"})
@@ -177,7 +179,7 @@ def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataF
     subject = F.concat_ws(
         " ", F.coalesce("entity", "security_symbol"), F.lit(NOTE_TYPE), non_empty("current_rating")
     )
-    return lookup(changes, files.select("file_id", "attachment"), "file_id", "inner").select(
+    return Selection.of(changes, "file_id").fetch(files.select("file_id", "attachment")).select(
         "security_symbol",
         "store_id",
         "entity",
@@ -192,35 +194,64 @@ def compose_rating_notes(decisions: DataFrame, entities: DataFrame, files: DataF
     )
 
 
-def audit_entries(decisions: DataFrame, uploads: DataFrame, master: DataFrame) -> DataFrame:
-    """Per security that needed work, whether its note was delivered, or else where it failed.
+def batch_outcomes(decisions: DataFrame, uploads: DataFrame, master: DataFrame) -> DataFrame:
+    """Per security, whether its note was delivered or else where it failed, in audit columns.
 
     `uploads` has the store's last answer per security, and `master` the ids of the new ratings.
+    `is_processed` is null for a security that needed no work.
     """
-    security = F.struct("security_symbol", "store_id").alias("security")
+    security = F.struct(*SECURITY).alias("security")
     answers = uploads.select(security, "status", "status_code", "url", "error")
     new_ids = master.groupBy(security).agg(F.min("master_id").alias("new_id"))
-    worked = decisions.where("decision != 'unchanged'").select("*", security)
-    changed, delivered = F.col("decision").isin(*CHANGES), F.col("status").eqNullSafe("delivered")
-    reason = F.when(changed, F.coalesce("error", "status", F.lit("not_sent")))
+    failed, changed = F.col("decision").isin(*FAILURES), F.col("decision").isin(*CHANGES)
+    delivered = F.col("status").eqNullSafe("delivered")
+    unsent, why_unsent = changed & ~delivered, F.coalesce("error", "status", F.lit("not_sent"))
     return (
-        worked.join(answers, "security", "left")
+        decisions.select("*", security)
+        .join(answers, "security", "left")
         .join(new_ids, "security", "left")
         .select(
-            "security_symbol",
-            "store_id",
+            *SECURITY,
+            "decision",
             F.coalesce("master_id", "new_id").alias("master_id"),
             F.col("global_id").alias("security_identifier"),
             "security_name",
-            delivered.cast("int").alias("is_processed"),
-            F.when(~changed, "Ratings").when(~delivered, "Store").alias("error_in"),
+            F.when(failed | changed, delivered.cast("int")).alias("is_processed"),
+            F.when(failed, "Ratings").when(unsent, "Store").alias("error_in"),
+            F.when(failed, _failure_reason()).when(unsent, why_unsent).alias("error_message"),
+            F.col("status").alias("note_status"),
             F.col("status_code").alias("upload_rc"),
             F.col("url").alias("upload_url"),
-            F.when(~delivered, reason.otherwise(_failure_reason())).alias("error_message"),
+            F.col("error").alias("upload_error"),
         )
     )
 
 
+def outcome_report(securities: DataFrame, trail: DataFrame, master: DataFrame) -> DataFrame:
+    """A batch's securities, each with what its audit row says and its master row now holds."""
+    own = securities.select(
+        *SECURITY, "decision", "audit_id", "master_id", "note_status", "upload_error"
+    )
+    audited = trail.select(
+        "audit_id", "batch_id", "is_processed", "error_in", "upload_rc", "error_message"
+    )
+    rated = master.selectExpr(
+        "master_id", "store_id as store_short_name", "isin", "current_rating", "rating_date"
+    )
+    return lookup(lookup(own, audited, "audit_id"), rated, "master_id").select(
+        *SECURITY,
+        "decision",
+        "batch_id",
+        "is_processed",
+        "error_in",
+        "note_status",
+        "upload_rc",
+        "upload_error",
+        *rated.columns[1:],
+        "error_message",
+    )
+
+
 def outdated_short_names(master: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Master rows whose store short name is missing, or is not the listing's current ticker."""
     listing = fold("global_id").alias("listing")

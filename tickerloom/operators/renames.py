@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import or_zero
 from tickerloom.functions.text import fold
-from tickerloom.operators.entities import INACTIVE_MARKERS
+from tickerloom.operators.entities import INACTIVE_MARKERS, edge_ends
 from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.scratch import materialise
 
@@ -41,8 +41,7 @@ def plan_renames(
     )
     names = wanted.select("new_short_name").union(entities.select(fold("short_name")))
     claims = names.groupBy("new_short_name").agg(F.count("*").alias("claims"))
-    ends = edges.selectExpr("explode(array_distinct(array(parent_id, child_id))) as entity_id")
-    degrees = keep_matching(ends, wanted, "entity_id").groupBy("entity_id").count()
+    degrees = keep_matching(edge_ends(edges), wanted, "entity_id").groupBy("entity_id").count()
     action = F.when(F.col("claims") > 1, "conflict").when(F.isnotnull("marker"), "retire")
     return (
         lookup(wanted, claims, "new_short_name", "inner")
@@ -66,3 +65,14 @@ def apply_renames(rows: DataFrame, plan: DataFrame, **name_columns: str) -> Data
         renamed = lookup(renamed, renames.toDF(id_column, "new"), id_column)
         renamed = renamed.withColumn(name_column, F.coalesce("new", name_column)).drop("new")
     return renamed.select(rows.columns)
+
+
+def with_current_names(edges: DataFrame, entities: DataFrame) -> DataFrame:
+    """Give each end of an edge the short name of its entity, even a null one, if that exists."""
+    named = edges
+    for end in ("parent", "child"):
+        names = entities.selectExpr(f"entity_id as {end}_id", "struct(short_name) as entity")
+        current = F.expr(f"if(entity is null, {end}_short_name, entity.short_name)")
+        named = lookup(named, names, f"{end}_id").withColumn(f"{end}_short_name", current)
+        named = named.select(edges.columns)
+    return named

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import fold
+from tickerloom.functions.columns import or_zero
+from tickerloom.operators.classification import LEVELS
+from tickerloom.operators.entities import COMPANY, edge_ends, filter_entities
 from tickerloom.operators.joins import lookup
 
 
@@ -61,3 +64,33 @@ def type_inventory(entities: DataFrame, edges: DataFrame) -> DataFrame:
         F.min_by("type_name", F.struct(-F.col("records"), "type_name")).alias("usual_spelling")
     )
     return lookup(counts, usual, ["record_kind", "folded"]).drop("folded")
+
+
+def company_overview(
+    entities: DataFrame,
+    edges: DataFrame,
+    earlier: DataFrame,
+    classifications: DataFrame,
+    covered: DataFrame,
+    name_breaks: DataFrame,
+) -> DataFrame:
+    """One row per company: its `earlier` name, its number of edges, and what the reports say."""
+    levels = [level.name for level in LEVELS]
+    facts = [
+        earlier.selectExpr("entity_id", "short_name as old_short_name"),
+        edge_ends(edges).groupBy("entity_id").count(),
+        classifications.select("entity_id", *levels),
+        name_breaks.groupBy("entity_id").agg(F.min("section").alias("name_break")),
+    ]
+    companies = filter_entities(entities, COMPANY).join(covered, "seq", "left")
+    for fact in facts:
+        companies = companies.join(fact, "entity_id", "left")
+    return companies.select(
+        "entity_id",
+        "short_name",
+        "old_short_name",
+        or_zero("count").alias("edges"),
+        *levels,
+        F.isnotnull("store_symbol").alias("covered"),
+        "name_break",
+    )

@@ -1,8 +1,10 @@
 """What every job starts from: the input tables, the settings and a place for its output."""
 
-from collections.abc import Callable, Sequence
+import copy
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,16 @@ from tickerloom.sinks.delivery import attempt_ledger
 from tickerloom.sinks.output import Output, Release
 from tickerloom.sinks.tables import KeyedTable
 from tickerloom.sources.landed import scan_landed_folder
+from tickerloom.sources.schemas import TABLES
 from tickerloom.sources.settings import Settings
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import change_marker, read_table
 
 # The tables that security resolution reads.
 RESOLUTION = ("holdings", "symbol_map", "market_daily", "desk_config")
 
+# The input tables of which jobs publish newer versions.
+MAINTAINED = ("entities", "relationships", "rating_master")
+
 # The output in which the store's entities and relationships are published together.
 STORE_TABLES = "store_tables"
 
@@ -50,20 +56,40 @@ def job(*reads: str) -> Callable:
 
 
 class Desk:
-    """One run's view of the desk. `desk["holdings"]` is an input table."""
+    """One run's view of the desk, in which `desk["holdings"]` is a table.
+
+    A `MAINTAINED` table is the version last published under `out_dir`, unless its input has been
+    rewritten since or `reseed` is set. So all jobs see the same repairs, a restart applies nothing
+    twice, and a new extract is never ignored. A table stays as it was when it was first asked for.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, reseed: bool = False
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._out_dir = out_dir
+        self._reseed = reseed
         self._tables: dict[str, DataFrame] = {}
-        self._digests: dict[str, str] = {}
+        self._marker = cache(partial(change_marker, spark, data_dir))
+
+    def input(self, table: str) -> DataFrame:
+        """A table as it was given, without anything that jobs have changed."""
+        return read_table(self.spark, self.data_dir, table)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = read_table(self.spark, self.data_dir, table)
+            release = self._published(table)
+            rows = release.read(table).select(*TABLES[table]) if release else self.input(table)
+            self._tables[table] = rows
         return self._tables[table]
 
+    def with_tables(self, drafts: Mapping[str, DataFrame]) -> "Desk":
+        """The same view, with some tables replaced by versions that are not published yet."""
+        desk = copy.copy(self)
+        desk.out_dir, desk._tables = self.out_dir, {**self._tables, **drafts}
+        return desk
+
     @cached_property
     def out_dir(self) -> str:
         return self._out_dir or scratch_path(self.spark, "output")
@@ -120,40 +146,43 @@ class Desk:
         with self.output(name).publish() as release:
             return release.write("result", rows)
 
-    def _digest(self, table: str) -> str:
-        """Stands for an input table's rows, whatever their order and files."""
-        if table not in self._digests:
-            columns = self[table].columns
-            hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
-            self._digests[table] = str(self[table].agg(F.sum(hashes)).first()[0])
-        return self._digests[table]
-
     def follows_input(self, release: Release, table: str) -> bool:
-        """Whether a published version of a table goes back to the rows that the input has now."""
+        """Whether a published version of a table goes back to the files that the input has now."""
         source = release.facts.get(f"{table}_input")
-        return source is None or source == self._digest(table)
+        return source is None or source == self._marker(table)
+
+    @cached_property
+    def _store_tables(self) -> Release | None:
+        return self.output(STORE_TABLES).latest()
 
     def _last_version(self, table: str) -> tuple[int, Release | None]:
-        releases = [self.output(name).latest() for name in (table, STORE_TABLES)]
+        releases = [self.output(table).latest(), self._store_tables]
         held = [release for release in releases if release and table in release.parts]
         versions = {release.facts.get(f"{table}_version", 0): release for release in held}
         return max(versions.items(), default=(0, None))
 
-    def maintained(self, table: str, reseed: bool = False) -> DataFrame:
-        """A table that jobs keep up: as last published, or the input if that has changed since.
+    def _published(self, table: str) -> Release | None:
+        if table not in MAINTAINED or self._reseed:
+            return None
+        _, release = self._last_version(table)
+        return release if release and self.follows_input(release, table) else None
+
+    def lineage(self, table: str) -> dict[str, str]:
+        """The facts that all versions of a table share since it last started from its input."""
+        names = (f"{table}_input", f"{table}_seed")
+        if release := self._published(table):
+            return {name: release.facts.get(name) for name in names}
+        return dict(zip(names, (self._marker(table), uuid.uuid4().hex)))
 
-        So a restart applies nothing twice, and a new extract is never ignored.
+    def write_maintained(
+        self, release: Release, table: str, rows: DataFrame, lineage: dict | None = None
+    ) -> DataFrame:
+        """Store a table's next version, in a release of its own output or of `STORE_TABLES`.
+
+        Rows that an earlier start drafted come with the `lineage` that the table had then.
         """
-        _, release = self._last_version(table)
-        if reseed or not release or not self.follows_input(release, table):
-            return self[table]
-        return release.read(table).select(self[table].columns)
-
-    def write_maintained(self, release: Release, table: str, rows: DataFrame) -> DataFrame:
-        """Store a table's next version, in a release of its own output or of `STORE_TABLES`."""
-        version = self._last_version(table)[0] + 1
-        stored, source = all_at_once(
-            self.spark, lambda: release.write(table, rows), lambda: self._digest(table)
+        stored, lineage = all_at_once(
+            self.spark, lambda: release.write(table, rows), lambda: lineage or self.lineage(table)
         )
-        release.facts.update({f"{table}_input": source, f"{table}_version": version})
+        release.facts.update(lineage, **{f"{table}_version": self._last_version(table)[0] + 1})
         return stored

@@ -6,6 +6,7 @@ from datetime import date
 
 from tickerloom.plans.desk import Desk
 from tickerloom.scratch import scratch_scope
+from tickerloom.sinks.output import Release
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +26,16 @@ class Journal:
             start.facts["jobs"] = wanted
         self._attempt = start.number
 
-    def finish(self, name: str, work: Callable[[], dict]) -> dict:
-        """Do a job unless it is recorded; return its counts, with the start that published it."""
+    def record(self, name: str, work: Callable[[Release], dict]) -> Release:
+        """Do a job unless it is recorded. What it writes into its entry appears with the record."""
         record = self._desk.output(f"{self._run}/{name}", self._day)
         if record.latest() is None:
-            with scratch_scope(self._desk.spark):
-                counts = work()
-            with record.publish() as entry:
+            with record.publish() as entry, scratch_scope(self._desk.spark):
+                counts = work(entry)
                 entry.facts.update(counts, job=name, run_date=self._day, attempt=self._attempt)
             log.info("%s finished: %s", name, counts)
-        return record.current().facts
+        return record.current()
+
+    def finish(self, name: str, work: Callable[[], dict]) -> dict:
+        """`record` a job that publishes by itself; return its counts and the start that did it."""
+        return self.record(name, lambda entry: work()).facts

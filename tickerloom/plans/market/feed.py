@@ -78,7 +78,7 @@ def market_request_build(
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
     positions = desk.positions(day, ["map_global_id"])
-    companies = active_ticker_index(desk.maintained("entities"), desk.settings.skip_tickers())
+    companies = active_ticker_index(desk["entities"], desk.settings.skip_tickers())
     archive = DatedArchive(desk.output("market_requests"), "asof_date")
     archive.replace_days(requests.build(positions, companies, desk["market_daily"], day), [day])
     return requests.flag_new(archive.read([day]), desk["market_requests"], day)

@@ -44,10 +44,13 @@ def house_portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job(*RESOLUTION, "rating_master")
-def portfolio_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_rating_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Spread each portfolio's long weight over sustainability grades, with up- and downgrades."""
-    desk = Desk(spark, data_dir)
-    return exposure.rating_profile(desk["holdings"], desk.securities, desk["rating_master"])
+    desk = Desk(spark, data_dir, out_dir)
+    profile = exposure.rating_profile(desk["holdings"], desk.securities, desk["rating_master"])
+    return desk.report("portfolio_rating_profile", profile)
 
 
 @job(*RESOLUTION)

@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, optional_date, parse_date
 from tickerloom.operators import proxy
@@ -13,6 +12,7 @@ from tickerloom.operators.proxy import MANIFEST_LINE
 from tickerloom.plans.desk import Desk, job
 from tickerloom.plans.positions.resolution import FIRM_PORTFOLIO
 from tickerloom.scratch import materialise, materialise_counted
+from tickerloom.session import all_at_once
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.output import Output
 from tickerloom.sources.landed import PROXY_REPORT, of_kind, report_copies
@@ -41,8 +41,8 @@ MANIFEST_COLUMNS = (
 )
 
 
-def _lines_with_policies(desk: Desk, landed: DataFrame) -> DataFrame:
-    lines = current_manifest_lines(landed)
+def _lines_with_policies(desk: Desk, landed: DataFrame, day: date | None = None) -> DataFrame:
+    lines = current_manifest_lines(landed, day)
     return proxy.lookup_policy(lines, desk.settings.policies()).select(*MANIFEST_COLUMNS)
 
 
@@ -102,21 +102,27 @@ def proxy_notes(
 ) -> DataFrame:
     """Queue each proxy report as a note for every listing of its issuer.
 
-    It covers the manifests of one run date, or all. A rerun replaces those dates in the outbox,
-    so it adds no notes but does pick up late reports. Lines that found no ticker are published.
+    It covers the manifests of one run date, or all, and reads only the stretches of `landed_files`
+    that hold their contents and reports. A rerun replaces those dates in the outbox, so it adds no
+    notes but does pick up late reports. Lines that found no ticker are published.
     """
     desk = Desk(spark, data_dir, out_dir)
     landed, day = desk["landed_files"], optional_date(run_date)
-    days = manifest_run_dates(landed) if day is None else [day]
-    lines = _lines_with_policies(desk, landed)
-    lines = materialise(lines if day is None else lines.where(F.col("run_date") == day))
+    lines, days = all_at_once(
+        spark,
+        lambda: materialise(_lines_with_policies(desk, landed, day)),
+        lambda: manifest_run_dates(landed) if day is None else [day],
+    )
     routes = materialise(proxy.sibling_tickers(lines, desk["market_daily"]).dropna(subset="ticker"))
-    notes = proxy.compose_notes(lines, routes, of_kind(landed, PROXY_REPORT))
-
     outbox = DatedArchive(desk.output("proxy_notes"))
-    outbox.replace_days(notes, days, regroup=False)
+
+    def queue() -> None:
+        notes = proxy.compose_notes(lines, routes, of_kind(landed, PROXY_REPORT))
+        outbox.replace_days(notes, days, regroup=False)
+
     with desk.output("proxy_unrouted", day).publish() as release:
-        release.write("lines", drop_matching(lines, routes, MANIFEST_LINE))
+        unrouted = drop_matching(lines, routes, MANIFEST_LINE)
+        all_at_once(spark, queue, lambda: release.write("lines", unrouted))
     return outbox.read(days).drop("attachment", "run_date")
 
 

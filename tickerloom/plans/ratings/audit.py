@@ -68,8 +68,11 @@ def audit_failure_streaks(
 
 
 @job("market_history", "market_requests", "rating_master")
-def short_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_name_mismatches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List rated securities whose name in the store is no longer their ticker, so uploads fail."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     snapshot = latest_snapshot(desk["market_history"], desk["market_requests"])
-    return outdated_short_names(desk["rating_master"], snapshot)
+    outdated = outdated_short_names(desk["rating_master"], snapshot)
+    return desk.report("short_name_mismatches", outdated)

@@ -3,7 +3,7 @@
 The jobs always rate the newest holdings. Their run date says under which day the work is recorded.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tickerloom.functions.dates import DateLike, parse_date
 from tickerloom.operators import ratings
 from tickerloom.operators.messages import identify_notes
 from tickerloom.plans.desk import RESOLUTION, Desk, job
-from tickerloom.scratch import materialise
+from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.session import all_at_once
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import with_status
@@ -47,7 +47,7 @@ def _release_before(desk: Desk, day: date) -> Release | None:
 def _master_before(desk: Desk, day: date) -> DataFrame:
     """The master without that day's refresh, so that the day's jobs can run in any order."""
     release = _release_before(desk, day)
-    return release.read("rating_master") if release else desk["rating_master"]
+    return release.read("rating_master") if release else desk.input("rating_master")
 
 
 @job(*RESOLUTION)
@@ -130,9 +130,8 @@ def rating_refresh(
     twice; `reseed` starts again from the input anyway. New rows are returned without the ids under
     which they are stored.
     """
-    desk = Desk(spark, data_dir, out_dir)
-    day = parse_date(run_date)
-    master = desk.maintained("rating_master", reseed)
+    desk = Desk(spark, data_dir, out_dir, reseed)
+    day, master = parse_date(run_date), desk["rating_master"]
     decisions = materialise(_decisions(desk, master).where("decision != 'unchanged'"))
     with desk.output("rating_master").publish() as release:
         release.facts["run_date"] = day
@@ -205,6 +204,28 @@ def rating_batch_audit(
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
     decisions = _decisions(desk, _master_before(desk, day))
-    master = desk.maintained("rating_master")
-    entries = materialise(ratings.audit_entries(decisions, upload_outcomes(desk, day), master))
-    return desk.audit_trail.record(day, entries, ["security_symbol", "store_id"])
+    uploads = upload_outcomes(desk, day)
+    outcomes = materialise(ratings.batch_outcomes(decisions, uploads, desk["rating_master"]))
+    audited = desk.audit_trail.record(day, outcomes.dropna(subset="is_processed"), ratings.SECURITY)
+    unchanged = outcomes.where("is_processed is null")
+    with desk.output("rating_batch_audit", day).publish() as release:
+        release.write("securities", audited.unionByName(unchanged, allowMissingColumns=True))
+    return desk.audit_trail.batches.read([day])
+
+
+def publish_outcomes(desk: Desk, day: date) -> DataFrame:
+    """Report on a day's audited batch, with a notice of the unprocessed securities if any."""
+    report = ratings.outcome_report(
+        desk.output("rating_batch_audit", day).read("securities"),
+        desk.audit_trail.batches.read([day]),
+        _master_before(desk, day + timedelta(days=1)),
+    )
+    report, unprocessed = materialise_counted(report, F.col("is_processed") == 0)
+    with desk.output("rating_outcome_report", day).publish() as release:
+        release.facts["unprocessed"] = unprocessed
+        if unprocessed:
+            shown = [*ratings.SECURITY, "isin", "error_in", "upload_rc", "error_message"]
+            notice = report.where("is_processed = 0")
+            release.write_sorted_csv("exceptions", notice, shown, "error_in", *ratings.SECURITY)
+        ordered = report.orderBy(F.desc("is_processed"), *ratings.SECURITY)
+        return release.write("report", ordered.drop("error_message"))

@@ -121,19 +121,28 @@ def reconciliation_report(
 
 @job("relationships", "desk_config")
 def store_membership_matrix(
-    spark: SparkSession, data_dir: str, *, list_names: Sequence[str] = MATRIX_LISTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    list_names: Sequence[str] = MATRIX_LISTS,
 ) -> DataFrame:
     """Show which of the configured portfolios include each company in the research store."""
-    return portfolios.membership_matrix(_store_members(Desk(spark, data_dir)), list_names)
+    desk = Desk(spark, data_dir, out_dir)
+    matrix = portfolios.membership_matrix(_store_members(desk), list_names)
+    return desk.report("store_membership_matrix", matrix)
 
 
 @job(*RESOLUTION, "relationships")
-def list_membership_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_membership_breaks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compare each list with its own store portfolio both ways, and say how old each break is."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     positions = portfolios.list_positions(desk["holdings"], desk.securities, desk.settings.lists())
     exported = portfolios.distinct_symbols(positions)
-    return portfolios.membership_breaks(exported, _store_members(desk), desk.run_date())
+    found = portfolios.membership_breaks(exported, _store_members(desk), desk.run_date())
+    return desk.report("list_membership_breaks", found)
 
 
 @job("market_daily", "valuation")

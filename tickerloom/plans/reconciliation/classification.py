@@ -18,13 +18,12 @@ log = logging.getLogger(__name__)
 _INPUTS = ("market_daily", "entities", "relationships", "desk_config")
 
 
-class _Store:
-    """The research store as all these jobs see it: with the repairs published so far."""
+class ClassifiedStore:
+    """The classifications of the store's active companies, and how they differ from the feed's."""
 
-    def __init__(self, desk: Desk, reseed: bool = False):
+    def __init__(self, desk: Desk):
         self._desk = desk
-        self.entities = desk.maintained("entities", reseed)
-        self.edges = desk.maintained("relationships", reseed)
+        self.entities, self.edges = desk["entities"], desk["relationships"]
         skipped = desk.settings.skip_tickers()
         self._securities = materialise(active_ticker_index(self.entities, skipped))
 
@@ -39,6 +38,22 @@ class _Store:
         type_ids = classification.relationship_type_ids(self._securities, self.edges)
         return classification.plan_relationship_changes(differences, type_ids)
 
+    def repair(self, report: Release) -> DataFrame:
+        """The repaired edges. The differences, changes and their counts go into the report."""
+        tally = Observation()
+        totals = ["count_if(action = 'insert') changed", "count_if(action = 'reject') rejected"]
+        differences = report.write("differences", self.differences())
+        changes = self.change_plan(differences).observe(tally, *map(F.expr, totals))
+        plan, *_ = all_at_once(
+            self._desk.spark,
+            lambda: report.write("changes", changes),
+            lambda: _write_difference_file(report, differences),
+            lambda: _write_category_request(report, differences),
+        )
+        report.facts.update(tally.get)
+        log.info("classification fields: %s", report.facts)
+        return classification.apply_relationship_changes(self.edges, plan, self.entities)
+
 
 def _write_difference_file(release: Release, differences: DataFrame) -> None:
     rows = classification.actionable_diffs(differences)
@@ -59,7 +74,7 @@ def stored_classifications(
 ) -> DataFrame:
     """Show each active company's sector, industry and sub-industry as the store has them."""
     desk = Desk(spark, data_dir, out_dir)
-    return desk.report("stored_classifications", _Store(desk).classifications())
+    return desk.report("stored_classifications", ClassifiedStore(desk).classifications())
 
 
 @job(*_INPUTS)
@@ -72,7 +87,7 @@ def classification_diffs(
 ) -> DataFrame:
     """Compare the store's classifications with the feed's; publish the repairable ones as CSV."""
     desk = Desk(spark, data_dir, out_dir)
-    found = _Store(desk).differences().drop("parent_id", "edge_id")
+    found = ClassifiedStore(desk).differences().drop("parent_id", "edge_id")
     with desk.output("classification_diffs", desk.run_date(run_date)).publish() as release:
         differences = release.write("differences", found)
         _write_difference_file(release, differences)
@@ -84,7 +99,7 @@ def missing_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     """List the categories that someone must create in the store before companies can join them."""
     desk = Desk(spark, data_dir, out_dir)
     with desk.output("missing_categories").publish() as release:
-        return _write_category_request(release, _Store(desk).differences())
+        return _write_category_request(release, ClassifiedStore(desk).differences())
 
 
 @job(*_INPUTS)
@@ -93,7 +108,7 @@ def classification_change_plan(
 ) -> DataFrame:
     """Publish the edge deletes and inserts that would repair the store, for approval."""
     desk = Desk(spark, data_dir, out_dir)
-    store = _Store(desk)
+    store = ClassifiedStore(desk)
     with desk.output("classification_change_plan").publish() as release:
         return release.write("changes", store.change_plan(store.differences()))
 
@@ -114,26 +129,15 @@ def classification_sync(
     last published, so no change is applied twice; `reseed` starts again from the input anyway. New
     edges are returned without the ids under which they are stored.
     """
-    desk = Desk(spark, data_dir, out_dir)
-    store, tally = _Store(desk, reseed), Observation()
-    totals = ["count_if(action = 'insert') as changed", "count_if(action = 'reject') as rejected"]
+    desk = Desk(spark, data_dir, out_dir, reseed)
     with desk.output("classification_sync").publish() as report:
-        differences = report.write("differences", store.differences())
-        changes = store.change_plan(differences).observe(tally, *map(F.expr, totals))
-        plan, *_ = all_at_once(
-            spark,
-            lambda: report.write("changes", changes),
-            lambda: _write_difference_file(report, differences),
-            lambda: _write_category_request(report, differences),
-        )
-        report.facts.update(tally.get, dry_run=not update)
-        log.info("classification fields: %s", report.facts)
-
-    repaired = classification.apply_relationship_changes(store.edges, plan, store.entities)
+        repaired = ClassifiedStore(desk).repair(report)
+        counts = dict(report.facts)
+        report.facts["dry_run"] = not update
     if update:
         with desk.output("relationships").publish() as release:
             repaired = desk.write_maintained(release, "relationships", repaired)
-            release.facts.update(tally.get)
+            release.facts.update(counts)
     return repaired.withColumn("edge_id", F.when(~F.col("inserted"), F.col("edge_id"))).drop("seq")
 
 

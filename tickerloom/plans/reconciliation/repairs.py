@@ -12,12 +12,14 @@ log = logging.getLogger(__name__)
 
 
 @job("market_daily", "entities", "desk_config")
-def unknown_ticker_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_ticker_candidates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Suggest feed tickers for store companies whose ticker is unknown, by near-equal names."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     market = desk["market_daily"]
     unknown = breaks.unknown_tickers(market, desk["entities"], desk.settings.skip_tickers())
-    return breaks.ticker_suggestions(unknown, market)
+    return desk.report("unknown_ticker_candidates", breaks.ticker_suggestions(unknown, market))
 
 
 @job("holdings", "symbol_map", "market_daily")

@@ -1,7 +1,7 @@
 """The proxy and ratings work as one restartable run."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tickerloom.plans.ratings import refresh
 from tickerloom.plans.store.delivery import courier_for, proxy_delivery_report
 from tickerloom.scratch import materialise
 from tickerloom.sinks.archive import DatedArchive
-from tickerloom.sinks.delivery import RecordedAnswers, with_status
+from tickerloom.sinks.delivery import Courier, RecordedAnswers, with_status
 from tickerloom.sinks.store_client import Backoff, StoreClient
 from tickerloom.sources.tables import require_columns
 
@@ -31,6 +31,7 @@ JOB_NAMES = (
     "rating_upload",
     "audit_append",
 )
+RATING_JOBS = ("rating_refresh", "rating_note_outbox", "rating_upload", "audit_append")
 
 _INPUTS = (*RESOLUTION, "entities", "landed_files", "rating_master", "rating_audit")
 _RECORD_SCHEMA = "job string, output_rows bigint, errors bigint, batch_id bigint, attempt int"
@@ -84,6 +85,20 @@ class _Jobs:
             "batch_id": trail.batch_id(self._day),
         }
 
+    def finish(self, wanted: Sequence[str]) -> list[dict]:
+        """Do those of the jobs that are not finished for the date, and return all their records."""
+        journal = Journal(self._desk, "proxy_ratings_run", self._day, wanted)
+        return [journal.finish(name, getattr(self, name)) for name in wanted]
+
+
+def _store(
+    desk: Desk, connect: Callable[[], StoreClient] | str | None, backoff: Backoff
+) -> Courier | RecordedAnswers:
+    if connect:
+        return courier_for(desk, connect, backoff)
+    require_columns(desk.spark, desk.data_dir, ["store_answers"])
+    return RecordedAnswers(desk.ledger, desk["store_answers"], backoff.tries)
+
 
 @job(*_INPUTS)
 def proxy_ratings_run(
@@ -107,22 +122,39 @@ def proxy_ratings_run(
     """
     wanted = jobs_up_to(JOB_NAMES, stop_after)
     given_day, cutoff = optional_date(run_date), optional_date(cutoff)
-    require_columns(spark, data_dir, _INPUTS if connect else [*_INPUTS, "store_answers"])
+    require_columns(spark, data_dir, _INPUTS)
     desk = Desk(spark, data_dir, out_dir)
-    day = desk.run_date(given_day)
-    if connect:
-        store = courier_for(desk, connect, Backoff(tries, first_pause))
-    else:
-        store = RecordedAnswers(desk.ledger, desk["store_answers"], tries)
-
-    jobs = _Jobs(desk, day, cutoff or day, store.deliver)
-    journal = Journal(desk, "proxy_ratings_run", day, wanted)
-    finished = [journal.finish(name, getattr(jobs, name)) for name in wanted]
+    day, store = desk.run_date(given_day), _store(desk, connect, Backoff(tries, first_pause))
+    finished = _Jobs(desk, day, cutoff or day, store.deliver).finish(wanted)
     if errors := {record["job"]: record["errors"] for record in finished if record["errors"]}:
         log.error("jobs with errors on %s: %s", day, errors)
     return literal_table(spark, finished, _RECORD_SCHEMA)
 
 
+@job(*_INPUTS)
+def rating_outcome_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: DateLike | None = None,
+    connect: Callable[[], StoreClient] | str | None = None,
+) -> DataFrame:
+    """Tell the desk what became of every held security in the night's ratings run.
+
+    It first does the ratings jobs of `proxy_ratings_run` that are not finished for the date. Then
+    each security is shown with its decision, its audit row, the store's last answer to its note and
+    its row of the refreshed master, processed ones first. If any could not be processed, they are
+    also published as an exception notice.
+    """
+    given_day = optional_date(run_date)
+    require_columns(spark, data_dir, _INPUTS)
+    desk = Desk(spark, data_dir, out_dir)
+    day = desk.run_date(given_day)
+    _Jobs(desk, day, day, _store(desk, connect, Backoff()).deliver).finish(RATING_JOBS)
+    return refresh.publish_outcomes(desk, day)
+
+
 def proxy_ratings_run_in_two_starts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

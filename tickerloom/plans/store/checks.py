@@ -7,18 +7,24 @@ from tickerloom.plans.desk import Desk, job
 
 
 @job("entities", "relationships")
-def store_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_integrity_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List unnamed and same-named entities, and repeated, dangling or outdated relationships.
 
     `detail` is what a repair needs: the earlier record, the missing id or the current name.
     """
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     edge_flaws = store_checks.edge_flaws(desk["entities"], desk["relationships"])
-    return store_checks.entity_flaws(desk["entities"]).union(edge_flaws)
+    flaws = store_checks.entity_flaws(desk["entities"]).union(edge_flaws)
+    return desk.report("store_integrity_checks", flaws)
 
 
 @job("entities", "relationships")
-def store_type_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_type_inventory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List the entity and relationship types in use, to spot spellings that other jobs ignore."""
-    desk = Desk(spark, data_dir)
-    return store_checks.type_inventory(desk["entities"], desk["relationships"])
+    desk = Desk(spark, data_dir, out_dir)
+    types = store_checks.type_inventory(desk["entities"], desk["relationships"])
+    return desk.report("store_type_inventory", types)

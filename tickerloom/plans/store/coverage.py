@@ -34,30 +34,38 @@ def coverage_portfolio(
 def research_gaps(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     run_date: DateLike | None = None,
     max_note_age_days: int = 90,
 ) -> DataFrame:
     """Find held companies that have no analyst or no recent research note."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
     covered = coverage.covered_companies(desk["entities"], desk["relationships"])
     notes = read_notes(desk["landed_files"])
-    return coverage.neglected_holdings(desk.positions(day), covered, notes, day, max_note_age_days)
+    gaps = coverage.neglected_holdings(desk.positions(day), covered, notes, day, max_note_age_days)
+    return desk.report("research_gaps", gaps)
 
 
 @job(*RESOLUTION, "entities", "relationships")
 def analyst_workload(
-    spark: SparkSession, data_dir: str, *, run_date: DateLike | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: DateLike | None = None,
 ) -> DataFrame:
     """Show how many companies each analyst covers and how much money the desk has in them."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     positions = desk.positions(desk.run_date(run_date))
-    return coverage.workload(desk["entities"], desk["relationships"], positions)
+    workload = coverage.workload(desk["entities"], desk["relationships"], positions)
+    return desk.report("analyst_workload", workload)
 
 
 @job("entities", "relationships")
-def coverage_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each company's nearest covered company along supplier links, to help assign analysts."""
-    desk = Desk(spark, data_dir)
-    return coverage.distance_to_coverage(desk["entities"], desk["relationships"])
+    desk = Desk(spark, data_dir, out_dir)
+    distances = coverage.distance_to_coverage(desk["entities"], desk["relationships"])
+    return desk.report("coverage_distance", distances)

@@ -29,6 +29,7 @@ def note_ingest(
 def note_search(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     entity: str | None = None,
     submitter: str | None = None,
@@ -38,13 +39,14 @@ def note_search(
 
     If neither is given, it finds every lead analyst's own notes on each company that they cover.
     """
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, out_dir)
     found = filter_notes(read_notes(desk["landed_files"]), entity, submitter, top_level_only)
     search = ["entity", "submitter"]
     if entity is None and submitter is None:
         assignments = analyst_edges(desk["relationships"], "short_name", *search)
         found = keep_matching(found, assignments.where(F.col("rel_type") == LEAD_ANALYST), search)
-    return found.select(*search, "note_id", "entry_type", "subject", "submitted_at")
+    found = found.select(*search, "note_id", "entry_type", "subject", "submitted_at")
+    return desk.report("note_search", found)
 
 
 @job("landed_files")

@@ -35,10 +35,13 @@ class AuditTrail:
         return next_number(self.read(), "batch_id")
 
     def record(self, day: date, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Store a day's batch under unused audit ids. Recording a day again restates it."""
+        """Store a day's batch, and return the entries with the unused `audit_id`s that they got.
+
+        Recording a day again restates it.
+        """
         first_id = next_number(self.read(without=day), "audit_id")
         stamps = {"batch_id": self.batch_id(day), "asof_dt": day, "logged_at": day}
-        batch = number_rows(entries, order, "audit_id", first_id)
-        batch = batch.withColumns({name: F.lit(value) for name, value in stamps.items()})
+        numbered = number_rows(entries, order, "audit_id", first_id)
+        batch = numbered.withColumns({name: F.lit(value) for name, value in stamps.items()})
         self.batches.replace_days(conform(batch, RATING_AUDIT), [day])
-        return self.batches.read([day])
+        return numbered

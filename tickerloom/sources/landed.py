@@ -1,15 +1,14 @@
 """Files as they arrived, from the `landed_files` table or from a folder."""
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
-from tickerloom.scratch import materialise
+from tickerloom.operators.skipping import Selection
+from tickerloom.sources.folders import read_files
 from tickerloom.sources.schemas import LANDED_FILES, conform
 
 PROXY_REPORT = "proxy_report"
@@ -36,17 +35,15 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["file_name"], latest_first())
 
 
-def with_latest_file(rows: DataFrame, name: str, files: DataFrame, *content: str) -> DataFrame:
-    """Add the `file_id` and some content of the latest file that a column names; nulls if none.
+def select_latest_files(rows: DataFrame, name: str, files: DataFrame) -> Selection:
+    """The rows with the `file_id` of the latest file that a column names; null if there is none.
 
-    The file is chosen from names and times alone, so its content takes part in only one join. That
-    is an inner one, in which Spark can broadcast a few rows instead of moving all files.
+    The files are chosen from names and times alone, so that the contents of the others, however
+    many have piled up, need not be read.
     """
     last_id = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
     latest = files.groupBy(F.col("file_name").alias(name)).agg(last_id)
-    wanted = materialise(lookup(rows, latest, name))
-    found = wanted.join(files.select("file_id", *content), "file_id")
-    return found.unionByName(wanted.where("file_id is null"), allowMissingColumns=True)
+    return Selection.of(lookup(rows, latest, name), "file_id")
 
 
 def report_copies(landed: DataFrame) -> DataFrame:
@@ -61,27 +58,20 @@ def report_copies(landed: DataFrame) -> DataFrame:
 
 
 def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """A flat folder of files of one kind, in the shape of the `landed_files` table.
+    """The files of one kind in a folder and its subfolders, in the shape of `landed_files`.
 
     `attachment` holds the bytes unchanged and `body_text` their reading as UTF-8. A file counts as
-    received when it was last modified, and its id is a hash of its name.
+    received when it was last modified, and its id is a hash of its path. So a name that recurs in
+    another subfolder is a copy that was sent again.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    contents = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), "modificationTime", "content"
-    )
-    # Spark lists zero-length files without reading them, yet an empty report must not look absent.
-    names = pa.array([unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(contents.select("file_name"), "file_name", "left_anti")
-    content = F.coalesce("content", F.lit(b""))
-    landed = contents.unionByName(empty, allowMissingColumns=True).withColumns(
+    landed = read_files(spark, folder).withColumns(
         {
-            "file_id": F.xxhash64("file_name"),
+            "file_id": F.xxhash64("path"),
             "kind": F.lit(kind),
-            "received_at": F.coalesce("modificationTime", F.current_timestamp()),
-            "body_text": F.make_valid_utf8(content.cast("string")),
-            "attachment": content,
+            "file_name": F.substring_index("path", "/", -1),
+            "received_at": F.col("modified"),
+            "body_text": F.make_valid_utf8(F.col("content").cast("string")),
+            "attachment": F.col("content"),
         }
     )
     return conform(landed, LANDED_FILES)

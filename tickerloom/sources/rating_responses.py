@@ -7,10 +7,12 @@ from tickerloom.functions.columns import computed_here
 from tickerloom.functions.dates import strict_date
 from tickerloom.functions.documents import parse_json_records
 from tickerloom.functions.text import attachment_name
+from tickerloom.operators.joins import lookup
+from tickerloom.operators.skipping import Selection
 from tickerloom.sources.landed import of_kind
 
 RATING_RESPONSE = "rating_response"
-RESPONSE_CONTENT = ("body_text", "content_disposition", "attachment")
+RESPONSE_TEXTS = ("body_text", "content_disposition")
 
 # The feed's name for each rating column.
 RATING_FIELDS = {
@@ -22,8 +24,8 @@ RATING_FIELDS = {
 }
 
 
-def with_ratings(responses: DataFrame) -> DataFrame:
-    """Replace each response's content by its rating. The `outcome` is `ok` for exactly one issuer.
+def _with_ratings(responses: DataFrame) -> DataFrame:
+    """Replace each response's texts by its rating. The `outcome` is `ok` for exactly one issuer.
 
     The others are `unreadable`, `no_issuer` or `many_issuers`; they have no rating, and keep their
     text in `rejected_body`. `report_ok` says whether the report was downloaded too.
@@ -42,16 +44,28 @@ def with_ratings(responses: DataFrame) -> DataFrame:
     rating["rating_date"] = strict_date(rating["rating_date"], "yyyy-MM-dd")
     report_name = attachment_name("content_disposition")
     return responses.withColumn("issuers", computed_here(issuers)).select(
-        *[name for name in responses.columns if name not in RESPONSE_CONTENT],
+        *[name for name in responses.columns if name not in (*RESPONSE_TEXTS, "has_report")],
         outcome.alias("outcome"),
         *[value.alias(name) for name, value in rating.items()],
         report_name.alias("report_name"),
-        (report_name.isNotNull() & F.isnotnull("attachment")).alias("report_ok"),
+        (report_name.isNotNull() & F.col("has_report")).alias("report_ok"),
         F.when(outcome != "ok", F.col("body_text")).alias("rejected_body"),
     )
 
 
 def parse_rating_responses(landed: DataFrame) -> DataFrame:
-    """One row per landed response, resent ones included, as `with_ratings` reads it."""
-    responses = of_kind(landed, RATING_RESPONSE)
-    return with_ratings(responses.select("file_id", "file_name", "received_at", *RESPONSE_CONTENT))
+    """One row per landed response, resent ones included, with its rating and `outcome`."""
+    responses = of_kind(landed, RATING_RESPONSE).withColumn("has_report", F.isnotnull("attachment"))
+    described = ("file_id", "file_name", "received_at", "has_report")
+    return _with_ratings(responses.select(*described, *RESPONSE_TEXTS))
+
+
+def parse_selected_responses(wanted: Selection, responses: DataFrame) -> DataFrame:
+    """The selecting rows with the ratings in their responses. No report takes part in a join.
+
+    Only the absent reports are looked for, so Parquet's null counts spare reading the others.
+    """
+    absent = responses.where("attachment is null").selectExpr("file_id", "false as has_report")
+    texts = wanted.fetch(responses.select("file_id", *RESPONSE_TEXTS))
+    flagged = lookup(texts, wanted.narrow(absent), "file_id").fillna({"has_report": True})
+    return _with_ratings(flagged)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.sources.schemas import TABLES, ddl
 
@@ -12,6 +13,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def change_marker(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value that changes when one of a table's files does, from their names, sizes and times.
+
+    No file is opened, so it costs no more for a huge table than listing it does.
+    """
+    files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    within = F.substring_index("path", f"/{name}.parquet", -1)
+    return str(files.agg(F.bit_xor(F.xxhash64(within, "length", "modificationTime"))).first()[0])
+
+
 def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Refuse tables that lack declared columns, which would otherwise be read as nulls."""
     for name in names:
