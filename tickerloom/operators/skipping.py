@@ -33,8 +33,8 @@ def id_ranges(rows: DataFrame, key: str, low: int, high: int) -> list[tuple[int,
     return [(starts[first], ends[beyond - 1]) for first, beyond in zip(cuts, cuts[1:])]
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
-    """The rows that pass a Bloom filter of `count` wanted keys, without shuffling them.
+def flag_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """Add whether each row `may_match` one of `count` wanted keys, by a Bloom filter, unshuffled.
 
     The filter is a table of at most `MOST_WORDS` numbers, which is why it may be broadcast. More
     keys than those have room for only let more rows pass. Both sides' keys must have one type.
@@ -44,8 +44,14 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -
     bits = (f"shiftleft(1L, int((xxhash64(`{key}`) >> {6 * n}) & 63))" for n in range(BITS_PER_KEY))
     own = F.expr(" | ".join(bits))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own) == own)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(own).eqNullSafe(own)
+    return probed.withColumn("may_match", passes).drop("_word", "_bits")
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows that `flag_matches` lets pass."""
+    return flag_matches(rows, wanted, key, count).where("may_match").drop("may_match")
 
 
 @dataclass(frozen=True)
