@@ -1,13 +1,17 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
+from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, sample_data
 from tickerloom.llm.chat import events_from_turns, format_conversations
+from tickerloom.llm.chat_digests import conversation_digests
 from tickerloom.llm.chat_template import CONTROL_STRINGS, escape, read_turns, render_turn, unescape
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -21,7 +25,7 @@ def shuffled_log(spark, events):
 
 
 def turns_in(parts):
-    ordered = parts.orderBy(F.asc_nulls_last("first_turn"), "first_message_id").collect()
+    ordered = parts.orderBy("part").collect()
     return [turn for part in ordered for turn in read_turns(part.formatted)]
 
 
@@ -61,12 +65,47 @@ def test_deltas_edits_regenerations_and_deletions_are_folded_in_sequence(spark):
 
 def test_a_hot_conversation_is_spread_over_tasks_in_bounded_parts(shuffling_spark):
     log = [(1, n, 0, n, "message", "user", f"turn {n}") for n in range(400)]
-    parts = format_conversations(shuffled_log(shuffling_spark, log), part_turns=50, part_chars=100)
+    events = shuffled_log(shuffling_spark, log)
+    parts = format_conversations(events, part_events=50, part_chars=100)
     assert turns_in(parts) == [("user", f"turn {n}") for n in range(400)]
     assert parts.agg(F.max("n_turns")).first()[0] <= 10
     assert parts.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("sizes", [(1024, 1 << 22), (1024, 1), (1, 1 << 22), (1, 1)])
+def test_parts_join_into_one_text_for_any_numbering_and_part_size(shuffling_spark, sizes):
+    numberings = [(0, 1), (255, 256), (1000, 2000), (-1, None)]
+    log = [
+        (conv_id, turn, 0, 0, "message", *said)
+        for conv_id, turns in enumerate(numberings)
+        for turn, said in zip(turns, [("user", "q"), ("assistant", "a")])
+    ]
+    parts = sorted(format_conversations(shuffled_log(shuffling_spark, log), *sizes).collect())
+    for conv_id in range(len(numberings)):
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [part.part for part in own] == [*range(len(own))]
+        assert "".join(part.formatted for part in own) == "<s>[INST]q[/INST][ANSWER]a</s>"
+        assert [part.formatted[a:b] for part in own for a, b in part.loss_spans] == ["a"]
+
+
+@pytest.mark.parametrize("sizes", [(1024, 1 << 22), (5, 900)])
+def test_digests_match_those_of_the_turns_themselves(shuffling_spark, sizes):
+    rows = shuffling_spark.read.parquet(f"{sample_data('sf0.01')}/conversations.parquet").collect()
+    rows += [(None, None, "assistant", f"{n % 50} </s>😀") for n in range(300)]
+    rows += [(-1, 0, "tool", "[\\INST]"), (-1, 7, "assistant", "")]
+    conversations, expected = defaultdict(list), []
+    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] or 0, *row[2:])):
+        conversations[conv_id].append((role, text))
+    for conv_id, turns in conversations.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        listing = "".join(f"{role}\n{text}\n" for role, text in turns)
+        listed, masked = (hashlib.sha256(text.encode()).hexdigest() for text in (listing, loss))
+        length = len("<s>" + "".join("".join(render_turn(*turn)) for turn in turns))
+        expected.append((conv_id, len(turns), listed, len(loss), masked, length))
+    events = events_from_turns(frame(shuffling_spark, TURNS, rows))
+    assert bag(conversation_digests(events, *sizes)) == bag(expected)
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "[INST] " * 300_000
     rows = [(None, "user", "last"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a")]

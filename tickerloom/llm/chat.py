@@ -13,14 +13,15 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.batches import ROW_BYTES, SLICE_BYTES
 from tickerloom.llm.chat_template import BEGIN, render_turn
-from tickerloom.scratch import materialise
+from tickerloom.llm.conversations import conversation_key, number_within, split_by_length
+from tickerloom.scratch import materialise, materialise_counted
 
 EVENT_COLUMNS = {
     "conv_id": "bigint",
@@ -32,9 +33,10 @@ EVENT_COLUMNS = {
     "text": "string",
 }
 RESTATING_KINDS = ("message", "edit", "regenerate")
-PART_TURNS = 256
+PART_EVENTS = 1024
+PART_CHARS = 1 << 22
 
-PARTS = """conv_id bigint, first_turn bigint, first_message_id bigint, n_turns bigint,
+_PARTS = """conv_id bigint, part bigint, turn bigint, message_id bigint, n_turns bigint,
     formatted string, loss_spans array<struct<start bigint, end bigint>>"""
 
 
@@ -51,12 +53,13 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     Ties are found from the keys alone, among which nulls are equal. Only their texts are sorted.
     """
     rows = turns.select(F.struct("conv_id", "turn").alias("place"), "role", "text")
-    tied = materialise(rows.groupBy("place").count().where("count > 1").select("place"))
-    number = F.row_number().over(Window.partitionBy("place").orderBy("role", "text"))
-    alone = rows.join(tied, "place", "left_anti").withColumn("message_id", F.lit(1))
-    numbered = rows.join(tied, "place", "left_semi").withColumn("message_id", number)
-    return alone.union(numbered).selectExpr(
-        "place.*", "message_id", "0 as seq", "'message' as kind", "role", "text"
+    tied, ties = materialise_counted(rows.groupBy("place").count().where("count > 1"))
+    numbered = rows.withColumn("rank", F.lit(0))
+    if ties:
+        sharing = number_within(rows.join(tied, "place", "semi"), "place", ["role", "text"], "rank")
+        numbered = numbered.join(tied, "place", "anti").unionByName(sharing.drop("size"))
+    return numbered.selectExpr(
+        "place.*", "rank + 1 as message_id", "0 as seq", "'message' as kind", "role", "text"
     )
 
 
@@ -86,7 +89,7 @@ def _runs(messages: Iterable[Message], chars: int) -> Iterator[list[Message]]:
 
 
 def _render(messages: list[Message], train_on_end: bool) -> dict:
-    chunks, spans, at = [BEGIN], [], len(BEGIN)
+    chunks, spans, at = [], [], 0
     for message in messages:
         opening, text, closing = render_turn(message.role, message.text)
         start = at + len(opening)
@@ -95,42 +98,25 @@ def _render(messages: list[Message], train_on_end: bool) -> dict:
             spans.append({"start": start, "end": at if train_on_end else start + len(text)})
         chunks += [opening, text, closing]
     return {
-        "first_turn": messages[0].turn,
-        "first_message_id": messages[0].message_id,
+        "turn": messages[0].turn,
+        "message_id": messages[0].message_id,
         "n_turns": len(messages),
         "formatted": "".join(chunks),
         "loss_spans": spans,
     }
 
 
-def format_conversations(
-    events: DataFrame,
-    part_turns: int = PART_TURNS,
-    part_chars: int = 1 << 22,
-    train_on_end: bool = False,
-) -> DataFrame:
-    """Fold an event log into final messages and render them, with one shuffle.
-
-    `formatted` is the template's text. `loss_spans` are the code points [start, end) of the
-    assistant's texts in it, with their end markers if `train_on_end`. A conversation is one row
-    unless it is long: each range of `part_turns` turn numbers is handled apart, and a row also ends
-    once it holds `part_chars`. Such rows follow one another by (first_turn, first_message_id), and
-    those of one range leave their task together and in that order.
-
-    Null texts and roles are empty; null turns, message ids and sequence numbers come last; a null
-    conv_id is one conversation. An event that is repeated exactly applies once, and events tied in
-    `seq` apply by kind, role and text. Other kinds and columns are ignored. An empty log, or a
-    conversation whose messages were all deleted, gives no row.
-    """
-    schema = StructType.fromDDL(PARTS)
+def _rebuild(dealt: DataFrame, part_chars: int, train_on_end: bool) -> DataFrame:
+    """Sort, fold and render each task's events. Parts name their first message and count from 0."""
+    schema = StructType.fromDDL(_PARTS)
     arrow_schema = to_arrow_schema(schema)
 
     def rebuild(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = (event for batch in stream for event in batch.to_pylist())
         rows, size = [], 0
-        for (conv_id, _), own in groupby(log, lambda event: (event["conv_id"], event["part"])):
-            for messages in _runs(_fold(own), part_chars):
-                rows.append({"conv_id": conv_id, **_render(messages, train_on_end)})
+        for conv_id, own in groupby(log, lambda event: event["conv_id"]):
+            for part, messages in enumerate(_runs(_fold(own), part_chars)):
+                rows.append({"conv_id": conv_id, "part": part, **_render(messages, train_on_end)})
                 size += len(rows[-1]["formatted"]) + ROW_BYTES
                 if size > SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -138,11 +124,63 @@ def format_conversations(
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return (
-        events.select([F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()])
-        .where(F.col("kind").isin(*RESTATING_KINDS, "delta", "delete"))
-        .withColumn("part", F.expr(f"turn div {part_turns}"))
-        .repartition("conv_id", "part")
-        .sortWithinPartitions([F.asc_nulls_last(name) for name in EVENT_COLUMNS])
-        .mapInArrow(rebuild, schema)
+    ordered = dealt.sortWithinPartitions([F.asc_nulls_last(name) for name in EVENT_COLUMNS])
+    return ordered.mapInArrow(rebuild, schema)
+
+
+def _renumbered(parts: DataFrame) -> DataFrame:
+    """Count the parts on across the tasks that shared a conversation, from their keys alone."""
+    start = F.struct(F.isnull("turn"), "turn", F.isnull("message_id"), "message_id").alias("start")
+    stored = materialise(parts.select("*", conversation_key(), start).drop("part"))
+    numbers = number_within(stored.select("conv", "start"), "conv", ["start"], "part")
+    return stored.join(numbers, ["conv", "start"])
+
+
+def _begun(parts: DataFrame) -> DataFrame:
+    """Put the begin marker in front of each conversation's first part."""
+    marker = F.when(F.col("part") == 0, BEGIN).otherwise("")
+    shift = F.length(marker)
+    spans = F.transform(
+        "loss_spans", lambda span: F.struct(*[(span[f] + shift).alias(f) for f in ("start", "end")])
     )
+    begun = parts.withColumns({"formatted": F.concat(marker, "formatted"), "loss_spans": spans})
+    return begun.select("conv_id", "part", "n_turns", "formatted", "loss_spans")
+
+
+def render_parts(
+    events: DataFrame, part_events: int, part_chars: int, train_on_end: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of `format_conversations`: those that leave one task in order, and any others."""
+    log = events.select([F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()])
+    log = log.where(F.col("kind").isin(*RESTATING_KINDS, "delta", "delete"))
+    short, long = split_by_length(log, part_events)
+    whole = _begun(_rebuild(short.repartition("conv_id"), part_chars, train_on_end))
+    if long is None:
+        return whole, None
+    by_message = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "message_id")]
+    ranges = materialise(long).repartitionByRange(*by_message)
+    return whole, _begun(_renumbered(_rebuild(ranges, part_chars, train_on_end)))
+
+
+def format_conversations(
+    events: DataFrame,
+    part_events: int = PART_EVENTS,
+    part_chars: int = PART_CHARS,
+    train_on_end: bool = False,
+) -> DataFrame:
+    """Fold an event log into final messages, as (conv_id, part, n_turns, formatted, loss_spans).
+
+    `formatted` is the template's text. `loss_spans` are the code points [start, end) of the
+    assistant's texts in it, with their end markers if `train_on_end`. A conversation is one row
+    unless it is long: with over `part_events` events it is sorted into ranges for several tasks,
+    and a row ends once it holds `part_chars`. Its parts count from 0 and join into the same text,
+    with one begin marker, however they are cut and however its turns are numbered.
+
+    Null texts and roles are empty, and a very long text stays whole; null turns, message ids and
+    sequence numbers come last; a null conv_id is one conversation. An event that is repeated
+    exactly applies once, and events tied in `seq` apply by kind, role and text. Other kinds and
+    columns are ignored. An empty log, or a conversation whose messages were all deleted, gives no
+    row.
+    """
+    whole, split = render_parts(events, part_events, part_chars, train_on_end)
+    return whole if split is None else whole.union(split)
