@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, documents, prose, words_of
 from tests.support import bag, frame, plan_of
 from tickerloom.llm.quality_rules import (
+    LADDER,
+    RULES,
     Calibration,
     apply_quality_rules,
     keep_passing,
@@ -71,22 +73,65 @@ def test_the_binomial_bound_is_exact(spark):
     assert abs(large - (20_000 - 2.326 * 140)) < 3
 
 
-def test_each_stratum_has_its_own_cutoff_and_small_ones_share_one(shuffling_spark):
+def test_a_stratum_gets_only_the_cutoffs_that_its_own_labels_certify(shuffling_spark):
     groups = [
         *[("prose", 0, 1, 200), ("prose", 2, 0, 20)],
         *[("code", 2, 1, 200), ("code", 12, 0, 20)],
-        *[("blog", 1, 1, 100), (None, 1, 1, 100), ("blog", 4, 0, 20)],
-        *[("unlabelled", 2, None, 5), ("unlabelled", 5, None, 5)],
+        *[("", 1, 1, 30), (None, 1, 1, 30), (None, 4, 0, 20)],
+        *[("few labels", 5, 1, 30), ("few labels", 12, 0, 20), ("unlabelled", 12, None, 5)],
     ]
-    calibration = Calibration(false_rejection=0.25, least_good=150)
-    assert verdicts(shuffling_spark, groups, calibration) == [1, 0, 1, 0, 1, 1, 0, 1, 0]
+    calibration = Calibration(false_rejection=0.25)
+    assert verdicts(shuffling_spark, groups, calibration) == [1, 0, 1, 0, 1, 1, 0, 1, 1, 1]
 
 
 def test_a_cutoff_needs_more_evidence_the_more_strata_are_tested(spark):
-    calibration = Calibration(false_rejection=0.25, least_good=50)
-    one = [("a", 0, 1, 95), ("a", 3, 0, 10)]
+    calibration = Calibration(false_rejection=0.25)
+    one = [("a", 0, 1, 34), ("a", 3, 0, 10)]
     assert verdicts(spark, one, calibration) == [1, 0]
-    assert verdicts(spark, [*one, ("b", 0, 1, 95)], calibration) == [1, 1, 1]
+    assert verdicts(spark, [*one, ("b", 0, 1, 34)], calibration) == [1, 1, 1]
+
+
+def test_repeated_rows_are_no_further_evidence(spark):
+    docs = documents(spark, [*[prose(0)] * 200, with_symbols(1, 3)], [*[0] * 200, 1])
+    assert bag(apply_quality_rules(docs, frame(spark, LABELS, [(0, 1), (1, 0)])), "kept") == {
+        (True,): 201
+    }
+
+
+def cutoff_by_hand(good, bad, rate, level, loss_weight):
+    """The best step of the ladder for one rule's shares, of those that the joint test allows."""
+    offers, n = [(0, math.inf)], len(good)
+    for cutoff in LADDER:
+        lost, caught = (sum(share > cutoff for share in shares) for shares in (good, bad))
+        blocks = range(min(len(RULES) * (lost + 1), n + 1))
+        if sum(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in blocks) <= level:
+            offers.append((caught - loss_weight * lost, cutoff))
+    return max(offers)[1]
+
+
+def test_cutoffs_match_brute_force_and_keep_their_promise_on_unseen_documents(spark):
+    chance, rows, good = random.Random(0), [], set()
+    for n in range(6000):
+        is_good, harshness = chance.random() < 0.5, 1 + n % 4
+        mean_length = harshness * (3 if is_good else 10)
+        junk = [mark * int(chance.expovariate(1 / mean_length)) for mark in "#A1"]
+        rows.append((n, " ".join([prose(n, 55), *junk]), f"source {harshness}"))
+        good |= {n} if is_good else set()
+    docs = frame(spark, "doc_id bigint, text string, source string", rows).repartition(4)
+    labels = frame(spark, LABELS, [(n, int(n in good)) for n in range(2400)])
+    judged = apply_quality_rules(docs, labels, "source", Calibration(0.2, loss_weight=1)).collect()
+    for source in range(4):
+        own = {
+            row.doc_id: (row.kept, [row[counted] / row[whole] for counted, whole in RULES.values()])
+            for row in judged
+            if row.doc_id % 4 == source
+        }
+        sides = [[own[n][1] for n in own if n < 2400 and (n in good) == side] for side in (1, 0)]
+        by_rule = zip(*(zip(*side) for side in sides))
+        cutoffs = [cutoff_by_hand(*shares, 0.2, 0.05 / 4, 1) for shares in by_rule]
+        assert all(kept == all(map(float.__le__, shares, cutoffs)) for kept, shares in own.values())
+        unseen = [own[n][0] for n in own if n >= 2400 and n in good]
+        assert 0.8 <= sum(unseen) / len(unseen) < 1
 
 
 def test_a_profitable_cutoff_is_refused_if_it_rejects_too_many_good_documents(spark):

@@ -63,12 +63,17 @@ def test_held_out_quality_is_recognised(spark, data):
     assert share(scored.where("quality = 0"), "predicted = 0") >= 0.85
 
 
-def test_quality_rules_spare_good_documents_and_catch_bad_ones(spark, data, texts):
+def test_sources_with_few_labels_are_judged_by_the_base_rules_alone(spark, data, texts):
     judged = queries.document_quality_rules(spark, data)
     assert bag(judged, "doc_id", *COUNTS) == bag((n, *counted_by_hand(t)) for n, t in texts.items())
+    assert share(judged, "kept != base_failed") == 1
+
+
+def test_quality_rules_spare_good_documents_and_catch_bad_ones(spark):
+    data = sample_data("sf0.1")
     labels = queries.read_corpus_table(spark, data, "labels")
-    labelled = judged.where("not base_failed").join(labels, "doc_id")
-    assert share(labelled, "int(kept) = quality") > 0.98
+    judged = queries.document_quality_rules(spark, data).where("not base_failed")
+    assert share(judged.join(labels, "doc_id"), "int(kept) = quality") > 0.98
 
 
 def test_token_counts_equal_the_librarys(spark, data, texts):

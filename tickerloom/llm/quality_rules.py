@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee, in built-in Spark functions only.
 
-This is learn-then-test calibration (Angelopoulos et al., 2021). Each rule has a fixed ladder of
-cutoffs. In each stratum, a cutoff is certified if an exact binomial test on the labelled holdout
-shows that it rejects less than its allowance of good documents. A ladder is tested from lenient to
-strict, which needs no correction; Bonferroni's covers the rules and the strata.
+This is learn-then-test calibration (Angelopoulos et al., 2021), on each stratum's own labels. The
+rules are certified together: if each of r cutoffs rejects at most k good documents of the holdout,
+they cut off at most r (k + 1) of its statistically equivalent blocks (Tukey, 1947), however they
+were chosen. An exact binomial test bounds the share of all good documents in those blocks. It is
+run for k = 0, 1, ... until it fails, which needs no correction; Bonferroni's covers the strata.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluate_once
 from tickerloom.llm.expressions import boxed
-from tickerloom.operators.joins import fits_broadcast, lookup
+from tickerloom.operators.joins import lookup
 from tickerloom.scratch import materialise, materialise_counted
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -136,26 +137,24 @@ def tolerated_rejections(trials: Column, rate: float, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), start, add_term)["found"]
 
 
-def _tally_holdout(measured: DataFrame, labels: DataFrame, least_good: int) -> DataFrame:
+def _tally_holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """(stratum, rule, step, good, bad): the labelled documents that a step is first to reject."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("is_good"))
-    holdout = lookup(measured.where("not base_failed"), verdicts, "doc_id", "inner")
+    holdout = (
+        lookup(measured.where("not base_failed"), verdicts.dropna(), "doc_id", "inner")
+        .groupBy("doc_id", "stratum", "is_good")
+        .agg(*[F.max(_share(rule)).alias(rule) for rule in RULES])
+    )
 
     def first_step(rule: str) -> Column:
-        passed = F.filter(F.lit(LADDER), lambda cutoff: _share(rule) <= cutoff)
+        passed = F.filter(F.lit(LADDER), lambda cutoff: F.col(rule) <= cutoff)
         return F.struct(F.lit(rule).alias("rule"), F.size(passed).alias("step"))
 
-    tally = (
+    return (
         holdout.select("stratum", "is_good", F.inline(F.array(*map(first_step, RULES))))
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )
-    stands_alone = F.sum("good").over(Window.partitionBy("stratum", "rule")) >= least_good
-    return (
-        tally.withColumn("stratum", F.when(stands_alone, F.col("stratum")))
-        .groupBy("stratum", "rule", "step")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    )
 
 
 @dataclass(frozen=True)
@@ -163,15 +162,15 @@ class Calibration:
     """With probability `confidence`, the chosen cutoffs reject at most `false_rejection` of the
     good documents that pass the base rules, in every stratum at once.
 
-    This holds if the labelled documents are a random sample. Strata with fewer than `least_good`
-    good ones are pooled, and the guarantee is then for the pool. Of its certified cutoffs a rule
-    takes the one with the best balance on the holdout, where a lost good document weighs
-    `loss_weight` caught bad ones; ties go to the more lenient. A rule that gains nothing is off.
+    This holds if the labelled documents are a random sample. A stratum whose own labels certify
+    nothing gets no cutoff; with the defaults, each of 20 strata needs 132 good documents. Of its
+    certified cutoffs a rule takes the one with the best balance on the holdout, where a lost good
+    document weighs `loss_weight` caught bad ones; ties go to the more lenient. A rule that gains
+    nothing is off.
     """
 
     false_rejection: float = 0.1
     confidence: float = 0.95
-    least_good: int = 1000
     loss_weight: float = 20.0
 
     def __post_init__(self):
@@ -179,9 +178,9 @@ class Calibration:
             raise ValueError("false_rejection must lie in (0, 1) and confidence in (0.5, 1)")
 
     def cutoffs(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        """(stratum, cutoffs by rule); the pool's stratum is null."""
+        """(stratum, cutoffs by rule) for the strata that have labels."""
         ladder = Window.partitionBy("stratum", "rule")
-        steps = _tally_holdout(measured, labels, self.least_good).withColumns(
+        steps = _tally_holdout(measured, labels).withColumns(
             {
                 "trials": F.sum("good").over(ladder),
                 "lost": F.sum("good").over(ladder.orderBy("step")),
@@ -190,11 +189,9 @@ class Calibration:
             }
         )
         steps, ladders = materialise_counted(steps, F.col("opens"))
-        tolerated = tolerated_rejections(
-            F.col("trials"),
-            rate=self.false_rejection / len(RULES),
-            level=(1 - self.confidence) / max(ladders, 1),
-        )
+        level = (1 - self.confidence) / max(ladders // len(RULES), 1)
+        blocks = tolerated_rejections(F.col("trials"), self.false_rejection, level) + 1
+        tolerated = F.floor(blocks / len(RULES)) - 1
         cutoff = F.get(F.lit(LADDER), F.col("step"))
         gain = F.col("caught") - self.loss_weight * F.col("lost")
         useful = cutoff.isNotNull() & (gain > 0) & (F.col("lost") <= tolerated)
@@ -207,12 +204,8 @@ class Calibration:
 
 
 def _judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    pool = cutoffs.where("stratum is null").first()
-
     def breaks(rule: str) -> Column:
-        pooled = F.lit(pool.cutoffs[rule] if pool else None).cast("double")
-        limit = F.when(F.isnull("cutoffs"), pooled).otherwise(F.col("cutoffs")[rule])
-        return F.coalesce(_share(rule) > limit, F.lit(False))
+        return F.coalesce(_share(rule) > F.col("cutoffs")[rule], F.lit(False))
 
     verdict = {
         "kept": ~reduce(lambda either, rule: either | breaks(rule), RULES, F.col("base_failed")),
@@ -230,11 +223,12 @@ def apply_quality_rules(
     """Per row of (doc_id, text, stratum): doc_id, its `signals`, base_failed, kept, broken_rules.
 
     The base rules fail a text with under 50 words, or with over half of them in repeated windows.
-    So null and empty texts fail. The other rules are calibrated on all `labels` (doc_id, quality):
-    a document is good if any of its labels is 1, and null labels and null ids teach nothing. A
-    share equal to its cutoff passes. A null stratum counts as the empty one, and strata without
-    labels follow the pool. Without labels only the base rules apply. Repeated rows each get a row,
-    further columns are ignored, and an empty table gives no rows.
+    So null and empty texts fail; a very long one is measured whole. The other rules are calibrated
+    on all `labels` (doc_id, quality): a document is good if any of its labels is 1, and null labels
+    and null ids teach nothing. A share equal to its cutoff passes. A null stratum counts as the
+    empty one, and where labels are too few only the base rules apply. Repeated rows each get a row,
+    but an id is one trial in its stratum, with its worst shares. Further columns are ignored, and
+    an empty table gives no rows.
     """
     measured = materialise(_measure(docs, stratum).drop("doc"))
     return _judge(measured, calibration.cutoffs(measured, labels))
@@ -248,10 +242,7 @@ def keep_passing(
 ) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with their columns as they are.
 
-    Texts are neither stored nor shuffled. So calibration measures them by itself: the labelled ones
-    if the labels are small enough to broadcast, and otherwise all.
+    Each text is measured once and stored beside its counts; calibration reads only the counts.
     """
-    labelled = labels.select("doc_id")
-    holdout = docs.join(labelled, "doc_id", "left_semi") if fits_broadcast(labelled) else docs
-    cutoffs = calibration.cutoffs(_measure(holdout, stratum), labels)
-    return _judge(_measure(docs, stratum), cutoffs).where("kept").select("doc.*")
+    measured = materialise(_measure(docs, stratum))
+    return _judge(measured, calibration.cutoffs(measured, labels)).where("kept").select("doc.*")
