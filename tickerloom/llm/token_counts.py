@@ -6,7 +6,6 @@ worker. Only one fixed-size summary per task is ever shuffled, to choose the tab
 """
 
 import json
-import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerloom.llm import batches
+from tickerloom.llm.merging import merge_in_tree, with_task
 from tickerloom.llm.vocabulary import encode_each, load_tokenizer
-from tickerloom.session import shuffle_partitions
+from tickerloom.scratch import materialise_observed
 
 TABLE_ENTRIES = 1 << 16
 LONGEST_ENTRY_BYTES = 32
 CACHE_ENTRIES = 400_000
-MERGE_FAN_IN = 32
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
@@ -118,12 +117,9 @@ def frequent_pre_tokens(
     summaries = docs.select("text").mapInArrow(
         lambda stream: _summarise(tally_texts(stream), entries), SUMMARY
     )
-    mergers = shuffle_partitions(docs.sparkSession)
-    while True:
-        mergers = math.ceil(mergers / MERGE_FAN_IN)
-        summaries = summaries.repartition(mergers).mapInArrow(merge, SUMMARY)
-        if mergers == 1:
-            return summaries.select("pre_tokens").toArrow()[0].combine_chunks().flatten().tolist()
+    stored, (last_task,) = materialise_observed(with_task(summaries), F.max("task"))
+    merged = merge_in_tree(stored, (last_task or 0) + 1, merge)
+    return merged.select("pre_tokens").toArrow()[0].combine_chunks().flatten().tolist()
 
 
 class LengthCache:
