@@ -1,15 +1,31 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose
 from tests.support import bag, frame
+from tickerloom.llm import merging
+from tickerloom.llm.newton import WEIGHT_DECAY
 from tickerloom.llm.quality_classifier import (
     estimate_prior,
     fit_quality_model,
     keep_accepted,
+    minimise_risk,
     score_quality,
 )
+from tickerloom.llm.quality_features import text_features
+
+
+class InMemory:
+    """Unlabelled rows as one matrix, with alternate rows in each fold."""
+
+    def __init__(self, rows):
+        self.folds = rows[::2], rows[1::2]
+        self.sizes = [len(fold) for fold in self.folds]
+
+    def mean(self, measure, folds):
+        return measure(np.vstack([self.folds[fold] for fold in folds]))
 
 
 def is_good(n):
@@ -46,7 +62,38 @@ def test_the_prior_is_estimated_from_overlapping_classes(prior):
     positive, unlabelled = chance.normal(size=(2, 6000, 3)).astype(np.float32)
     unlabelled[chance.random(6000) > prior] += 2.5
     positive[:, 0] = unlabelled[:, 0] = 1
-    assert estimate_prior(positive, unlabelled) == pytest.approx(prior, abs=0.04)
+    assert estimate_prior(positive, InMemory(unlabelled)) == pytest.approx(prior, abs=0.04)
+
+
+@pytest.mark.parametrize(("prior", "clipped"), [(0.4, False), (0.8, True)])
+def test_the_weights_have_the_least_non_negative_risk_of_a_whole_grid(prior, clipped):
+    chance = np.random.default_rng(0)
+    positive, unlabelled = np.ones((2, 300, 2))
+    positive[:, 1] = chance.normal(1, 1, 300)
+    unlabelled[:, 1] = chance.normal([1, 1, 1, -1, -1] * 60, 1)
+
+    def risks(weights):
+        def loss(margins):
+            return np.logaddexp(0, margins).mean(axis=0)
+
+        negatives = loss(unlabelled @ weights) - prior * loss(positive @ weights)
+        rest = prior * loss(-positive @ weights) + WEIGHT_DECAY * weights[1] ** 2 / 2
+        return rest + np.maximum(negatives, 0), negatives
+
+    grid = np.mgrid[-8:8:0.1, -8:8:0.1].reshape(2, -1)
+    risk, negatives = risks(minimise_risk(positive, InMemory(unlabelled), prior))
+    assert risk <= risks(grid)[0].min() + 2e-4 and (abs(negatives) < 1e-3) == clipped
+
+
+def test_every_unlabelled_row_counts_however_small_the_trusted_sample(spark, monkeypatch):
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+    monkeypatch.setattr("tickerloom.llm.quality_classifier.FAN_IN", 2)
+    texts, trusted = [web_text(n) for n in range(1200)], [*filter(is_good, range(100))]
+    docs = documents(spark, texts).repartition(7)
+    model = fit_quality_model(docs, trusting(spark, trusted), len(trusted), prior=0.7)
+    rows = model.basis(text_features(pa.array(texts, pa.large_string())))
+    at_once = minimise_risk(rows[trusted], InMemory(rows), 0.7)
+    assert model.weights == pytest.approx(at_once, abs=0.02)
 
 
 def test_a_corpus_without_bad_texts_loses_none(spark):

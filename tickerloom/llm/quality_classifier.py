@@ -3,30 +3,36 @@
 The share of good documents in the unlabelled text is estimated from the best bin of a classifier
 that tells the two samples apart (Garg et al., 2021). With that prior, a linear model minimises the
 non-negative unbiased risk (Kiryo et al., 2017).
+
+Only the trusted documents are a sample. The features of all unlabelled ones are stored once, and
+every step of Newton's method sums their loss and its derivatives on the executors.
 """
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import batches
+from tickerloom.llm.merging import FAN_IN, Batches, merge_in_tree, with_task
+from tickerloom.llm.newton import Expansion, logistic_loss, minimise, sigmoid, weighted_sum
 from tickerloom.llm.quality_features import WORD_SLOTS, text_features
 from tickerloom.operators.joins import keep_matching
+from tickerloom.scratch import materialise_observed
 
 ACCEPTED_SCORE = 0.5
-WEIGHT_DECAY = 1e-3
-STEPS = 300
 # Keeps a statistic that hardly varies among the trusted texts from dominating the others.
 LEAST_SPREAD = 0.02
+STORED_TYPE = np.float16
+FOLDS = (0, 1)
 
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+Arrays = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -47,59 +53,111 @@ class Basis:
         return np.column_stack([np.ones(len(features), np.float32), unusual, *tails, words])
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-    """Full-batch Adam with a fading step. The first weight is the bias and does not decay."""
-    weights, mean, square = np.zeros((3, width), np.float32)
-    for step in range(1, STEPS + 1):
-        slope = gradient(weights)
-        slope[1:] += WEIGHT_DECAY * weights[1:]
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        weights -= 0.2 * (1 - step / STEPS) * direction
-    return weights
+class Unlabelled(Protocol):
+    """Rows in two folds of the given `sizes`, known only through means over them."""
+
+    sizes: Sequence[int]
+
+    def mean(self, measure: Callable[[np.ndarray], Arrays], folds: Sequence[int]) -> Arrays:
+        """Over all rows of some folds, the means that `measure` takes of a matrix of rows."""
+
+
+def _stored_features(texts: pa.Array) -> pa.Array:
+    return pa.array([row.tobytes() for row in text_features(texts).astype(STORED_TYPE)])
+
+
+def _feature_matrix(stored: pa.Array) -> np.ndarray:
+    values = batches.flat_bytes(stored.cast(pa.large_binary()))[0].view(STORED_TYPE)
+    return values.reshape(len(stored), -1).astype(np.float32)
+
+
+def _packed_sum(terms: Iterable[Arrays]) -> Batches:
+    """One row with the sum of some lists of arrays, or none if there are none."""
+    terms, packed = iter(terms), io.BytesIO()
+    if first := next(terms, None):
+        np.savez(packed, *reduce(lambda sums, term: [*map(np.add, sums, term)], terms, first))
+        yield pa.record_batch({"sums": [packed.getvalue()]})
+
+
+def _unpacked(stream: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    rows = (row for batch in stream for row in batch["sums"].to_pylist())
+    return (list(np.load(io.BytesIO(row)).values()) for row in rows)
+
 
+@dataclass(frozen=True)
+class StoredRows:
+    """`Unlabelled` rows in a stored table of (fold, features)."""
+
+    table: DataFrame
+    sizes: Sequence[int]
+    basis: Basis
+
+    def mean(self, measure: Callable[[np.ndarray], Arrays], folds: Sequence[int]) -> Arrays:
+        basis, total = self.basis, sum(self.sizes[fold] for fold in folds)
+
+        def share_of(batch: pa.RecordBatch) -> Arrays:
+            means = measure(basis(_feature_matrix(batch["features"])))
+            return [mean * (len(batch) / total) for mean in means]
 
-def _slope(rows: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """The gradient of the mean logistic loss of rows that all count as one label."""
-    return (_sigmoid(rows @ weights) - label) @ rows / len(rows)
+        rows = self.table.where(F.col("fold").isin(*folds)).select("features")
+        shares = rows.mapInArrow(lambda stream: _packed_sum(map(share_of, stream)), "sums binary")
+        few = merge_in_tree(
+            with_task(shares),
+            rows.rdd.getNumPartitions(),
+            lambda stream: _packed_sum(_unpacked(stream)),
+            down_to=FAN_IN,
+        )
+        return [sum(parts) for parts in zip(*_unpacked(few.toArrow().to_batches()))]
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def _loss_as_negatives(rows: Unlabelled, weights: np.ndarray, folds: Sequence[int]) -> Expansion:
+    return Expansion(*rows.mean(partial(logistic_loss, weights=weights, label=0), folds))
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled) -> float:
     """The share of positives among unlabelled rows, from cross-fitted scores.
 
     Above a high enough score only positives remain, so the two samples' shares there are in the
     ratio of the prior. The score is chosen at which that ratio's upper confidence bound is least.
     """
-    if min(len(positive), len(unlabelled)) < 2:
+    if len(positive) < len(FOLDS) or not all(unlabelled.sizes):
         return 1.0
-    slack = sum(np.sqrt(np.log(40) / len(side)) for side in (positive, unlabelled))
-    estimates = []
-    for fold in (0, 1):
-        known, mixed = (np.ascontiguousarray(side[fold::2]) for side in (positive, unlabelled))
-        weights = _descend(lambda w: _slope(known, w, 1) + _slope(mixed, w, 0), known.shape[1])
-        scores = [np.sort(side[1 - fold :: 2] @ weights) for side in (positive, unlabelled)]
-        pure, above = (1 - np.searchsorted(side, scores[0]) / len(side) for side in scores)
+    slack = sum(np.sqrt(np.log(40) / size) for size in (len(positive), sum(unlabelled.sizes)))
+
+    def estimate(fold: int) -> float:
+        def confusion(weights: np.ndarray) -> list[Expansion]:
+            known = logistic_loss(positive[fold::2], weights, 1)
+            return [weighted_sum((1, known), (1, _loss_as_negatives(unlabelled, weights, [fold])))]
+
+        weights = minimise(confusion, positive.shape[1])
+        cuts = np.sort(positive[1 - fold :: 2] @ weights)
+
+        def shares_above(rows: np.ndarray) -> Arrays:
+            return [1 - np.searchsorted(np.sort(rows @ weights), cuts - 1e-9) / len(rows)]
+
+        (pure,) = shares_above(positive[1 - fold :: 2])
+        (above,) = unlabelled.mean(shares_above, [1 - fold])
         best = np.argmin((above + slack) / pure)
-        estimates.append(min(above[best] / pure[best], 1.0))
-    return float(np.mean(estimates))
+        return min(above[best] / pure[best], 1.0)
 
+    return float(np.mean([estimate(fold) for fold in FOLDS]))
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+
+def minimise_risk(positive: np.ndarray, unlabelled: Unlabelled, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative positive-unlabelled risk under the logistic loss.
 
     The negatives' loss is that of the unlabelled rows less the positives' share. Where it falls
-    below zero the model has begun to memorise, and the step goes towards raising it again.
+    below zero the model has begun to memorise, so it counts as zero. The risk is thus the larger of
+    two convex ones: the positives' own, and the unbiased risk.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        losses = [np.logaddexp(0, side @ weights).mean() for side in (unlabelled, positive)]
-        negatives = _slope(unlabelled, weights, 0) - prior * _slope(positive, weights, 0)
-        if losses[0] < prior * losses[1]:
-            return -negatives
-        return negatives + prior * _slope(positive, weights, 1)
+    def risks(weights: np.ndarray) -> list[Expansion]:
+        own = weighted_sum((prior, logistic_loss(positive, weights, 1)))
+        mixed = _loss_as_negatives(unlabelled, weights, FOLDS)
+        negatives = weighted_sum((1, mixed), (-prior, logistic_loss(positive, weights, 0)))
+        return [own, weighted_sum((1, own), (1, negatives))]
 
-    return _descend(gradient, positive.shape[1])
+    return minimise(risks, positive.shape[1])
 
 
 @dataclass(frozen=True)
@@ -111,8 +169,8 @@ class QualityModel:
     prior: float | None = None
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
-        margins = self.basis(text_features(texts)) @ self.weights.astype(float)
-        return pa.array(_sigmoid(margins).round(9))
+        margins = self.basis(text_features(texts)) @ self.weights
+        return pa.array(sigmoid(margins).round(9))
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely a whole text is good. Null scores as the empty text."""
@@ -121,21 +179,13 @@ class QualityModel:
         return batches.text_udf(self._score_texts, "double")(text)
 
 
-def _sample_features(docs: DataFrame, trusted: DataFrame, rows: int) -> list[np.ndarray]:
-    """The features of at most `rows` trusted and `rows` arbitrary documents, chosen by hash."""
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    draws = [
-        side.withColumn("trusted", F.lit(flag)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        for side, flag in ((keep_matching(ids, trusted, "doc_id"), True), (ids, False))
-    ]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(draws[0].union(draws[1])), "doc_id")
-    describe = batches.text_udf(
-        lambda texts: pa.array([row.tobytes() for row in text_features(texts)]), "binary"
-    )
-    described = chosen.withColumn("features", describe("text")).groupBy("trusted", "doc_id")
-    sample = described.agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    sides = [sample.filter(pc.field("trusted") == flag)["features"] for flag in (True, False)]
-    return [np.array([np.frombuffer(row, np.float32) for row in s.to_pylist()]) for s in sides]
+def _trusted_sample(described: DataFrame, trusted: DataFrame, rows: int) -> pa.Array:
+    """The features of at most `rows` trusted documents, chosen by a hash of their ids."""
+    ids = keep_matching(described.select("doc_id"), trusted, "doc_id").distinct()
+    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = described.join(F.broadcast(drawn), "doc_id").groupBy("doc_id")
+    sample = chosen.agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    return sample["features"].combine_chunks()
 
 
 def fit_quality_model(
@@ -143,15 +193,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from documents (doc_id, text), of which those with a doc_id in `trusted` are good.
 
-    At most `sample_rows` trusted and as many unlabelled documents are used, each whole. Null ids
-    are not sampled, and a repeated id counts once. `prior` overrides the estimated share of good
-    documents. If no document is trusted, the model accepts everything.
+    At most `sample_rows` trusted documents are used, among which a repeated id counts once and a
+    null id never. Every row counts as unlabelled, with its whole text; a null text is empty.
+    `prior` overrides the estimated share of good documents. If no document is trusted, as in an
+    empty table, the model accepts everything.
     """
-    positive, unlabelled = _sample_features(docs, trusted, sample_rows)
-    if not len(positive):
+    features = batches.text_udf(_stored_features, "binary")("text").alias("features")
+    fold = F.pmod(F.hash("doc_id", "text"), F.lit(len(FOLDS))).alias("fold")
+    described, sizes = materialise_observed(
+        docs.select("doc_id", fold, features), *[F.count_if(F.col("fold") == n) for n in FOLDS]
+    )
+    sample = _trusted_sample(described, trusted, sample_rows)
+    if not len(sample):
         return QualityModel()
-    basis = Basis.of(positive)
-    positive, unlabelled = basis(positive), basis(unlabelled)
+    basis = Basis.of(_feature_matrix(sample))
+    positive, unlabelled = basis(_feature_matrix(sample)), StoredRows(described, sizes, basis)
     if prior is None:
         prior = estimate_prior(positive, unlabelled)
     return QualityModel(basis, minimise_risk(positive, unlabelled, prior), prior)
@@ -160,7 +216,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score` and `predicted` (1 from a score of 0.5 on), replacing columns of those names.
 
-    Null texts score as empty ones, repeated rows are each scored, and an empty table stays empty.
+    Null texts score as empty ones, very long ones are scored whole, repeated rows are each scored,
+    and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
