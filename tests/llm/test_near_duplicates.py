@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose, words_of
 from tests.support import bag
+from tickerloom.llm import near_duplicates
 from tickerloom.llm.minhash import HASHES, Similarity, signature_matrix
 from tickerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tickerloom.scratch import materialise_observed
 
 
 def groups_by_hand(texts, width):
@@ -49,6 +51,40 @@ def test_borderline_families_in_split_buckets_match_brute_force(shuffling_spark,
     assert bag(found) == bag(groups_by_hand(texts, width))
 
 
+def page(number, own_words):
+    """A text of 110 words from a template, and some that no other page has."""
+    return f"{numbered(-110, 0)} {numbered(100 * number, 100 * number + own_words)}"
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def count(requests, *arguments):
+        requests, (pairs,) = materialise_observed(requests, F.sum(F.size("partners")))
+        compared.append(pairs or 0)
+        return confirmed(requests, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", count)
+    pages = [page(n, 20) for n in range(5000)]
+    texts = [*pages, *[f"{text} more" for text in pages[:500]]]
+    found = near_duplicate_groups(documents(spark, texts), Similarity(shingle_words=2))
+    assert by_id(found, "component_id") == [*range(5000), *range(500)]
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_pages_on_both_sides_of_the_overlap_bound_match_brute_force(shuffling_spark):
+    texts = [page(n, own) for n, own in enumerate([*range(11, 24)] * 15 + [9, 60])]
+    docs = documents(shuffling_spark, texts)
+    found = near_duplicate_groups(docs, Similarity(shingle_words=2), block_rows=64)
+    assert bag(found) == bag(groups_by_hand(texts, 2))
+
+
+def test_the_same_of_two_rows_equal_in_id_and_text_stays_in_any_order(spark):
+    one, other = (documents(spark, [prose(1)]).withColumn("lang", F.lit(code)) for code in "ab")
+    kept = bag(drop_near_duplicates(one.union(other)))
+    assert kept.total() == 1 and bag(drop_near_duplicates(other.union(one))) == kept
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     texts = [numbered(0, 90), numbered(10, 100), numbered(20, 110), numbered(31, 121)]
     found = near_duplicate_groups(documents(spark, texts), Similarity(shingle_words=1))

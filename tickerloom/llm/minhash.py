@@ -13,6 +13,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tickerloom.llm import batches
 
@@ -23,6 +24,8 @@ BATCH_HASHES = 32
 # Shingles that are permuted together, few enough to stay in the processor's cache.
 PERMUTED_SHINGLES = 1 << 16
 
+Count = int | np.ndarray | Column
+
 _MULTIPLIERS = np.random.RandomState(0).randint(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 
 
@@ -84,10 +87,19 @@ class Similarity:
 
         return [least(n, self.match_rate) for n in range(BATCH_HASHES, HASHES + 1, BATCH_HASHES)]
 
+    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = batches.split_words(pc.ascii_lower(texts))
+        return batches.hash_shingles(batches.hash_strings(words), bounds, self.shingle_words)
+
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """The distinct hashes of each text's shingles."""
+        hashes, bounds = self._shingles(texts)
+        rows = np.split(hashes.view(np.int64), bounds[1:-1])
+        return pa.array(list(map(np.unique, rows)), pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """(n_shingles, signature) of each text."""
-        words, bounds = batches.split_words(pc.ascii_lower(texts))
-        shingles = batches.hash_shingles(batches.hash_strings(words), bounds, self.shingle_words)
+        shingles = self._shingles(texts)
         signatures = pa.array([row.tobytes() for row in _signatures(*shingles)], pa.binary())
         fields = [pa.array(batches.count_distinct(*shingles)), signatures]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "signature"])
@@ -99,7 +111,7 @@ class Similarity:
         """
         signatures = signature_matrix(sketches.field("signature"))
         sizes = sketches.field("n_shingles").to_numpy()
-        alike = self._reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
+        alike = self.reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
         alive = np.flatnonzero(alike)
         matches = np.zeros(len(alive), np.int64)
         for batch, least in zip(np.hsplit(signatures, len(self.least_matches)), self.least_matches):
@@ -111,7 +123,8 @@ class Similarity:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _reaches(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+    def reaches(self, shared: Count, total: Count) -> Count:
+        """Whether an intersection and a union of these sizes reach the threshold, exactly."""
         return shared * self._ratio.denominator >= total * self._ratio.numerator
 
     def shingle_set(self, text: str) -> set[tuple[bytes, ...]]:
@@ -121,4 +134,4 @@ class Similarity:
 
     def are_alike(self, one: set, other: set) -> bool:
         shared = len(one & other)
-        return self._reaches(shared, len(one) + len(other) - shared)
+        return self.reaches(shared, len(one) + len(other) - shared)

@@ -5,9 +5,12 @@ the groups are wanted, so two nodes that are already connected are never compare
 
 1. Each member of a bucket is compared with the bucket's most central member. That joins a family
    of copies of any size with about one comparison per member.
-2. If that leaves a bucket crowded, as a family without a centre does, each member is compared with
+2. Where many small groups share a bucket, as pages from one template do, their shingles are
+   counted. Groups that have too many of their own cannot be linked to each other. They form one
+   camp, within which nothing is compared; every other group is a camp by itself.
+3. If that leaves a bucket crowded, as a family without a centre does, each member is compared with
    those of its own block, which also takes linear time.
-3. Where a bucket still spans several groups, the members outside its largest group are compared
+4. Where a bucket still spans several camps, the members outside its largest camp are compared
    with all others, in tiles of bounded size. So no bucket is capped and no candidate is lost.
 
 Pairs never become rows. Groups are cut into shelves of a bounded size, and what survives pruning
@@ -28,13 +31,19 @@ from tickerloom.llm import batches
 from tickerloom.llm.expressions import boxed, text_key
 from tickerloom.llm.minhash import HASHES, Similarity
 from tickerloom.operators.graph import connected_components
-from tickerloom.operators.joins import lookup, salt_large_keys, spread
+from tickerloom.operators.joins import keep_matching, lookup, salt_large_keys, spread
+from tickerloom.operators.picks import first_per_key
+from tickerloom.operators.skipping import flag_matches, possible_matches
 from tickerloom.scratch import materialise, materialise_counted
 
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 1 << 18
 # On a shelf, a long text takes one more place for this many shingles.
 PLACE_SHINGLES = 1000
+# With more groups than this in a bucket, counting their shingles costs less than comparing them.
+CROWD_GROUPS = 32
+# The camp of the groups that cannot be linked to each other. No node has this number.
+ALOOF = -1
 
 REQUESTS = "node bigint, shelf bigint, partners array<bigint>"
 
@@ -90,12 +99,50 @@ def _shelved(candidates: DataFrame, components: DataFrame, block_rows: int) -> D
     return sized.withColumn("shelf", shelf)
 
 
+def _crowd(members: DataFrame, shelved: DataFrame, block_rows: int) -> DataFrame:
+    """(node, component) of the small groups that meet many others in some bucket."""
+    small = shelved.where(F.col("places") <= block_rows).select("node", "component")
+    met = lookup(members.where(F.col("size") > CROWD_GROUPS), small, "node", "inner")
+    met = met.select("bucket", "component").distinct()
+    crowded = met.groupBy("bucket").count().where(F.col("count") > CROWD_GROUPS)
+    return keep_matching(small, lookup(met, crowded, "bucket", "left_semi"), "component")
+
+
+def _aloof(crowd: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of those groups in a crowd between which no link can exist.
+
+    Let s of a text's n shingles occur in other groups of the crowd. Two texts of different groups
+    share at most the mean of their s. So if both have s / (2n - s) under the threshold, so has
+    their pair.
+    """
+    hashed = batches.text_udf(similarity.hashed_sets, "array<bigint>")("text").alias("hashes")
+    texts = crowd.join(candidates.select("node", "text"), "node")
+    sets = materialise(texts.select("node", "component", hashed))
+    shingles = sets.selectExpr("node", "component", "explode(hashes) as shingle")
+    is_common = (F.min("component") != F.max("component")).alias("is_common")
+    common = shingles.groupBy("shingle").agg(is_common).where("is_common")
+    counts = lookup(shingles, common, "shingle", "left_semi").groupBy("node").count()
+    shared = F.coalesce("count", F.lit(0))
+    linkable = F.bool_or(similarity.reaches(shared, 2 * F.size("hashes") - shared))
+    groups = sets.join(counts, "node", "left").groupBy("component").agg(linkable.alias("linkable"))
+    return crowd.join(groups.where("not linkable"), "component", "left_semi").select("node")
+
+
+def _encamped(shelved: DataFrame, aloof: DataFrame | None, block_rows: int) -> DataFrame:
+    """Add each node's `camp`. A group that has grown large is better off as a camp of its own."""
+    if aloof is None:
+        return shelved.withColumn("camp", F.col("component"))
+    marked = shelved.join(aloof.withColumn("camp", F.lit(ALOOF)), "node", "left")
+    shared_camp = F.when(F.col("places") <= block_rows, F.col("camp"))
+    return marked.withColumn("camp", F.coalesce(shared_camp, "component"))
+
+
 def _mixed_buckets(members: DataFrame, shelved: DataFrame, block_rows: int) -> DataFrame:
-    """(bucket, largest, inner, outer): the blocks needed inside and outside its largest group."""
-    grouped = lookup(members, shelved.select("node", "component"), "node", "inner")
-    parts = grouped.groupBy("bucket", "component").count()
+    """(bucket, largest, inner, outer): the blocks needed inside and outside its largest camp."""
+    grouped = lookup(members, shelved.select("node", "camp"), "node", "inner")
+    parts = grouped.groupBy("bucket", "camp").count()
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max(F.struct("count", "camp"))["camp"].alias("largest"),
         F.ceil(F.max("count") / block_rows).alias("inner"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outer"),
     )
@@ -104,7 +151,7 @@ def _mixed_buckets(members: DataFrame, shelved: DataFrame, block_rows: int) -> D
 
 def _tiles(members: DataFrame, shelved: DataFrame, buckets: DataFrame, complete: bool) -> DataFrame:
     """(low, high, members): every two blocks with an outer one, or only each block with itself."""
-    inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
+    inside, inner, outer = F.col("camp") == F.col("largest"), F.col("inner"), F.col("outer")
     if complete:
         block = F.when(inside, outer + _share_of(inner)).otherwise(_share_of(outer))
         others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
@@ -130,8 +177,8 @@ def _prune_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.R
     """Requests for the surviving pairs across each tile's blocks; the smaller group's node asks."""
     members = tiles["members"].flatten()
     bounds = batches.bounds_of(pc.list_value_length(tiles["members"]).to_numpy())
-    fields = ("block", "node", "component", "places", "shelf")
-    block, node, component, places, shelf = (members.field(name).to_numpy() for name in fields)
+    fields = ("block", "node", "component", "camp", "places", "shelf")
+    block, node, component, camp, places, shelf = (members.field(f).to_numpy() for f in fields)
     tile = batches.owners(bounds)
     is_low, is_high = (block == tiles[side].to_numpy()[tile] for side in ("low", "high"))
     high_starts = bounds[1:] - np.bincount(tile[is_high], minlength=len(tiles))
@@ -140,7 +187,7 @@ def _prune_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.R
     for part in batches.slices(partners, PAIRS_AT_ONCE):
         a = np.repeat(np.arange(part.start, part.stop), partners[part])
         pairs = np.stack([a, batches.ranges(first_partner[part], partners[part])])
-        pairs = pairs[:, np.not_equal(*component[pairs])]
+        pairs = pairs[:, np.not_equal(*component[pairs]) & np.not_equal(*camp[pairs])]
         pairs = pairs[:, similarity.survivors(members.field("sketch"), *pairs)]
         asker, asked = np.where(np.less(*places[pairs]), pairs, pairs[::-1])
         found = pa.table({"node": node[asker], "shelf": shelf[asked], "partner": node[asked]})
@@ -209,15 +256,21 @@ def _link_nodes(
     """(node, component) for the nodes that have a near duplicate."""
     members = materialise(_shared_buckets(nodes, similarity.band_rows))
     centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
-    texts = docs.select(text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
-    candidates = materialise(texts.join(nodes.join(centrality, "node"), "key"))
+    wanted, count = materialise_counted(nodes.join(centrality, "node"))
+    texts = docs.select(text_key(F.col("text")).alias("key"), "text")
+    texts = possible_matches(texts, wanted, "key", count).dropDuplicates(["key"])
+    candidates = materialise(texts.join(wanted, "key"))
 
     requests = _star_requests(members, candidates, similarity)
     links = _confirmed(requests, candidates, similarity, block_rows)
     components = materialise(connected_components(links))
 
+    groups = materialise(_shelved(candidates, components, block_rows))
+    crowd, crowd_size = materialise_counted(_crowd(members, groups, block_rows))
+    aloof = materialise(_aloof(crowd, candidates, similarity)) if crowd_size else None
+
     for complete in (False, True):
-        shelved = materialise(_shelved(candidates, components, block_rows))
+        shelved = _encamped(groups, aloof, block_rows)
         crowded = F.col("outer") > 1
         buckets, crowds = materialise_counted(_mixed_buckets(members, shelved, block_rows), crowded)
         complete = complete or not crowds
@@ -228,6 +281,7 @@ def _link_nodes(
             components = materialise(connected_components(links.union(components)))
         if complete:
             return components
+        groups = materialise(_shelved(candidates, components, block_rows))
 
 
 def _identity(doc_id: Column, key: Column) -> Column:
@@ -260,9 +314,10 @@ def near_duplicate_groups(
     """Per row of (doc_id, text): doc_id, n_shingles, component_id and kept.
 
     `component_id` is the smallest id that a chain of near duplicates reaches, and `kept` says that
-    it is the row's own. A null text, or one without words, is linked with nothing. Rows are linked
-    by their texts alone, so ids may be null or repeat; a null id leads only a group that has no
-    other. Further columns are ignored, and an empty table gives no rows.
+    it is the row's own. A null text, or one without words, is linked with nothing, and a very long
+    one is compared whole. Rows are linked by their texts alone, so ids may be null or repeat; a
+    null id leads only a group that has no other. Further columns are ignored, and an empty table
+    gives no rows.
     """
     return _grouped(docs, similarity, block_rows).selectExpr(
         "identity.doc_id",
@@ -277,10 +332,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, with its columns as they are.
 
-    It has the smallest id; between texts that share it, a digest decides. Rows that are equal in id
-    and text count as one.
+    It has the smallest id; between texts that share it, a digest decides, and between rows
+    equal in id and text, one of all their columns. Rows that are sure to stay are not shuffled.
     """
-    copies = _grouped(docs, similarity, block_rows).where("identity != first").select("identity")
+    grouped = _grouped(docs, similarity, block_rows)
+    fates = grouped.groupBy("identity", F.expr("identity != first as goes")).count()
+    contested, count = materialise_counted(fates.where("goes or count > 1"))
     identity = _identity(F.col("doc.doc_id"), text_key(F.col("doc.text")))
-    rows = boxed(docs).withColumn("identity", identity).dropDuplicates(["identity"])
-    return rows.join(copies.distinct(), "identity", "left_anti").select("doc.*")
+    rows = flag_matches(boxed(docs).withColumn("identity", identity), contested, "identity", count)
+    single = first_per_key(rows.where("may_match"), ["identity"], [F.sha2(F.to_json("doc"), 256)])
+    staying = single.join(contested.where("goes"), "identity", "left_anti")
+    return rows.where("not may_match").unionByName(staying).select("doc.*")
