@@ -5,15 +5,16 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents
 from tests.support import bag, plan_of
 from tickerloom.llm import sanitisation
 from tickerloom.llm.personal_data import find_identifiers
-from tickerloom.llm.sanitisation import Sanitiser
-from tickerloom.scratch import materialise
+from tickerloom.llm.sanitisation import Sanitiser, taxonomy
 
 
 def digits(match):
@@ -67,13 +68,31 @@ def test_a_revealing_term_is_generalised_or_else_removed(spark):
     ]
 
 
-@pytest.mark.parametrize(("disclosure", "least_texts"), [(1.0, 1), (0.7, 1), (0.5, 3)])
-def test_terms_are_masked_as_mutual_information_says(shuffling_spark, disclosure, least_texts):
+def test_the_narrowest_safe_level_is_chosen(spark):
+    places = {"ardel": "fenshire", "brill": "fenshire", "corve": "moorland", "quay": "quay"}
+    ladder = taxonomy(places | {"fenshire": "norland", "moorland": "norland"})
+    public = ["Brill marketing 1990 team"] * 3
+    texts = ["Ardel Corve Marketeer Marwick Mungo 1994 Quay a@example.org", *public]
+    assert sanitised(spark, texts, generalise=ladder) == [
+        "fenshire norland marke* mar* m* 199* [REDACTED] [EMAIL]",
+        *public,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("disclosure", "least_texts", "crowded"),
+    [(1.0, 1, 32), (0.7, 1, 32), (0.5, 3, 32), (0.7, 1, 0), (0.5, 2, 1)],
+)
+def test_terms_are_masked_as_mutual_information_says(
+    shuffling_spark, monkeypatch, disclosure, least_texts, crowded
+):
+    monkeypatch.setattr(sanitisation, "CROWDED_ENTITIES", crowded)
     chance, corpus = random.Random(1), []
     for _ in range(150):
         hosts = chance.sample(range(12), chance.choice([0, 0, 1, 2])) + [99] * chance.randrange(2)
         words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(6)]
         words += [f"near{n}" for n in range(12) if chance.random() < 0.01 + (n in hosts) / 2]
+        words += [f"twin{n}" for n in hosts]
         corpus += [(tuple(f"10.0.0.{n}" for n in hosts), tuple(words))] * chance.choice([1, 1, 3])
     docs_with = Counter(item for hosts, words in corpus for item in {*hosts, *words})
 
@@ -92,7 +111,7 @@ def test_terms_are_masked_as_mutual_information_says(shuffling_spark, disclosure
         [" ; ".join(hosts + words) for hosts, words in corpus],
         disclosure=disclosure,
         least_texts=least_texts,
-        generalise=lambda term: F.lit(None).cast("string"),
+        generalise=lambda term: F.array().cast("array<string>"),
     )
     assert found == [expected(*doc) for doc in corpus] and "[REDACTED]" in "".join(found)
 
@@ -109,19 +128,26 @@ def test_long_runs_and_a_long_directory_are_handled_whole(spark):
     assert found == [*runs, "[EMAIL].", "; ".join(["use* [EMAIL]"] * 20_000), "useful"]
 
 
-def test_a_directory_of_people_with_their_own_pages_is_not_paired_all_ways(spark, monkeypatch):
-    stored = []
-
-    def record(rows):
-        stored.append(materialise(rows))
-        return stored[-1]
-
-    monkeypatch.setattr(sanitisation, "materialise", record)
-    pages = [f"user{n}x u{n}@example.org" for n in range(1000)]
-    found = sanitised(spark, [*pages, "; ".join(pages)])
-    masked = ["use* [EMAIL]"] * len(pages)
-    assert found == [*masked, "; ".join(masked)]
-    assert max(table.count() for table in stored) < 10 * len(pages)
+@pytest.mark.parametrize("directories", [1, 3])
+def test_directories_of_people_with_their_own_pages_are_not_paired_all_ways(
+    spark, monkeypatch, directories
+):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        sizes.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    people = range(1000, 3000)
+    pages = [f"use{n} u{n}@example.org" for n in people]
+    entries = [f"{page} use{n}room" for n, page in zip(people, pages)]
+    listings = ["; ".join(entries[300 * start :]) for start in range(directories)]
+    found = sanitised(spark, [*pages, *listings])
+    masked = [f"use{n // 100}* [EMAIL]" for n in people]
+    listed = [f"{page} use{n // 100}*" for n, page in zip(people, masked)]
+    assert found == [*masked, *["; ".join(listed[300 * start :]) for start in range(directories)]]
+    assert max(sizes) < 10 * len(pages)
 
 
 def test_nulls_repeats_and_clashing_columns(spark):

@@ -6,11 +6,13 @@ documents that hold something, a term t reveals an entity c if
 
     log p(c, t) / (p(c) p(t))  >=  disclosure * -log p(c),
 
-that is, if it gives away that share of the entity's information. Such a term is generalised, or
-removed if its generalisation would reveal an entity of the document too.
+that is, if it gives away that share of the entity's information. Such a term gives way to the
+narrowest of its broader terms that reveals no entity of the document, or is removed if all do. A
+document holds a broader term if it holds any term below it.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,20 +21,45 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import computed_here, evaluate_once
 from tickerloom.llm import personal_data
 from tickerloom.llm.expressions import boxed, sorted_contains, text_key
-from tickerloom.operators.joins import inner_join_many, keep_matching, lookup
-from tickerloom.scratch import materialise
+from tickerloom.operators.joins import drop_matching, inner_join_many, keep_matching, lookup
+from tickerloom.operators.skipping import flag_matches, possible_matches
+from tickerloom.scratch import materialise, materialise_counted
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REDACTED]"
-STEM_LETTERS = 3
+STEM_LETTERS = (5, 3, 1)
+# A text with more entities than this, such as a directory, is not paired with all of its terms.
+CROWDED_ENTITIES = 32
 # Lets a term that meets the threshold exactly pass it despite floating-point error.
 LEEWAY = 1 + 1e-9
 
+_PAIR = ["entity", "reach", "term", "term_docs"]
 
-def stem(term: Column) -> Column:
-    """Generalise a term to all that begin like it. At least its last letter is always lost."""
-    kept = F.least(F.length(term) - 1, F.lit(STEM_LETTERS))
-    return F.concat(F.substring(term, 1, kept), F.lit("*"))
+# From a lower-case term to the array of its broader terms, narrowest first.
+Ladder = Callable[[Column], Column]
+
+
+def stems(term: Column) -> Column:
+    """The ladder of a term's ever shorter beginnings, which for a number are ever wider ranges."""
+    shorter = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters < F.length(term))
+    return F.transform(shorter, lambda letters: F.concat(F.left(term, letters), F.lit("*")))
+
+
+def taxonomy(parents: Mapping[str, str], otherwise: Ladder = stems) -> Ladder:
+    """The ladder of a short hand-kept hierarchy, such as town, region, country, in lower case."""
+
+    def above(term: str) -> list[str]:
+        chain = [term]
+        while chain[-1] in parents and parents[chain[-1]] not in chain:
+            chain.append(parents[chain[-1]])
+        return chain[1:]
+
+    def ladder(term: Column) -> Column:
+        chains = F.lit(json.dumps({narrow: above(narrow) for narrow in parents}))
+        known = F.try_element_at(F.from_json(chains, "map<string, array<string>>"), term)
+        return F.when(term.isin(list(parents)), known).otherwise(otherwise(term))
+
+    return ladder
 
 
 def _without_inner_terms(spans: Column) -> Column:
@@ -50,23 +77,10 @@ def _without_inner_terms(spans: Column) -> Column:
     return evaluate_once(F.sort_array(spans), prune)
 
 
-def _meetings(rare: DataFrame, held: DataFrame) -> DataFrame:
-    """Every text that a term shares with an entity, for all such pairs that share more than one.
-
-    A term is paired with the entities of all its texts but the one that has the most, where only
-    those pairs are looked up. So a directory does not multiply its names by its addresses.
-    """
-    recurring = rare.where("term_docs > copies")
-    fullest = F.max(F.struct("entities", "key", "copies")).alias("fullest")
-    placed = lookup(recurring, recurring.groupBy("term").agg(fullest), "term", "inner")
-    pair = ["entity", "reach", "term", "term_docs"]
-    paired = materialise(
-        inner_join_many(placed.where("key != fullest.key"), held, "key")
-        .where("term_docs <= reach * entity_docs")
-        .select(*pair, "key", "copies", "fullest")
-    )
-    sought = paired.select(*pair, "fullest.key", "fullest.copies").distinct()
-    return paired.drop("fullest").unionByName(lookup(sought, held, ["key", "entity"], "left_semi"))
+def _meetings(places: DataFrame, held: DataFrame) -> DataFrame:
+    """Pair the terms of some texts with those texts' entities, unless these are far rarer."""
+    paired = inner_join_many(places, held, "key").where("term_docs <= reach * entity_docs")
+    return materialise(paired.select(*_PAIR, "key", "copies"))
 
 
 @dataclass(frozen=True)
@@ -75,12 +89,12 @@ class Sanitiser:
 
     Entity and term must meet in at least `least_texts` different texts. One is the cautious choice,
     since a name and its address often occur just once; more spares rare but harmless words.
-    `generalise` maps a lower-case term to a wider one, or to null if there is none.
+    `generalise` gives the broader terms: by default `stems`, or those of a `taxonomy`.
     """
 
     disclosure: float = 0.95
     least_texts: int = 1
-    generalise: Callable[[Column], Column] = stem
+    generalise: Ladder = stems
 
     def __post_init__(self):
         if not 0 < self.disclosure <= 1:
@@ -89,10 +103,11 @@ class Sanitiser:
     def _terms(self, text: Column) -> Column:
         """A row for each distinct term of a text and each of their generalisations."""
         words = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
-        both = evaluate_once(
-            F.transform(words, lambda word: F.lower(word)),
-            lambda terms: F.array_union(terms, F.transform(terms, lambda t: self.generalise(t))),
-        )
+
+        def with_broader(terms: Column) -> Column:
+            return F.array_union(terms, F.flatten(F.transform(terms, lambda t: self.generalise(t))))
+
+        both = evaluate_once(F.transform(words, lambda word: F.lower(word)), with_broader)
         return F.explode(both).alias("term")
 
     def _entities_held(self, texts: DataFrame, corpus_size: int) -> DataFrame:
@@ -117,7 +132,10 @@ class Sanitiser:
 
     def _rare_terms(self, docs: DataFrame, texts: DataFrame, held: DataFrame) -> DataFrame:
         """Each text's terms, but for those too common to reveal its entities if they always met."""
-        counted = docs.select(self._terms(F.col("text"))).groupBy("term").count()
+        terms = self._terms(F.col("text"))
+        wanted, count = materialise_counted(texts.select(terms).distinct())
+        occurrences = possible_matches(docs.select(terms), wanted, "term", count)
+        counted = occurrences.groupBy("term").count()
         spread = counted.where(F.col("count") >= self.least_texts).toDF("term", "term_docs")
         limits = held.groupBy("key").agg(
             F.count("*").alias("entities"),
@@ -126,25 +144,66 @@ class Sanitiser:
         )
         return (
             lookup(texts, limits, "key", "inner")
-            .select(*limits.columns, "copies", self._terms(F.col("text")))
+            .select(*limits.columns, "copies", terms)
             .transform(lookup, spread, "term", "inner")
             .where("term_docs <= most")
             .drop("most")
         )
 
-    def _revealing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """(key, revealing): the sorted terms of each text that reveal one of its entities."""
-        held = materialise(self._entities_held(texts, docs.count()))
-        rare = materialise(self._rare_terms(docs, texts, held))
-        meetings = _meetings(rare, held)
+    def _witnessed(self, meetings: DataFrame) -> DataFrame:
+        """(key, term) of the meetings whose term and entity meet often enough."""
         links = (
-            meetings.groupBy("entity", "reach", "term", "term_docs")
+            meetings.groupBy(_PAIR)
             .agg(F.count("*").alias("texts"), F.sum("copies").alias("shared_docs"))
             .where(f"texts >= {self.least_texts} and term_docs <= reach * shared_docs")
         )
-        by_several = keep_matching(meetings, links, ["entity", "term"])
+        return keep_matching(meetings, links, ["entity", "term"]).select("key", "term")
+
+    def _witnessed_in_crowds(self, crowded: DataFrame, held: DataFrame) -> DataFrame:
+        """(key, term) for the terms that reveal an entity through crowded texts alone.
+
+        An entity that occurs in just a term's texts is found by their digest. Of the other terms,
+        those that are in the same texts and equally common are paired as one.
+        """
+        footprints = crowded.groupBy("term", "term_docs").agg(
+            F.bit_xor(F.xxhash64("key")).alias("entity"),
+            F.expr("count(*) > 1 and term_docs <= max(widest) * sum(copies) as possible"),
+        )
+        twins = held.selectExpr("entity", "reach * entity_docs as most").distinct()
+        kinds = lookup(footprints.where("possible"), twins, "entity").selectExpr(
+            "term", "xxhash64(entity, term_docs) as kind", "term_docs <= nvl(most, 0) as has_twin"
+        )
+        places = materialise(lookup(crowded, kinds, "term", "inner"))
+        merged = places.where("not has_twin").selectExpr("key", "kind term", "term_docs", "copies")
+        found = self._witnessed(_meetings(merged.distinct(), held)).toDF("key", "kind")
+        by_kind = keep_matching(places, found, found.columns)
+        return places.where("has_twin").unionByName(by_kind).select("key", "term")
+
+    def _revealing_by_several(self, recurring: DataFrame, held: DataFrame) -> DataFrame:
+        """(key, term) for the terms that reveal an entity through all the texts that they share.
+
+        One witness is enough. So the pairs from ordinary texts are looked up in the crowded ones,
+        and only the terms that this leaves open are pursued among a crowd's own entities.
+        """
+        is_crowded = F.col("entities") > CROWDED_ENTITIES
+        meetings = _meetings(recurring.where(~is_crowded), held)
+        crowded, count = materialise_counted(recurring.where(is_crowded))
+        if not count:
+            return self._witnessed(meetings)
+        pairs = meetings.select(_PAIR).distinct()
+        sought = inner_join_many(pairs, crowded.select("term", "key", "copies"), "term")
+        meetings = meetings.unionByName(lookup(sought, held, ["key", "entity"], "left_semi"))
+        found = materialise(self._witnessed(meetings))
+        still_open = keep_matching(crowded, drop_matching(crowded, found, found.columns), "term")
+        return found.union(self._witnessed_in_crowds(materialise(still_open), held))
+
+    def _revealing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
+        """(key, revealing): the sorted terms of each text that reveal one of its entities."""
+        held = materialise(self._entities_held(texts, docs.count()))
+        rare = materialise(self._rare_terms(docs, texts, held))
+        by_several = self._revealing_by_several(rare.where("term_docs > copies"), held)
         by_one_text = rare.where(f"{self.least_texts} <= 1 and term_docs <= widest * copies")
-        found = by_several.select("key", "term").union(by_one_text.select("key", "term"))
+        found = by_several.union(by_one_text.select("key", "term"))
         return found.groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
 
     def _term_spans(self, text: Column, revealing: Column) -> Column:
@@ -155,10 +214,9 @@ class Sanitiser:
 
         def span(match: Column) -> Column:
             term = F.lower(match["value"])
-            wider = self.generalise(term)
-            safe = wider.isNotNull() & ~reveals(wider)
-            kind = F.when(safe, "generalised").otherwise("removed")
-            new = F.when(safe, wider).otherwise(REMOVED)
+            safe = F.get(F.filter(self.generalise(term), lambda broader: ~reveals(broader)), 0)
+            kind = F.when(safe.isNull(), "removed").otherwise("generalised")
+            new = F.coalesce(safe, F.lit(REMOVED))
             return personal_data.make_span(match, len(personal_data.KINDS), kind, term, new)
 
         matches = F.filter(personal_data.locate(text, TERM), lambda m: reveals(F.lower(m["value"])))
@@ -171,7 +229,7 @@ class Sanitiser:
         found = computed_here(personal_data.find_identifiers(text))
         rows = boxed(docs).select("doc", found.alias("spans"))
         carriers = materialise(rows.where("size(spans) > 0").withColumn("key", text_key(text)))
-        texts = materialise(
+        texts, count = materialise_counted(
             carriers.groupBy("key").agg(
                 F.count("*").alias("copies"),
                 F.first(text).alias("text"),
@@ -184,15 +242,20 @@ class Sanitiser:
             .select("doc", computed_here(_without_inner_terms(merged)).alias("spans"))
             .withColumn("text", personal_data.rewrite(text, F.col("spans")))
         )
-        return rows.where("size(spans) = 0").withColumn("text", text).unionByName(changed)
+        # The other documents are told apart by a Bloom filter, and searched again only if in doubt.
+        flagged = flag_matches(boxed(docs).withColumn("key", text_key(text)), texts, "key", count)
+        holds_any = F.when(F.col("may_match"), F.size(personal_data.find_identifiers(text)) > 0)
+        clean = flagged.where(~holds_any.eqNullSafe(True))
+        return changed.union(clean.select("doc", personal_data.no_spans(), text))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row of (doc_id, text): doc_id, its `spans` and the `sanitised` text.
 
         Spans are (kind, start, end, replacement), by start and then by kind. Terms have the kinds
         `generalised` and `removed`, and are touched only in documents that hold the entity they
-        reveal. A null or empty text has no spans and stays as it is. Ids are only carried along, so
-        they may be null or repeat; further columns are ignored, and an empty table gives no rows.
+        reveal. A null or empty text has no spans and stays as it is, and a very long one is
+        searched whole. Ids are only carried along, so they may be null or repeat, and each repeated
+        row counts as a document. Further columns are ignored, and an empty table gives no rows.
         """
         shown = ("kind", "start", "end", "replacement")
         spans = F.transform("spans", lambda span: F.struct(*[span[f].alias(f) for f in shown]))
