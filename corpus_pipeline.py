@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where the folder supplies the quality labels. All but the
 last return the columns that they were given, further ones included, and an empty table passes
-through every stage.
+through every stage. Every stage reads a very long text whole, and takes null and repeated ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +17,32 @@ from tickerloom.scratch import scratch_path, scratch_scope
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects; nothing, if none of the documents is trusted."""
+    """Drop what the quality classifier rejects; nothing, if none of the documents is trusted.
+
+    A null text is scored as the empty one, and repeated rows share their fate.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return keep_accepted(docs, train_quality_model(docs, labels))
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what breaks a quality rule, which null and empty texts do."""
+    """Drop what breaks a quality rule, which null and empty texts do. Repeated rows stay."""
     return keep_passing(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Null and empty texts are nobody's duplicates, and stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and what reveals it. Every row stays, unchanged if it has none."""
+    """Mask personal data and what reveals it.
+
+    Every row stays, and one without personal data, such as a null or empty text, is unchanged.
+    """
     return Sanitiser().rewrite(docs)
 
 
