@@ -39,6 +39,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(shuffling_spark, tmp
     kept = {name: [row.doc_id for row in rows] for name, rows in outputs.items()}
 
     assert set(kept["quality_classifier"]) - {5000, 5001} == {*texts, None} - set(junk)
+    assert (5000 in kept["quality_classifier"]) == (5001 in kept["quality_classifier"])
     assert set(kept["quality_rules"]) == {*clean, *copies, *private, None}
     assert sorted(kept["near_duplicates"]) == sorted(kept["personal_data"]) == [*clean, *private]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
