@@ -77,7 +77,7 @@ def test_the_weights_have_the_least_non_negative_risk_of_a_whole_grid(prior, cli
             return np.logaddexp(0, margins).mean(axis=0)
 
         negatives = loss(unlabelled @ weights) - prior * loss(positive @ weights)
-        rest = prior * loss(-positive @ weights) + WEIGHT_DECAY * weights[1] ** 2 / 2
+        rest = prior * loss(-positive @ weights) + WEIGHT_DECAY * (weights**2).sum(axis=0) / 2
         return rest + np.maximum(negatives, 0), negatives
 
     grid = np.mgrid[-8:8:0.1, -8:8:0.1].reshape(2, -1)

@@ -6,8 +6,6 @@ from typing import NamedTuple
 import numpy as np
 
 WEIGHT_DECAY = 1e-3
-# The first weight is the bias. Its slight decay only keeps the equations solvable.
-BIAS_DECAY = 1e-7
 # The search ends when a step promises to gain less than this, or after so many passes.
 TOLERANCE = 1e-4
 MOST_PASSES = 40
@@ -62,7 +60,7 @@ def minimise(expand: Callable[[np.ndarray], Sequence[Expansion]], width: int) ->
 
     Each call of `expand` is one pass. A step that brings no gain is halved.
     """
-    decay = np.diag([BIAS_DECAY, *[WEIGHT_DECAY] * (width - 1)])
+    decay = WEIGHT_DECAY * np.eye(width)
     weights, step, least = np.zeros(width), np.zeros(width), np.inf
     for _ in range(MOST_PASSES):
         tried = weights + step

@@ -119,6 +119,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled) -> float:
 
     Above a high enough score only positives remain, so the two samples' shares there are in the
     ratio of the prior. The score is chosen at which that ratio's upper confidence bound is least.
+    A standard error is then taken off: too high a prior lets negatives pass as positives at no
+    cost, while one that is slightly too low only makes the model less sure.
     """
     if len(positive) < len(FOLDS) or not all(unlabelled.sizes):
         return 1.0
@@ -138,7 +140,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled) -> float:
         (pure,) = shares_above(positive[1 - fold :: 2])
         (above,) = unlabelled.mean(shares_above, [1 - fold])
         best = np.argmin((above + slack) / pure)
-        return min(above[best] / pure[best], 1.0)
+        error = np.sqrt(abs(above[best] * (1 - above[best])) / unlabelled.sizes[1 - fold])
+        return np.clip((above[best] - error) / pure[best], 0, 1)
 
     return float(np.mean([estimate(fold) for fold in FOLDS]))
 
