@@ -44,9 +44,9 @@ def flag_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> Da
     bits = (f"shiftleft(1L, int((xxhash64(`{key}`) >> {6 * n}) & 63))" for n in range(BITS_PER_KEY))
     own = F.expr(" | ".join(bits))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(own).eqNullSafe(own)
-    return probed.withColumn("may_match", passes).drop("_word", "_bits")
+    probed = rows.withColumn("_own", own).join(F.broadcast(bloom), word == F.col("_word"), "left")
+    flagged = probed.withColumn("may_match", F.expr("(_bits & _own) <=> _own"))
+    return flagged.drop("_own", "_word", "_bits")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
