@@ -74,7 +74,7 @@ def test_the_narrowest_safe_level_is_chosen(spark):
     public = ["Brill marketing 1990 team"] * 3
     texts = ["Ardel Corve Marketeer Marwick Mungo 1994 Quay a@example.org", *public]
     assert sanitised(spark, texts, generalise=ladder) == [
-        "fenshire norland marke* mar* m* 199* [REDACTED] [EMAIL]",
+        "fenshire norland marke* mar* [REDACTED] 199* [REDACTED] [EMAIL]",
         *public,
     ]
 

@@ -22,12 +22,12 @@ from tickerloom.functions.columns import computed_here, evaluate_once
 from tickerloom.llm import personal_data
 from tickerloom.llm.expressions import boxed, sorted_contains, text_key
 from tickerloom.operators.joins import drop_matching, inner_join_many, keep_matching, lookup
-from tickerloom.operators.skipping import flag_matches, possible_matches
+from tickerloom.operators.skipping import flag_matches
 from tickerloom.scratch import materialise, materialise_counted
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REDACTED]"
-STEM_LETTERS = (5, 3, 1)
+STEM_LETTERS = (5, 3)
 # A text with more entities than this, such as a directory, is not paired with all of its terms.
 CROWDED_ENTITIES = 32
 # Lets a term that meets the threshold exactly pass it despite floating-point error.
@@ -35,14 +35,15 @@ LEEWAY = 1 + 1e-9
 
 _PAIR = ["entity", "reach", "term", "term_docs"]
 
-# From a lower-case term to the array of its broader terms, narrowest first.
+# From a lower-case term to the array of its broader terms, narrowest first; nulls do not count.
 Ladder = Callable[[Column], Column]
 
 
 def stems(term: Column) -> Column:
     """The ladder of a term's ever shorter beginnings, which for a number are ever wider ranges."""
-    shorter = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters < F.length(term))
-    return F.transform(shorter, lambda letters: F.concat(F.left(term, letters), F.lit("*")))
+    return F.array(
+        *[F.when(F.length(term) > n, F.concat(term.substr(1, n), F.lit("*"))) for n in STEM_LETTERS]
+    )
 
 
 def taxonomy(parents: Mapping[str, str], otherwise: Ladder = stems) -> Ladder:
@@ -133,9 +134,7 @@ class Sanitiser:
     def _rare_terms(self, docs: DataFrame, texts: DataFrame, held: DataFrame) -> DataFrame:
         """Each text's terms, but for those too common to reveal its entities if they always met."""
         terms = self._terms(F.col("text"))
-        wanted, count = materialise_counted(texts.select(terms).distinct())
-        occurrences = possible_matches(docs.select(terms), wanted, "term", count)
-        counted = occurrences.groupBy("term").count()
+        counted = docs.select(terms).groupBy("term").count()
         spread = counted.where(F.col("count") >= self.least_texts).toDF("term", "term_docs")
         limits = held.groupBy("key").agg(
             F.count("*").alias("entities"),
@@ -214,7 +213,8 @@ class Sanitiser:
 
         def span(match: Column) -> Column:
             term = F.lower(match["value"])
-            safe = F.get(F.filter(self.generalise(term), lambda broader: ~reveals(broader)), 0)
+            ladder = F.array_compact(self.generalise(term))
+            safe = F.get(F.filter(ladder, lambda broader: ~reveals(broader)), 0)
             kind = F.when(safe.isNull(), "removed").otherwise("generalised")
             new = F.coalesce(safe, F.lit(REMOVED))
             return personal_data.make_span(match, len(personal_data.KINDS), kind, term, new)
