@@ -4,6 +4,8 @@ A rule hits a symbol if its pattern matches anywhere in it, ignoring case. `%` i
 characters, `_` any one, `[a-c]` one of a set and `[^a-c]` one outside it. All else is literal.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,18 @@ def _possible_anchors(symbol: Column) -> Column:
     return F.array_distinct(F.concat(F.lit([""]), *map(pieces, range(1, ANCHOR_LENGTH + 1))))
 
 
+@cache
+def _matcher_columns() -> tuple[Column, ...]:
+    """A rule as it is matched. These expressions are long, so they are built only once."""
+    pattern = F.col("symbol_pattern")
+    return (
+        (F.length(F.concat_ws("", *_HIT, pattern)) > MAP_SIDE_CHARS).alias("bulky"),
+        F.struct(*_HIT).alias("rule"),
+        wildcard_regex(pattern).alias("regex"),
+        _longest_literal(pattern).alias("literal"),
+    )
+
+
 def _hits(symbol: str, matcher: Column) -> Column:
     return F.contains(symbol, matcher["literal"]) & F.regexp_like(symbol, matcher["regex"])
 
@@ -106,13 +120,7 @@ def with_rule_hits(
     where the symbols are, so a hand-kept list costs no join or shuffle. Those with the least
     literal text go first, since a join would narrow them down least; any others are joined.
     """
-    pattern = F.col("symbol_pattern")
-    matchers = rules.select(
-        (F.length(F.concat_ws("", *_HIT, pattern)) > MAP_SIDE_CHARS).alias("bulky"),
-        F.struct(*_HIT).alias("rule"),
-        wildcard_regex(pattern).alias("regex"),
-        _longest_literal(pattern).alias("literal"),
-    )
+    matchers = rules.select(*_matcher_columns())
     ranked = matchers.orderBy("bulky", F.length("literal"), "rule.entry_name")
     first = ranked.selectExpr("if(bulky, null, struct(*)) as matcher").take(map_side_rules + 1)
     local = [row.matcher.asDict(True) for row in first[:map_side_rules] if row.matcher]
