@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, listed, position, records, sample_data
+from tickerloom.models import peer_groups
 from tickerloom.models.peer_groups import fit_peer_groups
 from tickerloom.plans.desk import Desk
 from tickerloom.plans.market.issuers import sector_imputation
@@ -105,6 +106,19 @@ def test_peer_groups_of_odd_points(spark, tables, rows):
     assert_good_peer_groups(spark, tables(valuation=valuations(PEER_METRICS, rows)))
 
 
+def test_the_seeding_grid_stays_within_its_bound(spark, rough_data, monkeypatch):
+    fetched, cluster_cells = [], peer_groups._cluster_cells
+
+    def record(cells, *rest):
+        fetched.append(len(cells))
+        return cluster_cells(cells, *rest)
+
+    monkeypatch.setattr(peer_groups, "MOST_CELLS", 100)
+    monkeypatch.setattr(peer_groups, "_cluster_cells", record)
+    assert_good_peer_groups(spark, rough_data)
+    assert max(fetched) <= 100
+
+
 def test_peer_groups_do_not_depend_on_partitioning(spark, rough_data):
     rows = Desk(spark, rough_data)["valuation"]
     first, second = (fit_peer_groups(r, PEER_METRICS, 6) for r in (rows, rows.repartition(7)))

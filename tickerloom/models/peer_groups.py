@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 STARTS = 12
 FIRST_CELL_WIDTH = 0.25
+MOST_CELLS = 20_000
 # The fit ends when at most this share of the points is nearer to another group's mean.
 UNSETTLED_SHARE = 0.005
 
@@ -88,13 +89,20 @@ def _cluster_cells(
 def _first_centres(points: DataFrame, names: Sequence[str], groups: int) -> Vectors:
     """Refine the grid until what it hides of the points is small beside the cost of the groups.
 
-    Cells widen away from the mean, so their number grows only with the log of the outliers.
+    Cells widen away from the mean, so their number grows only with the log of the outliers. A grid
+    with over `MOST_CELLS` is never fetched; the finest one below that has to do.
     """
-    width = FIRST_CELL_WIDTH
+    width, centres = FIRST_CELL_WIDTH, None
     while True:
         cell = F.array(*[F.floor(F.asinh(f"z_{name}") / width + 0.5) for name in names])
         variance = sum(F.var_pop(f"z_{name}") for name in names)
-        summary = points.groupBy(cell).agg(_mean_point(names), F.count("*"), variance).collect()
+        grid = points.groupBy(cell).agg(_mean_point(names), F.count("*"), variance)
+        summary = grid.take(MOST_CELLS + 1)
+        if len(summary) > MOST_CELLS:
+            if centres:
+                return centres
+            width *= 2
+            continue
         _, cells, sizes, variances = map(np.array, zip(*sorted(summary)))
         cost, centres = min(_cluster_cells(cells, sizes, groups, seed) for seed in range(STARTS))
         if sizes @ variances <= cost / 4:
