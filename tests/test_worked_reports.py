@@ -347,3 +347,23 @@ def test_audit_failure_streaks(spark, tables):
     )
     streaks = audit.audit_failure_streaks(spark, tables(rating_audit=attempts))
     assert bag(streaks) == bag([("G", 2, 2, 3, "e")])
+
+
+def test_the_standing_searches_find_classifications_coverage_and_each_lists_members(spark, tables):
+    data = tables(
+        relationships=records(
+            "rel_type parent_short_name",
+            *[("1-GICS Sector", "A"), ("Old GICS", None), ("gics", "A"), (None, "Fund")],
+            *[("Lead Analyst", "A"), ("Secondary Analyst", "A"), ("Former Analyst", "A")],
+            *[("Includes", "Fund"), ("Includes", "fund"), ("Includes", None), ("Supplier", "Fund")],
+        ),
+        desk_config=records("entry_name display_name", ("a", "Fund"), ("b", "Fund"), ("c", None)),
+    )
+    found = entities.desk_relationships(spark, data)
+    assert bag(found, "search_name", "list_name", "edge_id") == bag(
+        [
+            *[("classification", "", "r1"), ("classification", "", "r2")],
+            *[("coverage", "", "r5"), ("coverage", "", "r6")],
+            *[("membership", "a", "r8"), ("membership", "b", "r8")],
+        ]
+    )
