@@ -1,10 +1,12 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose
 from tests.support import bag, frame
-from tickerloom.llm.language_id import fit_language_model, fit_svm, identify_languages
+from tickerloom.llm.language_id import FEATURE_BITS, fit_language_model, fit_svm, identify_languages
 
 # Invented languages under real codes; those of one family share most of their syllables.
 SYLLABLES = {
@@ -38,6 +40,36 @@ def test_close_relatives_are_told_apart_on_unseen_texts(spark, model):
     assert all(0 < score <= 1 for score in by_id(guesses, "score"))
 
 
+def prediction_by_hand(model, text):
+    counts, padded = np.zeros(1 << FEATURE_BITS), f" {text.lower()} "
+    for start in range(len(padded)):
+        gram = 0
+        for character in padded[start : start + 3]:
+            gram = (gram + ord(character)) * 2654435761 % 2**32
+            counts[gram >> 32 - FEATURE_BITS] += 1
+
+    def tournament(machines, size):
+        results = [[] for _ in range(size)]
+        for (one, other), weights in zip(combinations(range(size), 2), machines, strict=True):
+            margin = weights @ np.sqrt(counts / counts.sum())
+            results[one].append(margin)
+            results[other].append(-margin)
+        records = [(sum(m > 0 for m in own), min(own, default=np.inf)) for own in results]
+        return records.index(max(records)), 0.5 + 0.5 * np.tanh(2 * max(records)[1])
+
+    family, sure = tournament(model.machines[0], len(model.families))
+    member, sure_within = tournament(model.machines[1 + family], len(model.families[family]))
+    return model.families[family][member], pytest.approx(sure * sure_within, abs=1e-4)
+
+
+def test_mixed_texts_get_what_voting_pair_by_pair_gives(spark, model):
+    mixes = [" ".join(pair) for pair in combinations(SYLLABLES.values(), 2)]
+    texts = [prose(n, 1 + n % 9, mixes[n % len(mixes)]).title() for n in range(120)]
+    found = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    expected = [prediction_by_hand(model, text) for text in texts]
+    assert [(row.lang_pred, row.score) for row in found] == expected
+
+
 def test_a_very_long_text_is_judged_whole(spark, model):
     text = prose(1, 5000, SYLLABLES["es"]) + prose(2, 500_000, SYLLABLES["sv"])
     assert by_id(identify_languages(documents(spark, [text]), model), "lang_pred") == ["sv"]
