@@ -74,8 +74,9 @@ def pack(
     are mixed, and a retry gives the same `sequence_id` and `batch_id`. Only the last batch of a
     lane may hold fewer than `batch_tokens`.
 
-    A null or empty text is the end token alone. Rows with a null or repeated id are packed like
-    any other, further columns are ignored, and an empty table gives no rows.
+    A null or empty text is the end token alone, and a very long one loses no token. Rows with a
+    null or repeated id are packed like any other, further columns are ignored, and an empty table
+    gives no rows.
     """
     if batch_tokens % max_length or batch_tokens < 1:
         raise ValueError("batch_tokens must be a multiple of max_length")
