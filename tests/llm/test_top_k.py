@@ -58,5 +58,5 @@ def test_scores_beyond_bigint_saturate_and_then_tie(spark):
     rows = [(0, [2**40]), (1, [2**30]), (2, [2**40]), (3, [-(2**40)]), (4, [1])]
     found = top_k(frame(spark, INTEGERS, rows[:1]), frame(spark, INTEGERS, rows), 5)
     assert bag(found, "rank", "vec_id", "score") == bag(
-        [(1, 1, 2**63 - 1), (2, 2, 2**63 - 1), (3, 4, 2**40), (4, 3, -(2**63))]
+        [(1, 1, 2**63 - 1), (2, 2, 2**63 - 1), (3, 4, 2**40), (4, 3, 1 - 2**63)]
     )

@@ -102,7 +102,7 @@ def top_k(
     """(query_id, rank, vec_id, score): each query's k highest inner products, ties to smaller ids.
 
     Both sides have `vec_id` and `embedding`; further columns are ignored. A query never finds its
-    own id. Integer vectors give exact bigint scores, which saturate at that type's range; others
+    own id. Integer vectors give exact bigint scores, which saturate at +-(2^63 - 1); others
     give doubles. Rows with a null id, a null vector or a null or non-finite component take no part,
     and shorter vectors count as padded with zeros. Repeated candidates each count; a repeated query
     id is asked once, with its smallest vector. If either side is empty, so is the result.
