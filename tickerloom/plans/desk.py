@@ -8,7 +8,6 @@ from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.files import Folder
 from tickerloom.functions.dates import DateLike, date_or_today
