@@ -211,11 +211,7 @@ class SecurityMaster:
         with a null ticker. The rows are stored, so that Spark knows their size before it decides
         whether the far more numerous positions must be shuffled to meet them.
         """
-        symbols = with_rule_hits(held_symbols(holdings), "symbol_key", self.rules)
-        mapped = join_symbol_map(exclude_by_pattern(symbols), self.entries)
-        listings = left_join_many(mapped, self.variants, "map_global_id")
-        listings = filter_security_type(listings, UNRESEARCHED_TYPE, keep_null=True)
-        listings = override_by_pattern(listings, "resolved_ticker")
+        listings = self._listings(held_symbols(holdings), left_join_many)
         return materialise(listings.select("symbol_key", "resolved_ticker", *details))
 
     def resolve(self, holdings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
