@@ -5,6 +5,8 @@ concatenated and matched against the vocabulary through a suffix array. The sent
 only supplies the vocabulary and the normaliser.
 """
 
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -25,6 +27,19 @@ PAIR_SLOT_BITS = 20
 ENCODE_SLICE_BYTES = 4 << 20
 DECODE_SLICE_IDS = 1 << 18
 
+# In a model's file, the tag that opens a piece's record, and how a user-defined symbol's ends.
+PIECE_TAG, USER_DEFINED = b"\x0a", b"\x18\x04"
+
+
+def _piece_records(serialised: bytes) -> Iterator[bytes]:
+    """The records with which a model's file begins. The library does not tell all their types."""
+    at = 0
+    while serialised.startswith(PIECE_TAG, at):
+        digits = re.match(rb"[\x80-\xff]*[\x00-\x7f]", serialised[at + 1 : at + 6])[0]
+        start = at + 1 + len(digits)
+        at = start + sum((digit & 0x7F) << 7 * place for place, digit in enumerate(digits))
+        yield serialised[start:at]
+
 
 def _pair_slots(points: np.ndarray) -> np.ndarray:
     pairs = points[:-1] * np.uint32(65599) + points[1:]
@@ -40,6 +55,11 @@ class PieceCodec:
             raise ValueError("the SentencePiece model must have byte fallback")
         self._serialised = serialised
         self._added_prefix = model.normalize("a").removesuffix("a").replace(SPACE_MARK, " ")
+        self._symbols = {
+            model.id_to_piece(piece_id): piece_id
+            for piece_id, record in enumerate(_piece_records(serialised))
+            if record.endswith(USER_DEFINED)
+        }
 
     @cached_property
     def _model(self) -> SentencePieceProcessor:
@@ -70,11 +90,36 @@ class PieceCodec:
     def _surfaces(self) -> pa.Array:
         return pa.array(map(self._surface, range(len(self._model))), pa.large_binary())
 
+    @cached_property
+    def _symbol_pattern(self) -> re.Pattern:
+        return re.compile("|".join(map(re.escape, sorted(self._symbols, key=len, reverse=True))))
+
+    def _cuts(self, normal: pa.Array, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The gaps between characters at which to cut. A user-defined symbol is one segment."""
+        cuts = self._separable[_pair_slots(points)]
+        if not self._symbols:
+            return cuts
+        starts = np.concatenate([[True], cuts, [True]])
+        for text, base in zip(normal.tolist(), bounds):
+            for match in self._symbol_pattern.finditer(text):
+                start, end = base + match.start(), base + match.end()
+                starts[start:end] = False
+                starts[start] = starts[end] = True
+        return starts[1:-1]
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        packed = self._lattice.encode(segments)
+        if not self._symbols:
+            return packed
+        ids = np.array(list(self._symbols.values()))
+        places = pc.index_in(segments, pa.array(list(self._symbols), pa.large_string()))
+        return pc.coalesce(batches.pack_ids(ids, np.arange(len(ids) + 1)).take(places), packed)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         normal = pa.array(map(self._model.normalize, texts.tolist()), pa.large_string())
         points, bounds = batches.code_points(normal)
-        segments, bounds = batches.cut_texts(normal, bounds, self._separable[_pair_slots(points)])
-        ids, bounds = batches.encode_segments(segments, bounds, self._lattice.encode)
+        segments, bounds = batches.cut_texts(normal, bounds, self._cuts(normal, points, bounds))
+        ids, bounds = batches.encode_segments(segments, bounds, self._encode_segments)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
 
     def decode(self, rows: pa.Array) -> pa.Array:
@@ -100,9 +145,10 @@ def _shared_codec(rows: DataFrame, model_path: str | Path) -> Broadcast:
 def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
     """Add `ids`, the pieces of each whole `text`, replacing a column of that name.
 
-    The model is BPE or unigram, with byte fallback and no user-defined symbols. No begin or end
-    piece is added. Null and empty texts have no ids, repeated rows are each encoded, and an empty
-    table stays empty. Of merges with equal scores the leftmost goes first.
+    The model is BPE or unigram, with byte fallback. A user-defined symbol is always one piece; of
+    overlapping ones the leftmost wins, then the longest. No begin or end piece is added. Null and
+    empty texts have no ids, very long ones are encoded whole, repeated rows are each encoded, and
+    an empty table stays empty. Of merges with equal scores the leftmost goes first.
     """
     codec = _shared_codec(docs, model_path)
     to_ids = batches.text_udf(lambda t: codec.value.encode(t), "array<int>", ENCODE_SLICE_BYTES)
