@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -113,6 +113,19 @@ def write_roughened(source: str, folder: Path) -> str:
     return str(folder)
 
 
+def corrupt_columns(path: Path, unreadable: Callable[[int], Sequence[str]]) -> None:
+    """Corrupt on purpose the columns of each row group that must not be read."""
+    metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    for number in range(metadata.num_row_groups):
+        for chunk in map(metadata.row_group(number).column, range(metadata.num_columns)):
+            if chunk.path_in_schema in unreadable(number):
+                start = chunk.dictionary_page_offset or chunk.data_page_offset
+                size = chunk.total_compressed_size
+                content[start : start + size] = bytes(size)
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return round(value, 9)

@@ -4,20 +4,24 @@ import json
 import time
 import uuid
 from collections import Counter
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, frame, records, run_sql, sample_data
+from tests.support import DAY, bag, corrupt_columns, frame, records, run_sql, sample_data, shuffles
 from tickerloom.cli import main
 from tickerloom.definitions import definition
+from tickerloom.operators.messages import note_messages
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.store.delivery import proxy_delivery_report, store_outbox_delivery
 from tickerloom.sinks import store_client
-from tickerloom.sinks.delivery import Courier, RecordedAnswers, attempt_ledger
+from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.delivery import Courier, RecordedAnswers, attempt_ledger, with_status
 from tickerloom.sinks.output import Output
-from tickerloom.sinks.store_client import MESSAGE_BYTES, Answer, Backoff, attempts
+from tickerloom.sinks.store_client import MESSAGE_BYTES, Answer, Backoff, DropFolder, attempts
 
 IDS = [f"m{n}" for n in range(12)]
 QUICKLY = Backoff(first_pause=0.01)
@@ -169,6 +173,62 @@ def test_a_wave_that_was_sent_but_not_recorded_is_not_sent_again(spark, sent, ou
     assert bag(courier.ledger.read(), "status") == {("delivered",): len(IDS)}
 
 
+def queue(outbox, day, reports):
+    """Queue a note for each (company, report)."""
+    notes = frame(outbox.output.spark, "entity string, attachment binary", reports).selectExpr(
+        "*",
+        *(f"'text' as {name}" for name in ("entry_type", "subject", "body", "attachment_name")),
+        "sha2(attachment, 256) as attachment_sha256",
+        f"date '{day}' as run_date",
+    )
+    outbox.replace_days(notes)
+
+
+def deliver_outbox(outbox, out, **options):
+    """Send the whole outbox to a store that knows `IDS`, and return all that it has received."""
+    spark, notes = outbox.output.spark, outbox.read()
+    companies = frame(spark, "short_name string", zip(IDS))
+    companies = companies.selectExpr("*", "'Corporate' as entity_type")
+    ledger, store = attempt_ledger(Output(spark, f"{out}/ledger")), partial(DropFolder, f"{out}/in")
+    Courier(ledger, store, 2, **options).deliver(note_messages(notes, companies), notes)
+    received = [json.loads(path.read_text()) for path in Path(out, "in").rglob("*.json")]
+    return bag((note["entity"], base64.b64decode(note["attachment"])) for note in received)
+
+
+def test_reports_of_delivered_and_held_notes_are_not_read_again(shuffling_spark, out):
+    outbox = DatedArchive(Output(shuffling_spark, f"{out}/outbox"))
+    old, new = [("m0", b"old"), ("m1", b"old")], [("m0", b"new"), ("m2", b"late")]
+    queue(outbox, DAY, [*old, ("unknown", b"held"), ("m2", None), ("m3", b"")])
+    assert deliver_outbox(outbox, out) == bag(old)
+
+    for path in Path(out, "outbox").rglob("part-*.parquet"):
+        corrupt_columns(path, lambda _: ["attachment"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        outbox.read().collect()
+    queue(outbox, DAY + timedelta(1), [*new, old[0]])
+    assert deliver_outbox(outbox, out) == bag(old + new)
+
+
+def test_each_wave_carries_its_own_reports_however_often_they_were_queued(spark, out):
+    outbox = DatedArchive(Output(spark, f"{out}/outbox"))
+    reports = [(name, name.encode()) for name in IDS]
+    queue(outbox, DAY, reports[:8])
+    queue(outbox, DAY + timedelta(1), reports[4:] + reports[-1:] * 50)
+    assert deliver_outbox(outbox, out, wave_size=5) == bag(reports)
+    assert attempt_ledger(Output(spark, f"{out}/ledger")).read().count() == len(IDS)
+
+
+def test_the_status_of_a_few_messages_shuffles_no_other_attempts(spark, out):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    ledger = attempt_ledger(Output(spark, out))
+    ledger.upsert(spark.range(20_000).selectExpr("concat('m', id) as message_id", "1 as attempt"))
+    statuses = with_status(messages(spark), ledger)
+    assert max(rows for rows, _ in shuffles(statuses)) == len(IDS)
+    assert bag(statuses, "message_id", "attempts") == bag((name, 1) for name in IDS)
+
+
 def as_outbox_row(document):
     fields = ("entity", "entry_type", "subject", "body", "attachment_name")
     digest = hashlib.sha256(base64.b64decode(document["attachment"])).hexdigest()

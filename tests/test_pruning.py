@@ -8,7 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import DAY, arrow_table, bag, listed, plan_of, position, records, sample_data
+from tests.support import (
+    DAY,
+    arrow_table,
+    bag,
+    corrupt_columns,
+    listed,
+    plan_of,
+    position,
+    records,
+    sample_data,
+)
 from tests.test_ratings import response
 from tickerloom.plans.positions.resolution import register_security_list, security_list_function
 from tickerloom.plans.positions.weights import portfolio_export
@@ -44,14 +54,7 @@ def land(data, files, unreadable):
     """Store each file as a row group, and corrupt on purpose the columns that must not be read."""
     path = Path(data, "landed_files.parquet")
     pq.write_table(arrow_table("landed_files", files), path, row_group_size=1)
-    metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
-    for number, file in enumerate(files):
-        for chunk in map(metadata.row_group(number).column, range(metadata.num_columns)):
-            if chunk.path_in_schema in unreadable(file):
-                start = chunk.dictionary_page_offset or chunk.data_page_offset
-                size = chunk.total_compressed_size
-                content[start : start + size] = bytes(size)
-    path.write_bytes(content)
+    corrupt_columns(path, lambda number: unreadable(files[number]))
 
 
 def test_a_days_notes_read_no_content_of_the_other_days(shuffling_spark, tables):

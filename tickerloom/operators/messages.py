@@ -3,26 +3,32 @@
 A message's id is a digest of what it says, attachment included. So the same note or change has the
 same id however often it is queued, and a corrected report makes a new message. A message with an
 `obstacle` cannot be sent yet.
+
+Messages are made from the attachments' digests alone. The bytes stay in the outbox, under the
+message's `run_date`, until `with_attachments` fetches those that are about to be sent.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import or_zero
 from tickerloom.operators.entities import COMPANY, filter_entities
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
+from tickerloom.operators.skipping import possible_matches
 from tickerloom.sources.schemas import conform, typed
 
 MESSAGE = {
     **typed("string", "message_id kind entity subject payload obstacle"),
-    "attachment": "binary",
+    "run_date": "date",
 }
 
 _NOTE_FIELDS = ("entity", "entry_type", "subject", "body", "attachment_name", "attachment_sha256")
-NOTE_COLUMNS = (*_NOTE_FIELDS, "attachment")
+NOTE_COLUMNS = (*_NOTE_FIELDS, "attachment", "run_date")
+
+_EMPTY_DIGEST = hashlib.sha256().hexdigest()
 
 
 def _with_message_id(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -42,12 +48,25 @@ def identify_notes(notes: DataFrame) -> DataFrame:
 def note_messages(notes: DataFrame, entities: DataFrame) -> DataFrame:
     """One message per distinct note. It needs its report, and its company to be in the store."""
     companies = filter_entities(entities, COMPANY).groupBy(F.col("short_name").alias("entity"))
-    obstacle = F.when(F.isnull("count"), "unknown_entity").when(
-        or_zero(F.octet_length("attachment")) == 0, "no_attachment"
-    )
+    no_report = F.coalesce("attachment_sha256", F.lit(_EMPTY_DIGEST)) == _EMPTY_DIGEST
+    obstacle = F.when(F.isnull("count"), "unknown_entity").when(no_report, "no_attachment")
     checked = lookup(notes, companies.count(), "entity").withColumn("obstacle", obstacle)
     messages = _as_messages(checked, "note", _NOTE_FIELDS)
-    return first_per_key(messages, ["message_id"], ["obstacle"])
+    return first_per_key(messages, ["message_id"], [F.desc("run_date")])
+
+
+def with_attachments(messages: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add the `attachment` of the stored messages that can be sent, from the notes they came from.
+
+    Only the days that hold such a message are read, and a Bloom filter turns away most of those
+    days' other notes before anything is shuffled.
+    """
+    wanted = messages.where("obstacle is null and run_date is not null")
+    by_day = dict(wanted.groupBy("run_date").count().collect())
+    queued = identify_notes(notes.where(F.col("run_date").isin(list(by_day))))
+    likely = possible_matches(queued, wanted, "message_id", sum(by_day.values()))
+    reports = first_per_key(likely, ["message_id"], ["run_date"])
+    return messages.join(reports.select("message_id", "attachment"), "message_id", "left")
 
 
 def change_messages(plan: DataFrame) -> DataFrame:

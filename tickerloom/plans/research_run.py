@@ -61,7 +61,7 @@ class _Jobs:
 
     def _upload(self, notes: DataFrame) -> int:
         messages = materialise(note_messages(notes, self._desk["entities"]))
-        self._deliver(messages)
+        self._deliver(messages, notes)
         outcomes = with_status(messages.select("message_id"), self._desk.ledger)
         return outcomes.where("status = 'delivered'").count()
 

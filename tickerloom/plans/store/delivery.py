@@ -40,14 +40,12 @@ def _queued_notes(desk: Desk, since: date) -> DataFrame:
     return functools.reduce(DataFrame.union, notes)
 
 
-def _queued_messages(desk: Desk, since: date) -> DataFrame:
+def _fill_absent_queues(desk: Desk) -> None:
     def ensure(fill_queue: Callable[..., DataFrame]) -> None:
         if desk.output(fill_queue.__name__).latest() is None:
             fill_queue(desk.spark, desk.data_dir, desk.out_dir)
 
     side_by_side(desk.spark, ensure, [proxy_notes, classification_change_plan])
-    changes = change_messages(desk.output("classification_change_plan").read("changes"))
-    return note_messages(_queued_notes(desk, since), desk["entities"]).union(changes)
 
 
 def courier_for(
@@ -81,7 +79,8 @@ def store_outbox_delivery(
     """Deliver the queued notes and relationship changes to the research store, each at most once.
 
     It sends from the outboxes and the change plan under `out_dir`, first building the proxy outbox
-    and the plan if they are absent. With `since`, notes of earlier run dates are not read.
+    and the plan if they are absent. Reports are read only from the run dates that still have a
+    note to send; with `since`, earlier run dates are not looked at at all.
     `connect` opens a client, and may be named as `module:function`; by default messages are left
     in the folder `store_inbox`. A message that meets a passing fault gets `tries` attempts, with
     pauses that double from `first_pause` seconds.
@@ -92,8 +91,12 @@ def store_outbox_delivery(
     """
     desk = Desk(spark, data_dir, out_dir)
     courier = courier_for(desk, connect, Backoff(tries, first_pause), connections)
-    messages = materialise(_queued_messages(desk, optional_date(since) or date.min))
-    courier.deliver(messages)
+    first_day = optional_date(since) or date.min
+    _fill_absent_queues(desk)
+    notes = _queued_notes(desk, first_day)
+    changes = change_messages(desk.output("classification_change_plan").read("changes"))
+    messages = materialise(note_messages(notes, desk["entities"]).union(changes))
+    courier.deliver(messages, notes)
     outcomes = with_status(messages.select("message_id", "kind", "entity", "subject"), desk.ledger)
     outcomes, refused = materialise_counted(outcomes, F.col("status") == "failed")
     if refused:

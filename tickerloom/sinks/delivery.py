@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.text import fold
-from tickerloom.operators.joins import lookup
-from tickerloom.scratch import materialise
+from tickerloom.operators.joins import fits_broadcast, lookup
+from tickerloom.operators.messages import with_attachments
+from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.output import Output
 from tickerloom.sinks.store_client import OUTCOMES, Backoff, RecordedStore, StoreClient, send_all
 from tickerloom.sinks.tables import KeyedTable
@@ -39,9 +40,13 @@ def attempt_ledger(output: Output) -> KeyedTable:
 
 def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Add each message's number of attempts and the outcome of the last; null if untried."""
+    attempts, ids = ledger.read(), messages.select("message_id")
+    if fits_broadcast(ids):
+        # Spark takes this join down to the ledger's scan, so other messages' rows are not shuffled.
+        attempts = attempts.join(ids, "message_id", "left_semi")
     answer = ("status", "error", "status_code", "url")
     outcome = [F.max_by(name, "attempt").alias(name) for name in answer]
-    last = ledger.read().groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
+    last = attempts.groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
     return lookup(messages, last, "message_id")
 
 
@@ -64,18 +69,24 @@ class Courier:
     backoff: Backoff = Backoff()
     wave_size: int = 1_000_000
 
-    def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
+    def _waves(self, pending: DataFrame, count: int) -> Iterator[DataFrame]:
         """Stored in wave order, so that reading one wave skips the attachments of the others."""
-        waves = math.ceil(pending.count() / self.wave_size)
+        waves = math.ceil(count / self.wave_size)
         numbered = pending.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(waves)))
         if waves > 1:
             numbered = materialise(numbered.hint("rebalance", "wave").sortWithinPartitions("wave"))
         return (numbered.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
 
-    def deliver(self, messages: DataFrame) -> None:
-        """Send what has not been delivered, and record every attempt. Ids must be distinct."""
+    def deliver(self, messages: DataFrame, notes: DataFrame | None = None) -> None:
+        """Send what has not been delivered, and record every attempt. Ids must be distinct.
+
+        Attachments are taken from the queued `notes`, and only for the messages still to be sent.
+        """
         send = functools.partial(send_all, self.connect, self.backoff)
-        for wave in self._waves(_pending(messages, self.ledger)):
+        pending, count = materialise_counted(_pending(messages, self.ledger))
+        if count and notes is not None:
+            pending = with_attachments(pending, notes)
+        for wave in self._waves(pending, count):
             shared_out = wave.repartition(self.connections, "message_id")
             self.ledger.upsert(shared_out.mapInArrow(send, from_arrow_schema(OUTCOMES)))
 
@@ -84,8 +95,8 @@ class Courier:
 class RecordedAnswers:
     """Delivers notes to a table of how the store answers, where its service cannot be reached.
 
-    They take the way of real ones, without the pauses. Of the answers for one company and attempt
-    number, the last one entered counts.
+    They take the way of real ones, without the pauses and attachments. Of the answers for one
+    company and attempt number, the last one entered counts.
     """
 
     ledger: KeyedTable
@@ -103,7 +114,7 @@ class RecordedAnswers:
             .agg(F.sort_array(F.collect_list("answer")).alias("answers"))
         )
 
-    def deliver(self, messages: DataFrame) -> None:
+    def deliver(self, messages: DataFrame, notes: DataFrame | None = None) -> None:
         addressed = messages.select("message_id", "obstacle", fold("entity").alias("target"))
         tasks = messages.sparkSession.sparkContext.defaultParallelism
         courier = Courier(self.ledger, RecordedStore, tasks, Backoff(self.tries, longest_pause=0))

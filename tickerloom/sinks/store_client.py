@@ -119,7 +119,7 @@ class DropFolder:
 
     def send(self, message: dict) -> Answer:
         document = {"kind": message["kind"], **json.loads(message["payload"])}
-        if message["attachment"] is not None:
+        if message.get("attachment") is not None:
             document["attachment"] = base64.b64encode(message["attachment"]).decode()
         folder = self._folder(message["message_id"])
         self._create_folder(folder)
