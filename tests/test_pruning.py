@@ -1,5 +1,6 @@
 """Jobs must choose their rows and files before they read, hash or parse them."""
 
+import hashlib
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     DAY,
+    MORNING,
     arrow_table,
     bag,
     corrupt_columns,
@@ -24,6 +26,8 @@ from tickerloom.plans.positions.resolution import register_security_list, securi
 from tickerloom.plans.positions.weights import portfolio_export
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.ratings.refresh import rating_refresh
+from tickerloom.sinks.archive import DatedArchive
+from tickerloom.sinks.output import Output
 from tickerloom.sources.landed import scan_landed_folder
 from tickerloom.sources.tables import change_marker
 
@@ -75,6 +79,49 @@ def test_a_days_notes_read_no_content_of_the_other_days(shuffling_spark, tables)
         proxy_notes(shuffling_spark, data, run_date=DAY - timedelta(1))
 
 
+def test_a_run_over_all_dates_restates_only_those_that_changed(spark, tables, out):
+    fates = ["same", "late", "resent", "overwritten", "renamed", "emptied", "new"]
+    days = {fate: DAY + timedelta(later) for later, fate in enumerate(fates)}
+    outbox = DatedArchive(Output(spark, f"{out}/proxy_notes"))
+
+    def manifest(fate, lines=1):
+        name, text = f"research_{days[fate]:%m%d%Y}.txt", f"\n{fate}|{fate.upper()}" * lines
+        return {"kind": "proxy_manifest", "file_name": name, "body_text": f"MeetingID|ISIN{text}"}
+
+    def report(fate, content=b"first"):
+        return {"kind": "proxy_report", "file_name": f"{fate}_.pdf", "attachment": content}
+
+    def run(files, tickers, unreadable):
+        listings = [(tickers.get(fate, fate).upper(), fate, fate.upper()) for fate in fates]
+        data = tables(market_daily=records("ticker company_id id_isin", *listings, exch_code="US"))
+        land(data, files, lambda file: ["attachment"] if file in unreadable else [])
+        return bag(proxy_notes(spark, data, out), "entity", "attachment_sha256"), outbox.folders()
+
+    files = [*map(report, ["overwritten", "same", "resent", "renamed"]), *map(manifest, fates[:-1])]
+    _, before = run(files, {}, unreadable=[])
+
+    files[0] = report("overwritten", b"second") | {"received_at": MORNING + timedelta(1)}
+    files += [report("late"), report("resent", b"second"), manifest("emptied", 0), manifest("new")]
+    notes, after = run(files, {"renamed": "other"}, unreadable=[report("same")])
+    first, second = (hashlib.sha256(content).hexdigest() for content in (b"first", b"second"))
+    assert notes == bag(
+        [("SAME", first), ("LATE", first), ("OTHER", first), ("NEW", None)]
+        + [("RESENT", second), ("OVERWRITTEN", second)]
+    )
+    assert [day for day in before if before[day] == after.get(day)] == [days["same"]]
+    assert run(files, {"renamed": "other"}, unreadable=files) == (notes, after)
+
+
+def test_a_day_replaced_without_a_digest_is_outdated(spark, out):
+    archive, days = DatedArchive(Output(spark, out)), [DAY, DAY + timedelta(1)]
+    rows = spark.range(2).selectExpr("id", f"date '{DAY}' + int(id) as run_date")
+    digests = archive.digests(rows, days)
+    archive.replace_days(rows, digests=digests)
+    assert [*archive.outdated(archive.digests(rows.union(rows).union(rows), days))] == days
+    archive.replace_days(rows.where("id = 0"))
+    assert [*archive.outdated(digests)] == [DAY]
+
+
 def test_the_refresh_neither_reads_nor_joins_the_reports(shuffling_spark, tables, written_plans):
     data = tables(holdings=map(position, ["csusA", "csusB"]), **listed("A", "B"))
     files = [response("A", "2024-01-02"), response("B", "2024-01-02", attachment=None)]

@@ -12,6 +12,7 @@ from tickerloom.functions.text import fold, folded, or_empty, safe_file_name
 from tickerloom.operators.issuers import IDENTIFIER, identifier_rows
 from tickerloom.operators.joins import inner_join_many, lookup
 from tickerloom.operators.picks import snapshot_as_of
+from tickerloom.operators.skipping import Selection
 from tickerloom.sources.landed import select_latest_files
 
 MANIFEST_LINE = ("file_name", "line_no")
@@ -83,14 +84,19 @@ def _note_body() -> Column:
     return F.format_string(template, *NOTE_BODY.values())
 
 
-def compose_notes(lines: DataFrame, routes: DataFrame, reports: DataFrame) -> DataFrame:
-    """One note per routed ticker, with the bytes of its latest report file if one has arrived."""
+def plan_notes(lines: DataFrame, routes: DataFrame, reports: DataFrame) -> Selection:
+    """All that decides each routed ticker's note: its manifest line, and which file it carries."""
     tickers = routes.where("ticker is not null").selectExpr(*MANIFEST_LINE, "ticker as entity")
+    notes = lookup(tickers, lines, MANIFEST_LINE, "inner")
+    arrival = F.max("received_at").alias("received_at")
+    return select_latest_files(notes, "report_name", reports, arrival)
+
+
+def compose_notes(planned: Selection, reports: DataFrame) -> DataFrame:
+    """The planned notes, each with the bytes of its latest report file if one has arrived."""
     day = F.date_format("run_date", "yyyyMMdd")
     attachment_name = safe_file_name(F.format_string("%s_%s_%s.pdf", "entity", "policy_code", day))
-    notes = lookup(tickers, lines, MANIFEST_LINE, "inner")
-    wanted = select_latest_files(notes, "report_name", reports)
-    return wanted.fetch(reports.select("file_id", "attachment")).select(
+    return planned.fetch(reports.select("file_id", "attachment")).select(
         *MANIFEST_LINE,
         "entity",
         F.lit(NOTE_TYPE).alias("entry_type"),

@@ -4,11 +4,13 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, optional_date, parse_date
 from tickerloom.operators import proxy
 from tickerloom.operators.joins import drop_matching
 from tickerloom.operators.proxy import MANIFEST_LINE
+from tickerloom.operators.skipping import Selection
 from tickerloom.plans.desk import Desk, job
 from tickerloom.plans.positions.resolution import FIRM_PORTFOLIO
 from tickerloom.scratch import materialise, materialise_counted
@@ -105,6 +107,9 @@ def proxy_notes(
     It covers the manifests of one run date, or all, and reads only the stretches of `landed_files`
     that hold their contents and reports. A rerun replaces those dates in the outbox, so it adds no
     notes but does pick up late reports. Lines that found no ticker are published.
+
+    A run over all dates leaves alone those whose lines, tickers and report files are as they were,
+    and does not read their reports. A file is known by its id and time of arrival.
     """
     desk = Desk(spark, data_dir, out_dir)
     landed, day = desk["landed_files"], optional_date(run_date)
@@ -117,8 +122,13 @@ def proxy_notes(
     outbox = DatedArchive(desk.output("proxy_notes"))
 
     def queue() -> None:
-        notes = proxy.compose_notes(lines, routes, of_kind(landed, PROXY_REPORT))
-        outbox.replace_days(notes, days, regroup=False)
+        reports = of_kind(landed, PROXY_REPORT)
+        planned = proxy.plan_notes(lines, routes, reports)
+        digests = outbox.digests(planned.rows, days)
+        due = digests if day else outbox.outdated(digests)
+        if due != digests:
+            planned = Selection.of(planned.rows.where(F.col("run_date").isin([*due])), planned.key)
+        outbox.replace_days(proxy.compose_notes(planned, reports), due, regroup=False, digests=due)
 
     with desk.output("proxy_unrouted", day).publish() as release:
         unrouted = drop_matching(lines, routes, MANIFEST_LINE)

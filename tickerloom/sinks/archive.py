@@ -5,7 +5,7 @@
     <archive>/_releases/000002.json    says which release is current for each day
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,18 +26,29 @@ class DatedArchive:
     def _folder(self, day: str, release_name: str) -> str:
         return f"{self.day_column}={day}/release={release_name}"
 
-    def _current_days(self) -> dict[str, str]:
+    def _by_day(self, fact: str) -> dict[str, str]:
         latest = self.output.latest()
-        return latest.facts["days"] if latest else {}
+        return latest.facts.get(fact, {}) if latest else {}
 
     def folders(self) -> dict[date, str]:
         """The folder that holds the current files of each day."""
         root = self.output.folder.path
         return {
             date.fromisoformat(day): f"{root}/{self._folder(day, name)}"
-            for day, name in self._current_days().items()
+            for day, name in self._by_day("days").items()
         }
 
+    def digests(self, sources: DataFrame, days: Iterable[date]) -> dict[date, str]:
+        """Sum up the rows from which each day is made. Their order does not count; repeats do."""
+        row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+        sums = dict(sources.groupBy(self.day_column).agg(F.sum(row)).collect())
+        return {day: str(sums.get(day, 0)) for day in days}
+
+    def outdated(self, digests: Mapping[date, str]) -> dict[date, str]:
+        """Those of the digests that their days were not last stored with."""
+        recorded = self._by_day("digests")
+        return {day: digest for day, digest in digests.items() if digest != recorded.get(str(day))}
+
     def replace_days(
         self,
         rows: DataFrame,
@@ -46,13 +57,14 @@ class DatedArchive:
         folder_columns: Sequence[str] = (),
         regroup: bool = True,
         order: Sequence[str] = (),
+        digests: Mapping[date, str] | None = None,
     ) -> None:
         """Replace, all at once, every day that occurs in `rows` or is named in `days`.
 
         `folder_columns` divide a day into subfolders. Each folder gets one file, unless it is so
         large that Spark splits it over several tasks. Rows that already come roughly day by day
         can skip that shuffle with `regroup=False`. The `order` columns sort each file's rows, and
-        are not stored.
+        are not stored. The days' `digests` are recorded for `outdated`.
         """
         if regroup:
             rows = rows.hint("rebalance", self.day_column, *folder_columns)
@@ -66,11 +78,14 @@ class DatedArchive:
             release.describe(_PART, rows.drop(*order).schema, file_format, layout)
 
             emptied = {day.isoformat() for day in days}
-            current = {d: name for d, name in self._current_days().items() if d not in emptied}
+            current = {d: name for d, name in self._by_day("days").items() if d not in emptied}
             for path in self.output.folder.find(self._folder("*", release.name)):
                 day = path.split("/")[0].removeprefix(f"{self.day_column}=")
                 current[date.fromisoformat(day).isoformat()] = release.name
-            release.facts["days"] = current
+            replaced = emptied | {day for day, name in current.items() if name == release.name}
+            kept = {d: old for d, old in self._by_day("digests").items() if d not in replaced}
+            added = {day.isoformat(): new for day, new in (digests or {}).items()}
+            release.facts.update(days=current, digests=kept | added)
             release.builds_on = [self._folder(day, name) for day, name in current.items()]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:

@@ -35,14 +35,16 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["file_name"], latest_first())
 
 
-def select_latest_files(rows: DataFrame, name: str, files: DataFrame) -> Selection:
+def select_latest_files(
+    rows: DataFrame, name: str, files: DataFrame, *further: Column
+) -> Selection:
     """The rows with the `file_id` of the latest file that a column names; null if there is none.
 
     The files are chosen from names and times alone, so that the contents of the others, however
-    many have piled up, need not be read.
+    many have piled up, need not be read. `further` aggregates of a name's files are added too.
     """
     last_id = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
-    latest = files.groupBy(F.col("file_name").alias(name)).agg(last_id)
+    latest = files.groupBy(F.col("file_name").alias(name)).agg(last_id, *further)
     return Selection.of(lookup(rows, latest, name), "file_id")
 
 
