@@ -11,8 +11,13 @@ from tests.support import bag, plan_of, run_sql, sample_data
 from tickerloom import plans
 from tickerloom.cli import all_jobs
 from tickerloom.definitions import definition
+from tickerloom.plans import examples
 
 DEFINED = sorted({path.stem for path in Path(plans.__file__).parent.rglob("*.sql")} & {*all_jobs()})
+ON_FIXED_DATES = {
+    "rating_refresh": examples.quarter_end_rating_refresh,
+    "proxy_holdings_file": examples.sunday_proxy_holdings_file,
+}
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
@@ -35,7 +40,7 @@ def outcomes(request, spark, shuffling_spark, rough_data):
 
     def run(name, setup):
         session, data_dir = setups[setup]
-        result = all_jobs()[name].run(session, data_dir)
+        result = ON_FIXED_DATES.get(name, all_jobs()[name].run)(session, data_dir)
         assert_scalable(result)
         return (result.columns, bag(result)), run_sql(definition(name), data_dir)
 

@@ -178,3 +178,9 @@ def test_reports_are_stored_in_reading_order(spark):
         latest_market_data(spark, data), "source_system", "source_system_security_id"
     )
     assert snapshot == sorted(snapshot)
+
+
+def test_without_a_run_date_new_ratings_bear_the_newest_holdings_date(spark, tables):
+    files = [response("A", "2024-01-02")]
+    data = tables(holdings=[position("csusA")], landed_files=files, **listed("A"))
+    assert bag(rating_refresh(spark, data).selectExpr("date(db_insert_time)")) == {(DAY,): 1}

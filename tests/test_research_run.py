@@ -10,14 +10,10 @@ from tests.test_ratings import response, stored_order
 from tickerloom.cli import main
 from tickerloom.definitions import definition
 from tickerloom.plans.desk import Desk
+from tickerloom.plans.examples import proxy_ratings_run_in_two_starts
 from tickerloom.plans.ratings.audit import rating_audit_overlay, rating_upload_failures
 from tickerloom.plans.ratings.refresh import rating_batch_audit
-from tickerloom.plans.research_run import (
-    JOB_NAMES,
-    proxy_ratings_run,
-    proxy_ratings_run_in_two_starts,
-    rating_outcome_report,
-)
+from tickerloom.plans.research_run import JOB_NAMES, proxy_ratings_run, rating_outcome_report
 
 TICKERS = ("OK", "SLOW", "DOWN", "REFUSED", "SILENT")
 

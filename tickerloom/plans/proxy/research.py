@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import DateLike, optional_date, parse_date
+from tickerloom.functions.dates import DateLike, optional_date
 from tickerloom.operators import proxy
 from tickerloom.operators.joins import drop_matching
 from tickerloom.operators.proxy import MANIFEST_LINE
@@ -22,8 +22,6 @@ from tickerloom.sources.manifests import PROXY_MANIFEST, current_manifest_lines,
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CUTOFF = date(2024, 3, 24)
-
 MANIFEST_COLUMNS = (
     *MANIFEST_LINE,
     "run_date",
@@ -55,7 +53,7 @@ def proxy_holdings_file(
     out_dir: str | None = None,
     *,
     portfolio_name: str = FIRM_PORTFOLIO,
-    cutoff: DateLike = DEFAULT_CUTOFF,
+    cutoff: DateLike | None = None,
 ) -> DataFrame:
     """Write the proxy adviser's holdings file: common-stock CUSIPs with their first-held dates.
 
@@ -63,7 +61,7 @@ def proxy_holdings_file(
     folder. An empty file would cancel all research, so it is logged as an error and not published.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day = parse_date(cutoff)
+    day = desk.run_date(cutoff)
     extract = proxy.holdings_file_lines(desk["holdings"], portfolio_name, day)
     lines, count = materialise_counted(extract)
     if not count:

@@ -22,8 +22,6 @@ from tickerloom.sources.landed import of_kind
 from tickerloom.sources.rating_responses import RATING_RESPONSE, parse_rating_responses
 from tickerloom.sources.schemas import conform, ddl, typed
 
-DEFAULT_RUN_DATE = date(2024, 3, 29)
-
 _INPUTS = (*RESOLUTION, "landed_files", "rating_master")
 _UPLOAD_OUTCOME = typed("string", "security_symbol store_id status error status_code url")
 
@@ -89,14 +87,14 @@ def rating_change_detection(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_date: DateLike = DEFAULT_RUN_DATE,
+    run_date: DateLike | None = None,
 ) -> DataFrame:
     """Decide for each held security whether its rating is new, changed or unchanged.
 
     An exception report is published only if some security cannot be processed.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day = parse_date(run_date)
+    day = desk.run_date(run_date)
     with desk.output("rating_change_detection", day).publish() as release:
         found = _decisions(desk, _master_before(desk, day)).drop("rating_analysis")
         decisions = release.write("decisions", found)
@@ -120,7 +118,7 @@ def rating_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_date: DateLike = DEFAULT_RUN_DATE,
+    run_date: DateLike | None = None,
     reseed: bool = False,
 ) -> DataFrame:
     """Upsert the held securities' new and changed ratings, and publish the next rating master.
@@ -131,7 +129,7 @@ def rating_refresh(
     which they are stored.
     """
     desk = Desk(spark, data_dir, out_dir, reseed)
-    day, master = parse_date(run_date), desk["rating_master"]
+    day, master = desk.run_date(run_date), desk["rating_master"]
     decisions = materialise(_decisions(desk, master).where("decision != 'unchanged'"))
     with desk.output("rating_master").publish() as release:
         release.facts["run_date"] = day
@@ -153,14 +151,14 @@ def rating_note_outbox(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_date: DateLike = DEFAULT_RUN_DATE,
+    run_date: DateLike | None = None,
 ) -> DataFrame:
     """Queue each new or changed rating report as a note for its company.
 
     Notes that find no company, by ticker or by ISIN alias, go to an exception list instead.
     """
     desk = Desk(spark, data_dir, out_dir)
-    day = parse_date(run_date)
+    day = desk.run_date(run_date)
     decisions = _decisions(desk, _master_before(desk, day))
     responses = of_kind(desk["landed_files"], RATING_RESPONSE)
     notes = materialise(ratings.compose_rating_notes(decisions, desk["entities"], responses))

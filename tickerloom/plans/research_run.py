@@ -153,13 +153,3 @@ def rating_outcome_report(
     day = desk.run_date(given_day)
     _Jobs(desk, day, day, _store(desk, connect, Backoff()).deliver).finish(RATING_JOBS)
     return refresh.publish_outcomes(desk, day)
-
-
-def proxy_ratings_run_in_two_starts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Stop once the rating master is refreshed, then start again and finish."""
-    out_dir = Desk(spark, data_dir, out_dir).out_dir
-    dates = {"run_date": refresh.DEFAULT_RUN_DATE, "cutoff": research.DEFAULT_CUTOFF}
-    proxy_ratings_run(spark, data_dir, out_dir, stop_after="rating_refresh", **dates)
-    return proxy_ratings_run(spark, data_dir, out_dir, **dates)
