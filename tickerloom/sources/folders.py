@@ -17,10 +17,14 @@ from tickerloom.scratch import materialise_counted
 # A path is relative to the top folder. A subfolder has no size.
 _ENTRIES = pa.schema({"path": "string", "size": "int64", "modified": pa.timestamp("us", "UTC")})
 ENTRIES_PER_BATCH = 10_000
+CONTENT_BYTES_PER_BATCH = 16 << 20
+
+# Hadoop's suffix for a file that is still being uploaded.
+_UNFINISHED = "._COPYING_"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, size, modified) of the files at any depth. Names starting with `_` or `.` are hidden.
+    """(path, size, modified) of the files at any depth, but for unfinished and hidden (`_`, `.`).
 
     The executors list one level of subfolders at a time, each folder in one task. So a landing
     area with a folder per day or sender is listed in parallel, and no name leaves the cluster.
@@ -36,6 +40,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     {"path": f"{parent}/{one.base_name}", "size": one.size, "modified": one.mtime}
                     for one in found[start : start + ENTRIES_PER_BATCH]
                     if not one.base_name.startswith(("_", "."))
+                    and not one.base_name.endswith(_UNFINISHED)
                 ]
                 yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
@@ -49,6 +54,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("size is not null")
 
 
+def fetch_contents(
+    listing: DataFrame, folder: str, batch_bytes: int = CONTENT_BYTES_PER_BATCH
+) -> DataFrame:
+    """Add the `content` to chosen rows of `list_files`, each in its own task and place.
+
+    No other file is opened, and a task holds one file and `batch_bytes` of others at a time.
+    """
+    uri = Folder(listing.sparkSession, folder).uri()
+
+    def fetch(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = FileSystem.from_uri(uri)
+        for batch in stream:
+            contents, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with files.open_input_file(top + path) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= batch_bytes or done == len(batch):
+                    rows = batch[done - len(contents) : done]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    return listing.mapInArrow(fetch, f"{listing.schema.toNullable().toDDL()}, content binary")
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, modified, content) of the files at any depth.
 

@@ -59,6 +59,20 @@ def report_copies(landed: DataFrame) -> DataFrame:
     )
 
 
+def arrival_columns() -> dict[str, Column]:
+    """A file's name and time of arrival, from its `path` and when it was last `modified`."""
+    return {
+        "file_name": F.substring_index("path", "/", -1),
+        "received_at": F.col("modified").cast("timestamp_ntz"),
+    }
+
+
+def content_columns() -> dict[str, Column]:
+    """A file's `content` read as UTF-8, and unchanged."""
+    content = F.col("content")
+    return {"body_text": F.make_valid_utf8(content.cast("string")), "attachment": content}
+
+
 def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The files of one kind in a folder and its subfolders, in the shape of `landed_files`.
 
@@ -66,14 +80,6 @@ def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame
     received when it was last modified, and its id is a hash of its path. So a name that recurs in
     another subfolder is a copy that was sent again.
     """
-    landed = read_files(spark, folder).withColumns(
-        {
-            "file_id": F.xxhash64("path"),
-            "kind": F.lit(kind),
-            "file_name": F.substring_index("path", "/", -1),
-            "received_at": F.col("modified"),
-            "body_text": F.make_valid_utf8(F.col("content").cast("string")),
-            "attachment": F.col("content"),
-        }
-    )
+    labels = {"file_id": F.xxhash64("path"), "kind": F.lit(kind)}
+    landed = read_files(spark, folder).withColumns(labels | arrival_columns() | content_columns())
     return conform(landed, LANDED_FILES)
