@@ -17,7 +17,7 @@ from tickerloom.definitions import definition
 from tickerloom.operators.messages import note_messages
 from tickerloom.plans.proxy.research import proxy_notes
 from tickerloom.plans.store.delivery import proxy_delivery_report, store_outbox_delivery
-from tickerloom.sinks import store_client
+from tickerloom.sinks import delivery, store_client
 from tickerloom.sinks.archive import DatedArchive
 from tickerloom.sinks.delivery import Courier, RecordedAnswers, attempt_ledger, with_status
 from tickerloom.sinks.output import Output
@@ -218,16 +218,20 @@ def test_each_wave_carries_its_own_reports_however_often_they_were_queued(spark,
     assert attempt_ledger(Output(spark, f"{out}/ledger")).read().count() == len(IDS)
 
 
-def test_the_status_of_a_few_messages_shuffles_no_other_attempts(spark, out):
+def test_the_status_of_a_few_messages_shuffles_no_other_attempts(spark, out, monkeypatch):
     spark = spark.newSession()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     ledger = attempt_ledger(Output(spark, out))
     ledger.upsert(spark.range(20_000).selectExpr("concat('m', id) as message_id", "1 as attempt"))
     statuses = with_status(messages(spark), ledger)
     assert max(rows for rows, _ in shuffles(statuses)) == len(IDS)
     assert bag(statuses, "message_id", "attempts") == bag((name, 1) for name in IDS)
 
+    monkeypatch.setattr(delivery, "BROADCAST_IDS", len(IDS) - 1)
+    of_many = with_status(messages(spark), ledger)
+    assert max(rows for rows, _ in shuffles(of_many)) == 20_000 and bag(of_many) == bag(statuses)
+
 
 def as_outbox_row(document):
     fields = ("entity", "entry_type", "subject", "body", "attachment_name")

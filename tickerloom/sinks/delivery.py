@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.text import fold
-from tickerloom.operators.joins import fits_broadcast, lookup
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.messages import with_attachments
 from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.output import Output
@@ -31,6 +31,8 @@ ATTEMPTS = {
     "url": "string",
     "attempted_at": "timestamp_ntz",
 }
+# The ids of at most this many messages are sent to every task that scans the ledger.
+BROADCAST_IDS = 100_000
 
 
 def attempt_ledger(output: Output) -> KeyedTable:
@@ -41,9 +43,9 @@ def attempt_ledger(output: Output) -> KeyedTable:
 def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Add each message's number of attempts and the outcome of the last; null if untried."""
     attempts, ids = ledger.read(), messages.select("message_id")
-    if fits_broadcast(ids):
+    if ids.count() <= BROADCAST_IDS:
         # Spark takes this join down to the ledger's scan, so other messages' rows are not shuffled.
-        attempts = attempts.join(ids, "message_id", "left_semi")
+        attempts = attempts.join(F.broadcast(ids), "message_id", "left_semi")
     answer = ("status", "error", "status_code", "url")
     outcome = [F.max_by(name, "attempt").alias(name) for name in answer]
     last = attempts.groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
