@@ -7,13 +7,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 from tickerloom.cli import main
 from tickerloom.plans.proxy.research import report_file_inventory
 from tickerloom.sinks import landing
-from tickerloom.sinks.landing import OPENING_BYTES, take_in
+from tickerloom.sinks.landing import take_in
 from tickerloom.sources import folders
+from tickerloom.sources.folders import OPENING_BYTES, read_files
+from tickerloom.sources.landed import scan_landed_folder
 from tickerloom.sources.tables import read_table
 
 
@@ -98,3 +101,38 @@ def test_contents_keep_to_their_rows_across_batches_and_are_not_unpacked(spark,
     listing = frame(spark, "path string", zip(sizes)).coalesce(1)
     fetched = folders.fetch_contents(listing, inbox, batch_bytes=10)
     assert bag(fetched) == bag((path, b"x" * size) for path, size in sizes.items())
+
+
+def test_spark_indexes_no_landed_file_and_reads_each_once(spark, inbox):
+    drop(inbox, "mon/a.txt", b"text", 1)
+    drop(inbox, "b.txt", b"", 2)
+    landed = scan_landed_folder(spark, inbox, "proxy_manifest").where("body_text is not null")
+    assert not [path for path in landed.inputFiles() if path.endswith(".txt")]
+    assert plan_of(landed).count("ArrowEvalPython") == 1
+    assert bag(landed, "file_name", "body_text", "attachment") == bag(
+        [("a.txt", "text", b"text"), ("b.txt", "", b"")]
+    )
+
+
+def test_a_scan_keeps_to_its_listing_and_opens_no_file_for_a_name(spark, inbox):
+    drop(inbox, "gone.pdf", b"x", 1)
+    landed = scan_landed_folder(spark, inbox, "proxy_report").where("kind = 'proxy_report'")
+    Path(inbox, "gone.pdf").unlink()
+    drop(inbox, "late.pdf", b"y", 2)
+    assert bag(landed, "file_name") == {("gone.pdf",): 1}
+    with pytest.raises(Exception, match="gone.pdf"):
+        landed.collect()
+
+
+def test_one_flat_folder_is_read_by_many_tasks_in_shares_that_grow_with_it(spark, inbox):
+    files = [(f"/{n}.pdf", b"report %d" % n) for n in range(400)]
+    for path, content in files:
+        drop(inbox, path[1:], content, 1)
+    found = read_files(spark, inbox, share_bytes=20 * OPENING_BYTES)
+    assert bag(found, "path", "content") == bag(files) and len(found.inputFiles()) > 20
+    tasks = bag(found.select(F.spark_partition_id()))
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 20) / 2
+
+
+def test_an_empty_folder_has_no_files(spark, inbox):
+    assert scan_landed_folder(spark, inbox, "proxy_report").collect() == []

@@ -13,15 +13,13 @@ from tickerloom.functions.columns import literal_table
 from tickerloom.operators.joins import drop_matching
 from tickerloom.operators.ordering import next_number, number_rows
 from tickerloom.scratch import materialise_observed
-from tickerloom.sources.folders import fetch_contents, list_files
+from tickerloom.sources.folders import fetch_contents, list_files, reading_work
 from tickerloom.sources.landed import PROXY_REPORT, arrival_columns, content_columns, of_kind
 from tickerloom.sources.schemas import LANDED_FILES, conform, ddl
 from tickerloom.sources.tables import read_table
 
 TABLE = "landed_files"
 TASK_BYTES = 256 << 20
-# What opening a file counts for, so that many small files are read by many tasks too.
-OPENING_BYTES = 64 << 10
 
 # Readers skip by page, so a page holds few files, and is closed after even one that is large.
 _PAGE_OPTIONS = {"parquet.page.row.count.limit": 64, "parquet.page.size.row.check.min": 1}
@@ -45,10 +43,8 @@ def take_in(
 
     arrival = arrival_columns()
     listing = list_files(spark, folder).withColumns(arrival)
-    new, (work,) = materialise_observed(
-        drop_matching(listing, of_kind(stored, kind), list(arrival)),
-        F.sum(F.col("size") + OPENING_BYTES),
-    )
+    unknown = drop_matching(listing, of_kind(stored, kind), list(arrival))
+    new, (work,) = materialise_observed(unknown, reading_work())
     if exists and not work:
         return nothing
 

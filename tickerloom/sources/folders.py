@@ -1,23 +1,28 @@
 """The files under a folder as a table, empty ones included."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.files import Folder
 from tickerloom.functions.columns import literal_table
 from tickerloom.operators.joins import spread
-from tickerloom.scratch import materialise_counted
+from tickerloom.scratch import materialise, materialise_counted
 
 # A path is relative to the top folder. A subfolder has no size.
 _ENTRIES = pa.schema({"path": "string", "size": "int64", "modified": pa.timestamp("us", "UTC")})
 ENTRIES_PER_BATCH = 10_000
 CONTENT_BYTES_PER_BATCH = 16 << 20
+# What opening a file counts for, so that many small files are read by many tasks too.
+OPENING_BYTES = 64 << 10
+# The work in one stored share of a listing. By default Spark gives a task up to 32 small files.
+SHARE_BYTES = 64 << 20
 
 # Hadoop's suffix for a file that is still being uploaded.
 _UNFINISHED = "._COPYING_"
@@ -54,36 +59,46 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("size is not null")
 
 
+def reading_work() -> Column:
+    """An aggregate of a listing: what it takes to read its files, in bytes; null without any."""
+    return F.sum(F.col("size") + OPENING_BYTES)
+
+
 def fetch_contents(
     listing: DataFrame, folder: str, batch_bytes: int = CONTENT_BYTES_PER_BATCH
 ) -> DataFrame:
     """Add the `content` to chosen rows of `list_files`, each in its own task and place.
 
-    No other file is opened, and a task holds one file and `batch_bytes` of others at a time.
+    No other file is opened, and none at all by a query that does not use the contents. A task
+    holds one file and `batch_bytes` of others at a time.
     """
     uri = Folder(listing.sparkSession, folder).uri()
 
-    def fetch(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def fetch(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         files, top = FileSystem.from_uri(uri)
-        for batch in stream:
+        for paths in stream:
             contents, held = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
+            for done, path in enumerate(paths.to_pylist(), 1):
                 with files.open_input_file(top + path) as file:
                     contents.append(file.read())
                 held += len(contents[-1])
-                if held >= batch_bytes or done == len(batch):
-                    rows = batch[done - len(contents) : done]
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                if held >= batch_bytes or done == len(paths):
+                    yield pa.array(contents, pa.binary())
                     contents, held = [], 0
 
-    return listing.mapInArrow(fetch, f"{listing.schema.toNullable().toDDL()}, content binary")
+    # Spark would copy a deterministic function into each filter on it, and read the file again.
+    return listing.withColumn("content", fetch.asNondeterministic()("path"))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, modified, content) of the files at any depth.
+def read_files(spark: SparkSession, folder: str, share_bytes: int = SHARE_BYTES) -> DataFrame:
+    """The rows of `list_files` with their `content`, listed and read by the executors alone.
 
-    Spark's reader, which fetches the contents, passes over empty files. The listing adds those.
+    The listing is stored in shares of about `share_bytes` of work, and at least one for each core.
+    So contents are never shuffled, and every query and retried task sees the same files, however
+    many have landed since. A listed file that has gone fails the query that reads it.
     """
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    empty = list_files(spark, folder).where("size = 0").select("path", "modified", F.lit(b""))
-    return filled.selectExpr("path", "modificationTime as modified", "content").union(empty)
+    listing = list_files(spark, folder)
+    work = listing.agg(reading_work()).first()[0] or 0
+    shares = max(math.ceil(work / share_bytes), spark.sparkContext.defaultParallelism)
+    return fetch_contents(materialise(listing.repartition(shares, "path")), folder)

@@ -77,8 +77,8 @@ def scan_landed_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame
     """The files of one kind in a folder and its subfolders, in the shape of `landed_files`.
 
     `attachment` holds the bytes unchanged and `body_text` their reading as UTF-8. A file counts as
-    received when it was last modified, and its id is a hash of its path. So a name that recurs in
-    another subfolder is a copy that was sent again.
+    received when it was last modified, and its id is a hash of its path within the folder. So a
+    name that recurs in another subfolder is a copy that was sent again.
     """
     labels = {"file_id": F.xxhash64("path"), "kind": F.lit(kind)}
     landed = read_files(spark, folder).withColumns(labels | arrival_columns() | content_columns())
