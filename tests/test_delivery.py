@@ -148,6 +148,47 @@ def test_in_an_outage_only_so_many_messages_wait(sent, pauses):
     assert not waiting and most == 3 + 1
 
 
+def test_a_store_that_is_down_is_not_asked_about_the_remaining_messages(sent, pauses):
+    backoff = Backoff(tries=2, waiting_bytes=0, outage_after=3)
+    asked = [(name, 503) for name in IDS[:3] for _ in range(2)]
+    spared = [(name, None) for name in IDS[3:]]
+    assert tried(sent, dict.fromkeys(IDS, [503]), backoff) == asked + spared
+
+
+@pytest.mark.parametrize("code", [201, 403])
+def test_faults_between_other_answers_are_no_outage(sent, pauses, code):
+    answers = list(zip(IDS, [500, 500, code] * 4))
+    script = {name: [answer] for name, answer in answers}
+    assert tried(sent, script, Backoff(tries=1, outage_after=3)) == answers
+
+
+def test_messages_held_in_an_outage_go_before_those_that_keep_failing(spark, sent, out):
+    ledger, backoff = attempt_ledger(Output(spark, out)), Backoff(2, 0, outage_after=2)
+    down = logging_store(sent, dict.fromkeys(IDS, [503]))
+    Courier(ledger, down, 1, backoff).deliver(messages(spark))
+    statuses = with_status(messages(spark), ledger)
+    assert bag(statuses, "status", "error") == {
+        ("failed", "said 503"): 2,
+        ("held", "store_unavailable"): len(IDS) - 2,
+    }
+    failing = {row.message_id: [500] for row in statuses.where("status = 'failed'").collect()}
+    Courier(ledger, logging_store(sent, failing), 1, backoff).deliver(messages(spark))
+    assert Counter(path.stem for path in sent.iterdir()) == Counter({*IDS} - {*failing})
+
+
+def test_a_message_is_set_aside_after_its_refusals_until_the_limit_is_raised(spark, sent, out):
+    ledger = attempt_ledger(Output(spark, out))
+    store = logging_store(sent, {"m0": [413, 413, 201], "m1": [503], "m2": ["timed out"]})
+    notes = messages(spark, held={"m3"}).where("message_id in ('m0', 'm1', 'm2', 'm3')")
+    for _ in range(3):
+        Courier(ledger, store, 1, Backoff(tries=1), most_refusals=2).deliver(notes)
+    assert bag(with_status(notes, ledger), "message_id", "attempts", "status_code") == bag(
+        [("m0", 2, 413), ("m1", 3, 503), ("m2", 3, None), ("m3", 3, None)]
+    )
+    Courier(ledger, store, 1, Backoff(tries=1), most_refusals=3).deliver(notes)
+    assert [path.stem for path in sent.iterdir()] == ["m0"]
+
+
 def test_a_message_whose_answer_was_lost_is_not_sent_again(sent, pauses):
     assert tried(sent, {"a": ["answer lost", 200]}, Backoff()) == [("a", None), ("a", 201)]
     assert len(list(sent.iterdir())) == 1
@@ -313,3 +354,12 @@ def test_a_refused_message_ends_in_a_failure_status(tables, out):
     command = ["store_outbox_delivery", "--input", with_reports(tables, b"x"), "--output", out]
     assert main([*command, "--connect", f"{__name__}:refusing_store"]) == 1
     assert main(command) == 0
+
+
+def test_a_note_that_is_set_aside_is_reported_without_reading_its_report(spark, tables, out):
+    data, options = with_reports(tables, b"x"), {"connect": refusing_store, "most_refusals": 1}
+    first = store_outbox_delivery(spark, data, out, connections=1, **options)
+    assert bag(first, "attempts", "status", "status_code") == {(1, "failed", 403): 1}
+    for path in Path(out, "proxy_notes").rglob("part-*.parquet"):
+        corrupt_columns(path, lambda _: ["attachment"])
+    assert bag(store_outbox_delivery(spark, data, out, connections=1, **options)) == bag(first)

@@ -53,6 +53,7 @@ def courier_for(
     connect: Callable[[], StoreClient] | str | None,
     backoff: Backoff,
     connections: int | None = None,
+    most_refusals: int = Courier.most_refusals,
 ) -> Courier:
     """`connect` may be named as `module:function`; by default messages go to `store_inbox`."""
     if connect is None:
@@ -61,7 +62,7 @@ def courier_for(
     elif isinstance(connect, str):
         connect = pkgutil.resolve_name(connect)
     connections = connections or desk.spark.sparkContext.defaultParallelism
-    return Courier(desk.ledger, connect, connections, backoff)
+    return Courier(desk.ledger, connect, connections, backoff, most_refusals=most_refusals)
 
 
 @job("market_daily", "entities", "relationships", "desk_config", "landed_files")
@@ -75,6 +76,8 @@ def store_outbox_delivery(
     since: DateLike | None = None,
     tries: int = Backoff.tries,
     first_pause: float = Backoff.first_pause,
+    outage_after: int = Backoff.outage_after,
+    most_refusals: int = Courier.most_refusals,
 ) -> DataFrame:
     """Deliver the queued notes and relationship changes to the research store, each at most once.
 
@@ -83,14 +86,17 @@ def store_outbox_delivery(
     note to send; with `since`, earlier run dates are not looked at at all.
     `connect` opens a client, and may be named as `module:function`; by default messages are left
     in the folder `store_inbox`. A message that meets a passing fault gets `tries` attempts, with
-    pauses that double from `first_pause` seconds.
+    pauses that double from `first_pause` seconds. A connection on which `outage_after` messages in
+    a row run out of tries leaves its other messages for the next run.
 
     The result has one row per message, with the store's last status code and the reason if it is
     not `delivered`, but `failed` (the store did not take it) or `held` (its company or report is
-    missing). A rerun tries those again; failures are logged as errors.
+    missing, or the store is down). A rerun tries those again, but for the ones that the store has
+    refused `most_refusals` times. Failures are logged as errors.
     """
     desk = Desk(spark, data_dir, out_dir)
-    courier = courier_for(desk, connect, Backoff(tries, first_pause), connections)
+    backoff = Backoff(tries, first_pause, outage_after=outage_after)
+    courier = courier_for(desk, connect, backoff, connections, most_refusals)
     first_day = optional_date(since) or date.min
     _fill_absent_queues(desk)
     notes = _queued_notes(desk, first_day)

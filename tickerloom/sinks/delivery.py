@@ -10,16 +10,24 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickerloom.functions.columns import or_zero
 from tickerloom.functions.text import fold
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.messages import with_attachments
 from tickerloom.scratch import materialise, materialise_counted
 from tickerloom.sinks.output import Output
-from tickerloom.sinks.store_client import OUTCOMES, Backoff, RecordedStore, StoreClient, send_all
+from tickerloom.sinks.store_client import (
+    OUTCOMES,
+    PASSING_FAULTS,
+    Backoff,
+    RecordedStore,
+    StoreClient,
+    send_all,
+)
 from tickerloom.sinks.tables import KeyedTable
 
 ATTEMPTS = {
@@ -40,36 +48,51 @@ def attempt_ledger(output: Output) -> KeyedTable:
     return KeyedTable(output, ATTEMPTS, keys=["message_id", "attempt"])
 
 
-def with_status(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
-    """Add each message's number of attempts and the outcome of the last; null if untried."""
+def with_status(messages: DataFrame, ledger: KeyedTable, *further: Column) -> DataFrame:
+    """Add each message's number of attempts and the outcome of the last; null if untried.
+
+    `further` aggregates of a message's attempts are added too.
+    """
     attempts, ids = ledger.read(), messages.select("message_id")
     if ids.count() <= BROADCAST_IDS:
         # Spark takes this join down to the ledger's scan, so other messages' rows are not shuffled.
         attempts = attempts.join(F.broadcast(ids), "message_id", "left_semi")
     answer = ("status", "error", "status_code", "url")
-    outcome = [F.max_by(name, "attempt").alias(name) for name in answer]
+    outcome = [*(F.max_by(name, "attempt").alias(name) for name in answer), *further]
     last = attempts.groupBy("message_id").agg(F.max("attempt").alias("attempts"), *outcome)
     return lookup(messages, last, "message_id")
 
 
-def _pending(messages: DataFrame, ledger: KeyedTable) -> DataFrame:
-    """The messages that have not been delivered, with the number of their next `attempt`."""
+def _pending(messages: DataFrame, ledger: KeyedTable, most_refusals: int) -> DataFrame:
+    """The messages that are still to be sent, with the number of their next `attempt`."""
+    refused = (F.col("status") == "failed") & ~F.col("status_code").isin(*PASSING_FAULTS)
     return (
-        with_status(messages, ledger)
+        with_status(messages, ledger, F.count_if(refused).alias("refusals"))
         .where("status is distinct from 'delivered'")
+        .where(or_zero("refusals") < most_refusals)
         .selectExpr(*messages.columns, "coalesce(attempts, 0) + 1 as attempt")
     )
 
 
 @dataclass(frozen=True)
 class Courier:
-    """Sends messages over at most `connections` parallel connections to the store."""
+    """Sends messages over at most `connections` parallel connections to the store.
+
+    A message that the store has refused in `most_refusals` runs is set aside: it keeps its last
+    answer, and is neither read nor sent again unless the limit is raised. Passing faults do not
+    count, and a corrected note is a new message.
+    """
 
     ledger: KeyedTable
     connect: Callable[[], StoreClient]
     connections: int
     backoff: Backoff = Backoff()
     wave_size: int = 1_000_000
+    most_refusals: int = 3
+
+    def __post_init__(self):
+        if self.most_refusals < 1:
+            raise ValueError("most_refusals must be at least 1")
 
     def _waves(self, pending: DataFrame, count: int) -> Iterator[DataFrame]:
         """Stored in wave order, so that reading one wave skips the attachments of the others."""
@@ -85,20 +108,21 @@ class Courier:
         Attachments are taken from the queued `notes`, and only for the messages still to be sent.
         """
         send = functools.partial(send_all, self.connect, self.backoff)
-        pending, count = materialise_counted(_pending(messages, self.ledger))
+        pending, count = materialise_counted(_pending(messages, self.ledger, self.most_refusals))
         if count and notes is not None:
             pending = with_attachments(pending, notes)
         for wave in self._waves(pending, count):
-            shared_out = wave.repartition(self.connections, "message_id")
-            self.ledger.upsert(shared_out.mapInArrow(send, from_arrow_schema(OUTCOMES)))
+            # The least tried go first, so that those which always fail cannot shut them out.
+            dealt = wave.repartition(self.connections, "message_id").sortWithinPartitions("attempt")
+            self.ledger.upsert(dealt.mapInArrow(send, from_arrow_schema(OUTCOMES)))
 
 
 @dataclass(frozen=True)
 class RecordedAnswers:
     """Delivers notes to a table of how the store answers, where its service cannot be reached.
 
-    They take the way of real ones, without the pauses and attachments. Of the answers for one
-    company and attempt number, the last one entered counts.
+    They take the way of real ones, without the pauses, outages and attachments. Of the answers for
+    one company and attempt number, the last one entered counts.
     """
 
     ledger: KeyedTable
@@ -119,5 +143,6 @@ class RecordedAnswers:
     def deliver(self, messages: DataFrame, notes: DataFrame | None = None) -> None:
         addressed = messages.select("message_id", "obstacle", fold("entity").alias("target"))
         tasks = messages.sparkSession.sparkContext.defaultParallelism
-        courier = Courier(self.ledger, RecordedStore, tasks, Backoff(self.tries, longest_pause=0))
+        backoff = Backoff(self.tries, longest_pause=0, outage_after=math.inf)
+        courier = Courier(self.ledger, RecordedStore, tasks, backoff)
         courier.deliver(lookup(addressed, self._by_company(), "target"))

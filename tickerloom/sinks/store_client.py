@@ -77,16 +77,22 @@ class Backoff:
     A message gets `tries` attempts a run. Its pauses, in seconds, double from `first_pause` or are
     as long as the store asks, but never exceed `longest_pause`. Meanwhile the task sends others,
     until `waiting_bytes` of messages are paused: so an outage slows it down and fills no memory.
+
+    When `outage_after` messages have run out of tries and none was taken or refused in between,
+    the store counts as down, and the task holds its untried messages for the next run.
     """
 
     tries: int = 3
     first_pause: float = 1.0
     longest_pause: float = 60.0
     waiting_bytes: int = 32 << 20
+    outage_after: float = 25
 
     def __post_init__(self):
         if self.tries < 1 or min(self.first_pause, self.longest_pause, self.waiting_bytes) < 0:
             raise ValueError("tries must be at least 1, and pauses and sizes cannot be negative")
+        if self.outage_after < 1:
+            raise ValueError("outage_after must be at least 1")
 
     def pause(self, tries_made: int, answer: Answer) -> float:
         """Up to half of a pause is left out at random, so that tasks do not return in step."""
@@ -171,15 +177,21 @@ def _size(message: dict) -> int:
 
 
 def attempts(client: StoreClient, messages: Iterable[dict], backoff: Backoff) -> Iterator[dict]:
-    """The outcome of every attempt, until each message is taken, refused or out of tries."""
-    waiting, waiting_bytes = [], 0
+    """The outcome of every attempt, until each message is taken, refused, held or out of tries."""
+    waiting, waiting_bytes, out_of_tries = [], 0, 0
 
     def attempt(message: dict, tries_made: int) -> dict:
-        nonlocal waiting_bytes
+        nonlocal waiting_bytes, out_of_tries
         if message["obstacle"]:
             return _outcome(message, "held", Answer(None, message["obstacle"]))
+        if tries_made == 1 and out_of_tries >= backoff.outage_after:
+            return _outcome(message, "held", Answer(None, "store_unavailable"))
         answer = _ask(client, message)
-        if answer.may_pass and tries_made < backoff.tries:
+        if not answer.may_pass:
+            out_of_tries = 0
+        elif tries_made == backoff.tries:
+            out_of_tries += 1
+        else:
             due = time.monotonic() + backoff.pause(tries_made, answer)
             again = message | {"attempt": message["attempt"] + 1}
             heapq.heappush(waiting, (due, message["message_id"], again, tries_made + 1))
