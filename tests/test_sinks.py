@@ -2,10 +2,11 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, file_texts, frame, shuffles
+from tests.support import bag, file_texts, frame, plan_of, shuffles
 from tickerloom import scratch
 from tickerloom.sinks import tables as stored_tables
 from tickerloom.sinks.archive import DatedArchive
@@ -142,6 +143,41 @@ def test_an_append_moves_only_its_own_keys_and_their_possible_matches(
             table.append(frame(spark, "id bigint", [(9,), (taken,)]))
 
 
+def test_small_appends_merge_in_key_order_and_leave_a_large_batch_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "BATCHES_PER_MERGE", 3)
+    table = WideningTable(output, key="id")
+    table.add_columns({"id": "bigint"})
+    table.append(spark.range(1000, 2000))
+    large = {*table.read().inputFiles()}
+    for ids in ([5], [], [9]):
+        table.append(frame(spark, "id bigint", zip(ids)))
+    table.add_columns({"pe": "int"})
+    table.append(frame(spark, "id bigint, pe int", [(7, 1)]))
+
+    _, merged = output.current().facts["batches"]
+    assert (merged["rows"], merged["low"], merged["high"]) == (3, "5", "9")
+    stored = pq.read_table(output.current().path("level-1"), partitioning=None)
+    assert stored.to_pydict() == {"id": [5, 7, 9], "pe": [None, 1, None]}
+    assert large < {*table.read().inputFiles()} and table.read().count() == 1003
+    assert not [f for f in table.read().inputFiles() for old in output.superseded() if old in f]
+
+
+def test_a_merge_beside_a_new_batch_keeps_the_keys_of_both_guarded(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "BATCHES_PER_MERGE", 2)
+    table = WideningTable(output, key="id")
+    table.add_columns({"id": "bigint"})
+    for key in (1, 2, 3, 4, 50):
+        table.append(spark.range(key, key + 1, 1, 1))
+    facts = output.current().facts
+    new, merged = facts["batches"]
+    assert new["folder"] == merged["folder"] and merged["rows"] == 4
+    for taken in (2, 50):
+        with pytest.raises(ValueError, match=f"repeated: {taken}"):
+            table.append(spark.range(taken, taken + 1, 1, 1))
+    inside = table._contested_keys(facts, new | {"low": "2", "high": "3"})
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,3)" in plan_of(inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

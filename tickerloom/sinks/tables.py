@@ -29,6 +29,11 @@ def _store(release: Release, rows: DataFrame, level: int = 0) -> dict:
     return {"folder": release.folder, "level": level}
 
 
+def _size_class(batch: dict) -> int:
+    """The numbers of rows in one class differ by a factor of less than `BATCHES_PER_MERGE`."""
+    return next(n for n in itertools.count() if batch.get("rows", 0) < BATCHES_PER_MERGE**n)
+
+
 def _facts(output: Output) -> dict:
     latest = output.latest()
     return latest.facts if latest else {"batches": []}
@@ -106,6 +111,9 @@ class WideningTable:
     Adding columns changes only the recorded schema. Rows stored earlier read as null in them.
     Each batch records the range of its keys. To guard the key, an append opens only the batches
     whose range meets its own, and shuffles only their keys that pass a Bloom filter of its own.
+
+    Batches of like size are merged in key order, so that years of appends leave few of them, and
+    Parquet skips what lies outside an append's range. Small batches never rewrite a large one.
     """
 
     def __init__(self, output: Output, key: str):
@@ -134,33 +142,46 @@ class WideningTable:
             offender = counts.where(F.col(self.key).isNull() | (F.col("count") > 1)).first()
             if offender:
                 raise ValueError(f"{self.key} is null or repeated: {offender[self.key]!r}")
-            _record(release, facts, batches=[*facts["batches"], batch])
-
-    def _store_described(self, release: Release, rows: DataFrame) -> dict:
+            batches = [*facts["batches"], batch] if batch["rows"] else facts["batches"]
+            _record(release, facts, batches=self._compact(release, facts["schema"], batches))
+
+    def _compact(self, release: Release, schema: Schema, batches: list[dict]) -> list[dict]:
+        """Merge the smallest size class that is full. Its rows thereby reach a larger class."""
+        for _, members in itertools.groupby(sorted(batches, key=_size_class), _size_class):
+            alike = list(members)
+            if len(alike) >= BATCHES_PER_MERGE:
+                rows = _scan(self.output, schema, alike).orderBy(self.key)
+                level = max(batch["level"] for batch in alike) + 1
+                others = [batch for batch in batches if batch not in alike]
+                return [*others, self._store_described(release, rows, level)]
+        return batches
+
+    def _store_described(self, release: Release, rows: DataFrame, level: int = 0) -> dict:
         """Write a batch, and note its number of `rows` and its `low` and `high` key as text."""
         seen = Observation()
         ends = {"low": F.min(self.key), "high": F.max(self.key)}
         spelt = [end.cast("string").alias(name) for name, end in ends.items()]
-        return _store(release, rows.observe(seen, F.count("*").alias("rows"), *spelt)) | seen.get
+        observed = rows.observe(seen, F.count("*").alias("rows"), *spelt)
+        return _store(release, observed, level) | seen.get
 
-    def _overlapping(self, facts: dict, batch: dict) -> list[dict]:
-        """The stored batches that may hold one of a batch's keys; Spark compares in their type."""
-        kind = facts["schema"][self.key]
+    def _keys_in_range(self, key: Schema, stored: list[dict], batch: dict) -> DataFrame:
+        """The stored keys between a batch's lowest and highest; Spark compares in their type."""
+        kind = key[self.key]
         if not kind.startswith(_SPELT_EXACTLY):
-            return facts["batches"]
-        ranges = literal_table(
-            self.output.spark, facts["batches"], "folder string, low string, high string"
-        )
+            return _scan(self.output, key, stored)
+        placed = [{"place": place, **other} for place, other in enumerate(stored)]
+        ranges = literal_table(self.output.spark, placed, "place int, low string, high string")
         low, high = (F.lit(batch[end]).cast(kind) for end in ("low", "high"))
         apart = (F.col("high").cast(kind) < low) | (F.col("low").cast(kind) > high)
-        skipped = {row.folder for row in ranges.where(apart).collect()}
-        return [stored for stored in facts["batches"] if stored["folder"] not in skipped]
+        skipped = {row.place for row in ranges.where(apart).collect()}
+        overlapping = [other for other in placed if other["place"] not in skipped]
+        return _scan(self.output, key, overlapping).where(F.col(self.key).between(low, high))
 
     def _contested_keys(self, facts: dict, batch: dict) -> DataFrame:
         """A new batch's keys, and the stored keys that may equal one of them."""
         key = {self.key: facts["schema"][self.key]}
         own = _scan(self.output, key, [batch])
-        stored = _scan(self.output, key, self._overlapping(facts, batch))
+        stored = self._keys_in_range(key, facts["batches"], batch)
         return own.union(possible_matches(stored, own, self.key, batch["rows"]))
 
     def read(self) -> DataFrame:
