@@ -6,8 +6,8 @@ any other) and one for each fault. Its states say what has been built so far of
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from itertools import accumulate
+from functools import cache, lru_cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT, DONE = STATES = range(5)
@@ -24,6 +24,8 @@ MUST_GO = (BLANK, DUPLICATE)
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATION_COST = 3, 2, 2, 1
 # What mending one misfit costs at least, beyond what its rows would cost anyway.
 LEAST_MEND = min(INSERT_COST, REROLE_COST, DELETE_COST - TRUNCATION_COST)
+# A long stretch is searched from its end, this many rows further back each time.
+SUFFIX_ROWS = 8
 
 # How many steps are behind, and the state that they led to.
 Node = tuple[int, int]
@@ -44,37 +46,60 @@ class Route(NamedTuple):
     via: Sequence[int] = ()
 
 
-def first_cheapest_path(
-    start: Node,
-    goal: Node,
-    moves: Callable[[int, int], Iterator[Move]],
-    estimate: Callable[[int, int], float],
-) -> tuple[Move, ...] | None:
-    """Of the cheapest paths, the first in the order of `moves`. `estimate` must never be too high.
+class Search:
+    """Of the cheapest paths to a goal, the first in the order of `moves`, from any starts.
 
     Each depth-first pass has a cost bound. A node that fails is remembered with the least cost it
     can still have, so no pass enters it again without more to spend, and the start's entry is the
-    next bound.
+    next bound. A node on a path that was found is remembered with its exact cost and next move.
+    Neither depends on the start, so later searches use both. `estimate` must never be too high.
     """
-    failed: dict[Node, float] = {}
-
-    def least(node: Node) -> float:
-        return failed[node] if node in failed else estimate(*node)
-
-    while (bound := least(start)) < math.inf:
-        stack = [(Move("", 0, start), bound, moves(*start))]
-        while stack:
-            (_, _, node), budget, untried = stack[-1]
-            if node == goal:
-                return tuple(move for move, _, _ in stack[1:])
-            move = next((m for m in untried if m.cost + least(m.target) <= budget), None)
-            if move:
-                stack.append((move, budget - move.cost, moves(*move.target)))
+
+    def __init__(
+        self,
+        goal: Node,
+        moves: Callable[[int, int], Iterator[Move]],
+        estimate: Callable[[int, int], float],
+    ):
+        self._moves, self._estimate = cache(lambda node: tuple(moves(*node))), estimate
+        self._table: dict[Node, float] = {}
+        self._solved: dict[Node, Move | None] = {goal: None}
+
+    def least(self, node: Node) -> float:
+        """What it is known to cost at least to get from a node to the goal."""
+        if (least := self._table.get(node)) is None:
+            least = self._table[node] = self._estimate(*node)
+        return least
+
+    def _descend(self, start: Node, bound: float) -> None:
+        stack = [(Move("", 0, start), bound, iter(self._moves(start)))]
+        while stack and (node := stack[-1][0].target) not in self._solved:
+            _, budget, untried = stack[-1]
+            for move in untried:
+                if move.cost + self.least(move.target) <= budget:
+                    stack.append((move, budget - move.cost, iter(self._moves(move.target))))
+                    break
             else:
-                onward = (m.cost + least(m.target) for m in moves(*node))
-                failed[node] = min(onward, default=math.inf)
+                onward = [move.cost + self.least(move.target) for move in self._moves(node)]
+                self._table[node] = min(onward, default=math.inf)
                 stack.pop()
-    return None
+        for (arrival, budget, _), (move, _, _) in pairwise(stack):
+            self._table[arrival.target], self._solved[arrival.target] = budget, move
+
+    def cost(self, start: Node) -> float:
+        """The least bound under which a pass reaches the goal; infinite if none does."""
+        while (bound := self.least(start)) < math.inf and start not in self._solved:
+            self._descend(start, bound)
+        return bound
+
+    def path(self, start: Node) -> tuple[Move, ...] | None:
+        if self.cost(start) == math.inf:
+            return None
+        path, node = [], start
+        while move := self._solved[node]:
+            path.append(move)
+            node = move.target
+        return tuple(path)
 
 
 def _least_costs(roles: str, faults: str) -> list[int]:
@@ -93,13 +118,12 @@ def _least_costs(roles: str, faults: str) -> list[int]:
     return list(accumulate(costs))[::-1]
 
 
-@lru_cache(maxsize=4096)
-def cheapest_edits(
-    roles: str, faults: str, entry: int = START, exit: int = DONE
-) -> tuple[Move, ...] | None:
-    """The cheapest edits D, I, K and R from one state to another; of several, the ASCII-least.
+def _edit_search(roles: str, faults: str, exit: int) -> Search:
+    """The search for the edits that leave a stretch in one state.
 
     An insertion belongs to the row after it, so only a stretch that ends in DONE can end with one.
+    The estimate falls short by more the more rows are left, and each unit takes another pass. So
+    ever longer suffixes are solved first, and what it fell short by there is added before them.
     """
     rows, least_costs = len(roles), _least_costs(roles, faults)
 
@@ -122,10 +146,25 @@ def cheapest_edits(
     def estimate(at: int, state: int) -> float:
         if exit <= AFTER_SYSTEM:
             return math.inf if state > exit else DELETE_COST * (rows - at - (exit - state))
-        # At the start, one system row is no misfit.
-        return max(least_costs[at] - LEAST_MEND * (state == START), 0)
+        if state <= AFTER_SYSTEM:
+            # Whatever can follow here can follow an answer, at worst with a system row deleted.
+            return max(search.least((at, AFTER_ASSISTANT)) - DELETE_COST * (state == START), 0)
+        return least_costs[at] + shortfalls[max(rows - at - 1, 0) // SUFFIX_ROWS]
 
-    return first_cheapest_path((0, entry), (rows, exit), moves, estimate)
+    search, shortfalls = Search((rows, exit), moves, estimate), [0]
+    for at in range(rows - SUFFIX_ROWS, 0, -SUFFIX_ROWS):
+        cost = min(search.cost((at, state)) for state in (AFTER_USER, AFTER_ASSISTANT))
+        # A misfit that straddles the cut may have been mended in the suffix.
+        shortfalls.append(max(cost - least_costs[at] - LEAST_MEND, 0))
+    return search
+
+
+@lru_cache(maxsize=4096)
+def cheapest_edits(
+    roles: str, faults: str, entry: int = START, exit: int = DONE
+) -> tuple[Move, ...] | None:
+    """The cheapest edits D, I, K and R from one state to another; of several, the ASCII-least."""
+    return _edit_search(roles, faults, exit).path((0, entry))
 
 
 def _ranked(paths: dict[tuple[int, int], tuple[Move, ...] | None]) -> list[Route]:
@@ -139,9 +178,10 @@ def _ranked(paths: dict[tuple[int, int], tuple[Move, ...] | None]) -> list[Route
 
 def routes_through_rows(roles: str, faults: str, is_last: bool) -> list[Route]:
     """A stretch's route for every two states that it can connect, in ASCII order of the edits."""
-    ends = [(a, b) for a in STATES[:DONE] for b in ([DONE] if is_last else STATES[:DONE])]
-    routes = _ranked({pair: cheapest_edits.__wrapped__(roles, faults, *pair) for pair in ends})
-    return [route._replace(via=()) for route in routes]
+    exits = [DONE] if is_last else STATES[:DONE]
+    searches = {exit: _edit_search(roles, faults, exit) for exit in exits}
+    paths = {(a, b): searches[b].path((0, a)) for a in STATES[:DONE] for b in exits}
+    return [route._replace(via=()) for route in _ranked(paths)]
 
 
 def routes_through_parts(parts: Sequence[Sequence[Route]]) -> list[Route]:
@@ -158,11 +198,8 @@ def routes_through_parts(parts: Sequence[Sequence[Route]]) -> list[Route]:
             if route.entry == state:
                 yield Move(rank, route.cost, (at + 1, route.exit))
 
-    def path(entry: int, exit: int) -> tuple[Move, ...] | None:
-        goal = len(parts), exit
-        return first_cheapest_path((0, entry), goal, moves, lambda at, _: least_costs[at])
-
+    searches = [Search((len(parts), exit), moves, lambda at, _: least_costs[at]) for exit in STATES]
     ends = {(state, state) for state in STATES}
     for routes in parts:
         ends = {(entry, route.exit) for entry, at in ends for route in routes if route.entry == at}
-    return _ranked({pair: path(*pair) for pair in sorted(ends)})
+    return _ranked({(a, b): searches[b].path((0, a)) for a, b in sorted(ends)})
