@@ -1,6 +1,6 @@
 """The proxy and ratings run. The store's answers and the reports are made up for these tests."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -99,6 +99,19 @@ def test_a_real_clients_last_answers_reach_the_trail(spark, desk_data, out, tmp_
     )
 
 
+def test_a_note_that_failed_one_night_is_delivered_the_next(spark, desk_data, out, tmp_path):
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    store = {"connect": logging_store(sent, {"DOWN": [503, 201]}), "tries": 1}
+    for day, own, received in ((DAY, (3, 1), 3), (DAY + timedelta(1), (0, 0), 4)):
+        jobs = proxy_ratings_run(spark, desk_data, out, run_date=day, **store)
+        assert bag(jobs.where("job = 'rating_upload'"), "output_rows", "errors") == {own: 1}
+        assert len(list(sent.iterdir())) == received
+    restated = rating_batch_audit(spark, desk_data, out, run_date=DAY)
+    late = restated.where("security_identifier = 'GDOWN'")
+    assert bag(late, "batch_id", "is_processed", "upload_rc") == {(8, 1, "201"): 1}
+
+
 def test_the_outcome_report_reuses_finished_jobs_and_shows_new_ratings(spark, desk_data, out):
     proxy_ratings_run(spark, desk_data, out, stop_after="rating_refresh")
     report = rating_outcome_report(spark, desk_data, out)

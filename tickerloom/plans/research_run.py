@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import literal_table
 from tickerloom.functions.dates import DateLike, optional_date
@@ -59,19 +60,23 @@ class _Jobs:
         notes = refresh.rating_note_outbox(*self._folders, run_date=self._day)
         return {"output_rows": notes.count(), "errors": 0}
 
-    def _upload(self, notes: DataFrame) -> int:
+    def _upload(self, notes: DataFrame) -> DataFrame:
+        """Send what is unsent; return the messages that are delivered, with their `run_date`."""
         messages = materialise(note_messages(notes, self._desk["entities"]))
         self._deliver(messages, notes)
-        outcomes = with_status(messages.select("message_id"), self._desk.ledger)
-        return outcomes.where("status = 'delivered'").count()
+        outcomes = with_status(messages.select("message_id", "run_date"), self._desk.ledger)
+        return outcomes.where("status = 'delivered'")
 
     def proxy_upload(self) -> dict:
-        delivered = self._upload(DatedArchive(self._desk.output("proxy_notes")).read())
+        delivered = self._upload(DatedArchive(self._desk.output("proxy_notes")).read()).count()
         reports = proxy_delivery_report(*self._folders)
         return {"output_rows": delivered, "errors": reports.where("status != 'delivered'").count()}
 
     def rating_upload(self) -> dict:
-        delivered = self._upload(refresh.queued_notes(self._desk, self._day))
+        """Earlier dates' unsent notes go too: once in the master, a rating is not queued again."""
+        outbox = DatedArchive(self._desk.output("rating_note_outbox"))
+        notes = outbox.read(day for day in outbox.folders() if day <= self._day)
+        delivered = self._upload(notes).where(F.col("run_date") == self._day).count()
         outcomes = refresh.upload_outcomes(self._desk, self._day)
         missed = outcomes.where("status is distinct from 'delivered'")
         return {"output_rows": delivered, "errors": missed.count()}
@@ -119,6 +124,9 @@ def proxy_ratings_run(
     says otherwise. Notes are sent as in `store_outbox_delivery`; without `connect`, the input table
     `store_answers` answers for the store. An empty extract or a refused upload stops nothing, but
     is counted in the job's `errors` and logged as an error at the end of every start.
+
+    Notes that earlier dates could not deliver are tried again. The ledger records those attempts;
+    the earlier audit batches stay as they are until `rating_batch_audit` restates them.
     """
     wanted = jobs_up_to(JOB_NAMES, stop_after)
     given_day, cutoff = optional_date(run_date), optional_date(cutoff)
