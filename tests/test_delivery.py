@@ -11,7 +11,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import DAY, bag, corrupt_columns, frame, records, run_sql, sample_data, shuffles
+from tests.support import (
+    DAY,
+    bag,
+    corrupt_columns,
+    frame,
+    plan_of,
+    records,
+    run_sql,
+    sample_data,
+    shuffles,
+)
 from tickerloom.cli import main
 from tickerloom.definitions import definition
 from tickerloom.operators.messages import note_messages
@@ -274,6 +284,34 @@ def test_the_status_of_a_few_messages_shuffles_no_other_attempts(spark, out, mon
     assert max(rows for rows, _ in shuffles(of_many)) == 20_000 and bag(of_many) == bag(statuses)
 
 
+def test_all_attempts_are_shuffled_only_once_for_their_status(spark, out):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    ledger = attempt_ledger(Output(spark, out))
+    for attempt, status in ((1, "failed"), (2, "held"), (2, "delivered")):
+        answer = (f"{attempt} as attempt", f"'{status}' as status")
+        ledger.upsert(messages(spark).selectExpr("message_id", *answer))
+    statuses = with_status(messages(spark), ledger)
+    assert plan_of(statuses).count("Exchange hashpartitioning") == 1
+    assert bag(statuses, "attempts", "status") == {(2, "delivered"): len(IDS)}
+
+
+def test_recorded_answers_are_read_once_and_only_if_something_is_pending(spark, out):
+    reads = spark.sparkContext.accumulator(0)
+
+    def answer(name):
+        reads.add(1)
+        return 0, "note", name, 1, 201, None
+
+    schema = "answer_id int, action string, target string, attempt_no int, status_code int"
+    answers = spark.sparkContext.parallelize(IDS, 1).map(answer).toDF(f"{schema}, reason string")
+    store = RecordedAnswers(attempt_ledger(Output(spark, out)), answers)
+    for _ in range(2):
+        store.deliver(messages(spark).selectExpr("*", "message_id as entity"))
+        assert reads.value == len(IDS)
+    assert bag(store.ledger.read(), "status") == {("delivered",): len(IDS)}
+
+
 def as_outbox_row(document):
     fields = ("entity", "entry_type", "subject", "body", "attachment_name")
     digest = hashlib.sha256(base64.b64decode(document["attachment"])).hexdigest()

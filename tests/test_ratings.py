@@ -4,7 +4,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, bag, listed, position, records, sample_data
+from tests.support import DAY, arrow_table, bag, listed, position, records, sample_data
 from tickerloom.plans.market.feed import latest_market_data
 from tickerloom.plans.ratings.audit import rating_audit_overlay, rating_upload_failures
 from tickerloom.plans.ratings.refresh import (
@@ -94,6 +94,15 @@ def test_a_second_refresh_changes_nothing_and_loses_no_note(spark, rated, out):
     assert rating_note_outbox(spark, rated, out, run_date="2024-03-25").isEmpty()
 
 
+def test_notes_follow_responses_that_changed_after_the_refresh(spark, tables, out):
+    files = [response(ticker, "2024-01-02") for ticker in "AB"]
+    held = [position("csusA"), position("csusB")]
+    data = tables(holdings=held, landed_files=files[:1], **listed("A", "B"))
+    rating_refresh(spark, data, out)
+    pq.write_table(arrow_table("landed_files", files), f"{data}/landed_files.parquet")
+    assert bag(rating_note_outbox(spark, data, out), "entity") == bag(zip("AB"))
+
+
 def test_the_master_that_a_day_started_from_is_not_offered_for_disposal(spark, tables, out):
     output = Output(spark, f"{out}/rating_master")
     for day in ("2024-03-20", "2024-03-21"):

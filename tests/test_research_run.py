@@ -1,6 +1,7 @@
 """The proxy and ratings run. The store's answers and the reports are made up for these tests."""
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.test_delivery import logging_store
 from tests.test_ratings import response, stored_order
 from tickerloom.cli import main
 from tickerloom.definitions import definition
+from tickerloom.operators import ratings
 from tickerloom.plans.desk import Desk
 from tickerloom.plans.examples import proxy_ratings_run_in_two_starts
 from tickerloom.plans.ratings.audit import rating_audit_overlay, rating_upload_failures
@@ -84,6 +86,15 @@ def test_real_outcomes_reach_the_trail_and_its_reports(spark, desk_data, out):
     assert len(bag(trail, "audit_id")) == 8
 
 
+def test_the_ratings_are_decided_once_even_across_a_restart(spark, desk_data, out, monkeypatch):
+    detect = Mock(wraps=ratings.detect_rating_changes)
+    monkeypatch.setattr(ratings, "detect_rating_changes", detect)
+    jobs = proxy_ratings_run_in_two_starts(spark, desk_data, out)
+    counts = {row.job: (row.output_rows, row.errors) for row in jobs.collect()}
+    assert (counts["rating_note_outbox"], counts["audit_append"]) == ((5, 0), (7, 3))
+    assert detect.call_count == 1
+
+
 def test_a_real_clients_last_answers_reach_the_trail(spark, desk_data, out, tmp_path):
     script = {"SLOW": [503, 200], "DOWN": [500], "REFUSED": [403, 200]}
     store = logging_store(tmp_path, script)

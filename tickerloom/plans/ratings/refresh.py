@@ -48,6 +48,20 @@ def _master_before(desk: Desk, day: date) -> DataFrame:
     return release.read("rating_master") if release else desk.input("rating_master")
 
 
+def _decision_sources(desk: Desk, master: Release | None) -> dict:
+    """All that decisions depend on: the input files, and the published master if one was used."""
+    return {"folder": str(desk.data_dir), "master": master and master.name, **desk.markers(_INPUTS)}
+
+
+def _decisions_of(desk: Desk, day: date) -> DataFrame:
+    """The day's decisions: those of the last refresh if it had the same sources, else new ones."""
+    refreshed = desk.output("rating_master").latest()
+    sources = refreshed and refreshed.facts.get("decided_from")
+    if sources and sources == _decision_sources(desk, _release_before(desk, day)):
+        return refreshed.read("decisions")
+    return _decisions(desk, _master_before(desk, day))
+
+
 @job(*RESOLUTION)
 def rating_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the securities held on the newest date, each with the identifier to ask the feed by."""
@@ -127,12 +141,15 @@ def rating_refresh(
     unchanged, the job continues from the master that it last published, so a rerun inserts nothing
     twice; `reseed` starts again from the input anyway. New rows are returned without the ids under
     which they are stored.
+
+    The decisions are published too, so that the day's notes and audit need not make them again.
     """
     desk = Desk(spark, data_dir, out_dir, reseed)
+    sources = _decision_sources(desk, desk.published("rating_master")) if out_dir else None
     day, master = desk.run_date(run_date), desk["rating_master"]
-    decisions = materialise(_decisions(desk, master).where("decision != 'unchanged'"))
     with desk.output("rating_master").publish() as release:
-        release.facts["run_date"] = day
+        decisions = release.write("decisions", _decisions(desk, master))
+        release.facts.update(run_date=day, decided_from=sources)
         if opening := _release_before(desk, day):
             release.builds_on = [opening.folder]
 
@@ -159,7 +176,7 @@ def rating_note_outbox(
     """
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
-    decisions = _decisions(desk, _master_before(desk, day))
+    decisions = _decisions_of(desk, day)
     responses = of_kind(desk["landed_files"], RATING_RESPONSE)
     notes = materialise(ratings.compose_rating_notes(decisions, desk["entities"], responses))
     routed = notes.where("entity is not null").withColumn("run_date", F.lit(day))
@@ -201,7 +218,7 @@ def rating_batch_audit(
     """
     desk = Desk(spark, data_dir, out_dir)
     day = desk.run_date(run_date)
-    decisions = _decisions(desk, _master_before(desk, day))
+    decisions = _decisions_of(desk, day)
     uploads = upload_outcomes(desk, day)
     outcomes = materialise(ratings.batch_outcomes(decisions, uploads, desk["rating_master"]))
     audited = desk.audit_trail.record(day, outcomes.dropna(subset="is_processed"), ratings.SECURITY)
