@@ -7,10 +7,11 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, bag, records, run_sql, sample_data
+from tests.support import DAY, arrow_table, bag, records, run_sql, sample_data
 from tests.test_store_exports import expected_entities, expected_relationships
 from tickerloom.cli import all_jobs, main
 from tickerloom.definitions import definition
+from tickerloom.operators.entities import record_changes
 from tickerloom.plans import store_run
 from tickerloom.plans.desk import MAINTAINED, STORE_TABLES, Desk
 from tickerloom.plans.store.delivery import store_outbox_delivery
@@ -117,6 +118,52 @@ def test_a_stopped_run_shows_nothing_until_its_restart_publishes(spark, outdated
     assert jobs.where("changed_entities + changed_relationships > 0").isEmpty()
 
 
+def add_rows(folder, table, rows):
+    path = f"{folder}/{table}.parquet"
+    pq.write_table(arrow_table(table, [*pq.read_table(path).to_pylist(), *rows]), path)
+
+
+def assert_reports_match_whole_tables(desk, day):
+    """Each step must report what a comparison of its whole tables with the ones before finds."""
+    versions = {table: desk.input(table) for table in store_run.KEYS}
+    for step in store_run.CHANGING_STEPS:
+        entry = desk.output(f"store_refresh_run/{step}", day).current()
+        for table in versions.keys() & entry.parts.keys():
+            before, versions[table] = versions[table], entry.read(table).select(*TABLES[table])
+            expected = bag(record_changes(before, versions[table], store_run.KEYS[table]))
+            assert bag(entry.read(f"changed_{table}")) == expected, (step, table)
+            assert entry.facts[f"changed_{table}"] == expected.total()
+
+
+def test_records_that_no_step_touches_are_not_compared(spark, outdated, out, monkeypatch):
+    add_rows(outdated, "entities", [{"entity_id": "idle"}])
+    add_rows(outdated, "relationships", [{"edge_id": "idle", "parent_id": "idle"}])
+    compared = set()
+
+    def note_ids(before, after, key):
+        compared.update(bag(before, key), bag(after, key))
+        return record_changes(before, after, key)
+
+    monkeypatch.setattr(store_run, "record_changes", note_ids)
+    assert bag(store_refresh_run(spark, outdated, out, run_date=DAY)) == bag(REFRESHED)
+    assert ("a",) in compared and ("idle",) not in compared
+    assert_reports_match_whole_tables(Desk(spark, outdated, out), DAY)
+
+
+@pytest.mark.parametrize(
+    "table, rows",
+    [
+        ("entities", records("entity_id short_name", ("ann", "ANN"), ("a", "OLD"))),
+        ("relationships", records("edge_id parent_id", (None, "a"), ("loose", None))),
+    ],
+    ids=["repeated", "null"],
+)
+def test_odd_ids_are_reported_as_whole_tables_show_them(spark, outdated, out, table, rows):
+    add_rows(outdated, table, rows)
+    store_refresh_run(spark, outdated, out, run_date=DAY)
+    assert_reports_match_whole_tables(Desk(spark, outdated, out), DAY)
+
+
 def upserted(stored, incoming, columns):
     rows = {row[columns[0]]: row for row in stored}
     last = max(row["seq"] for row in stored)
@@ -174,6 +221,7 @@ def test_the_run_equals_the_definitions_of_its_jobs_applied_in_turn(shuffling_sp
     desk, ends = Desk(shuffling_spark, data, out), [*TABLES["relationships"]][1:-1]
     assert bag(desk["entities"]) == bag(tuple(row.values()) for row in entities.values())
     assert bag(desk["relationships"], *ends) == bag([row[name] for name in ends] for row in edges)
+    assert_reports_match_whole_tables(desk, desk.run_date())
 
 
 def test_every_job_that_reads_a_maintained_table_can_be_told_where_it_is_published():

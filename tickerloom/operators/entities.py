Compare only the touched records in store_refresh_run

Symptom: After each step, store_refresh_run read the old and the new table again and joined them in full, only to list the changed ids; each merge also scanned its stored table four times.
Evidence: On 0.15 GB the run read 16,536,919 rows and shuffled 610 MB; the six whole-table comparisons took 3.1 million of those rows and 307 MB.
Fix: Each step hands over the records that it touched, and only those are compared. A merge finds the records that it replaces once, for both the upsert and the report. Tables with null or repeated ids are still compared whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1324 -> 1203 s, shuffle 5.60 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.41 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 4458 -> 3578 s, shuffle 39.74 -> 24.42 GB, spill 0.00 -> 0.00 GB, read 30.61 -> 21.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 349 -> 349 MB; with hot keys, at 1 GB of input CPU 1556 -> 1258 s, shuffle 5.44 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -129,12 +129,18 @@ def page_entities(entities: DataFrame, per_page: int) -> DataFrame:
     )
 
 
-def merge_records(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Upsert one entity or edge per id, adding `action`. New ones arrive last, in id order."""
+def merge_records(
+    stored: DataFrame, incoming: DataFrame, key: str, replaced: DataFrame | None = None
+) -> DataFrame:
+    """Upsert one entity or edge per id, adding `action`. New ones arrive last, in id order.
+
+    A caller that has the `replaced` records, the stored ones with an incoming id, saves two scans.
+    """
+    known = stored if replaced is None else replaced
     incoming = incoming.select([name for name in stored.columns if name != "seq"])
-    new = incoming.join(stored, key, "left_anti")
+    new = incoming.join(known, key, "left_anti")
     kept = stored.join(incoming, key, "left_anti")
-    updated = incoming.join(stored.select(key, "seq"), key)
+    updated = incoming.join(known.select(key, "seq"), key)
     inserted = number_rows(new, [key], "seq", start=next_number(stored, "seq"))
     return (
         kept.withColumn("action", F.lit("kept"))
@@ -143,6 +149,11 @@ def merge_records(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     )
 
 
+def has_unique_ids(records: DataFrame, key: str) -> bool:
+    """Whether every record has an id, and no two have the same."""
+    return records.agg(F.count("*") == F.count_distinct(key)).first()[0]
+
+
 def record_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The ids whose record was `inserted`, `updated` or `deleted` between two versions."""
     record = F.struct(*before.columns)

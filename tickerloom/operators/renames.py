@@ -1,6 +1,8 @@
 """Following ticker changes into the research store's names. Names and tickers compare folded."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import or_zero
@@ -9,6 +11,9 @@ from tickerloom.operators.entities import INACTIVE_MARKERS, edge_ends
 from tickerloom.operators.joins import keep_matching, lookup
 from tickerloom.scratch import materialise
 
+# The column with a renamed row's earlier short names; null if all of them stayed the same.
+FORMER_NAMES = "former_names"
+
 
 def _listing_of_ticker(periods: DataFrame) -> DataFrame:
     """(name, global_id, ticker, market_status): the one listing that has, or else had, a ticker."""
@@ -57,22 +62,36 @@ def plan_renames(
     )
 
 
+def _with_name(rows: DataFrame, column: str, name: Column, noted: Iterable[str]) -> DataFrame:
+    """Set a name. A row's first change puts its `noted` columns into `FORMER_NAMES`."""
+    former = F.when(~name.eqNullSafe(F.col(column)), F.struct(*noted))
+    return rows.withColumns({column: name, FORMER_NAMES: F.coalesce(FORMER_NAMES, former)})
+
+
 def apply_renames(rows: DataFrame, plan: DataFrame, **name_columns: str) -> DataFrame:
-    """Give the planned names to the entities in each id column, in the name column beside it."""
+    """Give the planned names to the entities in each id column, in the name column beside it.
+
+    `FORMER_NAMES` is added.
+    """
     renames = plan.where("action != 'conflict'").select("entity_id", "new_short_name")
-    renamed = rows
+    renamed = rows.withColumn(FORMER_NAMES, F.lit(None))
     for id_column, name_column in name_columns.items():
         renamed = lookup(renamed, renames.toDF(id_column, "new"), id_column)
-        renamed = renamed.withColumn(name_column, F.coalesce("new", name_column)).drop("new")
-    return renamed.select(rows.columns)
+        name = F.coalesce("new", name_column)
+        renamed = _with_name(renamed, name_column, name, name_columns.values()).drop("new")
+    return renamed.select(*rows.columns, FORMER_NAMES)
 
 
 def with_current_names(edges: DataFrame, entities: DataFrame) -> DataFrame:
-    """Give each end of an edge the short name of its entity, even a null one, if that exists."""
-    named = edges
+    """Give each end of an edge the short name of its entity, even a null one, if that exists.
+
+    `FORMER_NAMES` is added.
+    """
+    named = edges.withColumn(FORMER_NAMES, F.lit(None))
+    noted = ("parent_short_name", "child_short_name")
     for end in ("parent", "child"):
         names = entities.selectExpr(f"entity_id as {end}_id", "struct(short_name) as entity")
         current = F.expr(f"if(entity is null, {end}_short_name, entity.short_name)")
-        named = lookup(named, names, f"{end}_id").withColumn(f"{end}_short_name", current)
-        named = named.select(edges.columns)
+        named = _with_name(lookup(named, names, f"{end}_id"), f"{end}_short_name", current, noted)
+        named = named.select(*edges.columns, FORMER_NAMES)
     return named

@@ -7,15 +7,16 @@ reads them. So other jobs see the store as it was before the run or after it, ne
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import literal_table
 from tickerloom.functions.dates import DateLike, optional_date
-from tickerloom.operators.entities import merge_records, record_changes
+from tickerloom.operators.entities import has_unique_ids, merge_records, record_changes
 from tickerloom.operators.joins import drop_matching
-from tickerloom.operators.renames import with_current_names
+from tickerloom.operators.renames import FORMER_NAMES, with_current_names
 from tickerloom.operators.store_checks import company_overview
 from tickerloom.plans.desk import RESOLUTION, STORE_TABLES, Desk, job
 from tickerloom.plans.journal import Journal
@@ -23,14 +24,13 @@ from tickerloom.plans.reconciliation.breaks import holdings_reconciliation, name
 from tickerloom.plans.reconciliation.classification import ClassifiedStore
 from tickerloom.plans.store.coverage import coverage_portfolio
 from tickerloom.plans.store.entities import planned_renames, renamed_tables
+from tickerloom.scratch import materialise
 from tickerloom.session import side_by_side
 from tickerloom.sinks.output import Release
 from tickerloom.sources.schemas import TABLES
 from tickerloom.sources.store_exports import exported_entities, exported_relationships
 from tickerloom.sources.tables import require_columns
 
-Tables = dict[str, DataFrame]
-
 KEYS = {"entities": "entity_id", "relationships": "edge_id"}
 _EXPORTS = {"entities": exported_entities, "relationships": exported_relationships}
 
@@ -39,28 +39,57 @@ _RECORD_SCHEMA = """job string, changed_entities bigint, changed_relationships b
     output_rows bigint, attempt int"""
 
 
-def _merge_exports(table: str, desk: Desk, entry: Release) -> Tables:
+class Touched(NamedTuple):
+    """The records of a table that a step may have changed, in the columns that may differ."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+# A step writes the next version of some tables into its entry, and says what it touched in each.
+Step = Callable[[Desk, Release], dict[str, Touched]]
+
+
+def _merge_exports(table: str, desk: Desk, entry: Release) -> dict[str, Touched]:
     """A file that an earlier run merged is passed over, or it would undo that run's repairs."""
     incoming, quarantine = _EXPORTS[table](desk["landed_files"])
+    incoming = materialise(incoming)
     entry.write("quarantine", quarantine)
     entry.write("files", incoming.select("file_id").distinct())
     entry.facts["lineage"] = desk.lineage(table)
     merged = desk.output(f"merged_exports/{table}").latest()
     if merged and merged.facts == entry.facts["lineage"]:
-        incoming = drop_matching(incoming, merged.read("files"), "file_id")
-    return {table: merge_records(desk[table], incoming, KEYS[table])}
+        incoming = materialise(drop_matching(incoming, merged.read("files"), "file_id"))
+    replaced = materialise(desk[table].join(incoming, KEYS[table], "left_semi"))
+    drafted = entry.write(table, merge_records(desk[table], incoming, KEYS[table], replaced))
+    return {table: Touched(replaced, drafted.where("action != 'kept'"))}
 
 
-def _repair_tickers(desk: Desk, entry: Release) -> Tables:
-    return renamed_tables(desk, entry.write("plan", planned_renames(desk)))
+def _write_renamed(desk: Desk, entry: Release, tables: dict[str, DataFrame]) -> dict[str, Touched]:
+    def write(table: str) -> Touched:
+        key, names = KEYS[table], tables[table].select(f"{FORMER_NAMES}.*").columns
+        drafted = entry.write(table, tables[table]).select(key, *names, FORMER_NAMES)
+        renamed = materialise(drafted.where(F.isnotnull(FORMER_NAMES)))
+        return Touched(renamed.select(key, f"{FORMER_NAMES}.*"), renamed)
 
+    return dict(zip(tables, side_by_side(desk.spark, write, tables)))
 
-def _align_names(desk: Desk, entry: Release) -> Tables:
-    return {"relationships": with_current_names(desk["relationships"], desk["entities"])}
 
+def _repair_tickers(desk: Desk, entry: Release) -> dict[str, Touched]:
+    plan = entry.write("plan", planned_renames(desk))
+    return _write_renamed(desk, entry, renamed_tables(desk, plan))
 
-def _sync_classifications(desk: Desk, entry: Release) -> Tables:
-    return {"relationships": ClassifiedStore(desk).repair(entry)}
+
+def _align_names(desk: Desk, entry: Release) -> dict[str, Touched]:
+    named = with_current_names(desk["relationships"], desk["entities"])
+    return _write_renamed(desk, entry, {"relationships": named})
+
+
+def _sync_classifications(desk: Desk, entry: Release) -> dict[str, Touched]:
+    """Edges are only deleted, or inserted under unused ids, so their ids tell all that changed."""
+    drafted = entry.write("relationships", ClassifiedStore(desk).repair(entry))
+    deleted = entry.read("changes").where("action = 'delete'").select("edge_id")
+    return {"relationships": Touched(deleted, drafted.where("inserted"))}
 
 
 _MERGES = {"entities": "entity_table_merge", "relationships": "relationship_table_merge"}
@@ -73,15 +102,22 @@ CHANGING_STEPS = {
 READING_JOBS = (coverage_portfolio, holdings_reconciliation, name_reconciliation)
 
 
-def _draft(step: Callable[[Desk, Release], Tables], desk: Desk, entry: Release) -> dict:
-    """Store a step's tables and the ids of the records that it changed; return their numbers."""
-    tables = step(desk, entry)
+def _draft(step: Step, desk: Desk, unique_ids: bool | None, entry: Release) -> dict:
+    """Do a step and store the ids of the records that it changed; return their numbers.
+
+    Only the touched records are compared, unless null or repeated ids leave open which records
+    belong together. No step spoils `unique_ids`, so it is found out once and handed on.
+    """
+    if unique_ids is None:
+        unique_ids = all(has_unique_ids(desk[table], key) for table, key in KEYS.items())
+    entry.facts["unique_ids"] = unique_ids
+    touched = step(desk, entry)
 
     def store(table: str) -> int:
-        if table not in tables:
+        if table not in touched:
             return 0
-        drafted, tally = entry.write(table, tables[table].select(*TABLES[table])), Observation()
-        changes = record_changes(desk[table], drafted, KEYS[table])
+        before, after = touched[table] if unique_ids else (desk[table], entry.read(table))
+        changes, tally = record_changes(before, after, KEYS[table]), Observation()
         entry.write(f"changed_{table}", changes.observe(tally, F.count("*").alias("rows")))
         return tally.get["rows"]
 
@@ -136,9 +172,11 @@ def store_refresh_run(
     names = [*CHANGING_STEPS, "publish", *(reader.__name__ for reader in READING_JOBS)]
     journal, entries = Journal(desk, "store_refresh_run", day, names), {}
 
+    unique_ids = None
     for name, step in CHANGING_STEPS.items():
-        entry = entries[name] = journal.record(name, partial(_draft, step, desk))
-        desk = desk.with_tables({t: entry.read(t) for t in KEYS if t in entry.parts})
+        entry = entries[name] = journal.record(name, partial(_draft, step, desk, unique_ids))
+        drafts = {t: entry.read(t).select(*TABLES[t]) for t in KEYS if t in entry.parts}
+        desk, unique_ids = desk.with_tables(drafts), entry.facts.get("unique_ids")
     published = journal.finish("publish", partial(_publish, desk, entries))
 
     def read(reader: Callable[..., DataFrame]) -> dict:
