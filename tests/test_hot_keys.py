@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.support import DAY, bag, plan_of, shuffles
 from tests.test_patterns import rules
 from tickerloom.operators.audit import audit_overlay, select_batch
-from tickerloom.operators.joins import drop_matching, left_join_many, lookup, pair_in_blocks
+from tickerloom.operators.joins import (
+    drop_matching,
+    left_join_many,
+    lookup,
+    pair_in_blocks,
+    store_partners,
+)
 from tickerloom.operators.ordering import number_rows, percent_rank_within
 from tickerloom.operators.patterns import with_rule_hits
 from tickerloom.operators.picks import first_per_key
@@ -65,6 +71,14 @@ def test_left_join_splits_hot_partners_and_keeps_lone_rows(skewed):
     assert_spread(left_join_many(keys, skewed, "key"), ROWS + ROWS // 3 - 1)
 
 
+def test_storing_partners_finds_a_hot_key_which_is_then_split(skewed):
+    partners, hot = store_partners(skewed, "key")
+    keys = skewed.selectExpr("string(id) as key")
+    assert_spread(left_join_many(keys, partners, "key", hot), ROWS + ROWS // 3 - 1)
+    for even in (keys, skewed.replace("0", None), skewed.where("id < 0")):
+        assert not store_partners(even, "key")[1]
+
+
 def test_pairs_of_a_hot_key_are_made_in_many_tasks(skewed):
     left, right = skewed.where("id < 900"), skewed.where("id < 1800").toDF("other", "key")
     pairs = pair_in_blocks(left, right, "key", block_rows=10)
