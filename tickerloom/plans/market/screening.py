@@ -32,7 +32,8 @@ def short_candidate_ranks(
     """Rank companies against their sector, and mark those that the desk is already short."""
     desk = Desk(spark, data_dir)
     ranks = valuation.sector_ranks(desk["valuation"], desk["market_daily"])
-    return valuation.mark_held_short(ranks, desk.positions(desk.run_date(run_date)))
+    shorts = desk.positions(desk.run_date(run_date), exposure="short")
+    return valuation.mark_held_short(ranks, shorts)
 
 
 @job("valuation")
