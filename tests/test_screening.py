@@ -47,3 +47,21 @@ def test_one_exposure_keeps_repeated_positions_and_market_variants(spark, book):
     shorts = Desk(spark, book).positions(DAY, exposure="short")
     assert bag(shorts, "resolved_ticker") == {("A",): 4, ("C",): 1, ("G",): 1}
     assert bag(shorts) == bag(Desk(spark, book).positions(DAY).where("exposure = 'short'"))
+
+
+def test_a_book_without_shorts_still_ranks_every_company(shuffling_spark, tables):
+    data = tables(
+        **listed("A"), valuation=records("short_name", *"AB"), holdings=[position("csusA")]
+    )
+    ranks = short_candidate_ranks(shuffling_spark, data)
+    assert bag(ranks, "short_name", "held_short") == {("A", False): 1, ("B", False): 1}
+
+
+def test_wanted_details_survive_the_shuffled_join(shuffling_spark, book):
+    shorts = Desk(shuffling_spark, book).positions(DAY, ["company_name"], exposure="short")
+    assert bag(shorts, "resolved_ticker", "company_name") == {
+        ("A", "a"): 2,
+        ("A", None): 2,
+        ("C", None): 1,
+        ("G", None): 1,
+    }
